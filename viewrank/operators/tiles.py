@@ -1,0 +1,103 @@
+"""The arithmetic of one tile of a sparse matrix product; see `similarity`. It runs inside tasks."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+# Products are formed and folded into the tile's sums in runs of about this many.
+PRODUCTS_PER_RUN = 2_000_000
+
+
+def jaccard(dot: np.ndarray, norm: np.ndarray, other_norm: np.ndarray) -> np.ndarray:
+    """Intersection over union, for vectors of ones."""
+    return dot / (norm + other_norm - dot)
+
+
+def cosine(dot: np.ndarray, norm: np.ndarray, other_norm: np.ndarray) -> np.ndarray:
+    """The cosine of two vectors, from their dot product and sums of squares."""
+    return dot / np.sqrt(norm * other_norm)
+
+
+class _Side:
+    """One side of a tile: the `item` and `norm` of its slots, learned from the rows that pass."""
+
+    def __init__(self, slots: int):
+        self.item = np.zeros(slots, np.int64)
+        self.norm = np.zeros(slots)
+
+    def read(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The length of each list, and the slots and weights of all their cells in a row."""
+        cells = lists.flatten()
+        slots = cells.field("slot").to_numpy().astype(np.int64)
+        self.item[slots] = cells.field("item").to_numpy()
+        self.norm[slots] = cells.field("norm").to_numpy()
+        lengths = lists.value_lengths().to_numpy().astype(np.int64)
+        return lengths, slots, cells.field("weight").to_numpy()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that each stand for a bounded number of products."""
+    for batch in batches:
+        left, right = (batch[side].value_lengths().to_numpy() for side in ("left", "right"))
+        run = np.cumsum(left.astype(np.int64) * right) // PRODUCTS_PER_RUN
+        _, starts, lengths = np.unique(run, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, lengths)
+
+
+def _places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each of several runs that lie end to end."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+@dataclass(frozen=True)
+class TileProduct:
+    """Sums a tile's outer products and keeps, for every item, its `limit` best partners there."""
+
+    slots: int
+    measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    limit: int
+    min_shared: int
+    decimals: int | None
+
+    def best_partners(self, batches: Iterator[pa.RecordBatch], mirrored: bool) -> pa.RecordBatch:
+        """The best partners of the left items and, if the tile is `mirrored`, the right ones."""
+        left, right = _Side(self.slots), _Side(self.slots)
+        cell, shared, dot = self._sums(batches, left, right)
+        row, column = np.divmod(cell, self.slots)
+        item, other = left.item[row], right.item[column]
+        score = self.measure(dot, left.norm[row], right.norm[column])
+        kept = (shared >= self.min_shared) & (item != other)
+        item, other, shared, score = item[kept], other[kept], shared[kept], score[kept]
+        if mirrored:
+            item, other = np.concatenate([item, other]), np.concatenate([other, item])
+            shared, score = np.tile(shared, 2), np.tile(score, 2)
+
+        closeness = score if self.decimals is None else np.round(score, self.decimals)
+        ordered = np.lexsort((other, -closeness, item))
+        best = ordered[_places_in_runs(np.unique(item, return_counts=True)[1]) < self.limit]
+        return pa.record_batch(
+            [item[best], other[best], shared[best].astype(np.int64), score[best], closeness[best]],
+            names=["item", "other", "shared", "score", "closeness"],
+        )
+
+    def _sums(
+        self, batches: Iterator[pa.RecordBatch], left: _Side, right: _Side
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tile's non-zero cells, with their counts of shared features and dot products."""
+        cell, shared, dot = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
+        for batch in _runs(batches):
+            heights, rows, row_weights = left.read(batch["left"])
+            widths, columns, column_weights = right.read(batch["right"])
+            repeats = np.repeat(widths, heights)
+            i = np.repeat(np.arange(len(rows)), repeats)
+            j = np.repeat(np.cumsum(widths) - widths, heights * widths) + _places_in_runs(repeats)
+            copies = np.repeat(batch["copies"].to_numpy(), heights * widths)
+
+            touched = np.concatenate([cell, rows[i] * self.slots + columns[j]])
+            cell, at = np.unique(touched, return_inverse=True)
+            products = copies * row_weights[i] * column_weights[j]
+            shared = np.bincount(at, np.concatenate([shared, copies]))
+            dot = np.bincount(at, np.concatenate([dot, products]))
+        return cell, shared, dot
