@@ -57,14 +57,16 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """A result has the columns and rows of a DuckDB statement."""
+def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """A result has the columns and rows of a DuckDB statement. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        columns, rows = expected.columns, expected.fetchall()
+    assert result.columns == columns
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
-def assert_job_equals_sql(spark: SparkSession, job: Callable, data_dir: str, **options) -> None:
-    """A job returns what its plain SQL states."""
-    assert_equals_sql(job(spark, data_dir, **options), plain_sql(job), data_dir)
+def assert_job_equals_sql(spark: SparkSession, job: Callable, data_dir: str, **options) -> int:
+    """A job returns what its plain SQL states. Returns the number of rows."""
+    return assert_equals_sql(job(spark, data_dir, **options), plain_sql(job), data_dir)

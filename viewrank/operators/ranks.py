@@ -44,8 +44,8 @@ def number_rows(
         .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
         .select("stretch", shift.alias("shift"))
     )
-    position = (F.col("serial") + F.col("shift")).alias(name)
-    return ranged.join(shifts, "stretch").select(*rows.columns, position)
+    numbered = ranged.join(shifts, "stretch").withColumn(name, F.col("serial") + F.col("shift"))
+    return numbered.drop("stretch", "serial", "shift")
 
 
 def top_n(

@@ -22,7 +22,7 @@ from viewrank.operators.ranks import most_watched_first, top_n
 from viewrank.plans.inputs import read_plays
 from viewrank.plans.publishing.jobs import check_jobs, run_summary, run_table
 from viewrank.plans.publishing.store import encode_lists, ranking_store
-from viewrank.sources.files import read_table
+from viewrank.sources.files import read_latest, read_table
 from viewrank.sources.scratch import materialize, new_folder
 
 SLICE = (*PERIOD, "market")
@@ -101,7 +101,7 @@ def backfill_publish(
     fresh = materialize(fresh)
 
     store = ranking_store(spark, output_dir or new_folder(spark, "backfill"))
-    before = store.read() if store.exists() else read_table(spark, data_dir, "stored_payloads")
+    before = read_latest(store, data_dir, "stored_payloads")
     kept = before.join(fresh, "result_key", "left_anti")
     store.replace(fresh.unionByName(kept, allowMissingColumns=True))
 

@@ -14,7 +14,7 @@ ARGUMENTS = ("start_date", "end_date", "dma_id", "item_count")
 
 def job_table(spark: SparkSession, output_dir: str) -> Table:
     """The queued jobs in an output folder, in the form that the backfill takes."""
-    return Table(spark, f"{output_dir}/jobs", ddl("ranking_jobs"), key=("job_seq",))
+    return Table(spark, f"{output_dir}/ranking_jobs", ddl("ranking_jobs"), key=("job_seq",))
 
 
 def run_table(spark: SparkSession, output_dir: str) -> Table:

@@ -15,7 +15,7 @@ from viewrank.sources.tables import Table
 def ranking_store(spark: SparkSession, output_dir: str) -> Table:
     """The store in an output folder. `job_seq` and `run_id` name the job, if any, behind a list."""
     schema = "result_key string, payload string, job_seq bigint, run_id string"
-    return Table(spark, f"{output_dir}/store", schema, key=("result_key",))
+    return Table(spark, f"{output_dir}/stored_payloads", schema, key=("result_key",))
 
 
 def seed_store(store: Table, payloads: DataFrame) -> None:

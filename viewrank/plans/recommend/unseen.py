@@ -14,13 +14,23 @@ from viewrank.plans.inputs import read_views
 from viewrank.sources.scratch import materialize
 
 
-def home_markets(views: DataFrame) -> DataFrame:
-    """Each device's `market`: the one where it viewed on the most days, or 'global' without any."""
+def seen_shows(views: DataFrame) -> DataFrame:
+    """Each device's distinct shows."""
+    return materialize(views.select("device_id", "show_id").distinct())
+
+
+def device_profiles(views: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each device's home `market` and the number of shows in its `history`.
+
+    Home is the market in which it viewed on the most days, or 'global' if it was in none.
+    """
     days = views.groupBy("device_id", real_market("dma_id").alias("dma_id")).agg(
         F.count_distinct(day_of("playback_start")).alias("days")
     )
     homes = top_n(days, ["device_id"], [F.col("dma_id").isNull(), F.desc("days"), "dma_id"], 1)
-    return homes.select("device_id", market_token("dma_id").alias("market"))
+    histories = seen.groupBy("device_id").agg(F.count("*").alias("history"))
+    markets = homes.select("device_id", market_token("dma_id").alias("market"))
+    return materialize(markets.join(histories, "device_id"))
 
 
 def all_time_charts(views: DataFrame) -> DataFrame:
@@ -35,9 +45,8 @@ def first_unseen(devices: DataFrame, seen: DataFrame, charts: DataFrame, limit:
     A device that has seen n shows finds them within the first n + `limit` positions, so the work
     grows with the viewing history and not with devices times shows.
     """
-    histories = seen.groupBy("device_id").agg(F.count("*").alias("seen"))
-    positions = F.explode(F.sequence(F.lit(1), F.col("seen") + limit)).alias("position")
-    probes = devices.join(histories, "device_id").select("device_id", "market", positions)
+    positions = F.explode(F.sequence(F.lit(1), F.col("history") + limit)).alias("position")
+    probes = devices.select("device_id", "market", positions)
     candidates = join_lookup(probes, charts, ["market", "position"], spread_by=["device_id"])
     unseen = candidates.join(seen, ["device_id", "show_id"], "left_anti")
     return top_n(unseen, ["device_id"], ["position"], limit)
@@ -45,8 +54,8 @@ def first_unseen(devices: DataFrame, seen: DataFrame, charts: DataFrame, limit:
 
 def popular_unseen(views: DataFrame, limit: int = DEFAULT_LENGTH) -> DataFrame:
     """Per device, the most watched shows of its home market that it never viewed anywhere."""
-    seen = materialize(views.select("device_id", "show_id").distinct())
-    picks = first_unseen(home_markets(views), seen, all_time_charts(views), limit)
+    seen = seen_shows(views)
+    picks = first_unseen(device_profiles(views, seen), seen, all_time_charts(views), limit)
     return picks.select("device_id", "rank", "market", "show_id", "viewers")
 
 

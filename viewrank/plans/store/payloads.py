@@ -7,11 +7,9 @@ from viewrank.functions.json_values import as_array, as_integer, as_number, as_s
 from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.operators.documents import decode_payloads, with_document
 from viewrank.plans.publishing.store import ranking_store
-from viewrank.sources.files import read_table
-from viewrank.sources.scratch import new_folder
+from viewrank.sources.files import read_latest, read_table
+from viewrank.sources.scratch import materialize, new_folder
 
-# The run id under which repaired lists are stored.
-REPAIR_RUN = "repair"
 # Cuts valid JSON into single braces and the stretches between them; strings stay whole.
 _BRACE_OR_STRETCH = r'(?s)[{}]|(?:"(?:[^"\\]++|\\.)*+"|[^"{}]++)++'
 
@@ -78,23 +76,19 @@ def _reopen_objects(payload: Column, openings: Column) -> Column:
 
 
 def repair_payloads(payloads: DataFrame) -> DataFrame:
-    """Give lists of raw ranking rows an `id`, `title` and `type`, and mark them as `repaired`.
+    """The lists that hold only raw ranking rows, with an `id`, `title` and `type` added to each.
 
     The new members are spliced into the text, so every other member keeps its exact spelling.
     """
     elements = F.col("elements")
     is_raw = (F.array_size(elements) > 0) & F.forall(elements, _is_ranking_row)
-    repaired = F.col("openings").isNotNull()
-    spliced = _reopen_objects(F.col("payload"), F.col("openings"))
+    if_raw = F.when(is_raw, F.array(F.transform(elements, _item_opening)))
     return (
         with_document(payloads, "payload")
         .withColumn("elements", as_array(F.col("document")))
-        .withColumn("openings", F.when(is_raw, F.transform(elements, _item_opening)))
-        .select(
-            "result_key",
-            F.when(repaired, spliced).otherwise(F.col("payload")).alias("payload"),
-            repaired.alias("repaired"),
-        )
+        .withColumn("openings", F.explode(if_raw))
+        .withColumn("payload", _reopen_objects(F.col("payload"), F.col("openings")))
+        .select(payloads.columns)
     )
 
 
@@ -113,10 +107,11 @@ def repair_raw_payloads(
 ) -> DataFrame:
     """Write the store with lists of raw ranking rows made servable, and return their elements."""
     store = ranking_store(spark, output_dir or new_folder(spark, "repair"))
-    payloads = repair_payloads(read_table(spark, data_dir, "stored_payloads"))
-    store.replace(payloads.withColumn("run_id", F.when(F.col("repaired"), REPAIR_RUN)))
+    payloads = read_latest(store, data_dir, "stored_payloads")
+    repaired = materialize(repair_payloads(payloads))
+    store.replace(payloads.join(repaired, "result_key", "left_anti").unionByName(repaired))
 
-    written = with_document(store.read().where(F.col("run_id") == REPAIR_RUN), "payload")
+    written = with_document(store.read().join(repaired, "result_key", "left_semi"), "payload")
     elements = F.posexplode(as_array(F.col("document"))).alias("at", "element")
     readings = {
         "id": as_string,

@@ -8,11 +8,11 @@ from viewrank.functions.keys import NAMESPACE, parse_key
 from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.functions.times import Moment, end_of, moment
 from viewrank.operators.documents import decode_payloads
-from viewrank.plans.inputs import read_plays, read_tables
+from viewrank.plans.inputs import read_plays
 from viewrank.plans.publishing.store import ranking_store, with_week_key
 from viewrank.plans.ranking.weekly import CHART, weekly_charts
 from viewrank.plans.serving.requests import accepted_requests
-from viewrank.sources.files import read_table
+from viewrank.sources.files import read_latest, read_table
 from viewrank.sources.scratch import materialize, new_folder
 
 
@@ -69,8 +69,9 @@ def expire_unused_rankings(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the store without past lists that nobody asks for, and return what was left out."""
-    payloads, requests = read_tables(spark, data_dir, "stored_payloads", "curated_requests")
-    expired = materialize(unused_rankings(payloads, requests, cutoff, namespace))
     store = ranking_store(spark, output_dir or new_folder(spark, "expiry"))
+    payloads = read_latest(store, data_dir, "stored_payloads")
+    requests = read_table(spark, data_dir, "curated_requests")
+    expired = materialize(unused_rankings(payloads, requests, cutoff, namespace))
     store.replace(payloads.join(expired, "result_key", "left_anti"))
     return expired

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrank.operators.joins import join_lookup
 from viewrank.operators.ranks import top_n
-from viewrank.plans.store.keyspace import join_keys, read_store
-from viewrank.sources.files import read_table
+from viewrank.plans.publishing.store import ranking_store
+from viewrank.plans.store.keyspace import join_keys, read_store, store_rows
+from viewrank.sources.files import read_latest, read_table
 from viewrank.sources.schemas import ddl
-from viewrank.sources.scratch import materialize, new_folder
+from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
 
 COLLECTION_KINDS = ("hash", "list", "set", "zset")
@@ -69,28 +71,28 @@ def read_values(store: DataFrame, keys: DataFrame) -> DataFrame:
     return found.select("store_key", kind, "text_value", *_shaped(F.col("elements")))
 
 
-def delete_keys(store: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that survive the 'delete' commands, and each such command's outcome.
+def delete_keys(rows: DataFrame, commands: DataFrame, key: str = "store_key") -> DataFrame:
+    """The rows whose `key` no 'delete' command names."""
+    doomed = _named_keys(commands, "delete").select(F.col("store_key").alias(key))
+    return join_lookup(rows, doomed, [key], "left_anti", spread_by=rows.columns)
 
-    Only the first command that names a key finds it.
-    """
-    doomed = materialize(_named_keys(commands, "delete"))
-    removed = (
-        join_keys(store, doomed, "inner").groupBy("command_id").agg(F.count("*").alias("rows"))
-    )
+
+def deletion_outcomes(store: DataFrame, commands: DataFrame) -> DataFrame:
+    """Each 'delete' command's outcome. Only the first command that names a key finds it."""
+    hit = join_keys(store, _named_keys(commands, "delete"), "inner")
+    removed = hit.groupBy("command_id").agg(F.count("*").alias("rows"))
     deletes = commands.where(F.col("verb") == "delete")
-    outcomes = deletes.join(removed, "command_id", "left").select(
+    return deletes.join(removed, "command_id", "left").select(
         "command_id",
         "key_text",
         F.when(F.col("rows").isNull(), "not_found").otherwise("deleted").alias("status"),
         F.zeroifnull("rows").alias("entries_removed"),
     )
-    return join_keys(store, doomed.select("store_key"), "left_anti"), outcomes
 
 
 def entry_table(spark: SparkSession, output_dir: str) -> Table:
-    """The store rows in an output folder."""
-    return Table(spark, f"{output_dir}/entries", ddl("store_entries"))
+    """The store's keys other than rankings, in an output folder."""
+    return Table(spark, f"{output_dir}/store_entries", ddl("store_entries"))
 
 
 def read_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,12 @@ def delete_store_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the store without the deleted keys and report each command as deleted or not found."""
+    output_dir = output_dir or new_folder(spark, "keyspace")
+    others, rankings = entry_table(spark, output_dir), ranking_store(spark, output_dir)
+    entries = read_latest(others, data_dir, "store_entries")
+    payloads = read_latest(rankings, data_dir, "stored_payloads")
     commands = read_table(spark, data_dir, "key_commands")
-    survivors, outcomes = delete_keys(read_store(spark, data_dir), commands)
-    entry_table(spark, output_dir or new_folder(spark, "keyspace")).replace(survivors)
-    return outcomes
+    # Entries go first: one that a payload hides must not come back if the job stops in between.
+    others.replace(delete_keys(entries, commands))
+    rankings.replace(delete_keys(payloads, commands, "result_key"))
+    return deletion_outcomes(store_rows(entries, payloads), commands)

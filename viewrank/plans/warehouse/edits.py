@@ -101,12 +101,12 @@ def audience_changes(rows: DataFrame, before: DataFrame, after: DataFrame) -> Da
 
 def catalog_table(spark: SparkSession, output_dir: str) -> Table:
     """The edited catalogue in an output folder."""
-    return Table(spark, f"{output_dir}/catalog", ddl("show_catalog"))
+    return Table(spark, f"{output_dir}/show_catalog", ddl("show_catalog"))
 
 
 def purged_log_table(spark: SparkSession, output_dir: str) -> Table:
     """The log without in-house traffic in an output folder."""
-    return Table(spark, f"{output_dir}/purged_log", ddl("playback_log"))
+    return Table(spark, f"{output_dir}/playback_log", ddl("playback_log"))
 
 
 def purge_log(table: Table, log: DataFrame, excluded_ips: DataFrame) -> DataFrame:

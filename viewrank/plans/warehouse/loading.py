@@ -12,7 +12,7 @@ from viewrank.functions.times import Moment, day_of, to_datetime
 from viewrank.operators.audience import AUDIENCE_IDS, count_ids, in_minutes
 from viewrank.operators.plays import filter_days
 from viewrank.plans.inputs import read_plays
-from viewrank.sources.files import conform, table_path
+from viewrank.sources.files import locate_files, read_files
 from viewrank.sources.schemas import ddl
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
@@ -21,6 +21,11 @@ ACCEPTED = "accepted"
 DATED_LOG_SCHEMA = f"{ddl('playback_log')}, play_day date"
 
 
+def log_table(spark: SparkSession, output_dir: str) -> Table:
+    """The playback log in an output folder, by day of playback."""
+    return Table(spark, f"{output_dir}/playback_log", DATED_LOG_SCHEMA, day_column="play_day")
+
+
 def row_status() -> Column:
     """Why no ranking could use a log row, or 'accepted'. Late and repeated rows are accepted."""
     seconds = F.col("playback_seconds")
@@ -46,8 +51,8 @@ class LogLoader:
 
     @property
     def log(self) -> Table:
-        """The accepted rows, by day of playback."""
-        return Table(self.spark, f"{self.output_dir}/log", DATED_LOG_SCHEMA, day_column="play_day")
+        """The accepted rows."""
+        return log_table(self.spark, self.output_dir)
 
     @property
     def quarantine(self) -> Table:
@@ -75,7 +80,7 @@ class LogLoader:
             self._write(rows, load)
 
     def _read(self, files: list[str]) -> DataFrame:
-        rows = conform(self.spark.read.parquet(*files), "playback_log")
+        rows = read_files(self.spark, files, "playback_log")
         return rows.withColumns({"play_day": day_of("playback_start"), "status": row_status()})
 
     def _behind(self, load: int) -> list[tuple[Table, Column]]:
@@ -118,7 +123,7 @@ def load_playback_log(
 ) -> DataFrame:
     """Load new playback files by day, quarantine broken rows, and count both by day loaded."""
     loader = LogLoader(spark, output_dir or new_folder(spark, "log"))
-    loader.load(table_path(data_dir, "playback_log"))
+    loader.load(locate_files(spark, data_dir, "playback_log"))
     accepted = loader.log.read().withColumn("status", F.lit(ACCEPTED))
     return (
         accepted.unionByName(loader.quarantine.read())

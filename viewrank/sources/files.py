@@ -1,19 +1,30 @@
-"""Input tables, kept as NAME.parquet files or folders in one data folder."""
+"""Input tables, kept in a data folder as NAME.parquet files or folders.
+
+A `data_dir` may also list several folders with commas between them, and a table then comes from
+the first that has it. Jobs name their output tables like the inputs that they replace, so putting
+one job's `output_dir` in front of the data folder makes the next job read its results.
+"""
 
 import re
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrank.sources.folders import Folder
 from viewrank.sources.schemas import SCHEMAS
+from viewrank.sources.tables import Table
 
 
-def _cast(name: str, stored: str, declared: str) -> Column:
+def _as_declared(name: str, stored: str, declared: str) -> Column | str:
+    if stored == declared:
+        return name
     value = F.col(name)
     if stored == "string" and declared == "double":
         # Unreadable text becomes NaN, so that it is seen as broken and not as missing.
-        return F.when(value.isNotNull(), F.coalesce(value.try_cast(declared), F.lit(float("nan"))))
-    return value.cast(declared)
+        value = F.when(value.isNotNull(), F.coalesce(value.try_cast(declared), F.lit(float("nan"))))
+    return value.cast(declared).alias(name)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -22,26 +33,54 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     missing = [name for name in declared if name not in stored]
     if missing:
         raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
-    return rows.select(
-        [_cast(name, stored[name], kind).alias(name) for name, kind in declared.items()]
-    )
+    return rows.select([_as_declared(name, stored[name], kind) for name, kind in declared.items()])
 
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a table lies in a data folder."""
+    """Where a table's plain Parquet files lie in one data folder."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, table: str) -> Table | str:
+    """A table as another job's output, or else the path of its plain Parquet files."""
+    for folder in str(data_dir).split(","):
+        if written := Table.find(spark, f"{folder}/{table}"):
+            return written
+        if Folder(spark, table_path(folder, table)).exists():
+            return table_path(folder, table)
+    raise FileNotFoundError(f"no table {table} in {data_dir}")
+
+
+def locate_files(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The path of a table's plain Parquet files, for readers that take each file once."""
+    path = locate(spark, data_dir, table)
+    if isinstance(path, Table):
+        raise ValueError(f"{path.path} is a job's output, whose files may be superseded")
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table against its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), table)
+    found = locate(spark, data_dir, table)
+    return conform(found.read() if isinstance(found, Table) else spark.read.parquet(found), table)
+
+
+def read_files(spark: SparkSession, files: Iterable[str], table: str) -> DataFrame:
+    """Read some of a table's files, named by the URLs that `DataFrame.inputFiles` gives."""
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
+    return conform(spark.read.parquet(*literal_paths), table)
+
+
+def read_latest(output: Table, data_dir: str, table: str) -> DataFrame:
+    """What a job that edits `output` starts from: its rows, or the input table on the first run."""
+    return output.read() if output.exists() else read_table(output.spark, data_dir, table)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = 256 * 2**30
 ) -> DataFrame:
     """Read an input table as a stream of its files, against its declared schema."""
-    path = table_path(data_dir, table)
+    path = locate_files(spark, data_dir, table)
     stored = spark.read.parquet(path).schema
     # A file stream refuses the plain path of a single file, but takes a glob that names it.
     glob = re.sub(r"\.parquet$", "[.]parquet", path)

@@ -14,9 +14,13 @@ class Folder:
         self.location = self._to_hadoop(self.path)
         self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether anything lies at its path."""
+        return self.file_system.exists(self.location)
+
     def names(self) -> list[str]:
         """The sorted names of what it holds, without hidden and bookkeeping files."""
-        if not self.file_system.exists(self.location):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.location))
         return sorted(name for name in names if not name.startswith((".", "_")))

@@ -11,7 +11,7 @@ Nothing is ever deleted or overwritten. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -33,6 +33,13 @@ class _Commit:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
+    layout: dict[str, Any] = field(default_factory=dict)
+
+
+def _latest_commit(spark: SparkSession, path: str) -> _Commit:
+    commits = Folder(spark, f"{path}/commits")
+    names = commits.names()
+    return _Commit(**json.loads(commits.read_text(names[-1]))) if names else _Commit()
 
 
 def _write_count(folders: Iterable[str]) -> int:
@@ -50,9 +57,15 @@ class Table:
     spark: SparkSession
     path: str
     schema: str
-    key: tuple[str, ...] = ()
+    key: Sequence[str] = ()
     day_column: str | None = None
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> "Table | None":
+        """The table that was committed at a path, if any."""
+        layout = _latest_commit(spark, path).layout
+        return cls(spark, path, **layout) if layout else None
+
     def exists(self) -> bool:
         """Whether anything was committed yet."""
         return self._latest().number > 0
@@ -125,13 +138,14 @@ class Table:
         names = {day.isoformat() if day else "__HIVE_DEFAULT_PARTITION__" for day in days}
         return lambda folder: folder.rpartition(f"/{self.day_column}=")[2] in names
 
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/commits")
+    def _layout(self) -> dict[str, Any]:
+        return {"schema": self.schema, "key": list(self.key), "day_column": self.day_column}
 
     def _latest(self) -> _Commit:
-        commits = self._commits()
-        names = commits.names()
-        return _Commit(**json.loads(commits.read_text(names[-1]))) if names else _Commit()
+        commit = _latest_commit(self.spark, self.path)
+        if commit.layout and commit.layout != self._layout():
+            raise ValueError(f"{self.path} holds a different table: {commit.layout}")
+        return commit
 
     def _commit(
         self, rows: DataFrame, keep: Callable[[str], bool], progress: dict[str, Any]
@@ -149,6 +163,7 @@ class Table:
             rows.write.parquet(target.path)
             written = [write]
         folders = [*filter(keep, before.folders), *written]
-        commit = _Commit(number, folders, {**before.progress, **progress})
-        self._commits().create_text(f"{number:010d}.json", json.dumps(asdict(commit)))
+        commit = _Commit(number, folders, {**before.progress, **progress}, self._layout())
+        commits = Folder(self.spark, f"{self.path}/commits")
+        commits.create_text(f"{number:010d}.json", json.dumps(asdict(commit)))
         return commit

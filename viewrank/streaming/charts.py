@@ -27,7 +27,7 @@ from viewrank.plans.ranking.weekly import CHART, rank_weeks
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
 from viewrank.streaming.inputs import stream_viewing_tables
-from viewrank.streaming.runner import lacks_batch, run_available
+from viewrank.streaming.runner import Batch, run_available
 
 # "Popular now" looks at windows of four quarter hours, one starting at every quarter hour.
 SLIDE_SECONDS = 15 * MINUTE
@@ -55,15 +55,16 @@ def follow_weekly_charts(
     """Publish the weekly lists that a stream of plays changes, and return their store."""
     store = ranking_store(plays.sparkSession, output_dir)
 
-    def publish(changed: DataFrame, number: int) -> None:
-        if not lacks_batch(store, number):
+    def publish(batch: Batch) -> None:
+        if not batch.is_due(store):
             return
-        keys = with_week_key(changed.select(*CHART).distinct(), namespace)
+        keys = with_week_key(batch.rows.select(*CHART).distinct(), namespace)
         stored = decode_weekly_lists(store.read().join(keys, "result_key", "left_semi"), namespace)
-        totals = _newer_over_older(stored.drop("rank"), changed, [*CHART, *SHOW])
-        publish_results(store, with_week_key(rank_weeks(totals, limit), namespace), batch=number)
+        totals = _newer_over_older(stored.drop("rank"), batch.rows, [*CHART, *SHOW])
+        charts = with_week_key(rank_weeks(totals, limit), namespace)
+        publish_results(store, charts, **batch.progress)
 
-    run_available(running_weekly_metrics(plays), output_dir, publish, "update")
+    run_available(running_weekly_metrics(plays), "weekly_charts", output_dir, publish, "update")
     return store
 
 
@@ -84,18 +85,18 @@ def follow_popular_now(views: DataFrame, output_dir: str, limit: int = 5) -> Tab
     schema = "window_start timestamp_ntz, shows array<struct<show_id:bigint,viewers:bigint>>"
     lists = Table(views.sparkSession, f"{output_dir}/popular_now", schema, key=("window_start",))
 
-    def publish(changed: DataFrame, number: int) -> None:
-        if not lacks_batch(lists, number):
+    def publish(batch: Batch) -> None:
+        if not batch.is_due(lists):
             return
-        windows = changed.select("window_start").distinct()
+        windows = batch.rows.select("window_start").distinct()
         stored = lists.read().join(windows, "window_start", "left_semi")
         older = stored.select("window_start", F.inline("shows"))
-        totals = _newer_over_older(older, changed, ["window_start", "show_id"])
+        totals = _newer_over_older(older, batch.rows, ["window_start", "show_id"])
         ranked = top_n(totals, ["window_start"], [F.desc("viewers"), "show_id"], limit)
         shows = in_order(F.struct("show_id", "viewers"), "rank").alias("shows")
-        lists.upsert(ranked.groupBy("window_start").agg(shows), batch=number)
+        lists.upsert(ranked.groupBy("window_start").agg(shows), **batch.progress)
 
-    run_available(running_window_viewers(views), output_dir, publish, "update")
+    run_available(running_window_viewers(views), "popular_now", output_dir, publish, "update")
     return lists
 
 

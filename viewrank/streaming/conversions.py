@@ -16,7 +16,7 @@ from viewrank.sources.files import stream_table
 from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
 from viewrank.streaming.inputs import stream_counted_rows
-from viewrank.streaming.runner import distinct_days, lacks_batch, run_available
+from viewrank.streaming.runner import Batch, distinct_days, run_available
 
 WAIT_SECONDS = 30 * MINUTE
 DEVICE_CELL = ("device_id", "cell")
@@ -85,18 +85,19 @@ def follow_conversions(requests: DataFrame, rows: DataFrame, output_dir: str) ->
     )
     is_request = F.col("request_id").isNotNull()
 
-    def match(batch: DataFrame, number: int) -> None:
-        if lacks_batch(timeline, number):
-            events = batch.groupBy(*batch.columns).agg(F.count_if(~is_request).alias("plays"))
-            timeline.append(events.withColumn("day", day_of("time")), batch=number)
-        if lacks_batch(outcomes, number):
-            affected = materialize(_read_cells(timeline, batch, -1).where(is_request))
+    def match(batch: Batch) -> None:
+        if batch.is_due(timeline):
+            events = batch.rows.groupBy(*batch.rows.columns).agg(F.count_if(~is_request).alias("plays"))
+            timeline.append(events.withColumn("day", day_of("time")), **batch.progress)
+        if batch.is_due(outcomes):
+            affected = materialize(_read_cells(timeline, batch.rows, -1).where(is_request))
             plays = _read_cells(timeline, affected, 1).where(~is_request)
-            outcomes.upsert(match_requests(affected, plays), batch=number)
+            outcomes.upsert(match_requests(affected, plays), **batch.progress)
 
     asked = requests.select("device_id", F.col("requested_at").alias("time"), "request_id")
     played = identified(rows).select("device_id", F.col("playback_start").alias("time"), "content_id")
-    run_available(asked.unionByName(played, allowMissingColumns=True), output_dir, match)
+    both = asked.unionByName(played, allowMissingColumns=True)
+    run_available(both, "conversions", output_dir, match)
     return outcomes
 
 

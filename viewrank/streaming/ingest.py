@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.times import day_of
 from viewrank.operators.audience import count_ids
-from viewrank.plans.warehouse.loading import DATED_LOG_SCHEMA
+from viewrank.plans.warehouse.loading import log_table
 from viewrank.sources.files import stream_table
 from viewrank.sources.schemas import EVENT_COLUMNS
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.runner import distinct_days, lacks_batch, run_available
+from viewrank.streaming.runner import Batch, distinct_days, run_available
 
 
 def _match_events(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
@@ -24,20 +24,20 @@ def land_events(log: DataFrame, output_dir: str) -> Table:
     The table is its own memory. A copy has the day of its original, so a batch looks only at the
     days that it touches, however late it is, and no second copy of the log is kept as state.
     """
-    path = f"{output_dir}/events"
-    events = Table(log.sparkSession, path, DATED_LOG_SCHEMA, day_column="play_day")
+    events = log_table(log.sparkSession, output_dir)
     play_day = day_of("playback_start")
 
-    def land(batch: DataFrame, number: int) -> None:
-        if not lacks_batch(events, number):
+    def land(batch: Batch) -> None:
+        if not batch.is_due(events):
             return
-        delivered = batch.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
+        delivered = batch.rows.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
         # Narrowing the stored days to the batch first lets a small batch avoid shuffling them.
-        known = _match_events(events.read(distinct_days(batch, play_day)), delivered, "left_semi")
+        stored = events.read(distinct_days(batch.rows, play_day))
+        known = _match_events(stored, delivered, "left_semi")
         new = _match_events(delivered, known, "left_anti")
-        events.append(new.withColumn("play_day", play_day), batch=number)
+        events.append(new.withColumn("play_day", play_day), **batch.progress)
 
-    run_available(log, output_dir, land)
+    run_available(log, "ingest", output_dir, land)
     return events
 
 

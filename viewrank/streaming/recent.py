@@ -9,7 +9,7 @@ from viewrank.operators.ranks import top_n
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
 from viewrank.streaming.inputs import stream_viewing_tables
-from viewrank.streaming.runner import lacks_batch, run_available
+from viewrank.streaming.runner import Batch, run_available
 
 
 def follow_recent_shows(views: DataFrame, output_dir: str, length: int = 5) -> Table:
@@ -21,20 +21,22 @@ def follow_recent_shows(views: DataFrame, output_dir: str, length: int = 5) -> T
     schema = "device_id string, shows array<struct<show_id:bigint,playback_start:timestamp_ntz>>"
     recent = Table(views.sparkSession, f"{output_dir}/recent_shows", schema, key=("device_id",))
 
-    def merge(batch: DataFrame, number: int) -> None:
-        if not lacks_batch(recent, number):
+    def merge(batch: Batch) -> None:
+        if not batch.is_due(recent):
             return
-        stored = recent.read().join(batch.select("device_id").distinct(), "device_id", "left_semi")
+        devices = batch.rows.select("device_id").distinct()
+        stored = recent.read().join(devices, "device_id", "left_semi")
         latest = (
-            batch.unionByName(stored.select("device_id", F.inline("shows")))
+            batch.rows.unionByName(stored.select("device_id", F.inline("shows")))
             .groupBy("device_id", "show_id")
             .agg(F.max("playback_start").alias("playback_start"))
         )
         ranked = top_n(latest, ["device_id"], [F.desc("playback_start"), "show_id"], length)
         shows = in_order(F.struct("show_id", "playback_start"), "rank").alias("shows")
-        recent.upsert(ranked.groupBy("device_id").agg(shows), batch=number)
+        recent.upsert(ranked.groupBy("device_id").agg(shows), **batch.progress)
 
-    run_available(views.select("device_id", "show_id", "playback_start"), output_dir, merge)
+    watched = views.select("device_id", "show_id", "playback_start")
+    run_available(watched, "recent_shows", output_dir, merge)
     return recent
 
 

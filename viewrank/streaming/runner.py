@@ -4,12 +4,16 @@ Spark's checkpoint replays a batch that was cut short with the same number and t
 table commits a batch's number together with its rows, and a replay skips the tables that have it.
 """
 
+import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from viewrank.sources.folders import Folder
 from viewrank.sources.scratch import materialize, scratch_scope
 from viewrank.sources.tables import Table
 
@@ -21,25 +25,60 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The `rows` of one batch of a named `stream`, numbered within its `checkpoint`."""
+
+    rows: DataFrame
+    stream: str
+    checkpoint: str
+    number: int
+
+    @property
+    def progress(self) -> dict[str, tuple[str, int]]:
+        """What a table commits beside this batch's rows."""
+        return {self.stream: (self.checkpoint, self.number)}
+
+    def is_due(self, table: Table) -> bool:
+        """Whether the table has yet to commit this batch."""
+        checkpoint, number = table.progress(self.stream, (self.checkpoint, -1))
+        if checkpoint != self.checkpoint:
+            raise RuntimeError(
+                f"{table.path} was filled under another checkpoint, so rows would be lost or "
+                "doubled; restore that checkpoint or start in a new output folder"
+            )
+        return number < self.number
+
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply `STATE_SETTINGS` where the session has no choice of its own, while a stream starts."""
-    chosen = spark.conf.getAll
-    added = [name for name in STATE_SETTINGS if name not in chosen]
-    for name in added:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        chosen = spark.conf.getAll
+        added = [name for name in STATE_SETTINGS if name not in chosen]
         for name in added:
-            spark.conf.unset(name)
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
+
+def _identity(checkpoint: Folder) -> str:
+    if "identity" not in checkpoint.names():
+        checkpoint.create_text("identity", uuid.uuid4().hex)
+    return checkpoint.read_text("identity")
 
 
 def run_available(
     stream: DataFrame,
+    name: str,
     output_dir: str,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[Batch], None],
     output_mode: str = "append",
 ) -> None:
     """Pass all input that has arrived since the last run to `apply_batch`, and then return.
@@ -47,18 +86,21 @@ def run_available(
     Each batch is stored first, so that `apply_batch` may read it many times. The checkpoint lies
     in `output_dir` beside the tables, because their batch numbers mean nothing without it.
     """
+    spark = stream.sparkSession
+    checkpoint = Folder(spark, f"{output_dir}/checkpoints/{name}")
+    identity = _identity(checkpoint)
 
-    def apply_stored(batch: DataFrame, number: int) -> None:
+    def apply_stored(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply_batch(materialize(batch, stream.sparkSession), number)
+            apply_batch(Batch(materialize(rows, spark), name, identity, number))
 
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .option("checkpointLocation", checkpoint.path)
         .trigger(availableNow=True)
         .foreachBatch(apply_stored)
     )
-    with _state_settings(stream.sparkSession):
+    with _state_settings(spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -66,11 +108,6 @@ def run_available(
         query.stop()
 
 
-def lacks_batch(table: Table, number: int) -> bool:
-    """Whether a batch has yet to be committed to a table, with `batch=number`."""
-    return table.progress("batch", -1) < number
-
-
 def distinct_days(rows: DataFrame, day: Column) -> list[date | None]:
     """The days that a batch touches, to open only their folders. The calendar bounds the list."""
     return [row[0] for row in rows.select(day).distinct().collect()]

@@ -19,7 +19,7 @@ from viewrank.plans.serving.responses import recommend
 from viewrank.sources.files import read_table, stream_table
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.runner import lacks_batch, run_available
+from viewrank.streaming.runner import Batch, run_available
 
 
 def answer_requests(
@@ -30,11 +30,11 @@ def answer_requests(
     schema = f"request_id bigint, status string, result_key string, items array<struct<{item}>>"
     responses = Table(requests.sparkSession, f"{output_dir}/responses", schema)
 
-    def answer(batch: DataFrame, number: int) -> None:
-        if lacks_batch(responses, number):
-            responses.append(recommend(batch, payloads, namespace), batch=number)
+    def answer(batch: Batch) -> None:
+        if batch.is_due(responses):
+            responses.append(recommend(batch.rows, payloads, namespace), **batch.progress)
 
-    run_available(requests, output_dir, answer)
+    run_available(requests, "responses", output_dir, answer)
     return responses
 
 
@@ -49,21 +49,21 @@ def work_off_jobs(
     spark = jobs.sparkSession
     store, runs = ranking_store(spark, output_dir), run_table(spark, output_dir)
 
-    def work(batch: DataFrame, number: int) -> None:
+    def work(batch: Batch) -> None:
         # The run table is committed last, so a replay finds the same jobs still to do.
-        if not lacks_batch(runs, number):
+        if not batch.is_due(runs):
             return
-        to_do = check_jobs(batch, namespace).join(runs.read(), "job_seq", "left_anti")
+        to_do = check_jobs(batch.rows, namespace).join(runs.read(), "job_seq", "left_anti")
         lists = rank_slices(plays, to_do)
-        if lacks_batch(store, number):
+        if batch.is_due(store):
             stored = store.read().select("result_key", F.col("job_seq").alias("stored_seq"))
             is_newer = F.col("stored_seq").isNull() | (F.col("job_seq") > F.col("stored_seq"))
             winners = winning_jobs(to_do, lists).join(stored, "result_key", "left").where(is_newer)
-            publish_results(store, job_rankings(winners, lists), batch=number)
+            publish_results(store, job_rankings(winners, lists), **batch.progress)
         lengths = lists.groupBy(*SLICE).agg(F.count("*").alias("shows"))
-        runs.upsert(summarize_jobs(to_do, lengths), batch=number)
+        runs.upsert(summarize_jobs(to_do, lengths), **batch.progress)
 
-    run_available(jobs, output_dir, work)
+    run_available(jobs, "job_queue", output_dir, work)
     return store
 
 

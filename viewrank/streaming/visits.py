@@ -14,7 +14,7 @@ from viewrank.operators.plays import identified
 from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
 from viewrank.streaming.inputs import stream_counted_rows
-from viewrank.streaming.runner import distinct_days, lacks_batch, run_available
+from viewrank.streaming.runner import Batch, distinct_days, run_available
 
 GAP_SECONDS = 30 * MINUTE
 SPAN = ("device_id", "first_start", "last_start")
@@ -72,21 +72,22 @@ def follow_visits(rows: DataFrame, output_dir: str) -> Table:
     visit_schema = f"{_SPAN_SCHEMA}, plays bigint, contents bigint"
     visits = Table(spark, f"{output_dir}/visits", visit_schema, key=VISIT_KEY)
 
-    def merge(batch: DataFrame, number: int) -> None:
-        new_cells = _fold_cells(batch)
-        if lacks_batch(cells, number):
-            cells.append(new_cells.withColumn("play_day", day_of("first_start")), batch=number)
-        if not lacks_batch(visits, number):
+    def merge(batch: Batch) -> None:
+        new_cells = _fold_cells(batch.rows)
+        if batch.is_due(cells):
+            cells.append(new_cells.withColumn("play_day", day_of("first_start")), **batch.progress)
+        if not batch.is_due(visits):
             return
-        stored = visits.read().join(batch.select("device_id").distinct(), "device_id", "left_semi")
+        devices = batch.rows.select("device_id").distinct()
+        stored = visits.read().join(devices, "device_id", "left_semi")
         changed = materialize(_merge_spans(stored, new_cells))
         days = F.explode(F.sequence(day_of("first_start"), day_of("last_start")))
         counted = _count_visits(changed, cells.read(distinct_days(changed, days)))
         gone = F.explode(F.array_remove("absorb", F.col("first_start"))).alias("first_start")
-        visits.upsert(counted, remove=changed.select("device_id", gone), batch=number)
+        visits.upsert(counted, remove=changed.select("device_id", gone), **batch.progress)
 
     plays = identified(rows).select("device_id", "playback_start", "content_id")
-    run_available(plays, output_dir, merge)
+    run_available(plays, "visits", output_dir, merge)
     return visits
 
 
