@@ -18,7 +18,9 @@ SECONDS = [None, float("nan"), float("inf"), -1.0, 0.0, -0.0, 0.5, 1.0, 3.0, 900
 DAYS = ["1969-12-28", "1970-01-01", "2024-03-10"] + [
     f"2024-{day}" for day in "01-01 01-07 01-08 01-14 01-15 01-28 02-04 02-05 02-11".split()
 ]
-TIMES = "00:00:00 00:00:00.5 00:30:00 01:00:00.000001 02:30:00 04:30:00 23:45:00 23:59:59 23:59:59.5"
+TIMES = (
+    "00:00:00 00:00:00.5 00:30:00 01:00:00.000001 02:30:00 04:30:00 23:45:00 23:59:59 23:59:59.5"
+)
 BOUNDS = [
     *[None, "", "2024-02-30", "2024-01-07 24:00:00", " 2024-01-01", "2024-1-1", "x' OR '1'='1"],
     *["2024-01-01", "2024-01-01 00:00:00", "2024-01-01T00:30:00", "1900-01-01", "2024-01-08"],
@@ -69,24 +71,31 @@ def _element(random: Random):
     changes = [{"id": 7}, {"type": "Show"}, {"title": None}, {"image_url": 1}, {"description": []}]
     if random.random() < 0.05:
         return random.choice([None, 3, [item], *[{**item, **change} for change in changes]])
-    return {**item, **random.choice([{}, {"description": None}, {"image_url": "u", "x": {"id": 1}}])}
+    extras = [{}, {"description": None}, {"image_url": "u", "x": {"id": 1}}]
+    return {**item, **random.choice(extras)}
 
 
 def _payload(random: Random) -> str:
-    raw = {"show_id": 3, "show_title": 'a "}{', "viewers": 5.0, "sessions": 6, "duration_minutes": 7}
-    odd = ["", "[]", "null", "{}", "[{", "[] []", "['a']", json.dumps([raw, {**raw, "x": {"y": {}}}])]
+    figures = {"viewers": 5.0, "sessions": 6, "duration_minutes": 7}
+    raw = {"show_id": 3, "show_title": 'a "}{', **figures}
+    repairable = json.dumps([raw, {**raw, "x": {"y": {}}}])
+    odd = ["", "[]", "null", "{}", "[{", "[] []", "['a']", repairable]
     if random.random() < 0.35:
         return random.choice([*odd, json.dumps([raw, {**raw, "id": None}])])
     return json.dumps([_element(random) for _ in range(random.choice([1, 3, 10, 14]))])
 
 
 def _call(random: Random) -> tuple[str, str | None]:
-    values = [None, True, 0, 1, -1, 503.0, 2.5, "7", "+7", "yes", "", "2024-01-01", [1], 2**31, 2**63]
+    values = [None, True, 0, 1, -1, 503.0, 2.5, "7", "+7", "yes", "", "2024-01-01", [1]]
+    values += [2**31, 2**63]
     path, members = random.choice(
         [
             ("/api/v1/recommend/", {"start_date": "x", "end_date": None, "dma_id": 5, "items": 3}),
             ("/api/v1/recommend", {"deviceidentifier": "", "islocalized": "NO", "latitude": "1.5"}),
-            ("/api/scheduler/run/", {"start_date": "", "end_date": "", "dma_id": 5, "item_count": 0}),
+            (
+                "/api/scheduler/run/",
+                {"start_date": "", "end_date": "", "dma_id": 5, "item_count": 0},
+            ),
         ]
     )
     if path.endswith("/"):
@@ -132,7 +141,7 @@ def _store(random: Random) -> dict[str, list[tuple]]:
         for n in range(60)
     ]
     known = [None, "absent", *result_keys[:3], *sorted({row[0] for row in entries[:120]})]
-    patterns = [None, "", "*", "a*", "?:[1-2]", "[^a]*", "b\\[1]", "b[1", "x_y:?", "x?y", "*:global"]
+    patterns = [None, "", *r"* a* ?:[1-2] [^a]* b\[1] b[1 x_y:? x?y *:global".split()]
     commands = [("get", key, None) for key in known]
     commands += [("delete", random.choice(known), None) for _ in range(25)]
     commands += [
@@ -153,7 +162,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     catalog = [_catalog_row(random) for _ in range(70)] + [(1, 1, "Show 1", "channel")]
     counts = [None, -1, 0, 1, 3, 10, 10, 12, 2**31 - 1]
     jobs = [
-        (seq, f"run-{seq}", _moment(random), pick(BOUNDS[:12]), pick(BOUNDS[5:]), pick(MARKETS), pick(counts))
+        (seq, f"run-{seq}", _moment(random))
+        + (pick(BOUNDS[:12]), pick(BOUNDS[5:]), pick(MARKETS), pick(counts))
         for seq in random.sample(range(-50, 200), 250)
     ]
     verbs = ["insert", "update", "delete", "UPDATE"]

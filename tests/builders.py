@@ -57,7 +57,9 @@ def arrow_table(table: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """Rows in the declared types of an input table."""
     columns = SCHEMAS[table]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
-    named = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(named, schema)
 
 

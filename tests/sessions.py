@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from viewrank.operators import joins, quantiles, similarity
+from viewrank.operators import quantiles, similarity
 from viewrank.session import build_session
 from viewrank.sources.folders import Folder
 
@@ -34,14 +34,16 @@ def local_session(folder: Path) -> SparkSession:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a while."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = spark.conf.getAll
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in settings:
+            spark.conf.unset(name)
+            if name in before:
+                spark.conf.set(name, before[name])
 
 
 @contextmanager
@@ -58,7 +60,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(joins, "ROWS_PER_TASK", 7)
         patch.setattr(quantiles, "BAND_WIDTH", 600)
         patch.setattr(similarity, "ITEMS_PER_BLOCK", 2)
         yield

@@ -22,7 +22,8 @@ def test_options_take_the_types_of_the_arguments():
 def test_a_job_saves_its_result(spark, tiny_dir, tmp_path):
     saved = str(tmp_path / "ranking")
     main(["show_popularity", tiny_dir, "--dma-id", "501", "--limit", "3", "--save", saved])
-    assert_same_rows(spark.read.parquet(saved), show_popularity(spark, tiny_dir, dma_id=501, limit=3))
+    expected = show_popularity(spark, tiny_dir, dma_id=501, limit=3)
+    assert_same_rows(spark.read.parquet(saved), expected)
 
 
 @pytest.mark.usefixtures("spark")

@@ -42,12 +42,16 @@ def shows_by_device(data_dir, condition):
 def test_personal_lists_are_full_unseen_and_beat_popularity(spark, request, output_dir, folder):
     data_dir = request.getfixturevalue(folder)
     lists = defaultdict(list)
-    for row in sorted(models.personal_recommendations(spark, data_dir, output_dir=output_dir).collect()):
+    result = models.personal_recommendations(spark, data_dir, output_dir=output_dir)
+    for row in sorted(result.collect()):
         lists[row.device_id].append(row)
     seen, later = shows_by_device(data_dir, EARLIER), shows_by_device(data_dir, f"NOT {EARLIER}")
     by_viewers = f"""
         SELECT list(show_id ORDER BY viewers DESC, show_id)
-        FROM (SELECT show_id, count(DISTINCT device_id) AS viewers FROM views WHERE {EARLIER} GROUP BY ALL)
+        FROM (
+            SELECT show_id, count(DISTINCT device_id) AS viewers
+            FROM views WHERE {EARLIER} GROUP BY ALL
+        )
     """
     [(chart,)] = ask(data_dir, by_viewers)
     known, outcomes = set(chart), []
@@ -86,7 +90,10 @@ def test_the_forecast_beats_repeating_last_week(spark, large_dir):
 def test_return_chances_beat_the_best_constant(spark, small_dir):
     rows = models.predict_device_return(spark, small_dir).collect()
     statement = f"""
-        SELECT device_id, DATE '{DEFAULT_CUTOFF}' - max(play_day) FILTER ({EARLIER}), bool_or({TEST_WEEK})
+        SELECT
+            device_id,
+            DATE '{DEFAULT_CUTOFF}' - max(play_day) FILTER ({EARLIER}),
+            bool_or({TEST_WEEK})
         FROM counted_rows WHERE device_id IS NOT NULL GROUP BY device_id HAVING bool_or({EARLIER})
     """
     assert_same_rows([row[:3] for row in rows], ask(small_dir, statement))
@@ -142,7 +149,8 @@ def test_segments_are_tight_and_described_truly(spark, small_dir, output_dir):
     """
     habits = {(device, plays): shares for device, plays, shares in ask(small_dir, statement)}
     assert sorted(row[:2] for row in rows) == sorted(habits)
-    points, labels = np.array([habits[row[:2]] for row in rows]), np.array([r.segment for r in rows])
+    points = np.array([habits[row[:2]] for row in rows])
+    labels = np.array([row.segment for row in rows])
     means = np.array([points[labels == segment].mean(axis=0) for segment in range(1, 7)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
     own = np.array([row.distance for row in rows])
@@ -204,7 +212,8 @@ def with_and_without_later_plays(spark, request, tmp_path_factory):
 
     def predict(name):
         results = [JOBS[name](spark, data_dir) for data_dir in (whole_dir, cut_dir)]
-        return [{r[:-1]: r[-1] for r in rows.select(*PREDICTIONS[name]).collect()} for rows in results]
+        chosen = [result.select(*PREDICTIONS[name]).collect() for result in results]
+        return [{row[:-1]: row[-1] for row in rows} for rows in chosen]
 
     return run_together(predict, selected_names(request))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.comparison import ask, assert_same_rows
-from tests.sessions import as_if_large
+from tests.sessions import as_if_large, session_settings
 from viewrank.operators import tiles
 from viewrank.operators.audience import count_ids_by_period
 from viewrank.operators.graphs import connected_components, hop_distances, page_rank
@@ -40,12 +40,21 @@ def test_a_lookup_join_equals_a_plain_join(table, how):
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
-    facts = spark.range(600).withColumn("key", F.col("id") * 0)
-    with as_if_large(spark):
-        joined = join_lookup(facts, spark.range(5).toDF("key"), ["key"], spread_by=["id"])
+@pytest.mark.parametrize("detail", ["id", "0"], ids=["distinct rows", "exact copies"])
+def test_a_hot_key_is_spread_over_tasks(spark, detail):
+    facts = materialize(spark.range(40_000, numPartitions=8).selectExpr("0L AS key", f"{detail} d"))
+    lookup = spark.range(5).groupBy(F.col("id").alias("key")).count()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    }
+    with session_settings(spark, settings):
+        joined = join_lookup(facts, lookup, ["key"], spread_by=["d"])
         tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    assert sum(tasks.values()) == 600 and max(tasks.values()) < 300
+    assert sum(tasks.values()) == 40_000 and max(tasks.values()) < 20_000
 
 
 def test_rows_are_numbered_across_ranges(table):
@@ -86,7 +95,8 @@ def test_distinct_counts_over_overlapping_periods(table):
 def test_quantiles_are_exact(table):
     random = Random(3)
     values = sorted(random.choice([0, random.randint(-10**6, 10**6)]) for _ in range(200))
-    histogram = table([("g", *pair) for pair in Counter(values).items()], "g string, v long, n long")
+    counts = [("g", value, count) for value, count in Counter(values).items()]
+    histogram = table(counts, "g string, v long, n long")
     found = exact_quantiles(histogram, ["g"], "v", "n", {"low": 1, "mid": 50, "high": 99})
     assert_same_rows(found, [("g", values[1], values[99], values[197])])
 

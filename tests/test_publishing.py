@@ -41,7 +41,8 @@ def test_a_refresh_replaces_one_key_and_reports_its_run(spark, tmp_path, output_
         refresh_ranking(spark, data_dir, START, END, 0, 1, "run-1", output_dir=output_dir)
     payloads = stored(spark, output_dir)
     figures = {"viewers": 2, "sessions": 2, "duration_minutes": 2.0}
-    assert json.loads(payloads.pop(WEEK_KEY)) == [{"id": "1", "title": None, "type": "show", **figures}]
+    item = {"id": "1", "title": None, "type": "show", **figures}
+    assert json.loads(payloads.pop(WEEK_KEY)) == [item]
     assert payloads == {"other": " as it was "}
     report = (None, "run-1", "success", (START, END, 0, 1), 1, WEEK_KEY)
     assert_same_rows(run_table(spark, output_dir).read(), [report])

@@ -113,7 +113,8 @@ def test_a_days_last_fraction_counts_only_in_later_trailing_periods(spark, tmp_p
         play("b", 1, "2024-01-08 10:00"),
     ]
     data_dir = write_tables(tmp_path, playback_log=log, show_catalog=shows(1))
-    charts = rolling_week_top_shows(spark, data_dir).select("end_day", "viewers", "duration_minutes")
+    figures = ("end_day", "viewers", "duration_minutes")
+    charts = rolling_week_top_shows(spark, data_dir).select(*figures)
     assert_same_rows(charts, [(date(2024, 1, 7), 2, 2.0), (date(2024, 1, 8), 1, 2.0)])
 
 

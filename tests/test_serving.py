@@ -6,6 +6,7 @@ from tests.builders import KEY_PREFIX, at, frame
 from tests.comparison import assert_same_rows
 from viewrank.operators.documents import with_document
 from viewrank.plans.publishing.dispatch import RANKING_WORKER, TASK_PATH, judge_task_calls
+from viewrank.plans.serving.endpoint import answer_calls
 from viewrank.plans.serving.requests import resolve_requests
 from viewrank.plans.serving.responses import recommend
 from viewrank.plans.serving.validation import parse_context_calls, parse_curated_calls
@@ -101,7 +102,7 @@ def test_curated_calls_convert_only_whole_numbers(spark):
         '{"dma_id": "5.0"}': bad,
         '{"dma_id": "5\\n"}': bad,
         '{"dma_id": "٥"}': bad,
-        '{"start_date": 1, "end_date": {}}': ("invalid_fields", ["end_date", "start_date"], None, None),
+        '{"start_date": 1, "items": {}}': ("invalid_fields", ["items", "start_date"], None, None),
         '"{}"': ("invalid_body", [], None, None),
     }
     parsed = parse_curated_calls(calls(spark, "/api/v1/recommend/curated", cases))
@@ -138,3 +139,26 @@ def test_task_calls_convert_nothing(spark):
     bodies = [f'{{"start_date": "", "end_date": "soon", {members}}}' for members in cases]
     judged = judge_task_calls(calls(spark, TASK_PATH + RANKING_WORKER, bodies))
     assert_same_rows(judged.select("call_id", "status", "item_count"), numbered(cases.values()))
+
+
+def test_raw_calls_get_their_status_codes_and_items(spark):
+    key = f"{KEY_PREFIX}2024-12-30:2025-01-05:global"
+    cases = {
+        ("/curated", "{}"): ("ok", 200, key, 10),
+        ("/curated", '{"items": "2", "start_date": ""}'): ("ok", 200, key, 2),
+        ("/curated", '{"items": 9000000000}'): ("ok", 200, key, 12),
+        ("/curated", '{"items": -9000000000}'): ("ok", 200, key, 0),
+        ("/curated", '{"dma_id": 7}'): ("ok", 200, key.replace("global", "7"), 0),
+        ("/curated", '{"items": "ten"}'): ("invalid_fields", 422, None, 0),
+        ("/trending", None): ("invalid_body", 422, None, 0),
+        ("/trending", "{}"): ("unsupported_type", 400, None, 0),
+        ("", '{"deviceidentifier": "tv", "islocalized": true}'): ("missing_type", 400, None, 0),
+        ("", "{}"): ("invalid_fields", 422, None, 0),
+    }
+    rows = [(n, WEDNESDAY, f"/api/v1/recommend{end}", body) for n, (end, body) in enumerate(cases)]
+    answers = answer_calls(
+        frame(spark, "api_calls", [*rows, (-1, WEDNESDAY, "/api/health/", None)]),
+        frame(spark, "stored_payloads", [(key, f"[{','.join([GOOD] * 12)}]")]),
+    )
+    found = answers.selectExpr("call_id", "status", "http_status", "result_key", "size(items)")
+    assert_same_rows(found, numbered(cases.values()))

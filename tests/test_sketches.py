@@ -24,7 +24,10 @@ def crowd(spark):
     return spark.range(600_000).select(
         (number % 400_000).cast("string").alias("device_id"),
         (number >= 300_000).cast("bigint").alias("show_id"),
-        F.when(number % 200 == 0, -1).when(number % 500 == 1, -2).otherwise(number).alias("content_id"),
+        F.when(number % 200 == 0, -1)
+        .when(number % 500 == 1, -2)
+        .otherwise(number)
+        .alias("content_id"),
         moment("2024-01-03").alias("playback_start"),
     )
 
@@ -53,7 +56,8 @@ def test_duration_quantiles(spark, data_dir):
     assert {row.show_id: row.plays for row in rows} == {s: len(v) for s, v in exact.items()}
     for show, plays, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            first, last = bisect_left(exact[show], estimate) + 1, bisect_right(exact[show], estimate)
+            first = bisect_left(exact[show], estimate) + 1
+            last = bisect_right(exact[show], estimate)
             slack = 0.01 * plays + 1
             assert first <= last and first - slack <= share * plays <= last + slack
 

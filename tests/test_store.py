@@ -3,6 +3,7 @@
 import json
 from fnmatch import fnmatchcase
 from itertools import product
+from pathlib import Path
 
 from tests.builders import at, frame, write_tables
 from tests.comparison import ask, assert_same_rows
@@ -10,6 +11,7 @@ from viewrank.plans.store import (
     audit_stored_payloads,
     delete_store_keys,
     expire_unused_rankings,
+    export_load_files,
     repair_raw_payloads,
 )
 from viewrank.plans.store.keyspace import bytes_to_mib, read_store
@@ -121,10 +123,13 @@ def test_expiry_leaves_all_other_payloads_as_they_were(spark, awkward_dir, outpu
 
 
 def test_a_repair_adds_three_members_and_touches_nothing_else(spark, tmp_path, output_dir):
-    row = '{"x": {"y": [{}]}, "show_id": -7, "show_title": "a \\"}{\\\\", "n": 0.10000000000000000001}'
+    row = '{"x": {"y": [{}]}, "show_id": -7, "show_title": "a \\"}{\\\\", '
+    row += '"n": 0.10000000000000000001}'
     # Made-up payloads that only look like raw ranking rows.
-    others = {"empty": "[]", "mixed": f"[{row}, 1]", "cut": f"[{row}", "float": '[{"show_id": 1.0}]'}
-    data_dir = write_tables(tmp_path, stored_payloads=[("raw", f" [{row},\n{row}]"), *others.items()])
+    others = {"empty": "[]", "mixed": f"[{row}, 1]", "cut": f"[{row}"}
+    others["float"] = '[{"show_id": 1.0, "show_title": ""}]'
+    payloads = {"raw": f" [{row},\n{row}]", **others}
+    data_dir = write_tables(tmp_path, stored_payloads=payloads.items())
     assert repair_raw_payloads(spark, data_dir, output_dir).count() == 2
 
     written = dict(read_table(spark, output_dir, "stored_payloads").collect())
@@ -133,3 +138,20 @@ def test_a_repair_adds_three_members_and_touches_nothing_else(spark, tmp_path, o
     assert written == others
     assert audit_stored_payloads(spark, output_dir).where("verdict = 'ok'").count() == 1
     assert repair_raw_payloads(spark, output_dir).isEmpty()
+
+
+def test_load_files_hold_every_payload_byte_for_byte(spark, tmp_path, output_dir):
+    payloads = [("plain", "[]"), ("", ""), ("caf\u00e9 \U0001f4fa", '[\r\n"$3\r\n"]\r\n')]
+    export_load_files(spark, write_tables(tmp_path, stored_payloads=payloads), output_dir)
+
+    def read_argument(file):
+        text = file.read(int(file.readline().removeprefix(b"$")))
+        assert file.readline() == b"\r\n"
+        return text.decode()
+
+    commands = []
+    for path in Path(output_dir).glob("load_files/*/part-*"):
+        with path.open("rb") as file:
+            while count := file.readline().removeprefix(b"*"):
+                commands.append([read_argument(file) for _ in range(int(count))])
+    assert_same_rows(commands, [("SET", *row) for row in payloads])

@@ -138,7 +138,8 @@ def test_durations_may_be_integers_or_text(spark, tmp_path, output_dir):
 
 
 def test_a_file_without_a_column_is_refused_and_blocks_no_later_load(spark, tmp_path, output_dir):
-    rows, loader = arrow_table("playback_log", [play("a", 1, "2024-01-01")]), LogLoader(spark, output_dir)
+    rows = arrow_table("playback_log", [play("a", 1, "2024-01-01")])
+    loader = LogLoader(spark, output_dir)
     pq.write_table(rows.drop_columns("dma_id"), tmp_path / "short")
     pq.write_table(rows, tmp_path / "whole")
     with pytest.raises(ValueError, match="dma_id"):

@@ -11,6 +11,15 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def once(value: Column) -> Column:
+    """A costly value for `select` or `withColumn` that is computed once per row.
+
+    Spark copies a projected expression into every later filter on it, but it moves nothing across
+    a generator, and so the value is wrapped in a generator of one row.
+    """
+    return F.explode(F.array(value))
+
+
 def floor_divide(value: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division towards minus infinity, exact over the whole 64-bit range."""
     value, divisor = column(value), F.lit(divisor)

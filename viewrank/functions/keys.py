@@ -1,5 +1,7 @@
 """The keys under which rankings are stored: NAMESPACE:popularity:curated:START:END:MARKET."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,17 +49,16 @@ def week_key(monday: ColumnOrName, market: ColumnOrName, namespace: str = NAMESP
     return _key(column(monday).cast("string"), sunday.cast("string"), column(market), namespace)
 
 
-def parse_key(key: ColumnOrName, namespace: str = NAMESPACE) -> dict[str, Column]:
-    """The `period_start`, `period_end` and `market` of a key; null where they cannot be read."""
-    key, prefix = column(key), _prefix(namespace)
-    rest = F.substr(key, F.lit(len(prefix) + 1))
-    well_formed = key.startswith(prefix) & rest.rlike(rf"\A[^:]*:[^:]*:({GLOBAL}|-?[0-9]+)\z")
-    parts = F.when(well_formed, F.split(rest, ":"))
-    return {
-        "period_start": parse_day(parts[0]),
-        "period_end": parse_day(parts[1]),
-        "market": parts[2],
-    }
+def parse_key(key: ColumnOrName, namespace: str = NAMESPACE) -> Column:
+    """For `select`: a key's `period_start`, `period_end` and `market`, null where unreadable."""
+    form = rf"\A{re.escape(_prefix(namespace))}([^:]*):([^:]*):({GLOBAL}|-?[0-9]+)\z"
+    start, end, market = (F.regexp_extract(key, form, group) for group in (1, 2, 3))
+    parts = F.struct(
+        parse_day(start).alias("period_start"),
+        parse_day(end).alias("period_end"),
+        F.nullif(market, F.lit("")).alias("market"),
+    )
+    return F.inline(F.array(parts))
 
 
 def default_week_start(start: ColumnOrName, as_of: ColumnOrName) -> Column:

@@ -85,7 +85,8 @@ def first_bad_position(elements: ColumnOrName) -> Column:
 
 def served_length(item_limit: ColumnOrName) -> Column:
     """How many items a request takes: the default for null or 0, none for a negative limit."""
-    return F.greatest(F.coalesce(F.nullifzero(item_limit), F.lit(DEFAULT_LENGTH)), F.lit(0))
+    wanted = F.greatest(F.coalesce(F.nullifzero(item_limit), F.lit(DEFAULT_LENGTH)), F.lit(0))
+    return F.least(wanted, F.lit(2**31 - 1)).cast("int")
 
 
 def slice_items(items: ColumnOrName, first_bad: ColumnOrName, item_limit: ColumnOrName) -> Column:

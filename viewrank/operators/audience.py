@@ -17,15 +17,19 @@ PERIOD = ("period_start", "period_end")
 Ids = Mapping[str, ColumnOrName]
 
 
+def stack_ids(rows: DataFrame, kept: Sequence[str], ids: Ids) -> DataFrame:
+    """The `kept` columns of each row once for each of `ids`, whose place there is its `kind`."""
+    return rows.select(*kept, F.posexplode(F.array(*ids.values())).alias("kind", "id"))
+
+
 def distinct_ids(
     rows: DataFrame, keys: Sequence[str], ids: Ids, sums: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group, `kind` (the place in `ids`) and `id`. `sums` ride on the first kind.
+    """One row per group, `kind` and `id`. The totals of `sums` ride on the first kind.
 
     The shuffle is by id, so a hot group spreads over all tasks, and repeats combine before it.
-    It moves one copy of the rows fewer than several `count_distinct` beside a `sum` would.
     """
-    stacked = rows.select(*keys, *sums, F.posexplode(F.array(*ids.values())).alias("kind", "id"))
+    stacked = stack_ids(rows, [*keys, *sums], ids)
     if not sums:
         return stacked.distinct()
     totals = [F.sum(F.when(F.col("kind") == 0, F.col(name))).alias(name) for name in sums]

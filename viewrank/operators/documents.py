@@ -1,8 +1,11 @@
 """Strict parsing of JSON text that came from outside."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewrank.functions.columns import once
 from viewrank.functions.payloads import decode_items, first_bad_position
 
 
@@ -14,18 +17,17 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows a complete value. So the text is parsed in an array, ahead
-    # of its own digest, which comes second only if the text is exactly one value.
-    digest = F.md5(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    # A one-element generator keeps later filters from each parsing the text again.
-    parsed = rows.withColumn("sealed", F.explode(F.array(sealed)))
-    whole = F.try_variant_get("sealed", "$[1]", "string") == digest
-    document = F.when(whole, F.try_variant_get("sealed", "$[0]", "variant"))
-    return parsed.withColumn("document", document).drop("sealed")
+    # of a random seal, which comes second only if the text is exactly one value.
+    seal = uuid.uuid4().hex
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{seal}"]')))
+    is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal
+    document = F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant"))
+    parsed = rows.withColumn("sealed", once(sealed)).withColumn("document", once(document))
+    return parsed.drop("sealed")
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Add each payload's `document`, its judged `elements` and the `first_bad` one's position."""
-    elements = F.explode(F.array(decode_items(F.col("document"))))
+    elements = once(decode_items(F.col("document")))
     decoded = with_document(payloads, "payload").withColumn("elements", elements)
     return decoded.withColumn("first_bad", first_bad_position("elements"))

@@ -1,51 +1,31 @@
 """Joins of a large table with a smaller one, where one key may hold much of the large table."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.times import DAY, MICROS, cell_of, micros_between
 
-# A key with more rows than this is split over several tasks.
-ROWS_PER_TASK = 1_000_000
-# Bounds the broadcast list of split keys. Any other key holds at most 0.01% of the rows.
-MAX_SPLIT_KEYS = 10_000
-# A stream cannot be counted in advance, so all of its keys are split this many ways.
-STREAM_SPLITS = 16
+# A salted lookup is copied at most this often, and only until each task gets this many bytes.
+MAX_SALTS = 256
+COPIED_BYTES_PER_TASK = 2**20
 
 # Cell widths in seconds for `join_periods`: one day, then 64 times the width before.
 _FAN_OUT = 64
 _CELL_WIDTHS = tuple(DAY * _FAN_OUT**level for level in range(4))
 
 
-def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
-    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`.
-
-    `size` is their size in bytes if the caller knows it; otherwise the optimizer's estimate counts.
-    """
-    if size is None:
-        size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
-def _split_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("splits"))
-        .where(F.col("splits") > 1)
-        .orderBy(F.desc("splits"), *keys)
-        .limit(MAX_SPLIT_KEYS)
-    )
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _with_splits(rows: DataFrame, split_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Structs compare nulls as equal, so a hot null key is split like any other.
-    sizes = split_keys.select(F.struct(*keys).alias("split_key"), "splits")
-    joined = rows.join(F.broadcast(sizes), F.struct(*keys) == F.col("split_key"), "left")
-    return joined.drop("split_key").withColumn("splits", F.coalesce("splits", F.lit(1)))
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
 def join_lookup(
@@ -59,23 +39,24 @@ def join_lookup(
 ) -> DataFrame:
     """Join `facts` to `lookup` on equal `keys` (inner, left, left_semi or left_anti).
 
-    A lookup that passes `fits_broadcast` is copied to every task, so the facts do not move.
-    Otherwise the facts of each hot key are salted by a hash of `spread_by`, and only that key's
-    lookup rows are copied to every salt. The salt is a function of the row, so a retried task
-    sends each row where it went before.
+    The lookup's size is `lookup_bytes` if the caller knows it, or else the optimizer's estimate.
+    Within `spark.sql.autoBroadcastJoinThreshold` it is broadcast, and the facts do not move.
+
+    Beyond that, the facts are salted by a hash of `spread_by` and the lookup is copied to every
+    salt, as often as its size allows. A retried task computes the same salts. The salt also gives
+    both sides a shuffle that no neighbouring step shares, without which adaptive execution would
+    not split a partition that is still too large, such as one full of exact copies.
     """
-    if fits_broadcast(lookup, lookup_bytes):
+    spark = lookup.sparkSession
+    size = _estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    if size <= _broadcast_limit(spark):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    if facts.isStreaming:
-        facts = facts.withColumn("splits", F.lit(STREAM_SPLITS).cast("bigint"))
-        lookup = lookup.withColumn("splits", F.lit(STREAM_SPLITS).cast("bigint"))
-    else:
-        split_keys = _split_keys(facts, keys)
-        facts = _with_splits(facts, split_keys, keys)
-        lookup = _with_splits(lookup, split_keys, keys)
-    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.col("splits")))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
-    return salted.drop("splits").join(copied.drop("splits"), [*keys, "salt"], how).drop("salt")
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(1, min(tasks, MAX_SALTS, tasks * COPIED_BYTES_PER_TASK // max(size, 1)))
+    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def _cell_width(length: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from viewrank.functions.times import HOUR, cell_of, seconds
 
@@ -10,14 +9,6 @@ from viewrank.functions.times import HOUR, cell_of, seconds
 MAX_GAP_SECONDS = 2 * HOUR
 
 
-def _with_next(events: DataFrame, order: WindowSpec) -> DataFrame:
-    following = {
-        "next_start": F.lead("playback_start").over(order),
-        "next_show_id": F.lead("show_id").over(order),
-    }
-    return events.withColumns(following)
-
-
 def count_moves(views: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """How many `moves` lead from each `show_id` straight to a different `next_show_id`.
 
@@ -25,21 +16,21 @@ def count_moves(views: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     spreads over many tasks. Only each hour's first and last view then meet to link the hours.
     """
     in_time = ("playback_start", "show_id")
-    events = views.select("device_id", *in_time).distinct()
+    following = F.lead(F.struct(*in_time))
     in_hour = Window.partitionBy("device_id", "hour").orderBy(*in_time)
-    hourly = _with_next(events.withColumn("hour", cell_of("playback_start", HOUR)), in_hour)
-
-    hour_ends = (
-        hourly.withColumn("is_first", F.row_number().over(in_hour) == 1)
-        .withColumn("is_last", F.col("next_start").isNull())
-        .where(F.col("is_first") | F.col("is_last"))
-    )
-    links = _with_next(hour_ends, Window.partitionBy("device_id").orderBy(*in_time))
-
+    is_inside = (F.row_number().over(in_hour) > 1) & following.over(in_hour).isNotNull()
+    # Views inside an hour keep their hour, and so stay apart; the first and last views lose it.
+    across_hours = Window.partitionBy("device_id", "inside_hour").orderBy(*in_time)
     return (
-        hourly.unionByName(links.where("is_last").select(hourly.columns))
-        .where(F.col("next_show_id") != F.col("show_id"))
-        .where(F.col("next_start") - F.col("playback_start") <= seconds(max_gap))
-        .groupBy("show_id", "next_show_id")
+        views.select("device_id", *in_time)
+        .distinct()
+        .withColumn("hour", cell_of("playback_start", HOUR))
+        .withColumns(
+            {"next": following.over(in_hour), "inside_hour": F.when(is_inside, F.col("hour"))}
+        )
+        .withColumn("next", F.coalesce("next", following.over(across_hours)))
+        .where(F.col("next.show_id") != F.col("show_id"))
+        .where(F.col("next.playback_start") - F.col("playback_start") <= seconds(max_gap))
+        .groupBy("show_id", F.col("next.show_id").alias("next_show_id"))
         .agg(F.count("*").alias("moves"))
     )

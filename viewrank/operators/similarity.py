@@ -46,7 +46,11 @@ def _deal_items(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
 
 
 def nearest_neighbours(
-    cells: DataFrame, measure: Callable, limit: int, min_shared: int = 1, decimals: int | None = None
+    cells: DataFrame,
+    measure: Callable,
+    limit: int,
+    min_shared: int = 1,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Each `item`'s `limit` closest `other` items, with `rank`, `shared` features and `score`.
 

@@ -1,6 +1,6 @@
 """Who watches: totals, sessions, loyalty, households and fast estimates."""
 
-from viewrank.plans.audience.households import household_groups
+from viewrank.plans.audience.households import household_groups, household_top_shows
 from viewrank.plans.audience.loyalty import cumulative_reach, show_retention_cohorts
 from viewrank.plans.audience.sessions import peak_concurrent_viewers, session_rollup
 from viewrank.plans.audience.sketches import (
@@ -20,6 +20,7 @@ __all__ = [
     "audience_cube",
     "cumulative_reach",
     "household_groups",
+    "household_top_shows",
     "peak_concurrent_viewers",
     "session_rollup",
     "show_retention_cohorts",

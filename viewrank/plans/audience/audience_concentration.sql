@@ -1,4 +1,6 @@
-WITH weights AS (SELECT week_start, count(DISTINCT device_id) AS weight FROM views GROUP BY week_start, show_id),
+WITH weights AS (
+    SELECT week_start, count(DISTINCT device_id) AS weight FROM views GROUP BY week_start, show_id
+),
 ordered AS (
     SELECT
         *,

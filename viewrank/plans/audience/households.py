@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.operators.addresses import MAX_HOME_DEVICES, address_usage, shared_homes
 from viewrank.operators.graphs import connected_components
 from viewrank.operators.joins import join_lookup
-from viewrank.plans.inputs import read_tables
+from viewrank.operators.plays import by_week, to_views
+from viewrank.operators.ranks import top_n
+from viewrank.plans.inputs import VIEWING_TABLES, read_tables
+from viewrank.sources.scratch import materialize
 
 
 def group_households(usage: DataFrame, max_devices: int = MAX_HOME_DEVICES) -> DataFrame:
@@ -29,9 +33,32 @@ def group_households(usage: DataFrame, max_devices: int = MAX_HOME_DEVICES) -> D
     )
 
 
+def rank_by_households(
+    views: DataFrame, households: DataFrame, limit: int = DEFAULT_LENGTH
+) -> DataFrame:
+    """Per week, the shows seen in the most `households`, beside their `viewers` by device."""
+    viewers = by_week(views).select("week_start", "show_id", "device_id").distinct()
+    counts = (
+        join_lookup(viewers, households, ["device_id"], spread_by=["week_start", "show_id"])
+        .groupBy("week_start", "show_id")
+        .agg(F.count_distinct("household_id").alias("households"), F.count("*").alias("viewers"))
+    )
+    ranked = top_n(counts, ["week_start"], [F.desc("households"), "show_id"], limit)
+    return ranked.select("week_start", "rank", "show_id", "households", "viewers")
+
+
 def household_groups(
     spark: SparkSession, data_dir: str, max_devices: int = MAX_HOME_DEVICES
 ) -> DataFrame:
     """Group devices into households, so that audiences can be counted in homes."""
     usage = address_usage(*read_tables(spark, data_dir, "playback_log", "excluded_ips"))
     return group_households(usage, max_devices)
+
+
+def household_top_shows(
+    spark: SparkSession, data_dir: str, limit: int = DEFAULT_LENGTH
+) -> DataFrame:
+    """Rank each week's shows by homes reached, so that a home with many screens counts once."""
+    log, catalog, excluded_ips = read_tables(spark, data_dir, *VIEWING_TABLES)
+    households = materialize(group_households(address_usage(log, excluded_ips)))
+    return rank_by_households(to_views(log, catalog, excluded_ips), households, limit)

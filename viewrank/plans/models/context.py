@@ -5,15 +5,15 @@ everyone, the market, the platform and the device itself. A logistic regression
 their evidence by what the devices of earlier requests went on to watch that week.
 """
 
-from functools import reduce
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.keys import real_market
-from viewrank.functions.payloads import DEFAULT_LENGTH
-from viewrank.functions.times import Moment, moment, week_of
-from viewrank.operators.audience import count_viewers
+from viewrank.functions.payloads import DEFAULT_LENGTH, ITEM_TYPES
+from viewrank.functions.times import Moment, day_of, moment, week_of
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import identified
 from viewrank.operators.ranks import top_n
@@ -26,46 +26,58 @@ from viewrank.sources.scratch import materialize, new_folder
 
 # Requests that agree in these columns get the same lists.
 CONTEXT = ("week_start", "device_id", "dma_id", "platform_id")
-# Each source of evidence, with the columns that it shares with a request and its memory in weeks.
-SOURCES = {
-    "everyone": ((), 1),
-    "market": (("dma_id",), 1),
-    "platform": (("platform_id",), 1),
-    "device": (("device_id",), 4),
+
+
+class Source(NamedTuple):
+    """Viewers who share the `keys` of a request, and the weeks before it in which they count."""
+
+    keys: tuple[str, ...]
+    weeks_back: tuple[int, ...]
+
+
+# Only a device's lists grow with the audience, so they are joined first, while rows are narrow.
+EVIDENCE = {
+    "device": Source(("device_id",), (1, 2, 3, 4)),
+    "market": Source(("dma_id",), (1,)),
+    "platform": Source(("platform_id",), (1,)),
+    "everyone": Source((), (1,)),
 }
+# The list that a request would ideally have got: its device's favourites of that same week.
+OUTCOME = Source(("device_id",), (0,))
 
 
-def _favourites(watched: DataFrame, source: str, limit: int) -> DataFrame:
-    """For each week, a source's top shows of every kind, by their viewers in the weeks before."""
-    keys, memory = SOURCES[source]
-    later_weeks = F.array(*[F.date_add("week_start", 7 * (back + 1)) for back in range(memory)])
+def _favourites(watched: DataFrame, name: str, source: Source, limit: int) -> DataFrame:
+    """Per week and kind, a source's top shows as a map `name` from show to days of viewing."""
+    lists = ["week_start", *source.keys, "item_type"]
+    later_weeks = F.array(*[F.date_add("week_start", 7 * back) for back in source.weeks_back])
     support = (
-        count_viewers(watched, "week_start", *keys, *TYPED_SHOW)
+        watched.dropna(subset=lists)
         .withColumn("week_start", F.explode(later_weeks))
-        .groupBy("week_start", *keys, *TYPED_SHOW)
-        .agg(F.sum("viewers").alias(source))
+        .groupBy(*lists, "show_id")
+        .agg(F.sum("days").alias("days"))
     )
-    order = [F.desc(source), "show_id"]
-    return top_n(support, ["week_start", *keys, "item_type"], order, limit).drop("rank")
+    shows = F.map_from_entries(F.collect_list(F.struct("show_id", "days"))).alias(name)
+    top = top_n(support, lists, [F.desc("days"), "show_id"], limit)
+    return materialize(top.groupBy(*lists).agg(shows))
 
 
-def gather_evidence(contexts: DataFrame, watched: DataFrame, limit: int) -> DataFrame:
+def _candidates(contexts: DataFrame, favourites: Mapping[str, DataFrame]) -> DataFrame:
     """Per context and show put forward: each source's support, and whether it was `watched`."""
-    offers = []
-    for source, (keys, _) in SOURCES.items():
-        favourites = materialize(_favourites(watched, source, limit))
-        offers.append(join_lookup(contexts, favourites, ["week_start", *keys], spread_by=CONTEXT))
-    candidates = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), offers)
-        .groupBy(*CONTEXT, *TYPED_SHOW)
-        .agg(*[F.zeroifnull(F.max(source)).alias(source) for source in SOURCES])
+    rows = contexts.withColumn("item_type", F.explode(F.lit(list(ITEM_TYPES))))
+    for name, lists in favourites.items():
+        keys = lists.drop(name).columns
+        rows = join_lookup(rows, lists, keys, "left", spread_by=contexts.columns)
+    offered = F.concat(*[F.coalesce(F.map_keys(name), F.array()) for name in EVIDENCE])
+    show_id = F.col("show_id")
+    return rows.withColumn("show_id", F.explode(F.array_distinct(offered))).select(
+        *contexts.columns,
+        *TYPED_SHOW,
+        *[F.zeroifnull(F.col(name)[show_id]).alias(name) for name in EVIDENCE],
+        F.col("outcome")[show_id].isNotNull().alias("watched"),
     )
-    keys = ["week_start", "device_id", *TYPED_SHOW]
-    outcomes = watched.select(keys).distinct().withColumn("watched", F.lit(True))
-    return join_lookup(candidates, outcomes, keys, "left", spread_by=CONTEXT).fillna(False)
 
 
-def _first_pick_precision(candidates: DataFrame) -> DataFrame:
+def _first_pick_precision(scored: DataFrame) -> DataFrame:
     """How often a list's first show was watched: the model's, and the market chart's."""
     orders = {"model": ["score"], "popularity": ["market", "everyone"]}
     firsts = [
@@ -73,45 +85,49 @@ def _first_pick_precision(candidates: DataFrame) -> DataFrame:
         for name, order in orders.items()
     ]
     precisions = [F.avg(name).alias(f"{name}_precision") for name in orders]
-    lists = candidates.groupBy(*CONTEXT, "item_type").agg(*firsts)
+    lists = scored.groupBy("request_id", "item_type").agg(*firsts)
     return lists.agg(F.count("*").alias("test_lists"), *precisions)
 
 
-def rank_for_contexts(
-    plays: DataFrame, requests: DataFrame, cutoff: Moment, limit: int = DEFAULT_LENGTH
-) -> tuple[DataFrame, DataFrame]:
-    """The ranked lists of the requests from the week of `cutoff` on, and their held-out figures.
-
-    A request without a market gets the one that its position points to.
-    """
+def _with_context(requests: DataFrame, cutoff: Moment) -> DataFrame:
+    """Each request's context. One without a market gets the market that its position points to."""
     centres = materialize(learn_markets(requests.where(is_training_request(cutoff))))
     market = F.coalesce(real_market("dma_id"), F.col("predicted_dma_id"))
-    placed = materialize(
+    return (
         predict_markets(requests, centres)
         .withColumns({"dma_id": market, "week_start": week_of("requested_at")})
         .select("request_id", *CONTEXT)
     )
-    weekly = identified(typed_plays(plays)).withColumn("week_start", week_of("playback_start"))
-    watched = materialize(weekly.select(*CONTEXT, *TYPED_SHOW).distinct())
-    candidates = materialize(gather_evidence(placed.select(*CONTEXT).distinct(), watched, limit))
+
+
+def rank_for_contexts(
+    plays: DataFrame, requests: DataFrame, cutoff: Moment, limit: int = DEFAULT_LENGTH
+) -> tuple[DataFrame, DataFrame]:
+    """The ranked lists of the requests from the week of `cutoff` on, and their held-out figures."""
+    requests = materialize(_with_context(requests, cutoff))
+    watched = materialize(
+        identified(typed_plays(plays))
+        .withColumn("week_start", week_of("playback_start"))
+        .groupBy(*CONTEXT, *TYPED_SHOW)
+        .agg(F.count_distinct(day_of("playback_start")).alias("days"))
+    )
+    sources = {"outcome": OUTCOME, **EVIDENCE}
+    favourites = {name: _favourites(watched, name, sources[name], limit) for name in sources}
 
     is_earlier = F.col("week_start") < week_of(moment(cutoff))
-    features = {source: F.log1p(source) for source in SOURCES}
-    equal_weights = 1 - F.exp(-sum(features.values()))
-    score = fit_logistic(candidates.where(is_earlier), features, F.col("watched"), equal_weights)
-    scored = candidates.where(~is_earlier).withColumn("score", score)
-
-    # As a struct, a context without a market or platform still equals itself.
-    context = F.struct(*CONTEXT).alias("context")
-    listed = ("item_type", "rank", "show_id", "score")
-    lists = top_n(scored, [*CONTEXT, "item_type"], [F.desc("score"), "show_id"], limit)
-    answers = join_lookup(
-        placed.where(~is_earlier).select("request_id", context),
-        lists.select(context, *listed),
-        ["context"],
-        spread_by=["request_id"],
+    examples = materialize(
+        _candidates(requests.where(is_earlier).select(*CONTEXT).distinct(), favourites)
+        .groupBy(*EVIDENCE, "watched")
+        .agg(F.count("*").alias("copies"))
     )
-    return answers.select("request_id", *listed), _first_pick_precision(scored)
+    features = {name: F.log1p(name) for name in EVIDENCE}
+    equal_weights = 1 - F.exp(-sum(features.values()))
+    score = fit_logistic(examples, features, F.col("watched"), equal_weights)
+
+    scored = _candidates(requests.where(~is_earlier), favourites).withColumn("score", score)
+    lists = top_n(scored, ["request_id", "item_type"], [F.desc("score"), "show_id"], limit)
+    columns = ("request_id", "item_type", "rank", "show_id", "score")
+    return lists.select(*columns), _first_pick_precision(scored)
 
 
 def context_ranker(

@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from viewrank.functions.keys import GLOBAL
 from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.functions.times import Moment, moment
+from viewrank.operators.audience import count_viewers
 from viewrank.operators.joins import join_lookup
-from viewrank.operators.ranks import top_n
+from viewrank.operators.plays import by_market
+from viewrank.operators.ranks import number_rows, top_n
 from viewrank.plans.inputs import read_views
 from viewrank.plans.models.training import DEFAULT_CUTOFF, write_report
 from viewrank.plans.recommend.related import overlapping_shows
-from viewrank.plans.recommend.unseen import (
-    all_time_charts,
-    device_profiles,
-    first_unseen,
-    seen_shows,
-)
+from viewrank.plans.recommend.unseen import device_profiles, first_unseen, seen_shows
 from viewrank.sources.scratch import materialize, new_folder
 
 # The closest shows that the model keeps for every show.
@@ -28,13 +25,28 @@ SHOW_PRIOR_VIEWERS = 20
 TASTE_WEIGHT = 0.5
 
 
+def _smoothed_charts(views: DataFrame) -> DataFrame:
+    """Every market's shows, with their `position` by `support`: their viewers plus a `prior`."""
+    counts = materialize(count_viewers(by_market(views), "market", "show_id"))
+    overall = counts.where(F.col("market") == GLOBAL)
+    prior = MARKET_PRIOR_VIEWERS * F.col("viewers") / overall.agg(F.sum("viewers")).scalar()
+    smoothed = counts.join(overall.select("show_id", prior.alias("prior")), "show_id")
+    supported = smoothed.withColumn("support", F.col("viewers") + F.col("prior"))
+    order = [F.desc("support"), "show_id"]
+    return materialize(number_rows(supported, ["market"], order, "position"))
+
+
 class TasteModel:
-    """An item-neighbourhood recommender on top of each market's smoothed popularity."""
+    """An item-neighbourhood recommender on top of each market's smoothed popularity.
+
+    A show's score is its share of the device's market plus the mean pull that the device's own
+    shows have towards it.
+    """
 
     def __init__(self, views: DataFrame):
         self.seen = seen_shows(views)
         self.devices = device_profiles(views, self.seen)
-        self.charts = all_time_charts(views)
+        self.charts = _smoothed_charts(views)
         self.global_chart = self.charts.where(F.col("market") == GLOBAL)
 
         pull = F.col("shared_viewers") / (F.col("viewers") + SHOW_PRIOR_VIEWERS)
@@ -49,7 +61,11 @@ class TasteModel:
         return first_unseen(everywhere, self.seen, self.global_chart, limit)
 
     def recommend(self, popular: DataFrame, limit: int) -> DataFrame:
-        """Each device's best `limit` unseen shows. Its `popular` ones make sure of a full list."""
+        """Each device's best `limit` unseen shows, as if every show had been scored for it.
+
+        A show without any pull can only be among them if it heads the device's unseen shows in
+        its market's chart, or in the global chart, which is what `popular` holds.
+        """
         alike = join_lookup(self.seen, self.neighbours, ["show_id"], spread_by=["device_id"])
         local = first_unseen(self.devices, self.seen, self.charts, limit)
         candidates = (
@@ -60,25 +76,20 @@ class TasteModel:
             .agg(F.sum("pull").alias("pull"))
             .join(self.seen, ["device_id", "show_id"], "left_anti")
         )
-        placed = join_lookup(candidates, self.devices, ["device_id"], spread_by=["show_id"])
-        score = F.col("local_share") + TASTE_WEIGHT * F.col("pull") / F.col("history")
-        scored = self._with_local_share(placed).withColumn("score", score)
-        ranked = top_n(scored, ["device_id"], [F.desc("score"), "show_id"], limit)
+        ranked = top_n(self._scored(candidates), ["device_id"], [F.desc("score"), "show_id"], limit)
         return ranked.select("device_id", "rank", "show_id", "score")
 
-    def _with_local_share(self, rows: DataFrame) -> DataFrame:
-        totals = materialize(self.charts.groupBy("market").agg(F.sum("viewers").alias("total")))
-        everyone = totals.where(F.col("market") == GLOBAL).select("total").scalar()
+    def _scored(self, rows: DataFrame) -> DataFrame:
         lookups = {
-            ("market",): totals,
-            ("market", "show_id"): self.charts.drop("position"),
-            ("show_id",): self.global_chart.select("show_id", F.col("viewers").alias("overall")),
+            ("device_id",): self.devices,
+            ("market",): self.charts.groupBy("market").agg(F.sum("viewers").alias("total")),
+            ("market", "show_id"): self.charts.select("market", "show_id", "support"),
+            ("show_id",): self.global_chart.select("show_id", "prior"),
         }
         for keys, lookup in lookups.items():
-            rows = join_lookup(rows, lookup, keys, "left", spread_by=["device_id"])
-        prior = MARKET_PRIOR_VIEWERS * F.col("overall") / everyone
-        share = (F.zeroifnull("viewers") + prior) / (F.col("total") + MARKET_PRIOR_VIEWERS)
-        return rows.withColumn("local_share", share)
+            rows = join_lookup(rows, lookup, keys, "left", spread_by=["device_id", "show_id"])
+        share = F.coalesce("support", "prior") / (F.col("total") + MARKET_PRIOR_VIEWERS)
+        return rows.withColumn("score", share + TASTE_WEIGHT * F.col("pull") / F.col("history"))
 
     def hit_rates(self, later_views: DataFrame, **lists: DataFrame) -> DataFrame:
         """Among known devices that went on to an unseen show, the share that each list foresaw."""

@@ -19,7 +19,8 @@ def is_located() -> Column:
     """Whether a request has a real position. (0, 0) is what a device sends without one."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
     on_earth = latitude.between(-90, 90) & longitude.between(-180, 180)
-    return (F.col("is_localized") & on_earth & ((latitude != 0) | (longitude != 0))).eqNullSafe(True)
+    located = F.col("is_localized") & on_earth & ((latitude != 0) | (longitude != 0))
+    return located.eqNullSafe(True)
 
 
 def is_training_request(cutoff: Moment) -> Column:
@@ -49,7 +50,8 @@ def learn_markets(training: DataFrame) -> DataFrame:
     )
     offsets = join_lookup(labelled, centres, ["market"], spread_by=["request_id"])
     # A round bell falls to half its height at the median squared distance.
-    halving = offsets.agg(F.percentile_approx(_squared_distance(F.col("north"), F.col("east")), 0.5))
+    offset = _squared_distance(F.col("north"), F.col("east"))
+    halving = offsets.agg(F.percentile_approx(offset, 0.5))
     pull = (halving.scalar() * F.log2("requests")).alias("pull")
     return centres.select("market", "north", "east", pull)
 
@@ -106,7 +108,10 @@ def market_model_table(spark: SparkSession, output_dir: str) -> Table:
 
 
 def market_from_position(
-    spark: SparkSession, data_dir: str, cutoff: Moment = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: Moment = DEFAULT_CUTOFF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn and save where the markets lie, and place the located requests not learned from."""
     requests = read_table(spark, data_dir, "context_requests")

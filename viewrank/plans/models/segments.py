@@ -30,7 +30,7 @@ def viewing_habits(plays: DataFrame) -> DataFrame:
 
 
 def describe_segments(members: DataFrame) -> DataFrame:
-    """Per segment: its `devices`, their `mean` shares, and whether they are `mixed` or all alike."""
+    """Per segment: its `devices`, their `mean` shares, and whether their habits are `mixed`."""
     return members.groupBy("segment").agg(
         F.count("*").alias("devices"),
         F.array(*[F.avg(F.col("shares")[index]) for index in DIMENSIONS]).alias("mean"),

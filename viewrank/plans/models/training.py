@@ -25,8 +25,10 @@ Features = Mapping[str, Column]
 
 
 def _labelled(examples: DataFrame, features: Features, label: Column) -> DataFrame:
+    """Examples in the form that MLlib takes. A row stands for `copies` of them, if it has those."""
     vector = array_to_vector(F.array(*[value.cast("double") for value in features.values()]))
-    return examples.select(vector.alias("features"), label.cast("double").alias("label"))
+    copies = F.col("copies") if "copies" in examples.columns else F.lit(1)
+    return examples.select(vector, label.cast("double"), copies).toDF("features", "label", "copies")
 
 
 def _weighted_sum(model, features: Features) -> Column:
@@ -44,7 +46,8 @@ def fit_linear(examples: DataFrame, features: Features, label: Column, untrained
     least, greatest = _label_range(examples, label)
     if least == greatest:
         return untrained if least is None else F.lit(least)
-    model = LinearRegression(regParam=RIDGE).fit(_labelled(examples, features, label))
+    learner = LinearRegression(weightCol="copies", regParam=RIDGE)
+    model = learner.fit(_labelled(examples, features, label))
     return _weighted_sum(model, features)
 
 
@@ -55,7 +58,8 @@ def fit_logistic(
     least, greatest = _label_range(examples, label)
     if least == greatest:
         return untrained
-    model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(_labelled(examples, features, label))
+    learner = LogisticRegression(weightCol="copies", regParam=RIDGE, tol=1e-4)
+    model = learner.fit(_labelled(examples, features, label))
     return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 

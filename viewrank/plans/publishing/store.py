@@ -47,12 +47,10 @@ def with_week_key(charts: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
 
 def decode_weekly_lists(payloads: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
     """Published weekly lists as the ranking rows that they were made from."""
-    key = parse_key("result_key", namespace)
-    elements = payloads.select(
-        key["period_start"].alias("week_start"), key["market"].alias("market"), "payload"
-    ).select("week_start", "market", F.posexplode(published_items("payload")).alias("at", "item"))
+    keyed = payloads.select(parse_key("result_key", namespace), "payload")
+    elements = keyed.select("*", F.posexplode(published_items("payload")).alias("at", "item"))
     return elements.select(
-        "week_start",
+        F.col("period_start").alias("week_start"),
         "market",
         (F.col("at") + 1).alias("rank"),
         F.col("item.id").cast("bigint").alias("show_id"),

@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import SHOW
+from viewrank.operators.ranks import number_rows, top_n
+from viewrank.plans.inputs import read_tables
+from viewrank.plans.warehouse.edits import edit_catalog
 from viewrank.sources.files import read_table
+from viewrank.sources.schemas import ddl
+from viewrank.sources.scratch import materialize, new_folder
+from viewrank.sources.tables import Table
 
 
 def _above(amount: Column, harmless: int) -> Column:
@@ -42,6 +49,49 @@ def find_conflicts(catalog: DataFrame) -> DataFrame:
     return of_content.unionByName(of_shows).select("problem", "subject_id", "amount")
 
 
+def title_fixes(catalog: DataFrame) -> DataFrame:
+    """The updates that give contents their show's most frequent non-empty title.
+
+    An update sets every row of its content, so content under several shows or kinds is left to
+    a person.
+    """
+    titles = catalog.where(F.col("show_title") != "").groupBy(*SHOW).count()
+    usual = top_n(titles, ["show_id"], [F.desc("count"), "show_title"], 1).select(*SHOW)
+    filing, title = F.struct("show_id", "item_type"), F.struct("show_title")
+    contents = (
+        catalog.where(F.col("content_id").isNotNull())
+        .groupBy("content_id")
+        .agg(
+            F.when(F.min(filing) == F.max(filing), F.min(filing)).alias("filing"),
+            F.when(F.min(title) == F.max(title), F.min("show_title")).alias("only_title"),
+        )
+        .select("content_id", "filing.*", "only_title")
+    )
+    paired = join_lookup(contents, usual, ["show_id"], spread_by=["content_id"])
+    return paired.where(~F.col("only_title").eqNullSafe(F.col("show_title"))).drop("only_title")
+
+
+def command_table(spark: SparkSession, output_dir: str) -> Table:
+    """The catalogue commands in an output folder."""
+    return Table(spark, f"{output_dir}/catalog_commands", ddl("catalog_commands"))
+
+
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find catalogue faults that multiply minutes or split one show into several ranking rows."""
     return find_conflicts(read_table(spark, data_dir, "show_catalog"))
+
+
+def propose_title_fixes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Queue, behind the pending commands, the updates that reunite shows split by their titles."""
+    catalog, pending = read_tables(spark, data_dir, "show_catalog", "catalog_commands")
+    fixes = materialize(title_fixes(materialize(edit_catalog(catalog, pending))))
+    last_pending = pending.agg(F.zeroifnull(F.max("command_seq"))).scalar()
+    proposed = number_rows(fixes, [], ["content_id"], "place").select(
+        (last_pending + F.col("place")).alias("command_seq"), *catalog.columns
+    )
+    commands = proposed.withColumns({"issued_at": F.localtimestamp(), "verb": F.lit("update")})
+    table = command_table(spark, output_dir or new_folder(spark, "titles"))
+    table.replace(pending.unionByName(commands))
+    return proposed

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.columns import floor_divide
 from viewrank.functions.durations import cast_duration, seconds_to_minutes
-from viewrank.functions.times import HOUR, MICROS, day_of, micros_between, seconds, start_of, week_of
+from viewrank.functions.times import (
+    HOUR,
+    MICROS,
+    day_of,
+    micros_between,
+    seconds,
+    start_of,
+    week_of,
+)
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import SHOW, filter_event_type, is_play, join_log, mark_internal
 from viewrank.operators.quantiles import exact_quantiles

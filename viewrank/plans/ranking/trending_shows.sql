@@ -1,4 +1,6 @@
-WITH daily AS (SELECT play_day, show_id, count(DISTINCT device_id) AS viewers FROM views GROUP BY ALL),
+WITH daily AS (
+    SELECT play_day, show_id, count(DISTINCT device_id) AS viewers FROM views GROUP BY ALL
+),
 compared AS (
     SELECT
         *,

@@ -3,7 +3,9 @@ WITH counts AS (
         *,
         market_viewers * (SELECT count(DISTINCT device_id) FROM views) AS observed,
         global_viewers * market_devices AS expected
-    FROM (SELECT dma_id, show_id, count(DISTINCT device_id) AS market_viewers FROM views GROUP BY ALL)
+    FROM (
+        SELECT dma_id, show_id, count(DISTINCT device_id) AS market_viewers FROM views GROUP BY ALL
+    )
     JOIN (SELECT show_id, count(DISTINCT device_id) AS global_viewers FROM views GROUP BY ALL)
         USING (show_id)
     JOIN (SELECT dma_id, count(DISTINCT device_id) AS market_devices FROM views GROUP BY ALL)

@@ -1,5 +1,8 @@
 WITH lists AS (
-    SELECT week_start + 7 AS next_week, market, list(show_id ORDER BY viewers DESC, show_id)[:10] AS shows
+    SELECT
+        week_start + 7 AS next_week,
+        market,
+        list(show_id ORDER BY viewers DESC, show_id)[:10] AS shows
     FROM (
         SELECT week_start, market, show_id, count(DISTINCT device_id) AS viewers
         FROM market_views

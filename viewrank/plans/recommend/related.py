@@ -49,7 +49,7 @@ def also_watched_shows(
 
 def next_show_transitions(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """List for every show the shows that viewers most often switch to next."""
-    return likely_next_shows(count_moves(read_views(spark, data_dir)), limit)
+    return likely_next_shows(materialize(count_moves(read_views(spark, data_dir))), limit)
 
 
 def show_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:

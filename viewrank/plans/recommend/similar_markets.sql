@@ -19,7 +19,8 @@ pairs AS (
 )
 SELECT
     dma_id,
-    row_number() OVER (PARTITION BY dma_id ORDER BY round(cosine, 9) DESC, other_dma_id)::INT AS rank,
+    row_number() OVER (PARTITION BY dma_id ORDER BY round(cosine, 9) DESC, other_dma_id)::INT
+        AS rank,
     * EXCLUDE (dma_id)
 FROM pairs
 QUALIFY rank <= 5

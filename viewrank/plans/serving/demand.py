@@ -46,7 +46,7 @@ def missing_rankings(
             F.max("requested_at").alias("last_requested_at"),
         )
         .join(payloads, "result_key", "left_anti")
-        .withColumns(parse_key("result_key", namespace))
+        .select("*", parse_key("result_key", namespace))
     )
     planned = missed.where(F.col("period_start") <= F.col("period_end")).select(
         "result_key",

@@ -28,14 +28,14 @@ def lookup_results(requests: DataFrame, payloads: DataFrame, namespace: str) ->
 
 
 def recommend(requests: DataFrame, payloads: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
-    """One response per request: its `status`, `result_key` and `items`.
+    """Add each request's response: its `status`, `result_key` and `items`.
 
     The items are empty if the request is refused, the key is absent, the payload is no JSON array
     or any element within the request's limit is no item. A market never falls back to global.
     """
-    items = slice_items(F.col("elements.item"), "first_bad", "item_limit").alias("items")
+    items = slice_items(F.col("elements.item"), "first_bad", "item_limit")
     found = lookup_results(requests, payloads, namespace)
-    return found.select("request_id", "status", "result_key", items)
+    return found.withColumn("items", items).drop("elements", "first_bad")
 
 
 def serve_curated_requests(
@@ -43,7 +43,8 @@ def serve_curated_requests(
 ) -> DataFrame:
     """Answer every recommendation request from the stored lists."""
     requests, payloads = read_tables(spark, data_dir, "curated_requests", "stored_payloads")
-    return recommend(requests, payloads, namespace)
+    responses = recommend(requests, payloads, namespace)
+    return responses.select("request_id", "status", "result_key", "items")
 
 
 def publish_and_serve(

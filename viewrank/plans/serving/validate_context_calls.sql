@@ -6,8 +6,8 @@ WITH typed AS (
             WHEN lower(text) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false
             WHEN kind = 'DOUBLE' AND whole IN (0, 1) THEN whole = 1
         END AS flag,
-        if(kind = 'DOUBLE' OR text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)', TRY_CAST(text AS DOUBLE), NULL)
-            AS number
+        CASE WHEN kind = 'DOUBLE' OR text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)'
+            THEN TRY_CAST(text AS DOUBLE) END AS number
     FROM call_members
 ),
 fields AS (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.json_values import (
@@ -34,32 +34,34 @@ CONTEXT_FIELDS = (
 )
 
 
-def _values_if(status: str, fields: Sequence[Field]) -> list[Column]:
+def _values_only_if(status: str, checked: DataFrame, fields: Sequence[Field]) -> DataFrame:
     passed = F.col("status") == status
-    return [F.when(passed, F.col(field.column)).alias(field.column) for field in fields]
+    return checked.withColumns({f.column: F.when(passed, F.col(f.column)) for f in fields})
 
 
 def parse_curated_calls(calls: DataFrame) -> DataFrame:
     """The calls that name a content type, with their status and, if it is 'ok', their values."""
     typed = calls_under(calls, f"{RECOMMEND_PATH}/", "content_type")
     checked = validate_requests(typed, CURATED_FIELDS, route_content_type("content_type"))
-    values = _values_if("ok", CURATED_FIELDS)
-    return checked.select("call_id", "content_type", "status", "bad_fields", *values)
+    return _values_only_if("ok", checked, CURATED_FIELDS)
 
 
 def parse_context_calls(calls: DataFrame) -> DataFrame:
     """The calls that describe a device. Even a valid one is refused, as 'missing_type'."""
     untyped = calls.where(F.col("url_path") == RECOMMEND_PATH)
     checked = validate_requests(untyped, CONTEXT_FIELDS, F.lit("missing_type"))
-    values = _values_if("missing_type", CONTEXT_FIELDS)
-    return checked.select("call_id", "status", "bad_fields", *values)
+    return _values_only_if("missing_type", checked, CONTEXT_FIELDS)
 
 
 def validate_curated_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check raw recommendation calls against the request schema and route them by type."""
-    return parse_curated_calls(read_table(spark, data_dir, "api_calls"))
+    parsed = parse_curated_calls(read_table(spark, data_dir, "api_calls"))
+    values = [field.column for field in CURATED_FIELDS]
+    return parsed.select("call_id", "content_type", "status", "bad_fields", *values)
 
 
 def validate_context_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check raw device-context calls against their schema and give each its reason for refusal."""
-    return parse_context_calls(read_table(spark, data_dir, "api_calls"))
+    parsed = parse_context_calls(read_table(spark, data_dir, "api_calls"))
+    values = [field.column for field in CONTEXT_FIELDS]
+    return parsed.select("call_id", "status", "bad_fields", *values)

@@ -99,7 +99,8 @@ checked_jobs AS (
     SELECT
         *,
         '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d)?' AS bound_form,
-        TRY_CAST(if(start_date SIMILAR TO bound_form, start_date, NULL) AS TIMESTAMP) AS period_start,
+        TRY_CAST(if(start_date SIMILAR TO bound_form, start_date, NULL) AS TIMESTAMP)
+            AS period_start,
         TRY_CAST(if(end_date SIMILAR TO bound_form, end_date, NULL) AS TIMESTAMP) AS period_end,
         coalesce(item_count >= 0 AND period_start IS NOT NULL AND period_end IS NOT NULL, false)
             AS valid,
@@ -150,7 +151,10 @@ keyed_requests AS (
     WHERE content_type = 'curated'
 ),
 stored_elements AS (
-    SELECT result_key, generate_subscripts(elements, 1)::INT AS position, unnest(elements) AS element
+    SELECT
+        result_key,
+        generate_subscripts(elements, 1)::INT AS position,
+        unnest(elements) AS element
     FROM (
         SELECT result_key, json_extract(TRY_CAST(payload AS JSON), '$[*]') AS elements
         FROM stored_payloads
@@ -202,7 +206,8 @@ store_rows AS (
     FROM (
         SELECT * FROM store_entries ANTI JOIN stored_payloads ON store_key = result_key
         UNION ALL BY NAME
-        SELECT result_key AS store_key, 'string' AS kind, payload AS entry_value FROM stored_payloads
+        SELECT result_key AS store_key, 'string' AS kind, payload AS entry_value
+        FROM stored_payloads
     )
 ),
 call_bodies AS (

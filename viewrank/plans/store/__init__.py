@@ -1,5 +1,6 @@
 """Inspection and upkeep of the key-value store that holds the lists."""
 
+from viewrank.plans.store.export import export_load_files
 from viewrank.plans.store.keyspace import store_stats, store_usage_by_prefix
 from viewrank.plans.store.payloads import (
     audit_stored_payloads,
@@ -9,14 +10,16 @@ from viewrank.plans.store.payloads import (
 from viewrank.plans.store.search import list_store_keys
 from viewrank.plans.store.task_results import task_result_report
 from viewrank.plans.store.upkeep import expire_unused_rankings, stale_ranking_audit
-from viewrank.plans.store.values import delete_store_keys, read_store_keys
+from viewrank.plans.store.values import delete_store_keys, read_store_elements, read_store_keys
 
 __all__ = [
     "audit_stored_payloads",
     "delete_store_keys",
     "expire_unused_rankings",
+    "export_load_files",
     "export_stored_items",
     "list_store_keys",
+    "read_store_elements",
     "read_store_keys",
     "repair_raw_payloads",
     "stale_ranking_audit",

@@ -5,7 +5,7 @@ SELECT
     split_part(result_key, ':', 6) AS market,
     strlen(payload) AS payload_bytes
 FROM stored_payloads
-ANTI JOIN (SELECT result_key FROM keyed_requests WHERE requested_at >= '2024-01-15') USING (result_key)
+ANTI JOIN (SELECT * FROM keyed_requests WHERE requested_at >= '2024-01-15') USING (result_key)
 WHERE result_key SIMILAR TO 'recommender:popularity:curated:(\d{4}-\d\d-\d\d:){2}(global|-?\d+)'
   AND period_start IS NOT NULL
   AND period_end < DATE '2024-01-15'

@@ -20,7 +20,10 @@ compiled AS (
         END), '') AS regex
     FROM searches
 )
-SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY store_key) AS position, store_key
+SELECT
+    search_id,
+    row_number() OVER (PARTITION BY search_id ORDER BY store_key) AS position,
+    store_key
 FROM compiled
 JOIN (SELECT DISTINCT store_key FROM store_rows) ON regexp_full_match(store_key, regex, 's')
 QUALIFY key_limit IS NULL OR position <= key_limit

@@ -13,26 +13,29 @@ from viewrank.sources.scratch import materialize
 # The largest limit that a search may name. A search without a limit gets every match.
 MAX_KEY_LIMIT = 10_000
 # A pattern meets only the keys that share its literal start, cut to one of these lengths.
-ANCHOR_LENGTHS = (0, 2, 4, 8, 16, 32, 48)
+ANCHOR_LENGTHS = (48, 32, 16, 8, 4, 2, 0)
 
 
-def _anchors(text: Column) -> Column:
-    """The starts of a text at each anchor length that it reaches, shortest first."""
-    starts = [F.when(F.length(text) >= n, F.substring(text, 1, n)) for n in ANCHOR_LENGTHS]
-    return F.array_compact(F.array(*starts))
+def _anchors(text: Column) -> list[Column]:
+    """The starts of a text at each anchor length, longest first; null where it is too short."""
+    return [F.when(F.length(text) >= n, F.substring(text, 1, n)) for n in ANCHOR_LENGTHS]
 
 
 def filter_keys_glob(keys: DataFrame, patterns: DataFrame) -> DataFrame:
     """Every (`pattern`, `store_key`) where the glob matches the whole key."""
-    start = literal_start("pattern")
+    key, start = F.col("store_key"), literal_start("pattern")
+    # Most searches are a start and a star, which needs no regular expression.
+    is_start_only = F.col("pattern") == F.concat(start, F.lit("*"))
     compiled = patterns.select(
         "pattern",
-        glob_to_regex("pattern").alias("regex"),
-        F.element_at(_anchors(start), -1).alias("anchor"),
+        start.alias("start"),
+        F.when(~is_start_only, glob_to_regex("pattern")).alias("regex"),
+        F.coalesce(*_anchors(start)).alias("anchor"),
     )
-    anchored = keys.withColumn("anchor", F.explode(_anchors(F.col("store_key"))))
+    anchored = keys.withColumn("anchor", F.explode(F.array(*_anchors(key))))
+    fits = key.startswith(F.col("start")) & (F.col("regex").isNull() | F.rlike(key, F.col("regex")))
     candidates = join_lookup(anchored, compiled, ["anchor"], spread_by=["store_key"])
-    return candidates.where(F.rlike("store_key", F.col("regex"))).select("pattern", "store_key")
+    return candidates.where(fits).select("pattern", "store_key")
 
 
 def list_keys(store: DataFrame, commands: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def list_keys(store: DataFrame, commands: DataFrame) -> DataFrame:
     cut = early_cut_limit(keys)
     short, long = searches.where(limit <= cut), searches.where(limit.isNull() | (limit > cut))
     heads = top_n(matches(short), ["pattern"], ["store_key"], cut, "position")
-    wholes = number_rows(matches(long), ["pattern"], ["store_key"], "position")
+    wholes = number_rows(materialize(matches(long)), ["pattern"], ["store_key"], "position")
     return answers(short, heads).unionByName(answers(long, wholes))
 
 

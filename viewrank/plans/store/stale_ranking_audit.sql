@@ -23,7 +23,8 @@ SELECT
         WHEN fresh IS NOT DISTINCT FROM stored THEN 'current'
         ELSE 'stale'
     END AS state,
-    len(list_distinct(list_filter(fresh, lambda id: list_contains(stored, id))))::INT AS shared_shows
+    len(list_distinct(list_filter(fresh, lambda id: list_contains(stored, id))))::INT
+        AS shared_shows
 FROM fresh_lists
 LEFT JOIN stored_payloads USING (result_key)
 LEFT JOIN stored_lists USING (result_key)

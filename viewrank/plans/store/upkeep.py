@@ -41,13 +41,9 @@ def unused_rankings(
     Keys that cannot be read as two dates and a market of this namespace never expire.
     """
     recent = accepted_requests(requests.where(F.col("requested_at") >= moment(cutoff)), namespace)
-    parts = parse_key("result_key", namespace)
+    size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
     return (
-        payloads.select(
-            "result_key",
-            *[part.alias(name) for name, part in parts.items()],
-            F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        )
+        payloads.select("result_key", parse_key("result_key", namespace), size)
         .where(F.col("period_start").isNotNull() & (end_of("period_end") < moment(cutoff)))
         .join(recent.select("result_key").distinct(), "result_key", "left_anti")
     )

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.operators.joins import join_lookup
-from viewrank.operators.ranks import top_n
+from viewrank.operators.ranks import number_rows, top_n
 from viewrank.plans.publishing.store import ranking_store
 from viewrank.plans.store.keyspace import join_keys, read_store, store_rows
 from viewrank.sources.files import read_latest, read_table
 from viewrank.sources.schemas import ddl
-from viewrank.sources.scratch import new_folder
+from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
 
 COLLECTION_KINDS = ("hash", "list", "set", "zset")
@@ -57,7 +57,8 @@ def read_values(store: DataFrame, keys: DataFrame) -> DataFrame:
     """The whole value of each distinct `store_key`, in the column that fits its `kind`.
 
     An absent key has kind 'none', and an unknown kind has no value. Should one name carry several
-    kinds, the least one counts. A value comes back in one row, so it has to fit in one task.
+    kinds, the least one counts. A value comes back in one row, so it has to fit in one task;
+    `read_elements` has no such limit.
     """
     elements = F.sort_array(F.collect_list(_if_kind(_element(), *COLLECTION_KINDS)))
     text = F.max(_if_kind(F.col("entry_value"), "string"))
@@ -71,6 +72,22 @@ def read_values(store: DataFrame, keys: DataFrame) -> DataFrame:
     return found.select("store_key", kind, "text_value", *_shaped(F.col("elements")))
 
 
+def read_elements(store: DataFrame, keys: DataFrame) -> DataFrame:
+    """The collections under the distinct `store_key`s, one row per element with its `position`."""
+    collections = join_keys(store.where(F.col("kind").isin(*COLLECTION_KINDS)), keys, "left_semi")
+    # A set has each member once; the other kinds keep every row.
+    copies = F.when(F.col("kind") == "set", 1).otherwise(F.count("*"))
+    elements = (
+        collections.groupBy("store_key", "kind", _element().alias("element"))
+        .agg(copies.alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    )
+    order = ["element", "copy"]
+    numbered = number_rows(materialize(elements), ["store_key", "kind"], order, "position")
+    parts = [f"element.{name}" for name in ("field_name", "entry_value", "score")]
+    return numbered.select("store_key", "kind", "position", *parts)
+
+
 def delete_keys(rows: DataFrame, commands: DataFrame, key: str = "store_key") -> DataFrame:
     """The rows whose `key` no 'delete' command names."""
     doomed = _named_keys(commands, "delete").select(F.col("store_key").alias(key))
@@ -101,6 +118,12 @@ def read_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_values(read_store(spark, data_dir), keys)
 
 
+def read_store_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the requested collections element by element, so that none is too large to read."""
+    keys = _named_keys(read_table(spark, data_dir, "key_commands"), "get").select("store_key")
+    return read_elements(read_store(spark, data_dir), keys)
+
+
 def delete_store_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

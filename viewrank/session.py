@@ -9,6 +9,8 @@ TUNING = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split an oversized join partition even if the next aggregate then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, so wide validations run faster split into parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -5,8 +5,9 @@ show, so a popular show is never one large row of state. Audiences only grow, an
 is the top of the old chart and the totals that changed: no other show can have moved up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from viewrank.functions.columns import in_order
 from viewrank.functions.keys import NAMESPACE
 from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.functions.times import MINUTE, cell_of, cell_start
-from viewrank.operators.audience import AUDIENCE_IDS, distinct_ids, id_counts, in_minutes
+from viewrank.operators.audience import AUDIENCE_IDS, id_counts, in_minutes, stack_ids
 from viewrank.operators.plays import SHOW, by_market, by_week, to_plays, to_views
 from viewrank.operators.ranks import top_n
 from viewrank.plans.publishing.store import (
@@ -34,6 +35,21 @@ SLIDE_SECONDS = 15 * MINUTE
 SLIDES_PER_WINDOW = 4
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch where it first comes.
+
+    Spark shuffles a stream before it drops any repeat, which would bring all copies of a hot row
+    to one task. So every task first drops the repeats within each run of rows that it reads.
+    """
+
+    def drop_close_repeats(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs:
+            grouped = pa.table(run).group_by(run.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_close_repeats, stream.schema).distinct()
+
+
 def _newer_over_older(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `newer`, and those of `older` whose key is not among them. Nulls are equal."""
     both = older.withColumn("age", F.lit(1)).unionByName(newer.withColumn("age", F.lit(0)))
@@ -44,8 +60,8 @@ def running_weekly_metrics(plays: DataFrame) -> DataFrame:
     """A stream of each show's totals so far per week and market, for update mode."""
     keys = [*CHART, *SHOW]
     charted = by_market(by_week(plays))
-    first_sightings = distinct_ids(charted, keys, AUDIENCE_IDS)
-    rows = first_sightings.unionByName(charted.select(*keys, "seconds"), allowMissingColumns=True)
+    new_ids = _first_sightings(stack_ids(charted, keys, AUDIENCE_IDS))
+    rows = new_ids.unionByName(charted.select(*keys, "seconds"), allowMissingColumns=True)
     return in_minutes(rows.groupBy(*keys).agg(*id_counts(AUDIENCE_IDS, ["seconds"])))
 
 
@@ -71,13 +87,10 @@ def follow_weekly_charts(
 def running_window_viewers(views: DataFrame) -> DataFrame:
     """A stream of each show's viewers so far per sliding window, for update mode."""
     last = cell_of("playback_start", SLIDE_SECONDS)
-    return (
-        views.withColumn("slide", F.explode(F.sequence(last - (SLIDES_PER_WINDOW - 1), last)))
-        .select(cell_start("slide", SLIDE_SECONDS).alias("window_start"), "show_id", "device_id")
-        .distinct()
-        .groupBy("window_start", "show_id")
-        .agg(F.count("*").alias("viewers"))
-    )
+    slides = views.withColumn("slide", F.explode(F.sequence(last - (SLIDES_PER_WINDOW - 1), last)))
+    window_start = cell_start("slide", SLIDE_SECONDS).alias("window_start")
+    new_viewers = _first_sightings(slides.select(window_start, "show_id", "device_id"))
+    return new_viewers.groupBy("window_start", "show_id").agg(F.count("*").alias("viewers"))
 
 
 def follow_popular_now(views: DataFrame, output_dir: str, limit: int = 5) -> Table:

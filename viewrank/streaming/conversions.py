@@ -30,7 +30,8 @@ def match_requests(requests: DataFrame, plays: DataFrame) -> DataFrame:
     """Per request, its device's `plays` from its `time` to half an hour later, and the first."""
     ends = F.array("time", F.col("time") + seconds(WAIT_SECONDS))
     probes = requests.select("device_id", "request_id", F.posexplode(ends).alias("end", "time"))
-    played = plays.select("device_id", "time", "plays", nulls_last("time", "content_id").alias("play"))
+    play = nulls_last("time", "content_id").alias("play")
+    played = plays.select("device_id", "time", "plays", play)
     timeline = _with_cell(probes.unionByName(played, allowMissingColumns=True))
 
     # At equal times plays, which have no request id, come first, so both ends are included.
@@ -87,7 +88,8 @@ def follow_conversions(requests: DataFrame, rows: DataFrame, output_dir: str) ->
 
     def match(batch: Batch) -> None:
         if batch.is_due(timeline):
-            events = batch.rows.groupBy(*batch.rows.columns).agg(F.count_if(~is_request).alias("plays"))
+            copies = F.count_if(~is_request).alias("plays")
+            events = batch.rows.groupBy(*batch.rows.columns).agg(copies)
             timeline.append(events.withColumn("day", day_of("time")), **batch.progress)
         if batch.is_due(outcomes):
             affected = materialize(_read_cells(timeline, batch.rows, -1).where(is_request))
@@ -95,7 +97,8 @@ def follow_conversions(requests: DataFrame, rows: DataFrame, output_dir: str) ->
             outcomes.upsert(match_requests(affected, plays), **batch.progress)
 
     asked = requests.select("device_id", F.col("requested_at").alias("time"), "request_id")
-    played = identified(rows).select("device_id", F.col("playback_start").alias("time"), "content_id")
+    start = F.col("playback_start").alias("time")
+    played = identified(rows).select("device_id", start, "content_id")
     both = asked.unionByName(played, allowMissingColumns=True)
     run_available(both, "conversions", output_dir, match)
     return outcomes
