@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import at
 from tests.comparison import ask, assert_same_rows
 from tests.sessions import as_if_large, session_settings
-from viewrank.operators import tiles
+from viewrank.operators import graphs, tiles
 from viewrank.operators.audience import count_ids_by_period
 from viewrank.operators.graphs import connected_components, hop_distances, page_rank
 from viewrank.operators.joins import join_lookup
@@ -136,11 +136,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(found.values(), key=len) == [{"x", "y"}, {"", *star}, set(chain)]
 
 
-def test_hops_take_the_shorter_way_around_a_ring(spark):
-    groups = [([n, (n + 1) % 25],) for n in range(25)] + [([100, 101],)]
-    starts = spark.createDataFrame([(0,), (0,), (200,)], "node int")
-    found = hop_distances(spark.createDataFrame(groups, "members array<int>"), starts)
-    assert_same_rows(found, [(n, min(n, 25 - n)) for n in range(25)] + [(200, 0)])
+@pytest.mark.parametrize(("size", "links_per_task"), [(9, 1000), (61, 40), (3001, 10_000)])
+def test_hops_take_the_shorter_way_around_a_ring(spark, monkeypatch, size, links_per_task):
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", links_per_task)
+    groups = [([f"d{n}", f"d{(n + 1) % size}"],) for n in range(size)] + [(["far", "away"],)]
+    starts = spark.createDataFrame([("d0",), ("d0",), ("alone",)], "node string")
+    found = hop_distances(spark.createDataFrame(groups, "members array<string>"), starts)
+    assert_same_rows(found, [(f"d{n}", min(n, size - n)) for n in range(size)] + [("alone", 0)])
 
 
 def _solve_page_rank(edges):

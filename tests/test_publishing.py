@@ -110,6 +110,16 @@ def test_a_planned_job_turns_a_miss_into_a_hit(spark, tmp_path, output_dir):
     assert plan_missing_rankings(spark, both).isEmpty()
 
 
+def test_a_new_plan_replaces_the_last_and_keeps_dispatched_jobs(spark, tiny_dir, output_dir):
+    dispatch_task_calls(spark, tiny_dir, output_dir)
+    dispatched = job_table(spark, output_dir).read().collect()
+    for _ in range(2):
+        plan = plan_missing_rankings(spark, tiny_dir, output_dir=output_dir)
+    queue = job_table(spark, output_dir).read().collect()
+    assert set(dispatched) < set(queue)
+    assert len({row.job_seq for row in queue}) == len(queue) == len(dispatched) + plan.count()
+
+
 def test_an_incremental_store_equals_a_full_recomputation(spark, awkward_dir, output_dir):
     refresh_touched_weeks(spark, awkward_dir, output_dir=output_dir)
     lists = decode_weekly_lists(ranking_store(spark, output_dir).read())

@@ -49,6 +49,12 @@ def test_upserts_and_removals_survive_compaction(keyed, monkeypatch):
     assert first.count() == 4
 
 
+def test_the_last_of_many_commits_counts(keyed):
+    for step in range(9):
+        keyed.upsert(keyed.read().limit(0), step=step)
+        assert keyed.progress("step") == step
+
+
 def test_an_interrupted_write_changes_neither_rows_nor_progress(keyed):
     keyed.replace(rows_of(keyed, ("a", 1)), step=1)
     with crash_before_commit("keyed"):
@@ -63,6 +69,7 @@ def test_replacing_days_empties_those_without_rows(spark, output_dir):
     table = Table(spark, output_dir, "value int, day date", day_column="day")
     table.append(rows_of(table, (1, MONDAY), (2, TUESDAY), (3, None)))
     table.replace_days(rows_of(table, (4, None)), [MONDAY, None])
+    table.compact([TUESDAY])
     assert_same_rows(table.read(), [(2, TUESDAY), (4, None)])
     assert_same_rows(table.read([None, MONDAY]), [(4, None)])
 

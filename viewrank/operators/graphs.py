@@ -4,14 +4,21 @@ Each runs until it is done, however many passes that takes. Passes are cut off f
 tables in the shared folder, so a lost executor costs part of one pass.
 """
 
+from collections import defaultdict
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.operators.joins import join_lookup
 from viewrank.sources.scratch import materialize
 
+# A search that is still open after this many rings splits the rest of the graph into pieces.
+RINGS_BEFORE_SPLIT = 12
+# The largest piece, in group memberships, that is searched inside one task.
+LINKS_PER_TASK = 200_000
+# PageRank steps between two tests for convergence.
 STEPS_PER_PASS = 6
 # A generous size for one node's row of id and score in a broadcast.
 BYTES_PER_SCORE = 32
@@ -65,22 +72,75 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", F.col("leader").alias("component"))
 
 
+def star_edges(groups: DataFrame) -> DataFrame:
+    """Edges from the first of each group's `members` to the others, which connects them all."""
+    others = F.explode(F.slice("members", 2, F.size("members"))).alias("target")
+    return groups.select(F.col("members")[0].alias("source"), others)
+
+
+def _search_pieces(links: DataFrame) -> DataFrame:
+    """The `hops` from each `component`'s start nodes to its other nodes, one search per piece."""
+
+    def search(piece: pa.Table) -> pa.Table:
+        nodes, neighbours = piece["node"], defaultdict(set)
+        for node, members in zip(nodes.to_pylist(), piece["members"].to_pylist(), strict=True):
+            neighbours[node].update(members)
+        queue = list(set(nodes.filter(piece["is_start"]).to_pylist()))
+        starts, hops = len(queue), dict.fromkeys(queue, 0)
+        for node in queue:
+            for other in neighbours[node].difference(hops):
+                hops[other] = hops[node] + 1
+                queue.append(other)
+        distances = pa.array([hops[node] for node in queue[starts:]], pa.int32())
+        return pa.table({"node": pa.array(queue[starts:], nodes.type), "hops": distances})
+
+    schema = links.select("node", F.lit(None).cast("int").alias("hops")).schema
+    return links.groupBy("component").applyInArrow(search, schema)
+
+
+def _beyond_rings(links: DataFrame, found: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The `hops` from the `frontier` to the nodes not yet `found`.
+
+    Without its found middle a graph falls into pieces. Those that fit a task are searched there,
+    and only the others need further rings.
+    """
+
+    def join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return join_lookup(rows, lookup, [key], how, spread_by=["members"])
+
+    groups = materialize(join(links, found, "node", "left_anti").select("members").distinct())
+    memberships = groups.select(F.explode("members").alias("node"), "members")
+    placed = join(memberships, connected_components(star_edges(groups)), "node")
+    placed = materialize(join(placed, frontier.withColumn("is_start", F.lit(True)), "node", "left"))
+    pieces = placed.groupBy("component").agg(
+        (F.count("*") <= LINKS_PER_TASK).alias("fits"), F.max("is_start").alias("reachable")
+    )
+    sized = join(placed, pieces.where("reachable"), "component")
+    large = sized.where(~F.col("fits"))
+    further = hop_distances(large.select("members").distinct(), large.where("is_start"))
+    return _search_pieces(sized.where("fits")).unionByName(further.where(F.col("hops") > 0))
+
+
 def hop_distances(groups: DataFrame, starts: DataFrame) -> DataFrame:
     """Each `node` that can be reached from one of `starts`, with its fewest `hops`.
 
-    The `members` of each of the small `groups` are one hop from each other. A neighbour of one
-    ring can only lie in that ring, the one before or the one after, so a pass compares with two
-    rings and not with everything reached so far.
+    The `members` of each of the small `groups` are one hop from each other. The search spreads ring
+    by ring. A neighbour of a ring lies in it, the one before or the one after, so a pass compares
+    with two rings and not with everything found. Long thin ends are left to `_beyond_rings`.
     """
     links = materialize(groups.select(F.explode("members").alias("node"), "members"))
     rings = [materialize(starts.select("node").distinct())]
-    while not rings[-1].isEmpty():
+    while (is_open := not rings[-1].isEmpty()) and len(rings) <= RINGS_BEFORE_SPLIT:
         entered = join_lookup(links, rings[-1], ["node"], "left_semi", spread_by=["members"])
         reached = entered.select(F.explode("members").alias("node")).distinct()
         known = reduce(DataFrame.unionByName, rings[-2:])
         rings.append(materialize(reached.join(known, "node", "left_anti")))
     numbered = [ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)]
-    return reduce(DataFrame.unionByName, numbered)
+    found = reduce(DataFrame.unionByName, numbered)
+    if not is_open:
+        return found
+    beyond = _beyond_rings(links, found, rings[-1])
+    return found.unionByName(beyond.withColumn("hops", F.col("hops") + RINGS_BEFORE_SPLIT))
 
 
 def _flow_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -88,5 +88,8 @@ def join_periods(
     )
     grids = F.array(*[F.lit(seconds).cast("bigint") for seconds in _CELL_WIDTHS])
     probes = rows.withColumn("width", F.explode(grids)).withColumn("cell", cell_of(time, width))
-    paired = join_lookup(probes, listed, [*keys, "width", "cell"], spread_by=spread_by)
+    # The optimizer's estimate does not know that a period becomes several entries.
+    size = _estimated_bytes(listed) * (_FAN_OUT + 1)
+    on = [*keys, "width", "cell"]
+    paired = join_lookup(probes, listed, on, spread_by=spread_by, lookup_bytes=size)
     return paired.where(F.col(time).between(start, end)).drop("width", "cell")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrank.functions.columns import ColumnOrName
+from viewrank.functions.columns import ColumnOrName, column
 from viewrank.sources.scratch import materialize
 
 
@@ -14,6 +14,19 @@ def most_watched_first(viewers: str = "viewers") -> list[Column]:
     return [F.desc(viewers), F.asc_nulls_last("show_id"), F.asc_nulls_last("show_title")]
 
 
+def page_of(position: ColumnOrName) -> Column:
+    """The page of a list that holds a position: 1 up to 10, 2 up to 100, and so on."""
+    return F.length((column(position) - 1).cast("string"))
+
+
+def pages_up_to(limit: ColumnOrName) -> Column:
+    """For `withColumn`: each page that the first `limit` positions touch.
+
+    Joining on the page keeps many requests for a list's head from meeting all of a long list.
+    """
+    return F.explode(F.sequence(F.lit(1), page_of(limit)))
+
+
 def early_cut_limit(rows: DataFrame) -> int:
     """The longest list that Spark cuts in every task before it shuffles for a window."""
     return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

@@ -1,9 +1,10 @@
 """Exact nearest neighbours among sparse vectors, as a tiled matrix product.
 
 Items are dealt into blocks of bounded size, and each pair of blocks is a tile of the item-by-item
-product. A feature (say a device) sends its short lists of items to the tiles that it touches, and
-a tile returns only each item's best few partners. Item pairs never become rows. A feature with
-every item spreads its work over all tiles, and a popular item's repeated lists combine on the way.
+product. A feature (say a device) sends one row of two item lists to each tile that it touches, and
+a tile returns only each item's best few partners. So a device with a thousand shows in a block
+costs one row and not a million pairs, one with every show spreads its work over all tiles, and a
+popular item's repeated lists combine on the way.
 """
 
 import math

@@ -64,12 +64,12 @@ class TileProduct:
     def best_partners(self, batches: Iterator[pa.RecordBatch], mirrored: bool) -> pa.RecordBatch:
         """The best partners of the left items and, if the tile is `mirrored`, the right ones."""
         left, right = _Side(self.slots), _Side(self.slots)
-        cell, shared, dot = self._sums(batches, left, right)
-        row, column = np.divmod(cell, self.slots)
-        item, other = left.item[row], right.item[column]
-        score = self.measure(dot, left.norm[row], right.norm[column])
-        kept = (shared >= self.min_shared) & (item != other)
-        item, other, shared, score = item[kept], other[kept], shared[kept], score[kept]
+        shared, dot = self._sums(batches, left, right)
+        if not mirrored:
+            np.fill_diagonal(shared, 0)
+        row, column = np.nonzero(shared >= self.min_shared)
+        item, other, shared = left.item[row], right.item[column], shared[row, column]
+        score = self.measure(dot[row, column], left.norm[row], right.norm[column])
         if mirrored:
             item, other = np.concatenate([item, other]), np.concatenate([other, item])
             shared, score = np.tile(shared, 2), np.tile(score, 2)
@@ -78,15 +78,15 @@ class TileProduct:
         ordered = np.lexsort((other, -closeness, item))
         best = ordered[_places_in_runs(np.unique(item, return_counts=True)[1]) < self.limit]
         return pa.record_batch(
-            [item[best], other[best], shared[best].astype(np.int64), score[best], closeness[best]],
+            [item[best], other[best], shared[best], score[best], closeness[best]],
             names=["item", "other", "shared", "score", "closeness"],
         )
 
     def _sums(
         self, batches: Iterator[pa.RecordBatch], left: _Side, right: _Side
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tile's non-zero cells, with their counts of shared features and dot products."""
-        cell, shared, dot = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For every left and right slot, the number of shared features and the dot product."""
+        shared, dot = np.zeros(self.slots**2, np.int64), np.zeros(self.slots**2)
         for batch in _runs(batches):
             heights, rows, row_weights = left.read(batch["left"])
             widths, columns, column_weights = right.read(batch["right"])
@@ -95,9 +95,7 @@ class TileProduct:
             j = np.repeat(np.cumsum(widths) - widths, heights * widths) + _places_in_runs(repeats)
             copies = np.repeat(batch["copies"].to_numpy(), heights * widths)
 
-            touched = np.concatenate([cell, rows[i] * self.slots + columns[j]])
-            cell, at = np.unique(touched, return_inverse=True)
-            products = copies * row_weights[i] * column_weights[j]
-            shared = np.bincount(at, np.concatenate([shared, copies]))
-            dot = np.bincount(at, np.concatenate([dot, products]))
-        return cell, shared, dot
+            cells = rows[i] * self.slots + columns[j]
+            np.add.at(shared, cells, copies)
+            np.add.at(dot, cells, copies * row_weights[i] * column_weights[j])
+        return shared.reshape(self.slots, -1), dot.reshape(self.slots, -1)

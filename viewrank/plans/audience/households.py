@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.operators.addresses import MAX_HOME_DEVICES, address_usage, shared_homes
-from viewrank.operators.graphs import connected_components
+from viewrank.operators.graphs import connected_components, star_edges
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import by_week, to_views
 from viewrank.operators.ranks import top_n
@@ -15,11 +15,7 @@ from viewrank.sources.scratch import materialize
 
 def group_households(usage: DataFrame, max_devices: int = MAX_HOME_DEVICES) -> DataFrame:
     """Every device with the least device id of its household, and the household's size."""
-    # Linking a home's devices to its first one connects them as well as all their pairs would.
-    links = shared_homes(usage, max_devices).select(
-        F.col("members")[0].alias("source"),
-        F.explode(F.slice("members", 2, max_devices)).alias("target"),
-    )
+    links = star_edges(shared_homes(usage, max_devices))
     linked = connected_components(links).withColumnRenamed("node", "device_id")
     households = linked.groupBy("component").agg(
         F.min("device_id").alias("household_id"), F.count("*").alias("household_size")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.durations import is_finite
 from viewrank.functions.times import Moment, day_of, moment, week_of
 from viewrank.operators.audience import count_viewers
+from viewrank.operators.joins import join_lookup
 from viewrank.plans.inputs import read_counted_rows, read_plays, read_views
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
@@ -51,8 +52,9 @@ def estimate_trailing(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Each show's estimated viewers over the `days` days up to every day that has a sketch."""
     end_days = sketches.select(F.col("play_day").alias("end_day")).distinct()
     reaches = F.explode(F.sequence("play_day", F.date_add("play_day", days - 1)))
-    in_periods = sketches.withColumn("end_day", reaches).join(end_days, "end_day", "left_semi")
-    return in_periods.groupBy("end_day", "show_id").agg(_merged_estimate())
+    in_periods = sketches.withColumn("end_day", reaches)
+    estimates = in_periods.groupBy("end_day", "show_id").agg(_merged_estimate())
+    return join_lookup(estimates, end_days, ["end_day"], "left_semi", spread_by=["show_id"])
 
 
 def duration_quantiles(plays: DataFrame) -> DataFrame:

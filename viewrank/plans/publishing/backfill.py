@@ -18,7 +18,7 @@ from viewrank.operators.audience import (
 )
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import SHOW, by_market, filter_period, join_log
-from viewrank.operators.ranks import most_watched_first, top_n
+from viewrank.operators.ranks import most_watched_first, page_of, pages_up_to, top_n
 from viewrank.plans.inputs import read_plays
 from viewrank.plans.publishing.jobs import check_jobs, run_summary, run_table
 from viewrank.plans.publishing.store import encode_lists, ranking_store
@@ -64,8 +64,10 @@ def count_slice_shows(plays: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def job_rankings(jobs: DataFrame, lists: DataFrame) -> DataFrame:
     """Every job with the rows of its slice's list, up to its own item count."""
-    paired = join_lookup(_runnable(jobs), lists, SLICE, spread_by=["job_seq"])
-    return paired.where(F.col("rank") <= F.col("item_count"))
+    asked = _runnable(jobs).withColumn("page", pages_up_to("item_count"))
+    paged = lists.withColumn("page", page_of("rank"))
+    paired = join_lookup(asked, paged, [*SLICE, "page"], spread_by=["job_seq"])
+    return paired.where(F.col("rank") <= F.col("item_count")).drop("page")
 
 
 def winning_jobs(jobs: DataFrame, lists: DataFrame) -> DataFrame:

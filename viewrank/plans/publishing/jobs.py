@@ -24,7 +24,7 @@ def run_table(spark: SparkSession, output_dir: str) -> Table:
         "args struct<start_date:string,end_date:string,dma_id:bigint,item_count:int>, "
         "rows_count bigint, result_key string"
     )
-    return Table(spark, f"{output_dir}/runs", schema, key=("job_seq", "run_id"))
+    return Table(spark, f"{output_dir}/runs", schema, key=("job_seq", "run_id", "result_key"))
 
 
 def check_jobs(jobs: DataFrame, namespace: str = NAMESPACE) -> DataFrame:

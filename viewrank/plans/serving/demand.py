@@ -12,6 +12,9 @@ from viewrank.plans.publishing.jobs import ARGUMENTS, job_table
 from viewrank.plans.serving.requests import accepted_requests
 from viewrank.sources.scratch import materialize, new_folder
 
+# The run ids of planned jobs begin with this.
+PLANNED_RUN = "missing-"
+
 
 def hit_rates(requests: DataFrame, payloads: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
     """Per day and market, the requests whose key is in the store, whatever it holds."""
@@ -69,14 +72,19 @@ def request_hit_rate(spark: SparkSession, data_dir: str, namespace: str = NAMESP
 def plan_missing_rankings(
     spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a job table for the lists that were requested but not stored, most wanted first."""
+    """Queue jobs for the lists that were requested but not stored, the most wanted first.
+
+    They take the place of the last plan in the job table, behind any other jobs there.
+    """
     requests, payloads = read_tables(spark, data_dir, "curated_requests", "stored_payloads")
     plan = missing_rankings(requests, payloads, namespace)
-    jobs = plan.select(
-        F.col("priority").alias("job_seq"),
-        F.concat(F.lit("missing-"), F.md5("result_key")).alias("run_id"),
+    queue = job_table(spark, output_dir or new_folder(spark, "missing"))
+    others = queue.read().where(~F.col("run_id").startswith(PLANNED_RUN))
+    planned = plan.select(
+        (others.agg(F.zeroifnull(F.max("job_seq"))).scalar() + F.col("priority")).alias("job_seq"),
+        F.concat(F.lit(PLANNED_RUN), F.md5("result_key")).alias("run_id"),
         F.col("last_requested_at").alias("submitted_at"),
         *ARGUMENTS,
     )
-    job_table(spark, output_dir or new_folder(spark, "missing")).replace(jobs)
+    queue.replace(others.unionByName(planned))
     return plan.select("result_key", "priority", *ARGUMENTS, "requests")

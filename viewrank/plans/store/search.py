@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.globs import glob_to_regex, literal_start
 from viewrank.operators.joins import join_lookup
-from viewrank.operators.ranks import early_cut_limit, number_rows, top_n
+from viewrank.operators.ranks import early_cut_limit, number_rows, page_of, pages_up_to, top_n
 from viewrank.plans.store.keyspace import read_store
 from viewrank.sources.files import read_table
 from viewrank.sources.scratch import materialize
@@ -57,8 +57,11 @@ def list_keys(store: DataFrame, commands: DataFrame) -> DataFrame:
         return filter_keys_glob(keys, chosen.select("pattern").distinct())
 
     def answers(chosen: DataFrame, numbered: DataFrame) -> DataFrame:
-        paired = join_lookup(numbered, chosen, ["pattern"], spread_by=["store_key"])
-        within = paired.where(limit.isNull() | (F.col("position") <= limit))
+        reach = F.coalesce(limit, F.lit(2**63 - 1))
+        asked = chosen.withColumn("page", pages_up_to(reach))
+        paged = numbered.withColumn("page", page_of("position"))
+        paired = join_lookup(paged, asked, ["pattern", "page"], spread_by=["store_key"])
+        within = paired.where(F.col("position") <= reach)
         return within.select("search_id", F.col("position").cast("bigint"), "store_key")
 
     # Short listings are cut before the shuffle, so that "the first 25 keys" sorts no whole store.

@@ -18,6 +18,10 @@ class Folder:
         """Whether anything lies at its path."""
         return self.file_system.exists(self.location)
 
+    def holds(self, name: str) -> bool:
+        """Whether it has a file or folder of this name."""
+        return self.file_system.exists(self._to_hadoop(self.location, name))
+
     def names(self) -> list[str]:
         """The sorted names of what it holds, without hidden and bookkeeping files."""
         if not self.exists():
@@ -42,5 +46,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
+        if self.holds(name) or not self.file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")

@@ -6,12 +6,14 @@ Here every write goes to a new folder, and a small numbered file then lists the
     PATH/data/write=0000000002-5f0c91ab/play_day=2024-01-08/part-....parquet
     PATH/commits/0000000002.json
 
-Nothing is ever deleted or overwritten. A table has one writer at a time.
+Nothing is ever deleted or overwritten, and commit files must all be kept. A table has one writer at
+a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -25,7 +27,7 @@ from viewrank.sources.folders import Folder
 # Readers of a keyed table merge its writes, so it is compacted once it has more than this many.
 MAX_UNMERGED_WRITES = 32
 
-Days = Iterable[date | None]
+Days = Collection[date | None]
 
 
 @dataclass(frozen=True)
@@ -36,10 +38,21 @@ class _Commit:
     layout: dict[str, Any] = field(default_factory=dict)
 
 
+def _commit_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _latest_commit(spark: SparkSession, path: str) -> _Commit:
-    commits = Folder(spark, f"{path}/commits")
-    names = commits.names()
-    return _Commit(**json.loads(commits.read_text(names[-1]))) if names else _Commit()
+    """Commits are numbered without gaps, so the last is found without listing years of them."""
+    commits, beyond = Folder(spark, f"{path}/commits"), 1
+
+    def is_missing(number: int) -> bool:
+        return not commits.holds(_commit_file(number))
+
+    while not is_missing(beyond):
+        beyond *= 2
+    last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    return _Commit(**json.loads(commits.read_text(_commit_file(last)))) if last else _Commit()
 
 
 def _write_count(folders: Iterable[str]) -> int:
@@ -118,9 +131,12 @@ class Table:
         replaced = self._holds_any(days)
         self._commit(self._typed(rows), lambda folder: not replaced(folder), progress)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one write."""
-        self.replace(self.read())
+    def compact(self, days: Days | None = None) -> None:
+        """Rewrite the current rows, of all days or only some, as one write."""
+        if days is None:
+            self.replace(self.read())
+        else:
+            self.replace_days(self.read(days), days)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which may be expired once no reader needs them."""
@@ -165,5 +181,5 @@ class Table:
         folders = [*filter(keep, before.folders), *written]
         commit = _Commit(number, folders, {**before.progress, **progress}, self._layout())
         commits = Folder(self.spark, f"{self.path}/commits")
-        commits.create_text(f"{number:010d}.json", json.dumps(asdict(commit)))
+        commits.create_text(_commit_file(number), json.dumps(asdict(commit)))
         return commit

@@ -70,7 +70,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def _identity(checkpoint: Folder) -> str:
-    if "identity" not in checkpoint.names():
+    if not checkpoint.holds("identity"):
         checkpoint.create_text("identity", uuid.uuid4().hex)
     return checkpoint.read_text("identity")
 

@@ -55,7 +55,7 @@ def _merge_spans(stored: DataFrame, new_cells: DataFrame) -> DataFrame:
 def _count_visits(spans: DataFrame, cells: DataFrame) -> DataFrame:
     """The plays and distinct contents of each visit, from the cells that it covers."""
     covered = F.sequence(cell_of("first_start", GAP_SECONDS), cell_of("last_start", GAP_SECONDS))
-    visit_cells = spans.select(*SPAN, F.explode(covered).alias("cell"))
+    visit_cells = materialize(spans.select(*SPAN, F.explode(covered).alias("cell")))
     contents = cells.select("device_id", "cell", "content_id", "plays")
     return (
         join_lookup(contents, visit_cells, ["device_id", "cell"], spread_by=["content_id"])
