@@ -164,8 +164,8 @@ def test_segments_are_tight_and_described_truly(spark, small_dir, output_dir):
 
 @pytest.mark.parametrize("distinct", [1, 3, 6])
 def test_rare_habits_still_fill_every_segment(spark, distinct):
-    rare = [(f"rare{n}", [n / 10_000] + [0.0] * 8) for n in range(1, distinct)]
-    rows = [(f"same{n}", [0.0] * 9) for n in range(500)] + rare
+    rare = [(f"rare{n}", [0.5 + 0.01**n] + [0.5] * 8) for n in range(1, distinct)]
+    rows = [(f"same{n}", [0.5] * 9) for n in range(500)] + rare
     habits = spark.createDataFrame(rows, "device_id string, shares array<double>")
     members = segments.cluster_habits(habits).select("shares", "segment").distinct().collect()
     assert len(members) == len({row.segment for row in members}) == distinct

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from viewrank.functions.columns import ColumnOrName
 from viewrank.functions.durations import seconds_to_minutes
@@ -90,19 +91,26 @@ def count_ids_by_period(
     """`count_ids` over the rows that start in each of the distinct `periods`, ends included.
 
     `periods` has whole-second bounds `period_start` and `period_end`. If it also has some of the
-    `keys`, a period applies only to those groups.
+    `keys`, a period applies only to those groups. A key that is an array puts its row in the group
+    of each element, and is unfolded only after repeats have been combined.
 
     An id counts in a period exactly once: where it is seen after having last been seen before
     the period began. Counts by (step, step when last seen) therefore add up, and the periods are
     joined to those counts. The rows are shuffled the same amount however many periods hold them.
     """
     stepped = _with_step(rows.where(F.col("playback_start").isNotNull()), periods)
-    history = Window.partitionBy(*keys, "kind", "id").orderBy("step")
+    seen = distinct_ids(stepped, [*keys, "step"], ids, sums)
+    for key in keys:
+        if isinstance(rows.schema[key].dataType, ArrayType):
+            seen = seen.withColumn(key, F.explode(key))
+    history = Window.partitionBy("id", "kind", *keys).orderBy("step")
+    # A group has at most one count per pair of steps. With those side by side, its copies for the
+    # periods are summed where they are made.
     sightings = (
-        distinct_ids(stepped, [*keys, "step"], ids, sums)
-        .withColumn("last_seen", F.lag("step").over(history))
+        seen.withColumn("last_seen", F.lag("step").over(history))
         .groupBy(*keys, "step", "last_seen")
         .agg(*id_counts(ids, sums))
+        .repartition(*keys)
     )
     shared = [name for name in keys if name in periods.columns]
     paired = join_periods(

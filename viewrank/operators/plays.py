@@ -123,11 +123,20 @@ def by_week(rows: DataFrame) -> DataFrame:
     return weekly.where(F.col("playback_start") <= end_of(F.date_add("week_start", 6)))
 
 
-def by_market(rows: DataFrame) -> DataFrame:
-    """Add `market`: each row once as 'global' and, if it has a market, once more under its id.
+def markets_of(in_global: Column | bool = True, in_own: Column | bool = True) -> Column:
+    """The markets that a row counts in: 'global' and its own, if it has one, where each is wanted.
 
     Global figures need the rows themselves, because one device may appear in several markets.
     """
-    both = F.array(F.lit(GLOBAL), F.col("dma_id").cast("string"))
-    markets = F.when(F.col("dma_id") != 0, both).otherwise(F.array(F.lit(GLOBAL)))
-    return rows.withColumn("market", F.explode(markets))
+    everywhere, own = F.lit(GLOBAL), F.col("dma_id").cast("string")
+    in_global, in_own = F.lit(in_global), (F.col("dma_id") != 0) & F.lit(in_own)
+    return (
+        F.when(in_global & in_own, F.array(everywhere, own))
+        .when(in_global, F.array(everywhere))
+        .when(in_own, F.array(own))
+    )
+
+
+def by_market(rows: DataFrame) -> DataFrame:
+    """Add `market`: each row once for each of `markets_of`."""
+    return rows.withColumn("market", F.explode(markets_of()))

@@ -68,7 +68,9 @@ def with_cluster(rows: DataFrame, array: str, name: str, clusters: int, seed: in
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(1))
     points = rows.withColumn("features", array_to_vector(F.col(array)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=CENTRE_TOLERANCE).fit(points)
+    # The block solver fails where there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=CENTRE_TOLERANCE, solver="row")
+    model = learner.fit(points)
     return model.transform(points).select(*rows.columns, (F.col("prediction") + 1).alias(name))
 
 

@@ -5,7 +5,7 @@ slice is ranked once, as deep as its longest job asks, and every job takes its s
 The functions here take jobs as `check_jobs` returns them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.keys import NAMESPACE
@@ -17,7 +17,7 @@ from viewrank.operators.audience import (
     count_ids_by_period,
 )
 from viewrank.operators.joins import join_lookup
-from viewrank.operators.plays import SHOW, by_market, filter_period, join_log
+from viewrank.operators.plays import SHOW, filter_period, join_log, markets_of
 from viewrank.operators.ranks import most_watched_first, page_of, pages_up_to, top_n
 from viewrank.plans.inputs import read_plays
 from viewrank.plans.publishing.jobs import check_jobs, run_summary, run_table
@@ -34,17 +34,27 @@ def _runnable(jobs: DataFrame) -> DataFrame:
 
 
 def _wanted_plays(plays: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The plays by market that some job may count, the slices, and the longest list asked for."""
+    """The plays with each `market` whose jobs may count them, the slices, and the longest list."""
     slices = materialize(_runnable(jobs).groupBy(*SLICE).agg(F.max("item_count").alias("depth")))
-    span = F.min("period_start").alias("earliest"), F.max("period_end").alias("latest")
-    earliest, latest, depth = slices.agg(*span, F.max("depth")).first()
+    span = F.struct(F.min("period_start").alias("start"), F.max("period_end").alias("end"))
+    overall, depth = slices.agg(span, F.max("depth")).first()
     if depth is None:
-        return by_market(plays.limit(0)), slices, 0
+        return plays.limit(0).withColumn("market", markets_of()), slices, 0
+
+    def starts_in(name: str) -> Column:
+        return F.col("playback_start").between(F.col(f"{name}.start"), F.col(f"{name}.end"))
+
     # The overall span reaches the scan; each market's own span then spares the shuffle.
-    scanned = by_market(filter_period(plays, earliest, latest))
-    wanted = join_log(scanned, slices.groupBy("market").agg(*span), "market")
-    in_span = F.col("playback_start").between(F.col("earliest"), F.col("latest"))
-    return wanted.where(in_span), slices, depth
+    dma_id = F.col("market").try_cast("bigint").alias("dma_id")
+    spans = slices.groupBy(dma_id).agg(span.alias("own"))
+    global_span = spans.where(F.col("dma_id").isNull()).select("own").scalar()
+    wanted = (
+        join_log(filter_period(plays, *overall), spans, "dma_id", "left")
+        .withColumn("global", global_span)
+        .where(starts_in("global") | starts_in("own"))
+        .withColumn("market", markets_of(starts_in("global"), starts_in("own")))
+    )
+    return wanted, slices, depth
 
 
 def rank_slices(plays: DataFrame, jobs: DataFrame) -> DataFrame:

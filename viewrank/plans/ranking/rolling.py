@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.functions.times import day_of, end_of, start_of
 from viewrank.operators.audience import METRICS, audience_metrics_by_period
-from viewrank.operators.plays import SHOW, by_market
+from viewrank.operators.plays import SHOW, markets_of
 from viewrank.operators.ranks import most_watched_first, top_n
 from viewrank.plans.inputs import read_plays
 from viewrank.sources.scratch import materialize
@@ -19,7 +19,8 @@ def rolling_charts(plays: DataFrame, days: int = 7, limit: int = DEFAULT_LENGTH)
         start_of(F.date_sub("end_day", days - 1)).alias("period_start"),
         end_of("end_day").alias("period_end"),
     )
-    metrics = audience_metrics_by_period(by_market(plays), materialize(periods), ["market", *SHOW])
+    placed = plays.withColumn("market", markets_of())
+    metrics = audience_metrics_by_period(placed, materialize(periods), ["market", *SHOW])
     ranked = top_n(metrics, ["period_end", "market"], most_watched_first(), limit)
     return ranked.select(day_of("period_end").alias("end_day"), "market", "rank", *SHOW, *METRICS)
 

@@ -44,7 +44,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = Folder(spark, new_folder(spark, "step"))
-    rows.write.parquet(folder.path)
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(folder.path)
     scope = _made_in_scope.get()
     if scope is None:
         folder.file_system.deleteOnExit(folder.location)
