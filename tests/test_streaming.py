@@ -1,18 +1,24 @@
 """Streams equal their batch statement, whatever the batches, the arrival order and the crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import at, job, play, shows, write_tables
+from tests.builders import KEY_PREFIX, arrow_table, at, job, play, shows, write_tables
 from tests.comparison import assert_job_equals_sql, assert_same_rows
-from tests.sessions import run_together, selected_names
+from tests.sessions import run_together, selected_names, session_settings
 from viewrank import streaming
 from viewrank.jobs import JOBS
+from viewrank.plans.publishing import refresh_ranking
 from viewrank.plans.publishing.jobs import run_table
+from viewrank.plans.publishing.store import decode_weekly_lists, ranking_store, read_result
 from viewrank.sources.files import stream_table
 from viewrank.sources.folders import Folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.runner import Batch, run_available
+from viewrank.streaming.runner import INTERVAL_SETTING, Batch, run_stream
 
 STREAMED = ("playback_log", "curated_requests", "context_requests")
 
@@ -60,10 +66,44 @@ def test_one_run_takes_a_backlog_in_several_batches(spark, tmp_path, output_dir)
     sizes = []
     for _ in range(2):
         log = stream_table(spark, data_dir, "playback_log", bytes_per_batch=1)
-        run_available(log, "sizes", output_dir, lambda batch: sizes.append(batch.rows.count()))
+        run_stream(log, "sizes", output_dir, lambda batch: sizes.append(batch.rows.count()))
     assert sizes == [1, 1, 1]
 
 
+def test_with_an_interval_a_stream_waits_for_files(spark, tmp_path, output_dir):
+    landing, sizes = tmp_path / "playback_log.parquet", []
+    landing.mkdir()
+    log = stream_table(spark, str(tmp_path), "playback_log")
+    with session_settings(spark, {INTERVAL_SETTING: "1 second"}), ThreadPoolExecutor() as pool:
+        running = pool.submit(
+            run_stream, log, "sizes", output_dir, lambda batch: sizes.append(batch.rows.count())
+        )
+        for size in (1, 2):
+            draft = tmp_path / f"{size}.parquet"
+            pq.write_table(arrow_table("playback_log", [play("a", 1, None)] * size), draft)
+            (landing / draft.name).hardlink_to(draft)
+            deadline = time.monotonic() + 60
+            while len(sizes) < size and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    running.result()
+    assert sizes == [1, 2]
+
+
+def test_weekly_charts_survive_other_writers_of_their_store(spark, tmp_path, output_dir):
+    log = [play("a", content, "2024-01-02") for content in (1, 2, 3)]
+    data_dir = write_tables(tmp_path, playback_log=log, show_catalog=shows(1, 2, 3))
+    streaming.stream_weekly_popularity(spark, data_dir, output_dir=output_dir)
+    refresh_ranking(spark, data_dir, "2024-01-01", "2024-01-07", None, 1, output_dir=output_dir)
+    write_tables(data_dir, playback_log=[play("b", 3, "2024-01-02")])
+    streaming.stream_weekly_popularity(spark, data_dir, output_dir=output_dir)
+    key = f"{KEY_PREFIX}2024-01-01:2024-01-07:global"
+    published = decode_weekly_lists(read_result(ranking_store(spark, output_dir), [key]))
+    assert_same_rows(published.select("rank", "show_id"), [(1, 3), (2, 1), (3, 2)])
+
+
 def test_a_table_refuses_batches_of_another_checkpoint(spark, output_dir):
     table, rows = Table(spark, output_dir, "id bigint"), spark.range(1)
     table.append(rows, **Batch(rows, "ids", "lost", 0).progress)

@@ -72,6 +72,15 @@ def test_replacing_days_empties_those_without_rows(spark, output_dir):
     table.compact([TUESDAY])
     assert_same_rows(table.read(), [(2, TUESDAY), (4, None)])
     assert_same_rows(table.read([None, MONDAY]), [(4, None)])
+    assert len(table.unused_folders()) == 3
+    with pytest.raises(ValueError, match="outside the days"):
+        table.replace_days(rows_of(table, (5, TUESDAY)), [MONDAY])
+
+
+def test_a_table_without_its_first_commit_is_not_taken_for_empty(spark, keyed):
+    Folder(spark, f"{keyed.path}/commits").create_text("0000000002.json", "{}")
+    with pytest.raises(RuntimeError, match="lost its first"):
+        keyed.read()
 
 
 def test_a_path_cannot_be_reused_for_a_different_table(spark, keyed):

@@ -36,7 +36,7 @@ def _squared_distance(north: Column, east: Column) -> Column:
 def learn_markets(training: DataFrame) -> DataFrame:
     """Per `market`, its centre (`north`, `east`) and its `pull` on positions between two centres.
 
-    Markets are taken to be round bells of one common width, so the likeliest has the least squared
+    Markets are taken to be Gaussians of one common width, so the likeliest has the least squared
     distance less a pull that grows with its size. Medians keep swapped coordinates and wrong
     markets from moving a centre or the width.
     """
@@ -49,7 +49,7 @@ def learn_markets(training: DataFrame) -> DataFrame:
         )
     )
     offsets = join_lookup(labelled, centres, ["market"], spread_by=["request_id"])
-    # A round bell falls to half its height at the median squared distance.
+    # A circular Gaussian falls to half its height at the median squared distance.
     offset = _squared_distance(F.col("north"), F.col("east"))
     halving = offsets.agg(F.percentile_approx(offset, 0.5))
     pull = (halving.scalar() * F.log2("requests")).alias("pull")

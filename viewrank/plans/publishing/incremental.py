@@ -19,6 +19,9 @@ from viewrank.plans.ranking.weekly import rank_weeks, weekly_metrics
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
 
+# The run id under which these lists are stored.
+REFRESH_RUN = "weekly-refresh"
+
 
 def republish_weeks(
     plays: DataFrame, store: Table, loaded_before: Moment | None = None, namespace: str = NAMESPACE
@@ -41,7 +44,8 @@ def republish_weeks(
         return []
 
     weeks = sorted(newest_load)
-    charts = rank_weeks(weekly_metrics(filter_days(plays, weeks, length=7)))
+    metrics = weekly_metrics(filter_days(plays, weeks, length=7))
+    charts = rank_weeks(metrics).withColumn("run_id", F.lit(REFRESH_RUN))
     resume_at = max(newest_load.values()) if loaded_before is None else to_datetime(loaded_before)
     publish_results(store, with_week_key(charts, namespace), unread_from=resume_at.isoformat())
     return weeks
@@ -56,11 +60,12 @@ def refresh_touched_weeks(
 ) -> DataFrame:
     """Republish the weeks that newly loaded plays fall in, and return their lists.
 
-    A store that does not exist yet is first built from the rows loaded before `new_from`.
+    A store that was never refreshed is first filled from the rows loaded before `new_from`.
     """
     plays = read_plays(spark, data_dir)
     store = ranking_store(spark, output_dir or new_folder(spark, "weekly"))
-    if not store.exists():
+    if store.progress("unread_from") is None:
         republish_weeks(plays, store, new_from, namespace)
     weeks = republish_weeks(plays, store, namespace=namespace)
-    return decode_weekly_lists(store.read(), namespace).where(F.col("week_start").isin(weeks))
+    refreshed = store.read().where(F.col("run_id") == REFRESH_RUN)
+    return decode_weekly_lists(refreshed, namespace).where(F.col("week_start").isin(weeks))

@@ -55,5 +55,5 @@ def publish_and_serve(
     charts = rank_weeks(weekly_metrics(read_plays(spark, data_dir)))
     publish_results(store, with_week_key(charts, namespace))
     responses = recommend(read_table(spark, data_dir, "curated_requests"), store.read(), namespace)
-    show_ids = F.col("items.id").cast("array<bigint>").alias("show_ids")
+    show_ids = F.col("items.id").try_cast("array<bigint>").alias("show_ids")
     return responses.where(F.col("status") == "ok").select("request_id", "result_key", show_ids)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.sources.folders import Folder
-from viewrank.sources.schemas import SCHEMAS
+from viewrank.sources.schemas import SCHEMAS, ddl
 from viewrank.sources.tables import Table
 
 
@@ -81,8 +81,10 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream of its files, against its declared schema."""
     path = locate_files(spark, data_dir, table)
-    stored = spark.read.parquet(path).schema
+    if spark.read.schema(ddl(table)).parquet(path).inputFiles():
+        # A declared schema would fill a missing column with nulls, so look at what is there.
+        conform(spark.read.parquet(path), table)
     # A file stream refuses the plain path of a single file, but takes a glob that names it.
     glob = re.sub(r"\.parquet$", "[.]parquet", path)
-    reader = spark.readStream.schema(stored).option("maxBytesPerTrigger", bytes_per_batch)
-    return conform(reader.parquet(glob), table)
+    reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(glob)

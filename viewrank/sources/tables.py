@@ -11,6 +11,7 @@ a time.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from viewrank.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 # Readers of a keyed table merge its writes, so it is compacted once it has more than this many.
 MAX_UNMERGED_WRITES = 32
 
@@ -52,7 +55,11 @@ def _latest_commit(spark: SparkSession, path: str) -> _Commit:
     while not is_missing(beyond):
         beyond *= 2
     last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-    return _Commit(**json.loads(commits.read_text(_commit_file(last)))) if last else _Commit()
+    if last:
+        return _Commit(**json.loads(commits.read_text(_commit_file(last))))
+    if commits.names():
+        raise RuntimeError(f"{commits.path} has lost its first commit files")
+    return _Commit()
 
 
 def _write_count(folders: Iterable[str]) -> int:
@@ -63,8 +70,9 @@ def _write_count(folders: Iterable[str]) -> int:
 class Table:
     """A table with a DDL `schema`, optionally unique by `key` and split by a `day_column`.
 
-    With both, a key must always fall on the same day. Keyword arguments of the writing methods
-    are JSON values that are added to `progress` in the same commit as the rows.
+    With both, a key must always fall on the same day. The writing methods take columns by name,
+    and a column that the rows lack is null. Their keyword arguments are JSON values that are added
+    to `progress` in the same commit as the rows.
     """
 
     spark: SparkSession
@@ -110,7 +118,7 @@ class Table:
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add rows to a table without a key."""
-        self._commit(self._typed(rows), lambda folder: True, progress)
+        self._commit(self._typed(rows), progress)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, **progress: Any) -> None:
         """Set the keys of `rows` and drop those of `remove`. No key may come twice in them."""
@@ -118,18 +126,17 @@ class Table:
         if remove is not None:
             markers = remove.withColumn("removed", F.lit(True))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        commit = self._commit(changes, lambda folder: True, progress)
+        commit = self._commit(changes, progress)
         if _write_count(commit.folders) > MAX_UNMERGED_WRITES:
             self.compact()
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        self._commit(self._typed(rows), lambda folder: False, progress)
+        self._commit(self._typed(rows), progress, replaces=lambda folder: True)
 
     def replace_days(self, rows: DataFrame, days: Days, **progress: Any) -> None:
         """Make `rows` the contents of `days`. A day without new rows ends up empty."""
-        replaced = self._holds_any(days)
-        self._commit(self._typed(rows), lambda folder: not replaced(folder), progress)
+        self._commit(self._typed(rows), progress, replaces=self._holds_any(days))
 
     def compact(self, days: Days | None = None) -> None:
         """Rewrite the current rows, of all days or only some, as one write."""
@@ -139,10 +146,15 @@ class Table:
             self.replace_days(self.read(days), days)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which may be expired once no reader needs them."""
-        live = {folder.split("/")[0] for folder in self._latest().folders}
-        data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if name not in live]
+        """Superseded and abandoned folders. They may be expired while no job uses the table."""
+        live, data = set(self._latest().folders), Folder(self.spark, f"{self.path}/data")
+        stored = [folder for write in data.names() for folder in self._folders_of(write)]
+        return [f"{data.path}/{folder}" for folder in stored if folder not in live]
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.day_column:
+            return [write]
+        return [f"{write}/{day}" for day in Folder(self.spark, f"{self.path}/data/{write}").names()]
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -164,22 +176,26 @@ class Table:
         return commit
 
     def _commit(
-        self, rows: DataFrame, keep: Callable[[str], bool], progress: dict[str, Any]
+        self,
+        rows: DataFrame,
+        progress: dict[str, Any],
+        replaces: Callable[[str], bool] | None = None,
     ) -> _Commit:
         before = self._latest()
         number = before.number + 1
         write = f"write={number:010d}-{uuid.uuid4().hex[:8]}"
-        target = Folder(self.spark, f"{self.path}/data/{write}")
+        writer = rows.write
         if self.day_column:
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            balanced = rows.hint("rebalance", self.day_column)
-            balanced.write.partitionBy(self.day_column).parquet(target.path)
-            written = [f"{write}/{name}" for name in target.names()]
-        else:
-            rows.write.parquet(target.path)
-            written = [write]
-        folders = [*filter(keep, before.folders), *written]
-        commit = _Commit(number, folders, {**before.progress, **progress}, self._layout())
+            writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
+        writer.parquet(f"{self.path}/data/{write}")
+
+        written = self._folders_of(write)
+        if replaces and not all(map(replaces, written)):
+            raise ValueError(f"rows for {self.path} lie outside the days that they replace")
+        kept = [folder for folder in before.folders if not (replaces and replaces(folder))]
+        commit = _Commit(number, kept + written, {**before.progress, **progress}, self._layout())
         commits = Folder(self.spark, f"{self.path}/commits")
         commits.create_text(_commit_file(number), json.dumps(asdict(commit)))
+        logger.info("commit %d of %s", number, self.path)
         return commit

@@ -6,6 +6,7 @@ is the top of the old chart and the totals that changed: no other show can have
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +21,15 @@ from viewrank.operators.plays import SHOW, by_market, by_week, to_plays, to_view
 from viewrank.operators.ranks import top_n
 from viewrank.plans.publishing.store import (
     decode_weekly_lists,
-    publish_results,
+    encode_lists,
     ranking_store,
     with_week_key,
 )
 from viewrank.plans.ranking.weekly import CHART, rank_weeks
-from viewrank.sources.scratch import new_folder
+from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
 from viewrank.streaming.inputs import stream_viewing_tables
-from viewrank.streaming.runner import Batch, run_available
+from viewrank.streaming.runner import Batch, run_stream
 
 # "Popular now" looks at windows of four quarter hours, one starting at every quarter hour.
 SLIDE_SECONDS = 15 * MINUTE
@@ -68,20 +69,23 @@ def running_weekly_metrics(plays: DataFrame) -> DataFrame:
 def follow_weekly_charts(
     plays: DataFrame, output_dir: str, limit: int = DEFAULT_LENGTH, namespace: str = NAMESPACE
 ) -> Table:
-    """Publish the weekly lists that a stream of plays changes, and return their store."""
+    """Publish the weekly lists that a stream of plays changes, and return the table of them.
+
+    Other jobs may overwrite a key in the store, so the stream builds on a copy of its own.
+    """
     store = ranking_store(plays.sparkSession, output_dir)
+    own = replace(store, path=f"{output_dir}/weekly_charts")
 
     def publish(batch: Batch) -> None:
-        if not batch.is_due(store):
-            return
         keys = with_week_key(batch.rows.select(*CHART).distinct(), namespace)
-        stored = decode_weekly_lists(store.read().join(keys, "result_key", "left_semi"), namespace)
+        stored = decode_weekly_lists(own.read().join(keys, "result_key", "left_semi"), namespace)
         totals = _newer_over_older(stored.drop("rank"), batch.rows, [*CHART, *SHOW])
-        charts = with_week_key(rank_weeks(totals, limit), namespace)
-        publish_results(store, charts, **batch.progress)
+        lists = materialize(encode_lists(with_week_key(rank_weeks(totals, limit), namespace)))
+        for table in filter(batch.is_due, (store, own)):
+            table.upsert(lists, **batch.progress)
 
-    run_available(running_weekly_metrics(plays), "weekly_charts", output_dir, publish, "update")
-    return store
+    run_stream(running_weekly_metrics(plays), "weekly_charts", output_dir, publish, "update")
+    return own
 
 
 def running_window_viewers(views: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def follow_popular_now(views: DataFrame, output_dir: str, limit: int = 5) -> Tab
         shows = in_order(F.struct("show_id", "viewers"), "rank").alias("shows")
         lists.upsert(ranked.groupBy("window_start").agg(shows), **batch.progress)
 
-    run_available(running_window_viewers(views), "popular_now", output_dir, publish, "update")
+    run_stream(running_window_viewers(views), "popular_now", output_dir, publish, "update")
     return lists
 
 
@@ -119,8 +123,8 @@ def stream_weekly_popularity(
     """Keep the weekly top ten of every market, and the global one, current as plays arrive."""
     plays = to_plays(*stream_viewing_tables(spark, data_dir))
     output_dir = output_dir or new_folder(spark, "weekly-stream")
-    store = follow_weekly_charts(plays, output_dir, namespace=namespace)
-    return decode_weekly_lists(store.read(), namespace)
+    lists = follow_weekly_charts(plays, output_dir, namespace=namespace)
+    return decode_weekly_lists(lists.read(), namespace)
 
 
 def stream_popular_now(

@@ -16,7 +16,7 @@ from viewrank.sources.files import stream_table
 from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
 from viewrank.streaming.inputs import stream_counted_rows
-from viewrank.streaming.runner import Batch, distinct_days, run_available
+from viewrank.streaming.runner import Batch, distinct_days, run_stream
 
 WAIT_SECONDS = 30 * MINUTE
 DEVICE_CELL = ("device_id", "cell")
@@ -100,7 +100,7 @@ def follow_conversions(requests: DataFrame, rows: DataFrame, output_dir: str) ->
     start = F.col("playback_start").alias("time")
     played = identified(rows).select("device_id", start, "content_id")
     both = asked.unionByName(played, allowMissingColumns=True)
-    run_available(both, "conversions", output_dir, match)
+    run_stream(both, "conversions", output_dir, match)
     return outcomes
 
 

@@ -10,7 +10,7 @@ from viewrank.sources.files import stream_table
 from viewrank.sources.schemas import EVENT_COLUMNS
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.runner import Batch, distinct_days, run_available
+from viewrank.streaming.runner import Batch, distinct_days, run_stream
 
 
 def _match_events(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
@@ -37,7 +37,7 @@ def land_events(log: DataFrame, output_dir: str) -> Table:
         new = _match_events(delivered, known, "left_anti")
         events.append(new.withColumn("play_day", play_day), **batch.progress)
 
-    run_available(log, "ingest", output_dir, land)
+    run_stream(log, "ingest", output_dir, land)
     return events
 
 

@@ -9,7 +9,7 @@ from viewrank.operators.ranks import top_n
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
 from viewrank.streaming.inputs import stream_viewing_tables
-from viewrank.streaming.runner import Batch, run_available
+from viewrank.streaming.runner import Batch, run_stream
 
 
 def follow_recent_shows(views: DataFrame, output_dir: str, length: int = 5) -> Table:
@@ -36,7 +36,7 @@ def follow_recent_shows(views: DataFrame, output_dir: str, length: int = 5) -> T
         recent.upsert(ranked.groupBy("device_id").agg(shows), **batch.progress)
 
     watched = views.select("device_id", "show_id", "playback_start")
-    run_available(watched, "recent_shows", output_dir, merge)
+    run_stream(watched, "recent_shows", output_dir, merge)
     return recent
 
 

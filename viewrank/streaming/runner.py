@@ -26,6 +26,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# With this session setting, such as "60 minutes", a stream keeps running until it is stopped.
+INTERVAL_SETTING = "spark.viewrank.stream.interval"
+
 _starting = threading.Lock()
 
 
@@ -75,14 +78,14 @@ def _identity(checkpoint: Folder) -> str:
     return checkpoint.read_text("identity")
 
 
-def run_available(
+def run_stream(
     stream: DataFrame,
     name: str,
     output_dir: str,
     apply_batch: Callable[[Batch], None],
     output_mode: str = "append",
 ) -> None:
-    """Pass all input that has arrived since the last run to `apply_batch`, and then return.
+    """Pass new input to `apply_batch` until none is left, or for good under `INTERVAL_SETTING`.
 
     Each batch is stored first, so that `apply_batch` may read it many times. The checkpoint lies
     in `output_dir` beside the tables, because their batch numbers mean nothing without it.
@@ -95,10 +98,12 @@ def run_available(
         with scratch_scope():
             apply_batch(Batch(materialize(rows, spark), name, identity, number))
 
+    interval = spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint.path)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .foreachBatch(apply_stored)
     )
     with _state_settings(spark):

@@ -19,7 +19,7 @@ from viewrank.plans.serving.responses import recommend
 from viewrank.sources.files import read_table, stream_table
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.runner import Batch, run_available
+from viewrank.streaming.runner import Batch, run_stream
 
 
 def answer_requests(
@@ -34,7 +34,7 @@ def answer_requests(
         if batch.is_due(responses):
             responses.append(recommend(batch.rows, payloads, namespace), **batch.progress)
 
-    run_available(requests, "responses", output_dir, answer)
+    run_stream(requests, "responses", output_dir, answer)
     return responses
 
 
@@ -63,7 +63,7 @@ def work_off_jobs(
         lengths = lists.groupBy(*SLICE).agg(F.count("*").alias("shows"))
         runs.upsert(summarize_jobs(to_do, lengths), **batch.progress)
 
-    run_available(jobs, "job_queue", output_dir, work)
+    run_stream(jobs, "job_queue", output_dir, work)
     return store
 
 
@@ -87,4 +87,5 @@ def stream_job_queue(
     output_dir = output_dir or new_folder(spark, "job-queue")
     store = work_off_jobs(jobs, read_plays(spark, data_dir), output_dir, namespace)
     show_ids = published_show_ids("payload").alias("show_ids")
-    return store.read().select("result_key", "job_seq", "run_id", show_ids)
+    from_jobs = store.read().where(F.col("job_seq").isNotNull())
+    return from_jobs.select("result_key", "job_seq", "run_id", show_ids)

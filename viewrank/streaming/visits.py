@@ -14,7 +14,7 @@ from viewrank.operators.plays import identified
 from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
 from viewrank.streaming.inputs import stream_counted_rows
-from viewrank.streaming.runner import Batch, distinct_days, run_available
+from viewrank.streaming.runner import Batch, distinct_days, run_stream
 
 GAP_SECONDS = 30 * MINUTE
 SPAN = ("device_id", "first_start", "last_start")
@@ -87,7 +87,7 @@ def follow_visits(rows: DataFrame, output_dir: str) -> Table:
         visits.upsert(counted, remove=changed.select("device_id", gone), **batch.progress)
 
     plays = identified(rows).select("device_id", "playback_start", "content_id")
-    run_available(plays, "visits", output_dir, merge)
+    run_stream(plays, "visits", output_dir, merge)
     return visits
 
 
