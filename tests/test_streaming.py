@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -123,6 +124,16 @@ def test_a_late_play_joins_two_visits(spark, tmp_path, output_dir):
     assert_same_rows(streaming.stream_viewing_visits(spark, data_dir, output_dir), expected)
 
 
+def test_a_visit_keeps_growing_long_after_the_day_it_began(spark, tmp_path, output_dir):
+    starts = [at("2024-01-01 23:45") + timedelta(minutes=30 * n) for n in range(300)]
+    for delivery in (starts[:49], starts[49:50], starts[50:299], starts[299:]):
+        log = [play("placeholder", start.hour, str(start)) for start in delivery]
+        visits = streaming.stream_viewing_visits(
+            spark, write_tables(tmp_path, playback_log=log), output_dir
+        )
+    assert_same_rows(visits, [("placeholder", starts[0], starts[-1], 300, 24)])
+
+
 def test_an_older_job_is_recorded_but_overwrites_nothing(spark, tmp_path, output_dir):
     week = ("2024-01-01", "2024-01-07")
     data_dir = write_tables(

@@ -49,6 +49,17 @@ def test_upserts_and_removals_survive_compaction(keyed, monkeypatch):
     assert first.count() == 4
 
 
+def test_only_crowded_days_are_compacted(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 1)
+    table = Table(spark, output_dir, "name string, value int, day date", ["name"], "day")
+    table.upsert(rows_of(table, ("a", 1, MONDAY), ("b", 1, TUESDAY)))
+    monday_files = table.read([MONDAY]).inputFiles()
+    table.upsert(rows_of(table, ("b", 2, TUESDAY)))
+    assert_same_rows(table.read(), [("a", 1, MONDAY), ("b", 2, TUESDAY)])
+    assert table.read([MONDAY]).inputFiles() == monday_files
+    assert len(table.read([TUESDAY]).inputFiles()) == 1
+
+
 def test_the_last_of_many_commits_counts(keyed):
     for step in range(9):
         keyed.upsert(keyed.read().limit(0), step=step)

@@ -8,7 +8,7 @@ from collections import defaultdict
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.operators.joins import join_lookup
@@ -36,6 +36,12 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -
     return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
 
 
+def _draw(node: str, seed: int) -> Column:
+    """A node's place in a random order. Seed 0 keeps the nodes' own, which folds stars at once."""
+    lot = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+    return F.struct(lot.alias("lot"), F.col(node).alias("node"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected graph with its `component`, some node of that component.
 
@@ -46,10 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = materialize(edges)
     while not merges or not edges.isEmpty():
-        draws = [
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("draw"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ]
+        draws = [_draw(end, len(merges)) for end in ("source", "target")]
         leaders = materialize(
             _both_ways(edges)
             .groupBy(F.col("source").alias("node"))

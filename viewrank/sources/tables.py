@@ -14,6 +14,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -27,7 +28,7 @@ from viewrank.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
-# Readers of a keyed table merge its writes, so it is compacted once it has more than this many.
+# Readers of a keyed table merge its writes, so a table or day with more than this is compacted.
 MAX_UNMERGED_WRITES = 32
 
 Days = Collection[date | None]
@@ -66,6 +67,17 @@ def _write_count(folders: Iterable[str]) -> int:
     return len({folder.split("/")[0] for folder in folders})
 
 
+def _day_of_folder(folder: str) -> date | None:
+    """The day in a folder's name; None for the null day and in a table that is not split."""
+    day = folder.partition("/")[2].partition("=")[2]
+    return None if day in ("", "__HIVE_DEFAULT_PARTITION__") else date.fromisoformat(day)
+
+
+def _holds_any(days: Days) -> Callable[[str], bool]:
+    wanted = set(days)
+    return lambda folder: _day_of_folder(folder) in wanted
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with a DDL `schema`, optionally unique by `key` and split by a `day_column`.
@@ -99,7 +111,7 @@ class Table:
         """The current rows, of all days or only some. Later commits do not change the result."""
         folders = self._latest().folders
         if days is not None:
-            folders = list(filter(self._holds_any(days), folders))
+            folders = list(filter(_holds_any(days), folders))
         if not folders:
             return self.spark.range(0).select(
                 [F.lit(None).cast(item.dataType).alias(item.name) for item in self._fields()]
@@ -127,8 +139,9 @@ class Table:
             markers = remove.withColumn("removed", F.lit(True))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         commit = self._commit(changes, progress)
-        if _write_count(commit.folders) > MAX_UNMERGED_WRITES:
-            self.compact()
+        writes_by_day = Counter(map(_day_of_folder, commit.folders))
+        if crowded := [day for day, count in writes_by_day.items() if count > MAX_UNMERGED_WRITES]:
+            self.compact(crowded)
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
@@ -136,7 +149,7 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Days, **progress: Any) -> None:
         """Make `rows` the contents of `days`. A day without new rows ends up empty."""
-        self._commit(self._typed(rows), progress, replaces=self._holds_any(days))
+        self._commit(self._typed(rows), progress, replaces=_holds_any(days))
 
     def compact(self, days: Days | None = None) -> None:
         """Rewrite the current rows, of all days or only some, as one write."""
@@ -162,10 +175,6 @@ class Table:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.to(self._fields())
 
-    def _holds_any(self, days: Days) -> Callable[[str], bool]:
-        names = {day.isoformat() if day else "__HIVE_DEFAULT_PARTITION__" for day in days}
-        return lambda folder: folder.rpartition(f"/{self.day_column}=")[2] in names
-
     def _layout(self) -> dict[str, Any]:
         return {"schema": self.schema, "key": list(self.key), "day_column": self.day_column}
 

@@ -27,32 +27,32 @@ def _with_cell(events: DataFrame) -> DataFrame:
 
 
 def match_requests(requests: DataFrame, plays: DataFrame) -> DataFrame:
-    """Per request, its device's `plays` from its `time` to half an hour later, and the first."""
-    ends = F.array("time", F.col("time") + seconds(WAIT_SECONDS))
-    probes = requests.select("device_id", "request_id", F.posexplode(ends).alias("end", "time"))
+    """Add the device's `plays` from a request's `time` to half an hour later, and the first."""
+    instants = requests.select("device_id", F.col("time").alias("asked")).distinct()
+    ends = F.array("asked", F.col("asked") + seconds(WAIT_SECONDS))
+    probes = instants.select("*", F.posexplode(ends).alias("end", "time"))
     play = nulls_last("time", "content_id").alias("play")
     played = plays.select("device_id", "time", "plays", play)
     timeline = _with_cell(probes.unionByName(played, allowMissingColumns=True))
 
-    # At equal times plays, which have no request id, come first, so both ends are included.
+    # At equal times plays, whose `asked` is null, come first, so both ends are included.
     cell = Window.partitionBy(*DEVICE_CELL).rowsBetween(Window.unboundedPreceding, 0)
-    from_here, up_to_here = (cell.orderBy(way("time"), "request_id") for way in (F.desc, F.asc))
+    from_here, up_to_here = (cell.orderBy(way("time"), "asked") for way in (F.desc, F.asc))
 
     def inward(total: Column) -> Column:
         return F.when(F.col("end") == 0, total.over(from_here)).otherwise(total.over(up_to_here))
 
-    halves = timeline.select(
-        "request_id", inward(F.sum("plays")).alias("plays"), inward(F.min("play")).alias("play")
-    )
-    return (
-        halves.where(F.col("request_id").isNotNull())
-        .groupBy("request_id")
+    matches = (
+        timeline.withColumns({"plays": inward(F.sum("plays")), "play": inward(F.min("play"))})
+        .where(F.col("asked").isNotNull())
+        .groupBy("device_id", F.col("asked").alias("time"))
         .agg(
             F.zeroifnull(F.sum("plays")).alias("plays"),
             F.min("play")["time"].alias("first_start"),
             F.min("play")["content_id"].alias("content_id"),
         )
     )
+    return join_lookup(requests, matches, ["device_id", "time"], spread_by=["request_id"])
 
 
 def _read_cells(timeline: Table, around: DataFrame, offset: int) -> DataFrame:
@@ -81,8 +81,9 @@ def follow_conversions(requests: DataFrame, rows: DataFrame, output_dir: str) ->
     outcomes = Table(
         spark,
         f"{output_dir}/conversions",
-        "request_id bigint, plays bigint, first_start timestamp_ntz, content_id bigint",
+        "request_id bigint, plays bigint, first_start timestamp_ntz, content_id bigint, day date",
         key=("request_id",),
+        day_column="day",
     )
     is_request = F.col("request_id").isNotNull()
 
@@ -92,7 +93,8 @@ def follow_conversions(requests: DataFrame, rows: DataFrame, output_dir: str) ->
             events = batch.rows.groupBy(*batch.rows.columns).agg(copies)
             timeline.append(events.withColumn("day", day_of("time")), **batch.progress)
         if batch.is_due(outcomes):
-            affected = materialize(_read_cells(timeline, batch.rows, -1).where(is_request))
+            near = _read_cells(timeline, batch.rows, -1).where(is_request)
+            affected = materialize(near.select("request_id", "device_id", "time", "day"))
             plays = _read_cells(timeline, affected, 1).where(~is_request)
             outcomes.upsert(match_requests(affected, plays), **batch.progress)
 
@@ -110,4 +112,5 @@ def stream_request_to_play(
     """Match streamed context requests with the plays that follow within 30 minutes."""
     requests = stream_table(spark, data_dir, "context_requests")
     rows = stream_counted_rows(spark, data_dir)
-    return follow_conversions(requests, rows, output_dir or new_folder(spark, "conversions")).read()
+    outcomes = follow_conversions(requests, rows, output_dir or new_folder(spark, "conversions"))
+    return outcomes.read().drop("day")

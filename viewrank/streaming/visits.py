@@ -1,14 +1,15 @@
 """Visits: a device's plays with no more than half an hour from one start to the next.
 
 Spark's session windows close for good at a watermark, but here a play of any age may still join
-two visits. So plays are kept in a table, folded into half-hour cells. All plays of one cell belong
-to one visit, which leaves a device at most 48 rows a day to put in order however busy it is.
+two visits. So the state is a table with one row per visit and content, filed by day, of which a
+batch opens only the days near its plays. New plays are first folded into half-hour cells. All plays
+of a cell belong to one visit, which leaves even the busiest device 48 rows a day to put in order.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import MINUTE, cell_of, day_of, seconds
+from viewrank.functions.times import DAY, MINUTE, cell_of, day_of, seconds
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import identified
 from viewrank.sources.scratch import materialize, new_folder
@@ -17,77 +18,85 @@ from viewrank.streaming.inputs import stream_counted_rows
 from viewrank.streaming.runner import Batch, distinct_days, run_stream
 
 GAP_SECONDS = 30 * MINUTE
-SPAN = ("device_id", "first_start", "last_start")
-VISIT_KEY = ("device_id", "first_start")
+VISIT_KEY = ("device_id", "first_start", "filed_day")
+# A piece is a stored visit or a cell of new plays; `cell` is the one in which it starts.
+PIECE = ("device_id", "cell", "is_new")
 
-_SPAN_SCHEMA = "device_id string, first_start timestamp_ntz, last_start timestamp_ntz"
+
+def _visit_table(spark: SparkSession, path: str, last_column: str, *key: str) -> Table:
+    schema = (
+        "device_id string, first_start timestamp_ntz, last_start timestamp_ntz, plays bigint, "
+        f"{last_column} bigint, filed_day date"
+    )
+    return Table(spark, path, schema, key=(*VISIT_KEY, *key), day_column="filed_day")
+
+
+def _visit(first: Column, last: Column) -> Column:
+    """A visit is filed under the day of its start, or under no day if it outlasts a day."""
+    filed_day = F.when(last - first <= seconds(DAY), day_of(first)).alias("filed_day")
+    return F.struct(first.alias("first_start"), last.alias("last_start"), filed_day)
 
 
-def _fold_cells(rows: DataFrame) -> DataFrame:
-    """Plays folded to one row per device, cell and content."""
-    cell = cell_of("playback_start", GAP_SECONDS).alias("cell")
-    return rows.groupBy("device_id", cell, "content_id").agg(
-        F.min("playback_start").alias("first_start"),
-        F.max("playback_start").alias("last_start"),
+def _pieces(plays: DataFrame, state: Table) -> DataFrame:
+    """One row per content of each cell of new plays, and of each stored visit that it may touch."""
+    start, gap = F.col("playback_start"), seconds(GAP_SECONDS)
+    new = plays.groupBy("device_id", cell_of(start, GAP_SECONDS).alias("cell"), "content_id").agg(
+        F.min(start).alias("first_start"),
+        F.max(start).alias("last_start"),
         F.count("*").alias("plays"),
+        F.lit(True).alias("is_new"),
     )
+    near = F.explode(F.sequence(day_of(start - gap - seconds(DAY)), day_of(start + gap)))
+    filed = state.read([None, *distinct_days(plays, near)])
+    devices = plays.select("device_id").distinct()
+    stored = join_lookup(filed, devices, ["device_id"], "left_semi", spread_by=["content_id"])
+    named = {"cell": cell_of("first_start", GAP_SECONDS), "is_new": F.lit(False)}
+    return new.unionByName(stored.withColumns(named), allowMissingColumns=True)
 
 
-def _merge_spans(stored: DataFrame, new_cells: DataFrame) -> DataFrame:
-    """The visits that hold a new cell, with the starts of the stored visits that they `absorb`."""
-    extent = F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start")
-    new = new_cells.groupBy("device_id", "cell").agg(*extent).select(*SPAN)
-    spans = new.withColumn("is_new", F.lit(True)).union(stored.select(*SPAN, F.lit(False)))
-
+def _with_merged_visit(pieces: DataFrame) -> DataFrame:
+    """The rows of every visit that holds a new play, each with that `visit`."""
     in_time = Window.partitionBy("device_id").orderBy("first_start", "is_new")
     reached = F.max("last_start").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    absorbed = F.collect_list(F.when(~F.col("is_new"), F.col("first_start")))
-    return (
-        spans.withColumn("opens", F.col("first_start") - reached > seconds(GAP_SECONDS))
-        .withColumn("visit", F.count_if("opens").over(in_time))
-        .groupBy("device_id", "visit")
-        .agg(*extent, absorbed.alias("absorb"), F.max("is_new").alias("changed"))
+    whole = Window.partitionBy("device_id", "number")
+    visit = _visit(F.min("first_start").over(whole), F.max("last_start").over(whole))
+    merged = (
+        pieces.groupBy(*PIECE)
+        .agg(F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start"))
+        .withColumn("opens", F.col("first_start") - reached > seconds(GAP_SECONDS))
+        .withColumn("number", F.count_if("opens").over(in_time))
+        .withColumns({"visit": visit, "changed": F.max("is_new").over(whole)})
         .where("changed")
-        .select(*SPAN, "absorb")
-    )
-
-
-def _count_visits(spans: DataFrame, cells: DataFrame) -> DataFrame:
-    """The plays and distinct contents of each visit, from the cells that it covers."""
-    covered = F.sequence(cell_of("first_start", GAP_SECONDS), cell_of("last_start", GAP_SECONDS))
-    visit_cells = materialize(spans.select(*SPAN, F.explode(covered).alias("cell")))
-    contents = cells.select("device_id", "cell", "content_id", "plays")
-    return (
-        join_lookup(contents, visit_cells, ["device_id", "cell"], spread_by=["content_id"])
-        .groupBy(*SPAN)
-        .agg(F.sum("plays").alias("plays"), F.count_distinct("content_id").alias("contents"))
+        .select(*PIECE, "visit")
     )
+    return join_lookup(pieces, merged, PIECE, spread_by=["content_id"])
 
 
 def follow_visits(rows: DataFrame, output_dir: str) -> Table:
     """Keep the visits of a stream of counted rows, and return their table."""
     spark = rows.sparkSession
-    cell_schema = "device_id string, cell bigint, content_id bigint, plays bigint, play_day date"
-    cells = Table(spark, f"{output_dir}/visit_cells", cell_schema, day_column="play_day")
-    visit_schema = f"{_SPAN_SCHEMA}, plays bigint, contents bigint"
-    visits = Table(spark, f"{output_dir}/visits", visit_schema, key=VISIT_KEY)
+    visits = _visit_table(spark, f"{output_dir}/visits", "contents")
+    state = _visit_table(spark, f"{output_dir}/visit_contents", "content_id", "content_id")
+    plays = F.sum("plays").alias("plays")
+    keeps_key = F.struct(*VISIT_KEY[1:]) == F.col("visit").dropFields("last_start")
 
     def merge(batch: Batch) -> None:
-        new_cells = _fold_cells(batch.rows)
-        if batch.is_due(cells):
-            cells.append(new_cells.withColumn("play_day", day_of("first_start")), **batch.progress)
-        if not batch.is_due(visits):
+        # The state is committed last, so a replay merges the same pieces again.
+        if not batch.is_due(state):
             return
-        devices = batch.rows.select("device_id").distinct()
-        stored = visits.read().join(devices, "device_id", "left_semi")
-        changed = materialize(_merge_spans(stored, new_cells))
-        days = F.explode(F.sequence(day_of("first_start"), day_of("last_start")))
-        counted = _count_visits(changed, cells.read(distinct_days(changed, days)))
-        gone = F.explode(F.array_remove("absorb", F.col("first_start"))).alias("first_start")
-        visits.upsert(counted, remove=changed.select("device_id", gone), **batch.progress)
-
-    plays = identified(rows).select("device_id", "playback_start", "content_id")
-    run_stream(plays, "visits", output_dir, merge)
+        pieces = materialize(_with_merged_visit(materialize(_pieces(batch.rows, state))))
+        absorbed = pieces.where(~F.col("is_new") & ~keeps_key).select(*state.key)
+        merged = pieces.select("device_id", "visit.*", "content_id", "plays")
+        contents = merged.groupBy(*state.key, "last_start").agg(plays)
+        if batch.is_due(visits):
+            totals = contents.groupBy(*VISIT_KEY, "last_start").agg(
+                plays, F.count("content_id").alias("contents")
+            )
+            visits.upsert(totals, absorbed.select(*VISIT_KEY).distinct(), **batch.progress)
+        state.upsert(contents, absorbed, **batch.progress)
+
+    starts = identified(rows).select("device_id", "playback_start", "content_id")
+    run_stream(starts, "visits", output_dir, merge)
     return visits
 
 
@@ -96,4 +105,4 @@ def stream_viewing_visits(
 ) -> DataFrame:
     """Group each device's streamed plays into visits that end after 30 minutes without a play."""
     rows = stream_counted_rows(spark, data_dir)
-    return follow_visits(rows, output_dir or new_folder(spark, "visits")).read()
+    return follow_visits(rows, output_dir or new_folder(spark, "visits")).read().drop("filed_day")
