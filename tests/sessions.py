@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from viewrank.operators import quantiles, similarity
+from viewrank.operators import graphs, quantiles, similarity
 from viewrank.session import build_session
 from viewrank.sources.folders import Folder
 
@@ -60,6 +60,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(graphs, "LINKS_PER_TASK", 0)
         patch.setattr(quantiles, "BAND_WIDTH", 600)
         patch.setattr(similarity, "ITEMS_PER_BLOCK", 2)
         yield

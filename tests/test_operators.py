@@ -126,7 +126,9 @@ def test_nearest_neighbours_equal_comparing_every_pair(table, monkeypatch, measu
     assert_same_rows(nearest_neighbours(cells, measure, 3, min_shared=2, decimals=9), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("links_per_task", [5, 1000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", links_per_task)
     chain, star = [f"c{n:04}" for n in range(600)], [f"s{n}" for n in range(300)]
     edges = [*pairwise(chain), *[("", leaf) for leaf in star], ("x", "y"), ("y", "x")]
     found = defaultdict(set)

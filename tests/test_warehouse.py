@@ -1,5 +1,6 @@
 """SQL scripts, database reads, loads and edits."""
 
+import re
 import uuid
 from datetime import date
 from pathlib import Path
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.builders import arrow_table, frame, play, shows, write_tables
-from tests.comparison import ask, assert_job_equals_sql, assert_same_rows
+from tests.comparison import ask, assert_equals_sql, assert_job_equals_sql, assert_same_rows
 from tests.sessions import crash_before_commit
+from viewrank.plain_sql import plain_sql
+from viewrank.plans.publishing import backfill_rankings, refresh_touched_weeks
+from viewrank.plans.ranking.popularity import rank_shows, show_popularity
 from viewrank.plans.warehouse import daily_plays_table, load_playback_log, purge_internal_traffic
 from viewrank.plans.warehouse.edits import apply_commands, catalog_table, delete_rows, update_rows
 from viewrank.plans.warehouse.extract import extract_table
-from viewrank.plans.warehouse.loading import LogLoader
+from viewrank.plans.warehouse.loading import LogLoader, plays_table, stored_plays
 from viewrank.plans.warehouse.scripts import sql_query
 from viewrank.sources.files import read_table
 from viewrank.sources.jdbc import ENVIRONMENT_PREFIX, Warehouse
@@ -156,3 +160,20 @@ def test_rebuilding_some_days_leaves_the_others(spark, tmp_path, output_dir):
     write_tables(data_dir, playback_log=log, excluded_ips=[(f"home {days[2]}",)])
     totals = daily_plays_table(spark, data_dir, days[1:], output_dir).select("play_day", "plays")
     assert_same_rows(totals, [(date(2024, 1, 1), 1), (date(2024, 1, 2), 2)])
+
+
+def test_stored_plays_rank_like_the_log(spark, awkward_dir, output_dir):
+    daily_plays_table(spark, awkward_dir, output_dir=output_dir)
+    period = ("2024-01-01 00:30:00", "2024-01-14")
+    from_table = rank_shows(stored_plays(plays_table(spark, output_dir)), *period)
+    assert_same_rows(from_table, show_popularity(spark, awkward_dir, *period))
+
+
+def test_jobs_open_only_their_days_of_a_split_log(spark, awkward_dir, output_dir, capsys):
+    log = read_table(spark, awkward_dir, "playback_log")
+    LogLoader(spark, output_dir).log.append(log.withColumn("play_day", F.to_date("playback_start")))
+    both = f"{output_dir},{awkward_dir}"
+    for job in (show_popularity, backfill_rankings, refresh_touched_weeks):
+        assert_equals_sql(job(spark, both), plain_sql(job), awkward_dir)
+    show_popularity(spark, both).explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 2024-01-01.*<= 2024-01-07", capsys.readouterr().out)

@@ -5,6 +5,7 @@ tables in the shared folder, so a lost executor costs part of one pass.
 """
 
 from collections import defaultdict
+from collections.abc import Hashable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from viewrank.sources.scratch import materialize
 
 # A search that is still open after this many rings splits the rest of the graph into pieces.
 RINGS_BEFORE_SPLIT = 12
-# The largest piece, in group memberships, that is searched inside one task.
+# The largest remnant of a graph, in edges or group memberships, that is finished inside one task.
 LINKS_PER_TASK = 200_000
 # PageRank steps between two tests for convergence.
 STEPS_PER_PASS = 6
@@ -42,16 +43,39 @@ def _draw(node: str, seed: int) -> Column:
     return F.struct(lot.alias("lot"), F.col(node).alias("node"))
 
 
+def _label_remainder(edges: DataFrame) -> DataFrame:
+    """Each `node`'s `leader` in a graph that is known to fit one task."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders = {}
+
+        def leader(node: Hashable) -> Hashable:
+            while leaders.setdefault(node, node) != node:
+                leaders[node] = leaders[leaders[node]]
+                node = leaders[node]
+            return node
+
+        for batch in batches:
+            for edge in batch.to_pylist():
+                leaders[leader(edge["source"])] = leader(edge["target"])
+        if leaders:
+            columns = [list(leaders), [leader(node) for node in leaders]]
+            yield pa.record_batch(columns, schema=batch.schema)
+
+    return edges.coalesce(1).mapInArrow(unite, edges.schema).toDF("node", "leader")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected graph with its `component`, some node of that component.
 
     In every pass each node merges into whichever of itself and its neighbours has the least hash.
     The hash changes from pass to pass, so even a long chain shrinks by a constant factor each
-    time (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    time (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The last
+    edges would still take many passes, so once they are few they are finished in one task.
     """
     merges: list[DataFrame] = []
     edges = materialize(edges)
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > LINKS_PER_TASK:
         draws = [_draw(end, len(merges)) for end in ("source", "target")]
         leaders = materialize(
             _both_ways(edges)
@@ -69,7 +93,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    labels = merges.pop()
+    labels = materialize(_label_remainder(edges))
     while merges:
         labels = materialize(_relabel(merges.pop(), "leader", labels, "node"))
     return labels.select("node", F.col("leader").alias("component"))

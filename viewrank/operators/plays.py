@@ -22,7 +22,7 @@ from viewrank.operators.joins import join_lookup
 PLAY_EVENT = 1000
 # A ranking row is one id and title. A show catalogued under two titles makes two rows.
 SHOW = ("show_id", "show_title")
-# Longer lists of time ranges are tested row by row instead of being pushed into the scan.
+# Up to this many time ranges are also pushed into the scan, to skip row groups by their statistics.
 MAX_PUSHED_RANGES = 64
 
 
@@ -36,20 +36,29 @@ def filter_event_type(log: DataFrame, event_type: int = PLAY_EVENT) -> DataFrame
     return log.where(is_play(event_type))
 
 
+def _play_day(rows: DataFrame) -> Column:
+    """A row's day, from the column by which the log's folders are split if it has one."""
+    return F.col("play_day") if "play_day" in rows.columns else day_of("playback_start")
+
+
 def filter_period(rows: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """Keep rows that start in the period, both ends included. Durations are not clipped."""
-    return rows.where(F.col("playback_start").between(moment(start), moment(end)))
+    first, last = moment(start), moment(end)
+    on_its_days = _play_day(rows).between(day_of(first), day_of(last))
+    return rows.where(F.col("playback_start").between(first, last) & on_its_days)
 
 
 def filter_days(rows: DataFrame, days: Collection[date | None], length: int = 1) -> DataFrame:
     """Keep rows that start within `length` days from one of `days`; None keeps those without."""
-    start, firsts = F.col("playback_start"), [day for day in days if day is not None]
-    if len(firsts) <= MAX_PUSHED_RANGES:
-        bounds = [(moment(day), start_of(F.date_add(F.lit(day), length))) for day in firsts]
-        tests = [(start >= lower) & (start < upper) for lower, upper in bounds]
-    else:
-        tests = [F.date_sub(day_of(start), back).isin(firsts) for back in range(length)]
-    return rows.where(reduce(or_, tests, start.isNull() & F.lit(None in days)))
+    start, day = F.col("playback_start"), _play_day(rows)
+    firsts, undated = [first for first in days if first is not None], F.lit(None in days)
+    by_day = [F.date_sub(day, back).isin(firsts) for back in range(length)]
+    chosen = rows.where(reduce(or_, by_day, day.isNull() & undated))
+    if len(firsts) > MAX_PUSHED_RANGES:
+        return chosen
+    bounds = [(moment(first), start_of(F.date_add(F.lit(first), length))) for first in firsts]
+    by_range = [(start >= lower) & (start < upper) for lower, upper in bounds]
+    return chosen.where(reduce(or_, by_range, start.isNull() & undated))
 
 
 def filter_market(rows: DataFrame, dma_id: int | None) -> DataFrame:

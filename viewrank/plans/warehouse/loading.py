@@ -118,6 +118,12 @@ def rebuild_plays(
         table.replace_days(filter_days(rows, days), days)
 
 
+def stored_plays(table: Table, days: Collection[date | None] | None = None) -> DataFrame:
+    """Written plays in the form that the rankings take, which then need no joins."""
+    weights = {"copies": F.lit(1), "seconds": cast_duration("playback_seconds")}
+    return table.read(days).withColumns(weights)
+
+
 def load_playback_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -142,7 +148,6 @@ def daily_plays_table(
     table = plays_table(spark, output_dir or new_folder(spark, "plays"))
     chosen = None if days is None else [to_datetime(day).date() for day in days]
     rebuild_plays(table, read_plays(spark, data_dir), chosen)
-    sums = {"plays": F.lit(1), "seconds": cast_duration("playback_seconds")}
     ids = {**AUDIENCE_IDS, "shows": F.col("show_id").cast("string")}
-    totals = in_minutes(count_ids(table.read().withColumns(sums), ["play_day"], ids, list(sums)))
-    return totals.select("play_day", "plays", *ids, "duration_minutes")
+    totals = in_minutes(count_ids(stored_plays(table), ["play_day"], ids, ["copies", "seconds"]))
+    return totals.select("play_day", F.col("copies").alias("plays"), *ids, "duration_minutes")

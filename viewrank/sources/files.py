@@ -27,13 +27,14 @@ def _as_declared(name: str, stored: str, declared: str) -> Column | str:
     return value.cast(declared).alias(name)
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The table's declared columns, in their order and types. A missing column is an error."""
+def conform(rows: DataFrame, table: str, *extra: str) -> DataFrame:
+    """The declared columns in their order and types, then `extra`. A missing one is an error."""
     declared, stored = SCHEMAS[table], {name.lower(): kind for name, kind in rows.dtypes}
     missing = [name for name in declared if name not in stored]
     if missing:
         raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
-    return rows.select([_as_declared(name, stored[name], kind) for name, kind in declared.items()])
+    typed = [_as_declared(name, stored[name], kind) for name, kind in declared.items()]
+    return rows.select(*typed, *extra)
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -55,14 +56,22 @@ def locate_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """The path of a table's plain Parquet files, for readers that take each file once."""
     path = locate(spark, data_dir, table)
     if isinstance(path, Table):
-        raise ValueError(f"{path.path} is a job's output, whose files may be superseded")
+        raise ValueError(
+            f"{path.path} is a job's output, whose files may be superseded; "
+            f"put the folder with {table}.parquet first"
+        )
     return path
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table against its declared schema."""
+    """Read an input table against its declared schema.
+
+    A table that a job has split by day keeps that column, so that filters can skip whole folders.
+    """
     found = locate(spark, data_dir, table)
-    return conform(found.read() if isinstance(found, Table) else spark.read.parquet(found), table)
+    if isinstance(found, Table):
+        return conform(found.read(), table, *filter(None, [found.day_column]))
+    return conform(spark.read.parquet(found), table)
 
 
 def read_files(spark: SparkSession, files: Iterable[str], table: str) -> DataFrame:
