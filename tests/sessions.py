@@ -15,11 +15,12 @@ from viewrank.sources.folders import Folder
 
 def local_session(folder: Path) -> SparkSession:
     """A local session that keeps its files in `folder`."""
+    java_options = f"-XX:+UseParallelGC -Xms3g -Dderby.stream.error.file={folder / 'derby.log'}"
     settings = {
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+        "spark.driver.extraJavaOptions": java_options,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",

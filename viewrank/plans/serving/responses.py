@@ -1,6 +1,6 @@
 """Answer tables of recommendation requests from stored lists."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.keys import NAMESPACE
@@ -16,26 +16,47 @@ from viewrank.sources.scratch import new_folder
 
 
 def lookup_results(requests: DataFrame, payloads: DataFrame, namespace: str) -> DataFrame:
-    """Resolved requests with the `elements` and `first_bad` of their list, null on a miss.
+    """Resolved requests with `stored`, `elements` and `first_bad` of their list; null on a miss.
 
     Only lists that someone asked for are decoded, each once however often it was asked for.
     """
     asked = accepted_requests(requests, namespace).select("result_key").distinct()
     decoded = decode_payloads(payloads.join(asked, "result_key", "left_semi"))
-    lists = decoded.select("result_key", "elements", "first_bad")
+    lists = decoded.select("result_key", F.lit(True).alias("stored"), "elements", "first_bad")
     resolved = resolve_requests(requests, namespace)
     return join_lookup(resolved, lists, ["result_key"], "left", spread_by=["request_id"])
 
 
+def _served_items() -> Column:
+    return slice_items(F.col("elements.item"), "first_bad", "item_limit")
+
+
 def recommend(requests: DataFrame, payloads: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
     """Add each request's response: its `status`, `result_key` and `items`.
 
     The items are empty if the request is refused, the key is absent, the payload is no JSON array
     or any element within the request's limit is no item. A market never falls back to global.
     """
-    items = slice_items(F.col("elements.item"), "first_bad", "item_limit")
     found = lookup_results(requests, payloads, namespace)
-    return found.withColumn("items", items).drop("elements", "first_bad")
+    return found.withColumn("items", _served_items()).drop("stored", "elements", "first_bad")
+
+
+def response_reasons(
+    requests: DataFrame, payloads: DataFrame, namespace: str = NAMESPACE
+) -> DataFrame:
+    """Per request: how many items it is `served` and, if none, the first `reason` why not."""
+    reason = (
+        F.when(F.col("served") > 0, "served")
+        .when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("stored").isNull(), "no_such_key")
+        .when(F.col("elements").isNull(), "not_a_list")
+        .when(F.size("elements") == 0, "empty_list")
+        .when(F.col("item_limit") < 0, "negative_limit")
+        .otherwise("bad_item")
+    )
+    found = lookup_results(requests, payloads, namespace)
+    counted = found.withColumn("served", F.size(_served_items()))
+    return counted.select("request_id", "result_key", "served", reason.alias("reason"), "first_bad")
 
 
 def serve_curated_requests(
@@ -47,6 +68,12 @@ def serve_curated_requests(
     return responses.select("request_id", "status", "result_key", "items")
 
 
+def explain_responses(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Tell for every request why it gets what it gets, since all empty responses look alike."""
+    requests, payloads = read_tables(spark, data_dir, "curated_requests", "stored_payloads")
+    return response_reasons(requests, payloads, namespace)
+
+
 def publish_and_serve(
     spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, output_dir: str | None = None
 ) -> DataFrame:
