@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import frame, shows, write_tables
 from tests.comparison import assert_same_rows
-from tests.sessions import crash_before_commit
+from tests.sessions import crash_before_commit, session_settings
 from viewrank.plans.warehouse.edits import catalog_table
 from viewrank.sources import tables
 from viewrank.sources.files import read_table, stream_table
@@ -88,6 +88,15 @@ def test_replacing_days_empties_those_without_rows(spark, output_dir):
         table.replace_days(rows_of(table, (5, TUESDAY)), [MONDAY])
 
 
+def test_a_busy_day_is_written_by_several_tasks(spark, output_dir):
+    table = Table(spark, output_dir, "id bigint, day date", day_column="day")
+    day = f"if(id = 0, DATE '{MONDAY}', DATE '{TUESDAY}') AS day"
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
+        table.append(spark.range(40_000, numPartitions=8).selectExpr("id", day))
+    assert len(table.read([MONDAY]).inputFiles()) == 1
+    assert len(table.read([TUESDAY]).inputFiles()) >= 4
+
+
 def test_a_table_without_its_first_commit_is_not_taken_for_empty(spark, keyed):
     Folder(spark, f"{keyed.path}/commits").create_text("0000000002.json", "{}")
     with pytest.raises(RuntimeError, match="lost its first"):
