@@ -13,7 +13,7 @@ from tests.comparison import ask, assert_same_rows
 from tests.sessions import run_together, selected_names
 from viewrank.jobs import JOBS
 from viewrank.plans import models
-from viewrank.plans.models import segments
+from viewrank.plans.models import personal, segments
 from viewrank.plans.models.embeddings import shows_like
 from viewrank.plans.models.positions import market_model_table, predict_markets
 from viewrank.plans.models.training import DEFAULT_CUTOFF, report_table
@@ -72,6 +72,58 @@ def test_personal_lists_are_full_unseen_and_beat_popularity(spark, request, outp
     assert folder == "awkward_dir" or model > 1.1 * popularity
 
 
+def test_personal_lists_equal_scoring_every_show(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(personal, "NEIGHBOURS", 2)
+    statement = f"""
+        WITH past AS (SELECT * FROM market_views WHERE {EARLIER}),
+        seen AS (SELECT DISTINCT device_id, show_id FROM past),
+        charts AS (SELECT market, show_id, count(DISTINCT device_id) AS n FROM past GROUP BY ALL),
+        totals AS (SELECT market, sum(n) AS total FROM charts GROUP BY ALL),
+        sizes AS (SELECT show_id, count(*) AS size FROM seen GROUP BY ALL),
+        homes AS (
+            SELECT device_id, market FROM past GROUP BY device_id, market
+            QUALIFY row_number() OVER (
+                PARTITION BY device_id
+                ORDER BY market = 'global', count(DISTINCT play_day) DESC, min(dma_id)
+            ) = 1
+        ),
+        neighbours AS (
+            SELECT a.show_id, b.show_id AS other, count(*) AS shared, a.size
+            FROM (FROM seen JOIN sizes USING (show_id)) AS a
+            JOIN (FROM seen JOIN sizes USING (show_id)) AS b USING (device_id)
+            WHERE a.show_id <> b.show_id
+            GROUP BY a.show_id, b.show_id, a.size, b.size HAVING shared >= 2
+            QUALIFY row_number() OVER (
+                PARTITION BY a.show_id ORDER BY shared / (a.size + b.size - shared) DESC, other
+            ) <= 2
+        ),
+        pulls AS (
+            SELECT
+                device_id,
+                other AS show_id,
+                sum(shared / (size + {personal.SHOW_PRIOR_VIEWERS}) / history) AS pull
+            FROM (SELECT *, count(*) OVER (PARTITION BY device_id) AS history FROM seen)
+            JOIN neighbours USING (show_id)
+            GROUP BY device_id, other
+        )
+        SELECT device_id, list_reverse_sort(list(
+            (coalesce(n, 0) + {personal.MARKET_PRIOR_VIEWERS} * size / (SELECT count(*) FROM seen))
+                / (total + {personal.MARKET_PRIOR_VIEWERS})
+            + {personal.TASTE_WEIGHT} * coalesce(pull, 0)
+        ))[:3]
+        FROM (FROM homes JOIN sizes ON true)
+        ANTI JOIN seen USING (device_id, show_id)
+        JOIN totals USING (market)
+        LEFT JOIN charts USING (market, show_id)
+        LEFT JOIN pulls USING (device_id, show_id)
+        GROUP BY device_id
+    """
+    best = ask(tiny_dir, statement)
+    expected = [(device, *ranked) for device, scores in best for ranked in enumerate(scores, 1)]
+    lists = models.personal_recommendations(spark, tiny_dir, limit=3)
+    assert_same_rows(lists.select("device_id", "rank", "score"), expected)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     rows = models.forecast_show_viewers(spark, large_dir).collect()
     statement = f"""

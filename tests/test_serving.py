@@ -77,7 +77,7 @@ def test_strictness_agrees_with_the_standard_library(spark):
 
     whole = '{"a": [1, -0.5e3, "x\\"\\u00e9", null], "a": true}'
     texts = ["", " ", "1,2", "1],[2", "1]", "NaN", "[Infinity]", "01", "+1", "1.", ".5", "[1,]"]
-    texts += ["{'a':1}", '"\n"', '"\\x"', "﻿1", "1 // why", " \t1\r\n", "1e999", "9" * 500]
+    texts += ["{'a':1}", '"\n"', '"\\x"', "\ufeff1", "1 // why", " \t1\r\n", "1e999", "9" * 500]
     texts += [whole[:n] + whole[n + 1 :] for n in range(len(whole) + 1)]
     texts += [whole + tail for tail in ("]", "}", ",", ',"x"]', whole)]
     rows = with_document(spark.createDataFrame([(text,) for text in texts], "body string"), "body")
@@ -101,7 +101,7 @@ def test_curated_calls_convert_only_whole_numbers(spark):
         '{"dma_id": true}': bad,
         '{"dma_id": "5.0"}': bad,
         '{"dma_id": "5\\n"}': bad,
-        '{"dma_id": "٥"}': bad,
+        '{"dma_id": "\u0665"}': bad,
         '{"start_date": 1, "items": {}}': ("invalid_fields", ["items", "start_date"], None, None),
         '"{}"': ("invalid_body", [], None, None),
     }

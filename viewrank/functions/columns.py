@@ -14,8 +14,8 @@ def column(value: ColumnOrName) -> Column:
 def once(value: Column) -> Column:
     """A costly value for `select` or `withColumn` that is computed once per row.
 
-    Spark copies a projected expression into every later filter on it, but it moves nothing across
-    a generator, and so the value is wrapped in a generator of one row.
+    Spark copies a projected expression into every later filter on it. It cannot do that with the
+    output of a generator, and so the value is wrapped in a generator of one row.
     """
     return F.explode(F.array(value))
 

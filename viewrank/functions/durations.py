@@ -12,7 +12,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def cast_duration(seconds: ColumnOrName) -> Column:
-    """Seconds as a six-place decimal; null for NaN and the infinities."""
+    """Seconds as a six-place decimal; null for NaN, the infinities and sizes from 1e26."""
     return column(seconds).try_cast("decimal(32,6)")
 
 

@@ -22,8 +22,6 @@ from viewrank.sources.scratch import materialize
 
 # A task holds at most about the square of this many sums.
 ITEMS_PER_BLOCK = 2048
-# With few items and many cells, smaller blocks keep each tile's input near this size.
-CELLS_PER_BLOCK = 2_000_000
 
 # The tile code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tiles)
@@ -36,9 +34,9 @@ def _deal_items(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
         .agg(F.count("*").alias("size"), F.sum(F.col("weight") ** 2).alias("norm"))
         .where(F.col("size") >= min_shared)
     )
-    count, size = items.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    for_all_cores = math.isqrt(2 * cells.sparkSession.sparkContext.defaultParallelism)
-    blocks = max(count // ITEMS_PER_BLOCK + 1, min(size // CELLS_PER_BLOCK, count), for_all_cores)
+    # More blocks mean more rows per feature, so use just enough for memory and for all tasks.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(items.count() // ITEMS_PER_BLOCK + 1, math.isqrt(2 * tasks))
     dealt = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks))).withColumn(
         "slot", F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
     )

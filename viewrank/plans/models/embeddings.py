@@ -14,6 +14,8 @@ from viewrank.sources.scratch import materialize
 
 # Taste carries over from one sitting to the next, so neighbours may be up to a week apart.
 NEIGHBOUR_GAP_SECONDS = 7 * DAY
+# Every block of the factorization sends to every other, so a large cluster must not make tiny ones.
+MIN_SHOWS_PER_BLOCK = 500
 
 
 def _neighbour_counts(views: DataFrame, shows: DataFrame) -> DataFrame:
@@ -38,11 +40,13 @@ def learn_embeddings(views: DataFrame, dimensions: int = 16, seed: int = 1) -> D
     vectors spread over the cluster; Word2Vec would hold all of them in every task.
     """
     distinct = materialize(views.select("show_id").distinct())
-    if distinct.isEmpty():
+    count = distinct.count()
+    if count == 0:
         return distinct.withColumn("embedding", F.array().cast("array<double>"))
     shows = number_rows(distinct, [], ["show_id"], "id")
     shows = materialize(shows.withColumn("id", F.col("id").cast("int")))
-    blocks = views.sparkSession.sparkContext.defaultParallelism
+    cores = views.sparkSession.sparkContext.defaultParallelism
+    blocks = min(cores, count // MIN_SHOWS_PER_BLOCK + 1)
     model = ALS(
         userCol="row",
         itemCol="column",
