@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import at
 from tests.comparison import ask, assert_same_rows
 from tests.sessions import as_if_large, session_settings
-from viewrank.operators import graphs, tiles
+from viewrank.operators import tiles
 from viewrank.operators.audience import count_ids_by_period
 from viewrank.operators.graphs import connected_components, hop_distances, page_rank
 from viewrank.operators.joins import join_lookup
@@ -22,7 +22,8 @@ from viewrank.operators.quantiles import exact_quantiles
 from viewrank.operators.ranks import number_rows
 from viewrank.operators.similarity import nearest_neighbours
 from viewrank.plans.recommend import show_flow_rank
-from viewrank.sources.scratch import materialize
+from viewrank.sources.folders import Folder
+from viewrank.sources.scratch import materialize, shared_folder
 
 
 @pytest.fixture(params=["small", "large"])
@@ -126,9 +127,12 @@ def test_nearest_neighbours_equal_comparing_every_pair(table, monkeypatch, measu
     assert_same_rows(nearest_neighbours(cells, measure, 3, min_shared=2, decimals=9), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [5, 1000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(graphs, "LINKS_PER_TASK", links_per_task)
+def _stored_steps(spark):
+    return len(Folder(spark, f"{shared_folder(spark)}/viewrank").names())
+
+
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+    before = _stored_steps(spark)
     chain, star = [f"c{n:04}" for n in range(600)], [f"s{n}" for n in range(300)]
     edges = [*pairwise(chain), *[("", leaf) for leaf in star], ("x", "y"), ("y", "x")]
     found = defaultdict(set)
@@ -136,15 +140,29 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, links_
     for node, component in connected_components(graph).collect():
         found[component].add(node)
     assert sorted(found.values(), key=len) == [{"x", "y"}, {"", *star}, set(chain)]
+    assert _stored_steps(spark) == before + 1
 
 
-@pytest.mark.parametrize(("size", "links_per_task"), [(9, 1000), (61, 40), (3001, 10_000)])
-def test_hops_take_the_shorter_way_around_a_ring(spark, monkeypatch, size, links_per_task):
-    monkeypatch.setattr(graphs, "LINKS_PER_TASK", links_per_task)
+@pytest.mark.parametrize("size", [9, 61, 3001])
+def test_hops_take_the_shorter_way_around_a_ring(spark, size):
+    before = _stored_steps(spark)
     groups = [([f"d{n}", f"d{(n + 1) % size}"],) for n in range(size)] + [(["far", "away"],)]
     starts = spark.createDataFrame([("d0",), ("d0",), ("alone",)], "node string")
     found = hop_distances(spark.createDataFrame(groups, "members array<string>"), starts)
     assert_same_rows(found, [(f"d{n}", min(n, size - n)) for n in range(size)] + [("alone", 0)])
+    assert _stored_steps(spark) == before + 1
+
+
+def test_hops_through_random_groups_equal_a_breadth_first_search(spark):
+    random = Random(5)
+    groups = [random.sample(range(900), random.choice([2, 2, 2, 3, 10])) for _ in range(300)]
+    expected, ring = {}, {groups[0][0], groups[1][0]}
+    while ring:
+        expected |= dict.fromkeys(ring, max(expected.values(), default=-1) + 1)
+        ring = {node for group in groups if ring & set(group) for node in group} - expected.keys()
+    starts = spark.createDataFrame([groups[0][:1], groups[1][:1]], "node long")
+    members = spark.createDataFrame([(group,) for group in groups], "members array<long>")
+    assert_same_rows(hop_distances(members, starts), expected.items())
 
 
 def _solve_page_rank(edges):

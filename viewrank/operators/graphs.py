@@ -1,24 +1,19 @@
 """Iterative graph algorithms. Edges are rows from a `source` to a `target`.
 
 Each runs until it is done, however many passes that takes. Passes are cut off from each other by
-tables in the shared folder, so a lost executor costs part of one pass.
+tables in the shared folder, so a lost executor costs part of one pass, and a pass's table is freed
+once the next is written.
 """
 
-from collections import defaultdict
-from collections.abc import Hashable, Iterator
-from functools import reduce
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.operators.joins import join_lookup
-from viewrank.sources.scratch import materialize
+from viewrank.operators.ranks import top_n
+from viewrank.sources.scratch import materialize, release, supersede
 
-# A search that is still open after this many rings splits the rest of the graph into pieces.
-RINGS_BEFORE_SPLIT = 12
-# The largest remnant of a graph, in edges or group memberships, that is finished inside one task.
-LINKS_PER_TASK = 200_000
+# A node with more links than this is not bypassed, as it would leave too many shortcuts behind.
+MAX_BYPASSED_LINKS = 16
 # PageRank steps between two tests for convergence.
 STEPS_PER_PASS = 6
 # A generous size for one node's row of id and score in a broadcast.
@@ -43,39 +38,16 @@ def _draw(node: str, seed: int) -> Column:
     return F.struct(lot.alias("lot"), F.col(node).alias("node"))
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Each `node`'s `leader` in a graph that is known to fit one task."""
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = {}
-
-        def leader(node: Hashable) -> Hashable:
-            while leaders.setdefault(node, node) != node:
-                leaders[node] = leaders[leaders[node]]
-                node = leaders[node]
-            return node
-
-        for batch in batches:
-            for edge in batch.to_pylist():
-                leaders[leader(edge["source"])] = leader(edge["target"])
-        if leaders:
-            columns = [list(leaders), [leader(node) for node in leaders]]
-            yield pa.record_batch(columns, schema=batch.schema)
-
-    return edges.coalesce(1).mapInArrow(unite, edges.schema).toDF("node", "leader")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected graph with its `component`, some node of that component.
 
     In every pass each node merges into whichever of itself and its neighbours has the least hash.
     The hash changes from pass to pass, so even a long chain shrinks by a constant factor each
-    time (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The last
-    edges would still take many passes, so once they are few they are finished in one task.
+    time (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges: list[DataFrame] = []
     edges = materialize(edges)
-    while not merges or edges.count() > LINKS_PER_TASK:
+    while not merges or not edges.isEmpty():
         draws = [_draw(end, len(merges)) for end in ("source", "target")]
         leaders = materialize(
             _both_ways(edges)
@@ -84,18 +56,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(leaders)
         moved = _relabel(_relabel(edges, "source", leaders, "target"), "target", leaders, "source")
-        edges = materialize(
-            moved.where(F.col("source") != F.col("target"))
-            .select(
-                F.least("source", "target").alias("source"),
-                F.greatest("source", "target").alias("target"),
-            )
-            .distinct()
+        between_leaders = moved.where(F.col("source") != F.col("target")).select(
+            F.least("source", "target").alias("source"),
+            F.greatest("source", "target").alias("target"),
         )
+        edges = supersede(edges, between_leaders.distinct())
+    release(edges)
 
-    labels = materialize(_label_remainder(edges))
-    while merges:
-        labels = materialize(_relabel(merges.pop(), "leader", labels, "node"))
+    labels = merges.pop()
+    for leaders in reversed(merges):
+        labels = supersede(labels, _relabel(leaders, "leader", labels, "node"))
+        release(leaders)
     return labels.select("node", F.col("leader").alias("component"))
 
 
@@ -105,69 +76,90 @@ def star_edges(groups: DataFrame) -> DataFrame:
     return groups.select(F.col("members")[0].alias("source"), others)
 
 
-def _search_pieces(links: DataFrame) -> DataFrame:
-    """The `hops` from each `component`'s start nodes to its other nodes, one search per piece."""
+def _join_end(links: DataFrame, end: str, nodes: DataFrame, how: str) -> DataFrame:
+    """Join links by one `end`, `node` or `via`, to a table with one row per `node`."""
+    lookup = nodes.withColumnRenamed("node", end)
+    return join_lookup(links, lookup, [end], how, spread_by=["node", "via"])
 
-    def search(piece: pa.Table) -> pa.Table:
-        nodes, neighbours = piece["node"], defaultdict(set)
-        for node, members in zip(nodes.to_pylist(), piece["members"].to_pylist(), strict=True):
-            neighbours[node].update(members)
-        queue = list(set(nodes.filter(piece["is_start"]).to_pylist()))
-        starts, hops = len(queue), dict.fromkeys(queue, 0)
-        for node in queue:
-            for other in neighbours[node].difference(hops):
-                hops[other] = hops[node] + 1
-                queue.append(other)
-        distances = pa.array([hops[node] for node in queue[starts:]], pa.int32())
-        return pa.table({"node": pa.array(queue[starts:], nodes.type), "hops": distances})
 
-    schema = links.select("node", F.lit(None).cast("int").alias("hops")).schema
-    return links.groupBy("component").applyInArrow(search, schema)
+def _shortest(links: DataFrame) -> DataFrame:
+    proper = links.where(F.col("node").isNotNull() & ~F.col("node").eqNullSafe(F.col("via")))
+    return proper.groupBy("node", "via").agg(F.min("hops").alias("hops"))
 
 
-def _beyond_rings(links: DataFrame, found: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The `hops` from the `frontier` to the nodes not yet `found`.
+def _settle(links: DataFrame, ring: DataFrame) -> DataFrame:
+    """The links without the nodes of `ring`, whose distance is final and is handed on."""
+    rest = _join_end(links, "node", ring.select("node"), "left_anti")
+    marked = _join_end(rest, "via", ring.select("node", F.col("hops").alias("so_far")), "left")
+    return marked.select(
+        "node",
+        F.when(F.col("so_far").isNull(), F.col("via")).alias("via"),
+        (F.col("hops") + F.zeroifnull("so_far")).alias("hops"),
+    )
 
-    Without its found middle a graph falls into pieces. Those that fit a task are searched there,
-    and only the others need further rings.
-    """
 
-    def join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        return join_lookup(rows, lookup, [key], how, spread_by=["members"])
+def _bypassable(links: DataFrame, seed: int) -> DataFrame:
+    """Nodes with few links, no two of them neighbours, each with its links as `ways`."""
+
+    def yields(way: Column) -> Column:
+        own, other = (F.xxhash64(F.lit(seed), node) for node in (F.col("node"), way["via"]))
+        return way["via"].isNull() | (own < other)
+
+    enough_to_tell = top_n(links, ["node"], ["via", "hops"], MAX_BYPASSED_LINKS + 1)
+    ways = F.collect_list(F.struct("via", "hops")).alias("ways")
+    gathered = enough_to_tell.groupBy("node").agg(ways)
+    return gathered.where((F.size("ways") <= MAX_BYPASSED_LINKS) & F.forall("ways", yields))
 
-    groups = materialize(join(links, found, "node", "left_anti").select("members").distinct())
-    memberships = groups.select(F.explode("members").alias("node"), "members")
-    placed = join(memberships, connected_components(star_edges(groups)), "node")
-    placed = materialize(join(placed, frontier.withColumn("is_start", F.lit(True)), "node", "left"))
-    pieces = placed.groupBy("component").agg(
-        (F.count("*") <= LINKS_PER_TASK).alias("fits"), F.max("is_start").alias("reachable")
+
+def _bypass(links: DataFrame, removed: DataFrame) -> DataFrame:
+    """The links without the `removed` nodes, and a shortcut for every path through one."""
+    for end in ("node", "via"):
+        links = _join_end(links, end, removed.select("node"), "left_anti")
+    paths = removed.withColumn("inward", F.explode("ways")).withColumn("onward", F.explode("ways"))
+    shortcuts = paths.select(
+        F.col("onward.via").alias("node"),
+        F.col("inward.via").alias("via"),
+        (F.col("inward.hops") + F.col("onward.hops")).alias("hops"),
     )
-    sized = join(placed, pieces.where("reachable"), "component")
-    large = sized.where(~F.col("fits"))
-    further = hop_distances(large.select("members").distinct(), large.where("is_start"))
-    return _search_pieces(sized.where("fits")).unionByName(further.where(F.col("hops") > 0))
+    return _shortest(links.unionByName(shortcuts))
+
+
+def _place(removed: DataFrame, found: DataFrame) -> DataFrame:
+    """The `hops` of one pass's `removed` nodes, from those `found` for the nodes that it left."""
+    ways = removed.select("node", F.inline("ways"))
+    known = _join_end(ways, "via", found.withColumnRenamed("hops", "so_far"), "left")
+    usable = known.where(F.col("via").isNull() | F.col("so_far").isNotNull())
+    return usable.groupBy("node").agg(F.min(F.col("hops") + F.zeroifnull("so_far")).alias("hops"))
 
 
 def hop_distances(groups: DataFrame, starts: DataFrame) -> DataFrame:
     """Each `node` that can be reached from one of `starts`, with its fewest `hops`.
 
-    The `members` of each of the small `groups` are one hop from each other. The search spreads ring
-    by ring. A neighbour of a ring lies in it, the one before or the one after, so a pass compares
-    with two rings and not with everything found. Long thin ends are left to `_beyond_rings`.
+    The `members` of each of the small `groups` are one hop from each other. A link says that `node`
+    lies `hops` beyond `via`, or beyond the starts where `via` is null. Every pass takes out the
+    nearest ring, as a breadth-first search does. It also replaces a random share of the nodes with
+    few links by shortcuts between their neighbours, so that a long thin chain shrinks by a constant
+    factor and does not take a pass per hop. Going back through the passes places all removed nodes.
     """
-    links = materialize(groups.select(F.explode("members").alias("node"), "members"))
-    rings = [materialize(starts.select("node").distinct())]
-    while (is_open := not rings[-1].isEmpty()) and len(rings) <= RINGS_BEFORE_SPLIT:
-        entered = join_lookup(links, rings[-1], ["node"], "left_semi", spread_by=["members"])
-        reached = entered.select(F.explode("members").alias("node")).distinct()
-        known = reduce(DataFrame.unionByName, rings[-2:])
-        rings.append(materialize(reached.join(known, "node", "left_anti")))
-    numbered = [ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)]
-    found = reduce(DataFrame.unionByName, numbered)
-    if not is_open:
-        return found
-    beyond = _beyond_rings(links, found, rings[-1])
-    return found.unionByName(beyond.withColumn("hops", F.col("hops") + RINGS_BEFORE_SPLIT))
+    members = groups.select(F.explode("members").alias("node"), "members")
+    neighbours = members.select("node", F.explode("members").alias("via"), F.lit(1).alias("hops"))
+    origins = starts.select("node", F.lit(0).alias("hops"))
+    links = materialize(_shortest(neighbours.unionByName(origins, allowMissingColumns=True)))
+
+    passes: list[DataFrame] = []
+    from_starts = F.col("via").isNull()
+    while (nearest := links.where(from_starts).agg(F.min("hops")).first()[0]) is not None:
+        ring = links.where(from_starts & (F.col("hops") == nearest))
+        rest = _settle(links, ring)
+        settled = ring.select("node", F.array(F.struct("via", "hops")).alias("ways"))
+        passes.append(materialize(_bypassable(rest, len(passes)).unionByName(settled)))
+        links = supersede(links, _bypass(rest, passes[-1]))
+
+    found = supersede(links, links.select("node", "hops").limit(0))
+    for removed in reversed(passes):
+        found = supersede(found, found.unionByName(_place(removed, found)))
+        release(removed)
+    return found
 
 
 def _flow_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -191,7 +183,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     y is within a relative e of that solution, and within 2e / (1 - e) after scaling to a sum of 1.
     """
     ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
-    scores = materialize(ends.distinct().withColumn("score", F.lit(1.0)))
+    scores = stored = materialize(ends.distinct().withColumn("score", F.lit(1.0)))
     size = scores.count()
     if size == 0:
         return scores
@@ -211,11 +203,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     while True:
         for _ in range(STEPS_PER_PASS):
             scores = step(scores)
-        scores = materialize(scores)
+        scores = stored = supersede(stored, scores)
         change, total, previous_total = scores.agg(
             F.max(F.abs(F.col("score") - F.col("previous"))), F.sum("score"), F.sum("previous")
         ).first()
         if change <= tolerance / (2 + tolerance):
+            release(flows)
             return scores.select("node", (F.col("score") / total).alias("score"))
         # The total is the slowest thing to settle, so scale it to where gains and losses balance.
         balance = size / (size + previous_total - total)

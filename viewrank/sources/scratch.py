@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.sources.folders import Folder
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -51,7 +53,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         folder.file_system.deleteOnExit(folder.location)
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*finished: DataFrame) -> None:
+    """Remove now the files behind results of `materialize` that nothing will read again."""
+    for stored in finished:
+        folder = _folder_of.pop(stored)
+        folder.file_system.delete(folder.location, True)
+        folder.file_system.cancelDeleteOnExit(folder.location)
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, then release the pass that it was computed from."""
+    stored = materialize(rows)
+    release(previous)
+    return stored
 
 
 @contextmanager
