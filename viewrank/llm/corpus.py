@@ -7,7 +7,8 @@ from viewrank.functions.columns import ColumnOrName, column
 from viewrank.sources.files import table_path
 from viewrank.sources.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns whitespace is ASCII only: the space, and tab to carriage return.
+WORD = r"\S+"
 # Ids may be null or repeated, so findings name their document by its id and a hash of the row.
 ROW_KEY = ("row_id", "row_hash")
 

@@ -14,19 +14,21 @@ from viewrank.llm.spans import covered, merge_spans, or_no_spans
 from viewrank.operators.joins import join_lookup
 from viewrank.sources.scratch import materialize
 
-# Everything but ASCII controls, spaces and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Everything but ASCII controls, spaces and punctuation. They are listed one by one, which Java
+# matches several times faster than a negated union of ranges.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 # A sieve is a bitmap of 2**_SIEVE_BITS rows of 64 bits at most, whatever the benchmark's size.
 _SIEVE_BITS = 20
 
 
-def _words(text: str) -> Column:
-    return once(split_words(lower_ascii(text), _WORD)).alias("words")
+def _folded() -> Column:
+    """The `words` in lower case beyond A to Z too, which is cheaper and only adds candidates."""
+    return once(F.transform("words", F.lower))
 
 
 def _shingle(position: Column, widths: list[int]) -> Column:
-    """The hashes of the shingles of these widths at a position of `words`."""
-    words = [F.get("words", position + shift) for shift in range(max(widths))]
+    """The hashes of the shingles of these widths at a position of the `folded` words."""
+    words = [F.get("folded", position + shift) for shift in range(max(widths))]
     return F.array(*[F.xxhash64(*words[:width]) for width in widths])
 
 
@@ -46,7 +48,8 @@ def _sieve(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
-    worded = items.select("item_id", _words("text")).where(F.size("words") > 0)
+    words = once(split_words(lower_ascii("text"), _WORD)).alias("words")
+    worded = items.select("item_id", words).where(F.size("words") > 0)
     window = F.slice("words", F.col("position") + 1, window_words).alias("window")
     placed = worded.withColumn("position", _positions(window_words))
     return placed.select("item_id", window).distinct()
@@ -57,15 +60,18 @@ def _occurrences(docs: DataFrame, windows: DataFrame, size: int, shingle_words:
     sets = (
         windows.select(F.col("window").alias("words"))
         .distinct()
+        .withColumn("folded", _folded())
         .withColumn("offset", _positions(shingle_words))
         .withColumn("shingle", _shingle(F.col("offset"), [shingle_words])[0])
+        .drop("folded")
     )
     # An item shorter than a shingle is a shingle of its own width.
     short = windows.select(F.size("window")).where(F.size("window") < shingle_words).distinct()
     widths = [shingle_words, *(width for (width,) in short.collect())]
     shingles = (
         docs.select(once(F.struct(*row_key())).alias("key"), "text")
-        .select("key", _words("text"))
+        .select("key", once(split_words("text", _WORD)).alias("words"))
+        .withColumn("folded", _folded())
         .withColumn("position", _positions(min(widths)))
         .withColumn("shingle", F.explode(_shingle(F.col("position"), widths)))
     )
@@ -90,7 +96,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame, size: int, shingle_words:
     )
     start, stop = F.col("start"), F.col("stop")
     within_bounds = (start >= 0) & (stop <= F.col("n_words"))
-    contained = F.slice("context", start - origin + 1, F.size("window")) == F.col("window")
+    passage = F.array_join(F.slice("context", start - origin + 1, F.size("window")), " ")
+    contained = lower_ascii(passage) == F.array_join("window", " ")
     return (
         join_lookup(candidates, prefixes, ["shingle"], spread_by=["row_hash", "position"])
         .withColumn("start", F.col("position") - F.col("offset"))

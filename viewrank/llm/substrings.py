@@ -22,7 +22,7 @@ from viewrank.llm.exchange import GramOrder, Parcel, find_spans, size_up
 from viewrank.llm.spans import covered, gaps, or_no_spans
 
 _CHUNK_BYTES = 4 * 2**20
-_WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
+_WORD_AND_SPACE = WORD + r"\s*"
 
 
 class Lines:
