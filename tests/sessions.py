@@ -51,7 +51,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of huge ones, in a time zone with daylight saving.
 
-    No lookup fits a broadcast, keys are salted, lists are numbered by ranges and tiles are tiny.
+    No lookup fits a broadcast, keys are salted, lists are numbered by ranges and blocks are tiny.
     """
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from tests.builders import at
 from tests.comparison import ask, assert_same_rows
 from tests.sessions import as_if_large, session_settings
-from viewrank.operators import tiles
 from viewrank.operators.audience import count_ids_by_period
 from viewrank.operators.graphs import connected_components, hop_distances, page_rank
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.quantiles import exact_quantiles
 from viewrank.operators.ranks import number_rows
-from viewrank.operators.similarity import nearest_neighbours
+from viewrank.operators.similarity import cooccurrences, cosine, jaccard, nearest_neighbours
 from viewrank.plans.recommend import show_flow_rank
 from viewrank.sources.folders import Folder
 from viewrank.sources.scratch import materialize, shared_folder
@@ -102,16 +101,15 @@ def test_quantiles_are_exact(table):
     assert_same_rows(found, [("g", values[1], values[99], values[197])])
 
 
-@pytest.mark.parametrize("measure", [tiles.jaccard, tiles.cosine])
-def test_nearest_neighbours_equal_comparing_every_pair(table, monkeypatch, measure):
-    monkeypatch.setattr(tiles, "PRODUCTS_PER_RUN", 50)
+@pytest.mark.parametrize("measure", [jaccard, cosine])
+def test_nearest_neighbours_equal_comparing_every_pair(table, measure):
     random, vectors = Random(4), defaultdict(dict)
     for item in [-(2**40), *range(24)]:
         for feature in ["everything", *random.sample([*"abcdefghij", ""], random.randint(0, 6))]:
-            vectors[item][feature] = 1 if measure is tiles.jaccard else random.randint(1, 9)
+            vectors[item][feature] = 1 if measure is jaccard else random.randint(1, 9)
 
     def score(a, b):
-        if measure is tiles.jaccard:
+        if measure is jaccard:
             return len(a.keys() & b.keys()) / len(a.keys() | b.keys())
         dot = sum(a[feature] * b.get(feature, 0) for feature in a)
         return dot / math.hypot(*a.values()) / math.hypot(*b.values())
@@ -127,6 +125,12 @@ def test_nearest_neighbours_equal_comparing_every_pair(table, monkeypatch, measu
     assert_same_rows(nearest_neighbours(cells, measure, 3, min_shared=2, decimals=9), expected)
 
 
+def test_the_pairs_of_a_device_that_watched_everything_spread_over_tasks(spark):
+    cells = spark.range(2000).selectExpr("id AS item", "'busy' AS feature", "1 AS weight")
+    loads = dict(cooccurrences(cells).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(loads) == 2000 * 1999 // 2 and max(loads) < sum(loads) / 3
+
+
 def _stored_steps(spark):
     return len(Folder(spark, f"{shared_folder(spark)}/viewrank").names())
 

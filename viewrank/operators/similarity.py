@@ -1,86 +1,91 @@
-"""Exact nearest neighbours among sparse vectors, as a tiled matrix product.
+"""Exact nearest neighbours among sparse vectors.
 
-Items are dealt into blocks of bounded size, and each pair of blocks is a tile of the item-by-item
-product. A feature (say a device) sends one row of two item lists to each tile that it touches, and
-a tile returns only each item's best few partners. So a device with a thousand shows in a block
-costs one row and not a million pairs, one with every show spreads its work over all tiles, and a
-popular item's repeated lists combine on the way.
+Only the pairs of items that share a feature (say a device) are ever formed, and each task adds up
+its pairs before they are shuffled. The items of a feature that has many are dealt into blocks, and
+each pair of its blocks goes to a task of its own.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.operators import tiles
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.ranks import top_n
 from viewrank.sources.scratch import materialize
 
-# A task holds at most about the square of this many sums.
-ITEMS_PER_BLOCK = 2048
+ITEMS_PER_BLOCK = 256
 
-# The tile code travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tiles)
 
+def jaccard(dot: Column, norm: Column, other_norm: Column) -> Column:
+    """Intersection over union, for vectors of ones."""
+    return dot / (norm + other_norm - dot)
 
-def _deal_items(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
-    """The items that can have a partner, with `norm`, `block` and `slot`; and the most slots."""
-    items = materialize(
-        cells.groupBy("item")
-        .agg(F.count("*").alias("size"), F.sum(F.col("weight") ** 2).alias("norm"))
-        .where(F.col("size") >= min_shared)
-    )
-    # More blocks mean more rows per feature, so use just enough for memory and for all tasks.
+
+def cosine(dot: Column, norm: Column, other_norm: Column) -> Column:
+    """The cosine of two vectors, from their dot product and sums of squares."""
+    return dot / F.sqrt(norm * other_norm)
+
+
+def cooccurrences(cells: DataFrame) -> DataFrame:
+    """For every feature, each pair of its items once: `item`, `other` and their weights' `product`."""
     tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(items.count() // ITEMS_PER_BLOCK + 1, math.isqrt(2 * tasks))
-    dealt = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks))).withColumn(
-        "slot", F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
+    large = cells.groupBy("feature").count().where(F.col("count") > ITEMS_PER_BLOCK)
+    blocks = F.coalesce(F.ceil(F.col("count") / ITEMS_PER_BLOCK), F.lit(1))
+    block, low, high, cell = F.col("block"), F.col("low"), F.col("high"), F.struct("item", "weight")
+    sides = (
+        join_lookup(cells, materialize(large), ["feature"], "left", spread_by=["item"])
+        .withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        # Few bytes stand for many pairs here, so adaptive execution must not merge these tasks.
+        .repartition(tasks, "feature", "low", "high")
+        .groupBy("feature", "low", "high")
+        .agg(
+            F.collect_list(F.when(block == low, cell)).alias("ours"),
+            F.collect_list(F.when(block == high, cell)).alias("theirs"),
+        )
+    )
+    return (
+        sides.withColumn("one", F.explode("ours"))
+        .withColumn("two", F.explode("theirs"))
+        .where((low < high) | (F.col("one.item") < F.col("two.item")))
+        .select("one.item", "two.item", F.col("one.weight") * F.col("two.weight"))
+        .toDF("item", "other", "product")
     )
-    (last_slot,) = dealt.agg(F.zeroifnull(F.max("slot"))).first()
-    return dealt, last_slot + 1
 
 
 def nearest_neighbours(
     cells: DataFrame,
-    measure: Callable,
+    measure: Callable[[Column, Column, Column], Column],
     limit: int,
     min_shared: int = 1,
     decimals: int | None = None,
 ) -> DataFrame:
     """Each `item`'s `limit` closest `other` items, with `rank`, `shared` features and `score`.
 
-    `cells` has one row per integer `item` and `feature`, with a `weight`. `measure` is
-    `tiles.jaccard` or `tiles.cosine`. Scores that agree to `decimals` places are tied, and ties
-    go to the smaller id.
+    `cells` has one row per `item` and `feature`, with a `weight`. `measure` is `jaccard` or
+    `cosine`. Scores that agree to `decimals` places are tied, and ties go to the smaller id.
     """
     cells = materialize(cells.select("item", "feature", F.col("weight").cast("double")))
-    items, slots = _deal_items(cells, min_shared)
-    lists = (
-        join_lookup(cells, items, ["item"], spread_by=["feature"])
-        .groupBy("feature", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "item", "norm", "weight"))))
-    )
-    tile = ("left_block", "right_block")
-    inputs = (
-        lists.toDF("feature", "left_block", "left")
-        .join(lists.toDF("feature", "right_block", "right"), "feature")
-        .where(F.col("left_block") <= F.col("right_block"))
-        .groupBy(*tile, "left", "right")
-        .agg(F.count("*").alias("copies"))
+    norms = materialize(
+        cells.groupBy("item")
+        .agg(F.count("*").alias("size"), F.sum(F.col("weight") ** 2).alias("norm"))
+        .where(F.col("size") >= min_shared)
+        .drop("size")
     )
-    product = tiles.TileProduct(slots, measure, limit, min_shared, decimals)
-
-    def multiply(
-        blocks: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        yield product.best_partners(batches, mirrored=blocks[0] != blocks[1])
-
-    partners = inputs.groupBy(*tile).applyInArrow(
-        multiply, "item bigint, other bigint, shared bigint, score double, closeness double"
+    mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    low, high = F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")
+    pairs = (
+        cooccurrences(join_lookup(cells, norms, ["item"], "left_semi", spread_by=["feature"]))
+        .groupBy(low, high)
+        .agg(F.count("*").alias("shared"), F.sum("product").alias("dot"))
+        .where(F.col("shared") >= min_shared)
+        .select("shared", "dot", F.inline(F.array(F.struct("item", "other"), mirrored)))
     )
-    ranked = top_n(partners, ["item"], [F.desc("closeness"), "other"], limit)
+    for end in ("item", "other"):
+        pairs = join_lookup(pairs, norms.toDF(end, f"{end}_norm"), [end], spread_by=["item", "other"])
+    scored = pairs.withColumn("score", measure(*map(F.col, ("dot", "item_norm", "other_norm"))))
+    closeness = F.col("score") if decimals is None else F.round("score", decimals)
+    ranked = top_n(scored, ["item"], [closeness.desc(), "other"], limit)
     return ranked.select("item", "rank", "other", "shared", "score")

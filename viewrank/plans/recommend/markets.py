@@ -10,8 +10,7 @@ from viewrank.operators.audience import count_viewers
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import by_market
 from viewrank.operators.ranks import top_n
-from viewrank.operators.similarity import nearest_neighbours
-from viewrank.operators.tiles import cosine
+from viewrank.operators.similarity import cosine, nearest_neighbours
 from viewrank.plans.inputs import read_views
 from viewrank.sources.scratch import materialize
 

@@ -7,8 +7,7 @@ from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.operators.graphs import page_rank
 from viewrank.operators.ranks import top_n
 from viewrank.operators.sequences import count_moves
-from viewrank.operators.similarity import nearest_neighbours
-from viewrank.operators.tiles import jaccard
+from viewrank.operators.similarity import jaccard, nearest_neighbours
 from viewrank.plans.inputs import read_views
 from viewrank.sources.scratch import materialize
 
