@@ -13,10 +13,13 @@ from tests.comparison import ask, assert_same_rows
 from tests.sessions import run_together, selected_names
 from viewrank.jobs import JOBS
 from viewrank.plans import models
+from viewrank.plans.inputs import read_plays
 from viewrank.plans.models import personal, segments
+from viewrank.plans.models.context import Support, rank_context_requests
 from viewrank.plans.models.embeddings import shows_like
 from viewrank.plans.models.positions import market_model_table, predict_markets
 from viewrank.plans.models.training import DEFAULT_CUTOFF, report_table
+from viewrank.plans.serving.context_lists import TYPED_SHOW
 
 EARLIER = f"play_day < '{DEFAULT_CUTOFF}'"
 TEST_WEEK = f"play_day BETWEEN '{DEFAULT_CUTOFF}' AND '2024-02-11'"
@@ -72,8 +75,7 @@ def test_personal_lists_are_full_unseen_and_beat_popularity(spark, request, outp
     assert folder == "awkward_dir" or model > 1.1 * popularity
 
 
-def test_personal_lists_equal_scoring_every_show(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(personal, "NEIGHBOURS", 2)
+def test_personal_lists_equal_scoring_every_show(spark, tiny_dir):
     statement = f"""
         WITH past AS (SELECT * FROM market_views WHERE {EARLIER}),
         seen AS (SELECT DISTINCT device_id, show_id FROM past),
@@ -120,7 +122,7 @@ def test_personal_lists_equal_scoring_every_show(spark, tiny_dir, monkeypatch):
     """
     best = ask(tiny_dir, statement)
     expected = [(device, *ranked) for device, scores in best for ranked in enumerate(scores, 1)]
-    lists = models.personal_recommendations(spark, tiny_dir, limit=3)
+    lists = models.personal_recommendations(spark, tiny_dir, limit=3, neighbours=2)
     assert_same_rows(lists.select("device_id", "rank", "score"), expected)
 
 
@@ -235,6 +237,27 @@ def test_the_context_ranker_beats_the_market_chart(spark, small_dir, output_dir)
     figures = report(spark, output_dir)
     assert figures["model_precision"] > 1.1 * figures["popularity_precision"]
 
+    # The saved model ranks every request, and a short list is the head of a long one.
+    short = rank_context_requests(spark, small_dir, output_dir, limit=1).collect()
+    heads = [row for row in short if (row.request_id, row.item_type) in lists]
+    assert_same_rows(heads, [rows[0] for rows in lists.values()])
+    assert len(short) > 4 * len(heads)
+
+
+def test_every_show_that_a_device_watched_is_labelled_watched(spark, tmp_path):
+    log = [play("a", show, day) for show in range(12) for day in ("2024-01-02", "2024-01-09")]
+    data_dir = write_tables(tmp_path, playback_log=log, show_catalog=shows(*range(12)))
+    context = spark.sql("SELECT DATE '2024-01-08' week_start, 'a' device_id, 1L dma_id, 1L platform_id")
+    examples = Support(read_plays(spark, data_dir, TYPED_SHOW)).examples(context, per_source=1)
+    assert_same_rows(examples.select("device", "everyone", "watched"), [(1, 1, True)] * 12)
+
+
+def test_a_forecast_learns_from_weeks_long_past(spark, tmp_path):
+    # The only example, ten weeks back, is a show that went from one viewer to three.
+    log = [play("a", 1, "2023-11-21"), *(play(device, 1, "2023-11-28") for device in "abc")]
+    data_dir = write_tables(tmp_path, playback_log=log, show_catalog=shows(1))
+    assert_same_rows(models.forecast_show_viewers(spark, data_dir), [(1, 0, 0, 3.0)])
+
 
 def test_embeddings_find_planted_genres(spark, tmp_path):
     random, origin = Random(5), at("2024-01-01")

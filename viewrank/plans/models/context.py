@@ -1,14 +1,16 @@
 """Learn how much a request's device, market and platform each say about what it will watch.
 
-Four sources each put forward their favourite shows of every kind, from the weeks before a request:
-everyone, the market, the platform and the device itself. A logistic regression learns to weigh
-their evidence by what the devices of earlier requests went on to watch that week.
+Four sources each support shows by their viewing in the weeks before a request: everyone, the
+platform, the market and the device itself. A logistic regression learns to weigh their evidence by
+what the devices of earlier requests went on to watch that week.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.keys import real_market
@@ -18,14 +20,20 @@ from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import identified
 from viewrank.operators.ranks import top_n
 from viewrank.plans.inputs import read_plays
-from viewrank.plans.models.positions import is_training_request, learn_markets, predict_markets
-from viewrank.plans.models.training import DEFAULT_CUTOFF, fit_logistic, write_report
+from viewrank.plans.models.positions import (
+    is_training_request,
+    learn_markets,
+    market_model_table,
+    predict_markets,
+)
+from viewrank.plans.models.training import DEFAULT_CUTOFF, INTERCEPT, logistic_weights, write_report
 from viewrank.plans.serving.context_lists import TYPED_SHOW, typed_plays
 from viewrank.sources.files import read_table
 from viewrank.sources.scratch import materialize, new_folder
+from viewrank.sources.tables import Table
 
 # Requests that agree in these columns get the same lists.
-CONTEXT = ("week_start", "device_id", "dma_id", "platform_id")
+CONTEXT = ("week_start", "platform_id", "dma_id", "device_id")
 
 
 class Source(NamedTuple):
@@ -35,99 +43,144 @@ class Source(NamedTuple):
     weeks_back: tuple[int, ...]
 
 
-# Only a device's lists grow with the audience, so they are joined first, while rows are narrow.
+# From the widest source to the narrowest, each adding the next column of `CONTEXT`.
 EVIDENCE = {
-    "device": Source(("device_id",), (1, 2, 3, 4)),
-    "market": Source(("dma_id",), (1,)),
-    "platform": Source(("platform_id",), (1,)),
     "everyone": Source((), (1,)),
+    "platform": Source(("platform_id",), (1,)),
+    "market": Source(("dma_id",), (1,)),
+    "device": Source(("device_id",), (1, 2, 3, 4)),
 }
-# The list that a request would ideally have got: its device's favourites of that same week.
-OUTCOME = Source(("device_id",), (0,))
-
-
-def _favourites(watched: DataFrame, name: str, source: Source, limit: int) -> DataFrame:
-    """Per week and kind, a source's top shows as a map `name` from show to days of viewing."""
-    lists = ["week_start", *source.keys, "item_type"]
-    later_weeks = F.array(*[F.date_add("week_start", 7 * back) for back in source.weeks_back])
-    support = (
-        watched.dropna(subset=lists)
-        .withColumn("week_start", F.explode(later_weeks))
-        .groupBy(*lists, "show_id")
-        .agg(F.sum("days").alias("days"))
-    )
-    shows = F.map_from_entries(F.collect_list(F.struct("show_id", "days"))).alias(name)
-    top = top_n(support, lists, [F.desc("days"), "show_id"], limit)
-    return materialize(top.groupBy(*lists).agg(shows))
-
-
-def _candidates(contexts: DataFrame, favourites: Mapping[str, DataFrame]) -> DataFrame:
-    """Per context and show put forward: each source's support, and whether it was `watched`."""
-    rows = contexts.withColumn("item_type", F.explode(F.lit(list(ITEM_TYPES))))
-    for name, lists in favourites.items():
-        keys = lists.drop(name).columns
-        rows = join_lookup(rows, lists, keys, "left", spread_by=contexts.columns)
-    offered = F.concat(*[F.coalesce(F.map_keys(name), F.array()) for name in EVIDENCE])
-    show_id = F.col("show_id")
-    return rows.withColumn("show_id", F.explode(F.array_distinct(offered))).select(
-        *contexts.columns,
-        *TYPED_SHOW,
-        *[F.zeroifnull(F.col(name)[show_id]).alias(name) for name in EVIDENCE],
-        F.col("outcome")[show_id].isNotNull().alias("watched"),
-    )
-
-
-def _first_pick_precision(scored: DataFrame) -> DataFrame:
-    """How often a list's first show was watched: the model's, and the market chart's."""
-    orders = {"model": ["score"], "popularity": ["market", "everyone"]}
+# Beside the evidence, what a request's device watched in that same week.
+SOURCES = {**EVIDENCE, "outcome": Source(("device_id",), (0,))}
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    return join_lookup(rows, lookup, keys, how, spread_by=rows.columns)
+
+
+class Support:
+    """For each of `SOURCES`, a table of every show's days of viewing that count for a week."""
+
+    def __init__(self, plays: DataFrame):
+        watched = materialize(
+            identified(typed_plays(plays))
+            .where(F.col("item_type").isin(*ITEM_TYPES))
+            .withColumn("week_start", week_of("playback_start"))
+            .groupBy(*CONTEXT, *TYPED_SHOW)
+            .agg(F.count_distinct(day_of("playback_start")).alias("days"))
+        )
+        self.tables = {}
+        for name, source in SOURCES.items():
+            weeks = F.array(*[F.date_add("week_start", 7 * back) for back in source.weeks_back])
+            self.tables[name] = materialize(
+                watched.dropna(subset=self.keys(name))
+                .withColumn("week_start", F.explode(weeks))
+                .groupBy(*self.keys(name), *TYPED_SHOW)
+                .agg(F.sum("days").alias(name))
+            )
+
+    @staticmethod
+    def keys(name: str) -> list[str]:
+        """The columns of a context that a source's table is looked up by."""
+        return ["week_start", *SOURCES[name].keys]
+
+    def attach(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        """Add to rows of a context and a show the support of these sources, 0 for none."""
+        for name in names:
+            rows = _join(rows, self.tables[name], [*self.keys(name), *TYPED_SHOW], "left")
+            rows = rows.withColumn(name, F.zeroifnull(name))
+        return rows
+
+    def examples(self, contexts: DataFrame, per_source: int) -> DataFrame:
+        """Labelled rows: per context all shows that its device knows, and each wider source's
+        first `per_source` of every kind. Evidence and `watched` come from the whole tables.
+        """
+        offers = []
+        for name in EVIDENCE:
+            shows, keys = self.tables[name], self.keys(name)
+            if name != "device":
+                shows = top_n(shows, [*keys, "item_type"], [F.desc(name), "show_id"], per_source)
+            offers.append(_join(contexts, shows, keys).select(*CONTEXT, *TYPED_SHOW))
+        described = self.attach(reduce(DataFrame.union, offers).distinct(), SOURCES)
+        return described.withColumn("watched", F.col("outcome") > 0)
+
+
+@dataclass(frozen=True)
+class Ranker:
+    """The `weights` of the intercept and of the log support of some sources, none below 0."""
+
+    weights: Mapping[str, float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "Ranker":
+        """Learn the weights, which are equal if the examples lack one of the outcomes."""
+        counted = materialize(examples.groupBy(*EVIDENCE, "watched").agg(F.count("*").alias("copies")))
+        features = {name: F.log1p(name) for name in EVIDENCE}
+        learned = logistic_weights(counted, features, F.col("watched"), non_negative=True)
+        return cls(learned or {INTERCEPT: 0.0, **dict.fromkeys(EVIDENCE, 1.0)})
+
+    def _log_odds(self, names: Iterable[str]) -> Column:
+        terms = (F.log1p(name) * self.weights[name] for name in names)
+        return sum(terms, F.lit(self.weights[INTERCEPT]))
+
+    def rank(self, requests: DataFrame, support: Support, limit: int) -> DataFrame:
+        """Each request's best `limit` shows of every kind, as if all had been scored for it.
+
+        A source can only raise a show. So after each source, the best shows of a narrower context
+        are among those that the source supports and the best of the wider context.
+        """
+        keys, names, best = [], [], None
+
+        def listed(rows: DataFrame) -> DataFrame:
+            return _join(rows.withColumn("context", F.struct(*keys)), best, ["context"])
+
+        for name in filter(self.weights.__contains__, EVIDENCE):
+            narrower = list(dict.fromkeys([*keys, *support.keys(name)]))
+            contexts, pair = requests.select(narrower).distinct(), [*narrower, *TYPED_SHOW]
+            shows = _join(contexts, support.tables[name], support.keys(name)).select(pair)
+            if best is not None:
+                shows = shows.union(listed(contexts).select(pair)).distinct()
+            keys, names = narrower, [*names, name]
+            scored = support.attach(shows, names).withColumn("log_odds", self._log_odds(names))
+            ranked = top_n(scored, [*keys, "item_type"], [F.desc("log_odds"), "show_id"], limit)
+            context = F.struct(*keys).alias("context")
+            best = materialize(ranked.select(context, *TYPED_SHOW, "rank", "log_odds"))
+        return listed(requests).withColumn("score", 1 / (1 + F.exp(-F.col("log_odds"))))
+
+
+# The list to beat: the market's chart, with everyone's breaking its ties.
+MARKET_CHART = Ranker({INTERCEPT: 0.0, "everyone": 1e-12, "market": 1.0})
+
+
+def ranker_table(spark: SparkSession, output_dir: str) -> Table:
+    """The saved weights of a ranker in an output folder."""
+    return Table(spark, f"{output_dir}/context_ranker", "name string, weight double")
+
+
+def _first_pick_precision(support: Support, **lists: DataFrame) -> DataFrame:
+    """How often the first show of each of the named lists was watched."""
     firsts = [
-        F.max_by(F.col("watched").cast("int"), F.struct(*order, ~F.col("watched"))).alias(name)
-        for name, order in orders.items()
+        listed.where(F.col("rank") == 1).select(*CONTEXT, *TYPED_SHOW, F.lit(name).alias("list"))
+        for name, listed in lists.items()
     ]
-    precisions = [F.avg(name).alias(f"{name}_precision") for name in orders]
-    lists = scored.groupBy("request_id", "item_type").agg(*firsts)
-    return lists.agg(F.count("*").alias("test_lists"), *precisions)
+    hit = (F.col("outcome") > 0).cast("int")
+    rates = [F.avg(F.when(F.col("list") == name, hit)).alias(f"{name}_precision") for name in lists]
+    picks = support.attach(reduce(DataFrame.union, firsts), ["outcome"])
+    return picks.agg((F.count("*") / len(lists)).alias("test_lists"), *rates)
 
 
-def _with_context(requests: DataFrame, cutoff: Moment) -> DataFrame:
+def _with_context(requests: DataFrame, centres: DataFrame) -> DataFrame:
     """Each request's context. One without a market gets the market that its position points to."""
-    centres = materialize(learn_markets(requests.where(is_training_request(cutoff))))
     market = F.coalesce(real_market("dma_id"), F.col("predicted_dma_id"))
-    return (
+    return materialize(
         predict_markets(requests, centres)
         .withColumns({"dma_id": market, "week_start": week_of("requested_at")})
         .select("request_id", *CONTEXT)
     )
 
 
-def rank_for_contexts(
-    plays: DataFrame, requests: DataFrame, cutoff: Moment, limit: int = DEFAULT_LENGTH
-) -> tuple[DataFrame, DataFrame]:
-    """The ranked lists of the requests from the week of `cutoff` on, and their held-out figures."""
-    requests = materialize(_with_context(requests, cutoff))
-    watched = materialize(
-        identified(typed_plays(plays))
-        .withColumn("week_start", week_of("playback_start"))
-        .groupBy(*CONTEXT, *TYPED_SHOW)
-        .agg(F.count_distinct(day_of("playback_start")).alias("days"))
-    )
-    sources = {"outcome": OUTCOME, **EVIDENCE}
-    favourites = {name: _favourites(watched, name, sources[name], limit) for name in sources}
-
-    is_earlier = F.col("week_start") < week_of(moment(cutoff))
-    examples = materialize(
-        _candidates(requests.where(is_earlier).select(*CONTEXT).distinct(), favourites)
-        .groupBy(*EVIDENCE, "watched")
-        .agg(F.count("*").alias("copies"))
-    )
-    features = {name: F.log1p(name) for name in EVIDENCE}
-    equal_weights = 1 - F.exp(-sum(features.values()))
-    score = fit_logistic(examples, features, F.col("watched"), equal_weights)
-
-    scored = _candidates(requests.where(~is_earlier), favourites).withColumn("score", score)
-    lists = top_n(scored, ["request_id", "item_type"], [F.desc("score"), "show_id"], limit)
-    columns = ("request_id", "item_type", "rank", "show_id", "score")
-    return lists.select(*columns), _first_pick_precision(scored)
+def _as_lists(ranked: DataFrame) -> DataFrame:
+    return ranked.select("request_id", "item_type", "rank", "show_id", "score")
 
 
 def context_ranker(
@@ -136,10 +189,40 @@ def context_ranker(
     cutoff: Moment = DEFAULT_CUTOFF,
     limit: int = DEFAULT_LENGTH,
     output_dir: str | None = None,
+    examples_per_source: int = 10,
+) -> DataFrame:
+    """Learn to rank each kind of content for a request's device, position, market and platform.
+
+    The model learns from the weeks before `cutoff`, with `examples_per_source` bounding each
+    context's labelled rows, and is saved for `rank_context_requests`. The result holds the lists
+    of the later requests, on which it is judged.
+    """
+    output_dir = output_dir or new_folder(spark, "context")
+    asked = read_table(spark, data_dir, "context_requests")
+    centres, saved = market_model_table(spark, output_dir), ranker_table(spark, output_dir)
+    centres.replace(learn_markets(asked.where(is_training_request(cutoff))))
+    requests = _with_context(asked, centres.read())
+    support = Support(read_plays(spark, data_dir, TYPED_SHOW))
+
+    is_earlier = F.col("week_start") < week_of(moment(cutoff))
+    contexts = requests.where(is_earlier).select(*CONTEXT).distinct()
+    ranker = Ranker.fit(support.examples(contexts, examples_per_source))
+    saved.replace(spark.createDataFrame(list(ranker.weights.items()), saved.schema))
+
+    later = requests.where(~is_earlier)
+    lists, chart = ranker.rank(later, support, limit), MARKET_CHART.rank(later, support, 1)
+    write_report(_first_pick_precision(support, model=lists, popularity=chart), output_dir)
+    return _as_lists(lists)
+
+
+def rank_context_requests(
+    spark: SparkSession, data_dir: str, model_dir: str, limit: int = DEFAULT_LENGTH
 ) -> DataFrame:
-    """Learn to rank each kind of content for a request's device, position, market and platform."""
-    plays = read_plays(spark, data_dir, TYPED_SHOW)
-    requests = read_table(spark, data_dir, "context_requests")
-    lists, figures = rank_for_contexts(plays, requests, cutoff, limit)
-    write_report(figures, output_dir or new_folder(spark, "context"))
-    return lists
+    """Rank every context request with the model that `context_ranker` saved in `model_dir`."""
+    saved = ranker_table(spark, model_dir)
+    if not saved.exists():
+        raise FileNotFoundError(f"no context ranker in {model_dir}")
+    centres = market_model_table(spark, model_dir).read()
+    requests = _with_context(read_table(spark, data_dir, "context_requests"), centres)
+    support = Support(read_plays(spark, data_dir, TYPED_SHOW))
+    return _as_lists(Ranker(dict(saved.read().collect())).rank(requests, support, limit))

@@ -1,8 +1,8 @@
 """Next week's audience of each show, and next week's return of each device.
 
-Both learn by moving the cutoff back one week at a time: what was known before each earlier cutoff
-is an example, and the week after it is the answer. `shift` is the number of weeks moved back, so
-shift 0 is the forecast itself and its answer is never learned from.
+Both learn by moving the cutoff back through every earlier week of the log: what was known before
+each earlier cutoff is an example, and the week after it is the answer. `shift` is the number of
+weeks moved back, so shift 0 is the forecast itself and its answer is never learned from.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +16,7 @@ from viewrank.plans.inputs import read_counted_rows, read_views
 from viewrank.plans.models.training import DEFAULT_CUTOFF, fit_linear, fit_logistic
 from viewrank.sources.scratch import materialize
 
-TRAINING_WEEKS = 3
-# The stretch over which a show's or device's usual level is taken.
+# The default stretch of the feature that holds a show's or device's usual level.
 LEVEL_WEEKS = 4
 
 
@@ -26,27 +25,36 @@ def _days_before(cutoff: Moment) -> Column:
     return F.datediff(day_of(moment(cutoff)), day_of("playback_start"))
 
 
-def _at_every_cutoff(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shift", F.explode(F.lit(list(range(TRAINING_WEEKS + 1)))))
+def _weeks_before(days: Column) -> Column:
+    return floor_divide(days + 6, 7)
 
 
-def forecast_viewers(views: DataFrame, cutoff: Moment) -> DataFrame:
+def _at_every_cutoff(rows: DataFrame, weeks_before: Column) -> DataFrame:
+    """Add `shift`: 0, and every earlier week that has data and follows a week that has some."""
+    rows = materialize(rows)
+    weeks = {week for (week,) in rows.select(weeks_before).distinct().collect()}
+    shifts = [0, *sorted(week for week in weeks if week > 0 and week + 1 in weeks)]
+    shifted = rows.withColumn("shift", F.explode(F.lit(shifts)))
+    return shifted.where(F.col("shift") <= weeks_before)
+
+
+def forecast_viewers(views: DataFrame, cutoff: Moment, level_weeks: int = LEVEL_WEEKS) -> DataFrame:
     """Per show seen before `cutoff`, a log-linear forecast of its viewers in the next 7 days."""
-    weeks_before = floor_divide(_days_before(cutoff) + 6, 7).alias("weeks_before")
+    weeks_before = _weeks_before(_days_before(cutoff)).alias("weeks_before")
     age = F.col("weeks_before") - F.col("shift")
 
     def viewers(newest: int, oldest: int) -> Column:
         return F.sum(F.when(age.between(newest, oldest), F.col("viewers")).otherwise(0))
 
     histories = materialize(
-        _at_every_cutoff(count_viewers(views, "show_id", weeks_before))
+        _at_every_cutoff(count_viewers(views, "show_id", weeks_before), F.col("weeks_before"))
         .groupBy("show_id", "shift")
         .agg(
             viewers(0, 0).alias("actual_viewers"),
             viewers(1, 1).alias("last_week_viewers"),
             viewers(2, 2).alias("week_before"),
-            viewers(1, LEVEL_WEEKS).alias("recent"),
-            F.least(F.max(age), F.lit(LEVEL_WEEKS)).alias("weeks_known"),
+            viewers(1, level_weeks).alias("recent"),
+            F.least(F.max(age), F.lit(level_weeks)).alias("weeks_known"),
         )
         .where(F.col("weeks_known") >= 1)
     )
@@ -63,12 +71,12 @@ def forecast_viewers(views: DataFrame, cutoff: Moment) -> DataFrame:
     return forecasts.select("show_id", "last_week_viewers", "actual_viewers", predicted)
 
 
-def return_chances(rows: DataFrame, cutoff: Moment) -> DataFrame:
+def return_chances(rows: DataFrame, cutoff: Moment, level_weeks: int = LEVEL_WEEKS) -> DataFrame:
     """Per device seen before `cutoff`, the probability of a counted row in the next 7 days."""
     active = identified(rows).select("device_id", _days_before(cutoff).alias("days")).distinct()
-    age, level_days = F.col("days") - 7 * F.col("shift"), 7 * LEVEL_WEEKS
+    age, level_days = F.col("days") - 7 * F.col("shift"), 7 * level_weeks
     histories = materialize(
-        _at_every_cutoff(active)
+        _at_every_cutoff(active, _weeks_before(F.col("days")))
         .groupBy("device_id", "shift")
         .agg(
             F.max(age.between(-6, 0)).alias("returned"),
@@ -95,14 +103,20 @@ def return_chances(rows: DataFrame, cutoff: Moment) -> DataFrame:
 
 
 def forecast_show_viewers(
-    spark: SparkSession, data_dir: str, cutoff: Moment = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: Moment = DEFAULT_CUTOFF,
+    level_weeks: int = LEVEL_WEEKS,
 ) -> DataFrame:
     """Forecast each show's viewers for the coming week, so that a list exists before it starts."""
-    return forecast_viewers(read_views(spark, data_dir), cutoff)
+    return forecast_viewers(read_views(spark, data_dir), cutoff, level_weeks)
 
 
 def predict_device_return(
-    spark: SparkSession, data_dir: str, cutoff: Moment = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: Moment = DEFAULT_CUTOFF,
+    level_weeks: int = LEVEL_WEEKS,
 ) -> DataFrame:
     """Predict which devices will watch again in the coming week."""
-    return return_chances(read_counted_rows(spark, data_dir), cutoff)
+    return return_chances(read_counted_rows(spark, data_dir), cutoff, level_weeks)

@@ -16,8 +16,6 @@ from viewrank.plans.recommend.related import overlapping_shows
 from viewrank.plans.recommend.unseen import device_profiles, first_unseen, seen_shows
 from viewrank.sources.scratch import materialize, new_folder
 
-# The closest shows that the model keeps for every show.
-NEIGHBOURS = 20
 # Imaginary viewers that pull a thin market towards the global shares, and a small show towards 0.
 MARKET_PRIOR_VIEWERS = 100
 SHOW_PRIOR_VIEWERS = 20
@@ -40,20 +38,18 @@ class TasteModel:
     """An item-neighbourhood recommender on top of each market's smoothed popularity.
 
     A show's score is its share of the device's market plus the mean pull that the device's own
-    shows have towards it.
+    shows have towards it. A show pulls towards its `neighbours` closest shows.
     """
 
-    def __init__(self, views: DataFrame):
+    def __init__(self, views: DataFrame, neighbours: int):
         self.seen = seen_shows(views)
         self.devices = device_profiles(views, self.seen)
         self.charts = _smoothed_charts(views)
         self.global_chart = self.charts.where(F.col("market") == GLOBAL)
 
         pull = F.col("shared_viewers") / (F.col("viewers") + SHOW_PRIOR_VIEWERS)
-        neighbours = overlapping_shows(self.seen, NEIGHBOURS).join(self.global_chart, "show_id")
-        self.neighbours = materialize(
-            neighbours.select("show_id", "other_show_id", pull.alias("pull"))
-        )
+        closest = overlapping_shows(self.seen, neighbours).join(self.global_chart, "show_id")
+        self.neighbours = materialize(closest.select("show_id", "other_show_id", pull.alias("pull")))
 
     def popular(self, limit: int) -> DataFrame:
         """The list to beat: each device's first unseen shows of the global chart."""
@@ -110,10 +106,14 @@ def personal_recommendations(
     cutoff: Moment = DEFAULT_CUTOFF,
     limit: int = DEFAULT_LENGTH,
     output_dir: str | None = None,
+    neighbours: int = 20,
 ) -> DataFrame:
-    """Recommend unseen shows to every device, and report the hit rate against plain popularity."""
+    """Recommend unseen shows to every device, and report the hit rate against plain popularity.
+
+    `neighbours` is the k of the nearest-neighbour model: the closest shows that each show points to.
+    """
     views, is_earlier = read_views(spark, data_dir), F.col("playback_start") < moment(cutoff)
-    model = TasteModel(views.where(is_earlier))
+    model = TasteModel(views.where(is_earlier), neighbours)
     popular = materialize(model.popular(limit).select("device_id", "show_id"))
     personal = materialize(model.recommend(popular, limit))
     figures = model.hit_rates(views.where(~is_earlier), model=personal, popularity=popular)

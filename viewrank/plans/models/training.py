@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ RIDGE = 1e-4
 # Clustering stops once no centre moves further than this. Its vectors are of about unit length.
 CENTRE_TOLERANCE = 5e-3
 
+INTERCEPT = "intercept"
+
 Features = Mapping[str, Column]
 
 
@@ -31,10 +34,15 @@ def _labelled(examples: DataFrame, features: Features, label: Column) -> DataFra
     return examples.select(vector, label.cast("double"), copies).toDF("features", "label", "copies")
 
 
-def _weighted_sum(model, features: Features) -> Column:
-    weights = dict(zip(features, map(float, model.coefficients), strict=True))
-    logger.info("fitted intercept %s and weights %s", model.intercept, weights)
-    return sum((features[name] * weights[name] for name in features), F.lit(model.intercept))
+def _weights(model, features: Features) -> dict[str, float]:
+    values = map(float, [model.intercept, *model.coefficients.toArray()])
+    weights = dict(zip([INTERCEPT, *features], values, strict=True))
+    logger.info("fitted weights %s", weights)
+    return weights
+
+
+def _weighted_sum(weights: Mapping[str, float], features: Features) -> Column:
+    return sum((features[name] * weights[name] for name in features), F.lit(weights[INTERCEPT]))
 
 
 def _label_range(examples: DataFrame, label: Column) -> tuple[float | None, float | None]:
@@ -48,19 +56,28 @@ def fit_linear(examples: DataFrame, features: Features, label: Column, untrained
         return untrained if least is None else F.lit(least)
     learner = LinearRegression(weightCol="copies", regParam=RIDGE)
     model = learner.fit(_labelled(examples, features, label))
-    return _weighted_sum(model, features)
+    return _weighted_sum(_weights(model, features), features)
+
+
+def logistic_weights(
+    examples: DataFrame, features: Features, label: Column, non_negative: bool = False
+) -> dict[str, float] | None:
+    """The `INTERCEPT` and weights of the log odds of a boolean `label`, if it has both outcomes."""
+    least, greatest = _label_range(examples, label)
+    if least == greatest:
+        return None
+    learner = LogisticRegression(weightCol="copies", regParam=RIDGE, tol=1e-4)
+    if non_negative:
+        learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0] * len(features)))
+    return _weights(learner.fit(_labelled(examples, features, label)), features)
 
 
 def fit_logistic(
     examples: DataFrame, features: Features, label: Column, untrained: Column
 ) -> Column:
     """The probability of a boolean `label`, as an expression; `untrained` without both outcomes."""
-    least, greatest = _label_range(examples, label)
-    if least == greatest:
-        return untrained
-    learner = LogisticRegression(weightCol="copies", regParam=RIDGE, tol=1e-4)
-    model = learner.fit(_labelled(examples, features, label))
-    return 1 / (1 + F.exp(-_weighted_sum(model, features)))
+    weights = logistic_weights(examples, features, label)
+    return 1 / (1 + F.exp(-_weighted_sum(weights, features))) if weights else untrained
 
 
 def with_cluster(rows: DataFrame, array: str, name: str, clusters: int, seed: int = 1) -> DataFrame:
