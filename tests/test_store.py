@@ -140,6 +140,16 @@ def test_a_repair_adds_three_members_and_touches_nothing_else(spark, tmp_path, o
     assert repair_raw_payloads(spark, output_dir).isEmpty()
 
 
+def test_a_repair_replaces_an_old_title_and_type(spark, tmp_path, output_dir):
+    # A made-up raw row with both members, one of them escaped, and namesakes further in.
+    raw = '[{"typ\\u0065":["movie",1], "show_id":1,"x":{"type":2},"show_title":"A","title":null}]'
+    repair_raw_payloads(spark, write_tables(tmp_path, stored_payloads=[("k", raw)]), output_dir)
+    assert read_table(spark, output_dir, "stored_payloads").first().payload == (
+        '[{"id":"1","title":"A","type":"show", "show_id":1,"x":{"type":2},"show_title":"A"}]'
+    )
+    assert audit_stored_payloads(spark, output_dir).first().verdict == "ok"
+
+
 def test_load_files_hold_every_payload_byte_for_byte(spark, tmp_path, output_dir):
     payloads = [("plain", "[]"), ("", ""), ("caf\u00e9 \U0001f4fa", '[\r\n"$3\r\n"]\r\n')]
     export_load_files(spark, write_tables(tmp_path, stored_payloads=payloads), output_dir)

@@ -1,8 +1,9 @@
 """Look inside stored lists: what they hold, whether they can be served, and repairs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewrank.functions.columns import in_order
 from viewrank.functions.json_values import as_array, as_integer, as_number, as_string, member
 from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.operators.documents import decode_payloads, with_document
@@ -10,8 +11,9 @@ from viewrank.plans.publishing.store import ranking_store
 from viewrank.sources.files import read_latest, read_table
 from viewrank.sources.scratch import materialize, new_folder
 
-# Cuts valid JSON into single braces and the stretches between them; strings stay whole.
-_BRACE_OR_STRETCH = r'(?s)[{}]|(?:"(?:[^"\\]++|\\.)*+"|[^"{}]++)++'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Cuts valid JSON into single brackets and commas and the stretches between; strings stay whole.
+_TOKEN = r"(?s)[{}\[\],]|(?:" + _STRING + r'|[^"{}\[\],]++)++'
 
 
 def stored_items(payloads: DataFrame) -> DataFrame:
@@ -47,49 +49,65 @@ def _is_ranking_row(element: Column) -> Column:
 
 
 def _item_opening(element: Column) -> Column:
-    """The text '{"id":...,"title":...,"type":"show",' for a ranking row."""
+    """The text '{"id":...,"title":...,"type":"show"' for a ranking row."""
     item = F.struct(
         as_integer(member(element, "show_id")).cast("string").alias("id"),
         as_string(member(element, "show_title")).alias("title"),
         F.lit("show").alias("type"),
     )
-    return F.regexp_replace(F.to_json(item), r"\}\z", ",")
+    return F.regexp_replace(F.to_json(item), r"\}\z", "")
 
 
-def _reopen_objects(payload: Column, openings: Column) -> Column:
-    """A JSON array of objects with each one's first brace replaced by its text in `openings`."""
+def _pieces(payloads: DataFrame) -> DataFrame:
+    """JSON arrays of objects, cut before each object's braces and the commas between its members.
 
-    def state(text: Column, depth: Column, opened: Column) -> Column:
-        return F.struct(text.alias("text"), depth.alias("depth"), opened.alias("opened"))
-
-    def advance(so_far: Column, token: Column) -> Column:
-        starts_element = (token == "{") & (so_far["depth"] == 0)
-        written = F.when(starts_element, openings[so_far["opened"]]).otherwise(token)
-        return state(
-            F.concat(so_far["text"], written),
-            so_far["depth"] + (token == "{").cast("int") - (token == "}").cast("int"),
-            so_far["opened"] + starts_element.cast("int"),
-        )
-
-    tokens = F.regexp_extract_all(payload, F.lit(_BRACE_OR_STRETCH), 0)
-    return F.aggregate(tokens, state(F.lit(""), F.lit(0), F.lit(0)), advance)["text"]
+    Each `piece` has its `text` and the number of its `element`, from 0.
+    """
+    token, depth = F.col("token"), F.col("depth")
+    so_far = Window.partitionBy("result_key").orderBy("at")
+    step = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+    cuts = (token.isin("{", ",") & (depth == 2)) | ((token == "}") & (depth == 1))
+    tokens = F.posexplode(F.regexp_extract_all("payload", F.lit(_TOKEN), 0)).alias("at", "token")
+    return (
+        payloads.select("result_key", tokens)
+        .withColumn("depth", F.sum(step).over(so_far))
+        .withColumn("piece", F.count_if(cuts).over(so_far))
+        .withColumn("element", F.count_if(cuts & (token == "{")).over(so_far) - 1)
+        .groupBy("result_key", "element", "piece")
+        .agg(F.array_join(in_order("token", "at"), "").alias("text"))
+    )
 
 
 def repair_payloads(payloads: DataFrame) -> DataFrame:
-    """The lists that hold only raw ranking rows, with an `id`, `title` and `type` added to each.
+    """The lists that hold only raw ranking rows, with an `id`, `title` and `type` set in each.
 
-    The new members are spliced into the text, so every other member keeps its exact spelling.
+    The new members are spliced into the text in place of any old ones, so every other member keeps
+    its exact spelling.
     """
-    elements = F.col("elements")
+    elements, text = F.col("elements"), F.col("text")
     is_raw = (F.array_size(elements) > 0) & F.forall(elements, _is_ranking_row)
     if_raw = F.when(is_raw, F.array(F.transform(elements, _item_opening)))
-    return (
+    raw = materialize(
         with_document(payloads, "payload")
         .withColumn("elements", as_array(F.col("document")))
-        .withColumn("openings", F.explode(if_raw))
-        .withColumn("payload", _reopen_objects(F.col("payload"), F.col("openings")))
-        .select(payloads.columns)
+        .select(*payloads.columns, F.explode(if_raw).alias("openings"))
+    )
+    openings = raw.select("result_key", F.posexplode("openings").alias("element", "opening"))
+
+    name = as_string(F.try_parse_json(F.regexp_extract(text, rf"(?s)\A[{{,]\s*({_STRING})", 1)))
+    opened = F.when(text.startswith("{"), F.col("opening")).otherwise("")
+    kept = (
+        F.when(name.isNull(), text)
+        .when(name.isin("title", "type"), "")
+        .otherwise(F.overlay(text, F.lit(","), 1))
+    )
+    rewritten = (
+        _pieces(raw)
+        .join(openings, ["result_key", "element"], "left")
+        .groupBy("result_key")
+        .agg(F.array_join(in_order(F.concat(opened, kept), "piece"), "").alias("payload"))
     )
+    return raw.drop("payload").join(rewritten, "result_key").select(payloads.columns)
 
 
 def export_stored_items(spark: SparkSession, data_dir: str) -> DataFrame:
