@@ -60,6 +60,28 @@ def test_only_crowded_days_are_compacted(spark, output_dir, monkeypatch):
     assert len(table.read([TUESDAY]).inputFiles()) == 1
 
 
+def test_wanted_keys_apply_before_the_writes_are_merged(keyed, capsys):
+    keyed.upsert(rows_of(keyed, ("a", 1), ("b", 1), (None, 1)))
+    keyed.upsert(rows_of(keyed, ("a", 2)))
+    chosen = keyed.read(among=rows_of(keyed, ("a", 0), (None, 0)).select("name"))
+    chosen.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("LeftSemi") > plan.rindex("Window")
+    assert_same_rows(chosen, [("a", 2), (None, 1)])
+
+
+@pytest.mark.parametrize("day_column", [None, "day"])
+def test_many_appends_leave_few_live_folders(spark, output_dir, monkeypatch, day_column):
+    monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 3)
+    table = Table(spark, output_dir, "value int, day date", day_column=day_column)
+    for value in range(10):
+        table.append(spark.sql(f"SELECT {value} AS value, DATE '{MONDAY}' AS day"))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    expected = [(value, MONDAY) for value in range(10)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.added_by(spark.read.text(f"{output_dir}/commits")), expected)
+
+
 def test_the_last_of_many_commits_counts(keyed):
     for step in range(9):
         keyed.upsert(keyed.read().limit(0), step=step)

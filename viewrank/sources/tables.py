@@ -14,7 +14,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewrank.operators.joins import join_lookup
 from viewrank.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
-# Readers of a keyed table merge its writes, so a table or day with more than this is compacted.
+# Readers open every write, so a table or day with more than this is compacted.
 MAX_UNMERGED_WRITES = 32
 
 Days = Collection[date | None]
@@ -40,6 +41,7 @@ class _Commit:
     folders: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
     layout: dict[str, Any] = field(default_factory=dict)
+    added: list[str] = field(default_factory=list)
 
 
 def _commit_file(number: int) -> str:
@@ -78,6 +80,23 @@ def _holds_any(days: Days) -> Callable[[str], bool]:
     return lambda folder: _day_of_folder(folder) in wanted
 
 
+def _worth_merging(folders: Iterable[str]) -> list[str]:
+    """The latest folders of each crowded day, short of one that spans far more commits than they.
+
+    A row is then rewritten only a logarithmic number of times.
+    """
+    by_day, chosen = defaultdict(list), []
+    for folder in sorted(folders):
+        by_day[_day_of_folder(folder)].append(folder)
+    for own in by_day.values():
+        if len(own) > MAX_UNMERGED_WRITES:
+            ends, first = [0, *(int(name.split("=")[1].split("-")[0]) for name in own)], len(own) - 2
+            while first and ends[first] - ends[first - 1] <= 2 * (ends[-1] - ends[first]):
+                first -= 1
+            chosen += own[first:]
+    return chosen
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with a DDL `schema`, optionally unique by `key` and split by a `day_column`.
@@ -107,30 +126,29 @@ class Table:
         """The value last committed under `name`."""
         return self._latest().progress.get(name, default)
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The current rows, of all days or only some. Later commits do not change the result."""
+    def read(self, days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all days or only some. Later commits do not change the result.
+
+        With `among`, only rows that equal one of its rows in its columns, nulls included. In a
+        keyed table those are key columns, and they apply before the writes are merged.
+        """
         folders = self._latest().folders
-        if days is not None:
-            folders = list(filter(_holds_any(days), folders))
-        if not folders:
-            return self.spark.range(0).select(
-                [F.lit(None).cast(item.dataType).alias(item.name) for item in self._fields()]
-            )
-        rows = (
-            self.spark.read.schema(f"{self.schema}, removed boolean, write string")
-            .option("basePath", f"{self.path}/data")
-            .parquet(*[f"{self.path}/data/{folder}" for folder in folders])
-        )
-        if self.key and _write_count(folders) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("write"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        if self.key:
-            rows = rows.where(F.col("removed").isNull())
-        return rows.select(self._fields().names)
+        return self._read(folders if days is None else [*filter(_holds_any(days), folders)], among)
+
+    def stream_commits(self) -> DataFrame:
+        """A stream with one row per commit, for `added_by`."""
+        return self.spark.readStream.text(f"{self.path}/commits")
+
+    def added_by(self, commits: DataFrame) -> DataFrame:
+        """The rows that some commits appended, upserted or began the table with."""
+        entries = [_Commit(**json.loads(text)) for (text,) in commits.toLocalIterator()]
+        return self._read([folder for commit in entries for folder in commit.added])
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add rows to a table without a key."""
-        self._commit(self._typed(rows), progress)
+        commit = self._commit(self._typed(rows), progress)
+        if small := _worth_merging(commit.folders):
+            self._commit(self._read(small), {}, replaces=set(small).__contains__)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, **progress: Any) -> None:
         """Set the keys of `rows` and drop those of `remove`. No key may come twice in them."""
@@ -149,7 +167,7 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Days, **progress: Any) -> None:
         """Make `rows` the contents of `days`. A day without new rows ends up empty."""
-        self._commit(self._typed(rows), progress, replaces=_holds_any(days))
+        self._commit(self._typed(rows), progress, _holds_any(days), days)
 
     def compact(self, days: Days | None = None) -> None:
         """Rewrite the current rows, of all days or only some, as one write."""
@@ -164,6 +182,28 @@ class Table:
         stored = [folder for write in data.names() for folder in self._folders_of(write)]
         return [f"{data.path}/{folder}" for folder in stored if folder not in live]
 
+    def _read(self, folders: list[str], among: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(
+                [F.lit(None).cast(item.dataType).alias(item.name) for item in self._fields()]
+            )
+        rows = (
+            self.spark.read.schema(f"{self.schema}, removed boolean, write string")
+            .option("basePath", f"{self.path}/data")
+            .parquet(*[f"{self.path}/data/{folder}" for folder in folders])
+        )
+        if among is not None:
+            wanted = F.struct(*among.columns).alias("wanted")
+            keys, spread_by = among.select(wanted).distinct(), [*self.key, "wanted"]
+            rows = rows.select("*", wanted)
+            rows = join_lookup(rows, keys, ["wanted"], "left_semi", spread_by=spread_by)
+        if self.key and _write_count(folders) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("write"))
+            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        if self.key:
+            rows = rows.where(F.col("removed").isNull())
+        return rows.select(self._fields().names)
+
     def _folders_of(self, write: str) -> list[str]:
         if not self.day_column:
             return [write]
@@ -189,6 +229,7 @@ class Table:
         rows: DataFrame,
         progress: dict[str, Any],
         replaces: Callable[[str], bool] | None = None,
+        days: Days | None = None,
     ) -> _Commit:
         before = self._latest()
         number = before.number + 1
@@ -200,10 +241,11 @@ class Table:
         writer.parquet(f"{self.path}/data/{write}")
 
         written = self._folders_of(write)
-        if replaces and not all(map(replaces, written)):
+        if days is not None and not all(map(_holds_any(days), written)):
             raise ValueError(f"rows for {self.path} lie outside the days that they replace")
         kept = [folder for folder in before.folders if not (replaces and replaces(folder))]
-        commit = _Commit(number, kept + written, {**before.progress, **progress}, self._layout())
+        added = [] if replaces and before.number else written
+        commit = _Commit(number, kept + written, before.progress | progress, self._layout(), added)
         commits = Folder(self.spark, f"{self.path}/commits")
         commits.create_text(_commit_file(number), json.dumps(asdict(commit)))
         logger.info("commit %d of %s", number, self.path)
