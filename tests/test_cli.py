@@ -1,11 +1,14 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from tests.comparison import assert_same_rows
 from viewrank.cli import build_parser, main
 from viewrank.jobs import JOBS
 from viewrank.plans.ranking import show_popularity
+from viewrank.sources.files import read_as_stored
 
 
 def test_help_lists_every_job():
@@ -31,3 +34,24 @@ def test_a_refused_argument_ends_with_a_message(tiny_dir, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["show_popularity", tiny_dir, "--start", "yesterday"])
     assert "YYYY-MM-DD" in capsys.readouterr().err
+
+
+def test_a_users_script_and_commands_run_on_any_table(spark, tmp_path, output_dir):
+    # A made-up attempt at SQL injection.
+    hostile = "'; DROP TABLE numbers; -- {x}"
+    spark.range(4).write.parquet(str(tmp_path / "numbers.parquet"))
+    script, commands = tmp_path / "script.sql", tmp_path / "commands.json"
+    script.write_text("SELECT 1; SELECT id, '{}' AS note FROM numbers WHERE id >= :least")
+    options = ["--script-file", str(script), "--tables", "numbers", "--parameters", '{"least": 1}']
+    main(["run_sql_script", str(tmp_path), "--output-dir", output_dir, *options])
+
+    def edit(*listed):
+        commands.write_text(json.dumps(listed))
+        chosen = ["--table", "result", "--commands-file", str(commands)]
+        main(["edit_table", output_dir, "--output-dir", output_dir, *chosen])
+
+    update = {"verb": "update", "where": "id < 3 AND note = '{}'", "parameters": {"note": hostile}}
+    edit({**update, "values": {"id": "id * 10", "note": ":note"}}, {"verb": "delete", "where": "id = 10"})
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        edit({"verb": "delete", "where": "id = 20"}, {"verb": "delete", "where": "1 / (id - 3) > 0"})
+    assert_same_rows(read_as_stored(spark, output_dir, "result"), [(20, hostile), (3, "{}")])

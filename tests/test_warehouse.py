@@ -22,7 +22,7 @@ from viewrank.plans.warehouse import daily_plays_table, load_playback_log, purge
 from viewrank.plans.warehouse.edits import apply_commands, catalog_table, delete_rows, update_rows
 from viewrank.plans.warehouse.extract import extract_table
 from viewrank.plans.warehouse.loading import LogLoader, plays_table, stored_plays
-from viewrank.plans.warehouse.scripts import sql_query
+from viewrank.plans.warehouse.scripts import split_statements, sql_query, sql_script_ranking
 from viewrank.sources.files import read_table
 from viewrank.sources.jdbc import ENVIRONMENT_PREFIX, Warehouse
 
@@ -39,6 +39,29 @@ def test_a_script_runs_in_order_and_binds_values(spark):
     assert_same_rows(sql_query(spark, [" ", "SELECT ? + ?", ""], (1, 2)), [(3,)])
 
 
+def test_an_earlier_query_that_fails_stops_the_script(spark):
+    with pytest.raises(Exception, match="guard"):
+        sql_query(spark, "SELECT raise_error('guard'); SELECT 1")
+
+
+def test_blocks_and_nested_comments_stay_whole(spark):
+    block = """BEGIN
+        DECLARE n INT DEFAULT 1;
+        IF n = 1 THEN SET n = CASE WHEN n > 0 THEN 2 END; END IF;
+        BEGIN SELECT n; END;
+    END"""
+    commented = "SELECT 1 /* a /* b; */ c; */ AS begin"
+    assert split_statements(f"{commented}; {block}; SELECT 3;") == [commented, block, "SELECT 3"]
+    assert_same_rows(sql_query(spark, f"{commented}; {block}"), [(2,)])
+
+
+def test_a_script_job_puts_back_the_views_of_its_caller(spark, tiny_dir):
+    spark.range(7).createOrReplaceTempView("show_catalog")
+    assert not sql_script_ranking(spark, tiny_dir).isEmpty()
+    assert spark.table("show_catalog").count() == 7
+    spark.catalog.dropTempView("show_catalog")
+
+
 def test_only_the_last_statement_gets_the_parameters(spark):
     with pytest.raises(AnalysisException, match="UNBOUND_SQL_PARAMETER"):
         sql_query(spark, "SELECT :value; SELECT :value", {"value": 1})
@@ -136,8 +159,10 @@ def test_durations_may_be_integers_or_text(spark, tmp_path, output_dir):
         place = rows.schema.get_field_index("playback_seconds")
         retyped = rows.set_column(place, "playback_seconds", pa.array(durations))
         pq.write_table(retyped, tmp_path / f"{name} [1].parquet")
-        loader.load(str(tmp_path))
-    assert_same_rows(loader.log.read().select("playback_seconds"), [(7.0,), (1.5,), (None,)])
+    pq.write_table(arrow_table("playback_log", [play("a", 1, "2024-01-01")]), tmp_path / "double")
+    loader.load(str(tmp_path))
+    loaded = loader.log.read().select("playback_seconds")
+    assert_same_rows(loaded, [(7.0,), (1.5,), (None,), (60.0,)])
     assert_same_rows(loader.quarantine.read().select("status"), [("bad_duration",)] * 2)
 
 
@@ -152,6 +177,21 @@ def test_a_file_without_a_column_is_refused_and_blocks_no_later_load(spark, tmp_
     assert loader.log.read().count() == 1
 
 
+@pytest.mark.parametrize("name", ["0 first", "z last"])
+def test_any_file_without_a_column_is_an_error_but_others_load(spark, tmp_path, output_dir, name):
+    log = [play("a", 1, "2024-01-01")]
+    data_dir = write_tables(write_tables(tmp_path, playback_log=log), playback_log=log)
+    short = arrow_table("playback_log", log).drop_columns("device_ip")
+    pq.write_table(short, tmp_path / "playback_log.parquet" / name)
+    with pytest.raises(ValueError, match="device_ip"):
+        show_popularity(spark, data_dir)
+    for delivered in (2, 3):
+        with pytest.raises(ValueError, match="1 like .*device_ip"):
+            load_playback_log(spark, data_dir, output_dir)
+        assert LogLoader(spark, output_dir).log.read().count() == delivered
+        write_tables(data_dir, playback_log=log)
+
+
 def test_rebuilding_some_days_leaves_the_others(spark, tmp_path, output_dir):
     days = ["2024-01-01", "2024-01-02", "2024-01-03"]
     log = [play("a", 1, day, device_ip=f"home {day}") for day in days]

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
 
-from viewrank.jobs import JOBS
+from viewrank.jobs import JOBS, TOOLS
 from viewrank.session import build_session
 
 
@@ -25,10 +25,12 @@ def _add_job(commands: Any, name: str, job: Callable) -> None:
     parser = commands.add_parser(name, help=summary, description=description)
     parser.add_argument("data_dir", help="folder of the input tables, or several with commas")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        required = parameter.default is parameter.empty
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             default=parameter.default,
-            help="default: %(default)s",
+            required=required,
+            help="required" if required else "default: %(default)s",
             **_option_type(parameter.annotation),
         )
     parser.add_argument("--save", help="write the whole result to this new Parquet folder")
@@ -39,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser, with a subcommand for every job."""
     parser = argparse.ArgumentParser(prog="viewrank", description="Content popularity on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in (JOBS | TOOLS).items():
         _add_job(commands, name, job)
     return parser
 
@@ -48,7 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    job = (JOBS | TOOLS)[options.pop("job")]
+    save, show = options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("viewrank").setLevel(logging.INFO)
     try:

@@ -16,6 +16,10 @@ from viewrank.plans import (
     store,
     warehouse,
 )
+from viewrank.plans.models.context import rank_context_requests
+from viewrank.plans.warehouse.commands import edit_table
+from viewrank.plans.warehouse.extract import extract_warehouse_table
+from viewrank.plans.warehouse.scripts import run_sql_script
 
 SUBJECTS = (
     ranking,
@@ -33,3 +37,9 @@ SUBJECTS = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
 }
+
+# Jobs that need more than a data folder: a user's script or commands, a database or a saved model.
+TOOLS: dict[str, Callable[..., DataFrame]] = {
+    tool.__name__: tool
+    for tool in (edit_table, extract_warehouse_table, rank_context_requests, run_sql_script)
+}

@@ -3,7 +3,10 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from viewrank.functions.times import Moment, day_of, to_datetime
 from viewrank.operators.audience import AUDIENCE_IDS, count_ids, in_minutes
 from viewrank.operators.plays import filter_days
 from viewrank.plans.inputs import read_plays
-from viewrank.sources.files import locate_files, read_files
+from viewrank.sources.files import conform, group_by_layout, locate_files, read_files
 from viewrank.sources.schemas import ddl
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
@@ -42,8 +45,8 @@ def row_status() -> Column:
 class LogLoader:
     """Loads each Parquet file once, into a log table and a quarantine in `output_dir`.
 
-    New files are first entered in a ledger under a load number. Each of the two tables commits
-    its rows together with that number, so a load that stopped halfway is finished by the next.
+    New files that can be read are first entered in a ledger under a load number. Each of the two
+    tables commits its rows with that number, so a load that stopped halfway is finished by the next.
     """
 
     spark: SparkSession
@@ -66,21 +69,47 @@ class LogLoader:
         return Table(self.spark, f"{self.output_dir}/loaded_files", "file string, load bigint")
 
     def load(self, path: str) -> None:
-        """Load the unseen files of a file, folder or glob. They must share their column types."""
+        """Load the unseen files of a file, folder or glob.
+
+        Files that lack a column or cannot be read are an error, raised once the others are loaded.
+        """
         self._finish_last_load()
-        offered = [(file,) for file in self.spark.read.parquet(path).inputFiles()]
-        unseen = self.spark.createDataFrame(offered, "file string").join(
-            self.ledger.read(), "file", "left_anti"
-        )
-        files = [row.file for row in unseen.collect()]
-        if files:
-            rows = self._read(files)
+        listing = self.spark.read.schema(ddl("playback_log")).parquet(path).inputFiles()
+        unseen = self._as_rows(listing).join(self.ledger.read(), "file", "left_anti")
+        usable, refusals = [], []
+        for files in self._by_layout(unseen):
+            if reason := self._refusal(files):
+                refusals.append(f"{len(files)} like {files[0]}: {reason}")
+            else:
+                usable.append(files)
+        if usable:
             load = self.ledger.progress("load", 0) + 1
-            self.ledger.append(unseen.withColumn("load", F.lit(load)), load=load)
-            self._write(rows, load)
-
-    def _read(self, files: list[str]) -> DataFrame:
-        rows = read_files(self.spark, files, "playback_log")
+            entered = self._as_rows([file for files in usable for file in files])
+            self.ledger.append(entered.withColumn("load", F.lit(load)), load=load)
+            self._write(self._read(usable), load)
+        if refusals:
+            raise ValueError(f"refused files: {'; '.join(refusals)}")
+
+    def _as_rows(self, files: list[str]) -> DataFrame:
+        return self.spark.createDataFrame([(file,) for file in files], "file string")
+
+    def _by_layout(self, files: DataFrame) -> list[list[str]]:
+        return group_by_layout(self.spark, [row.file for row in files.collect()])
+
+    def _refusal(self, files: list[str]) -> str | None:
+        """Why files of one layout cannot be loaded. Any that need a conversion are tried out."""
+        try:
+            stored = read_files(self.spark, files)
+            rows = conform(stored, "playback_log")
+            if not set(rows.dtypes) <= set(stored.dtypes):
+                rows.write.format("noop").mode("append").save()
+        except (ValueError, PySparkException, Py4JJavaError) as failure:
+            return str(failure).partition("\n")[0]
+        return None
+
+    def _read(self, groups: list[list[str]]) -> DataFrame:
+        parts = [conform(read_files(self.spark, files), "playback_log") for files in groups]
+        rows = reduce(DataFrame.union, parts)
         return rows.withColumns({"play_day": day_of("playback_start"), "status": row_status()})
 
     def _behind(self, load: int) -> list[tuple[Table, Column]]:
@@ -96,7 +125,7 @@ class LogLoader:
         load = self.ledger.progress("load", 0)
         if self._behind(load):
             entered = self.ledger.read().where(F.col("load") == load)
-            self._write(self._read([row.file for row in entered.collect()]), load)
+            self._write(self._read(self._by_layout(entered)), load)
 
 
 def plays_table(spark: SparkSession, output_dir: str) -> Table:

@@ -1,47 +1,157 @@
 """Users' own SQL scripts, run on Spark with bound parameters."""
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from importlib import resources
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.functions.times import Moment, to_datetime
 from viewrank.plans.inputs import VIEWING_TABLES
-from viewrank.sources.files import read_table
+from viewrank.sources.files import read_as_stored, read_table
+from viewrank.sources.schemas import SCHEMAS
+from viewrank.sources.scratch import new_folder
+from viewrank.sources.tables import Table
 
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
-_STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
+_QUOTED = r"""[rR]'[^']*'|[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_TOKEN = re.compile(
+    rf"--[^\n]*|/\*|{_QUOTED}|END\s+(?:CASE|IF|FOR|LOOP|REPEAT|WHILE)\b|[.:]?\w+|\S",
+    re.DOTALL | re.IGNORECASE,
+)
+_COMMENT_EDGE = re.compile(r"/\*|\*/")
+_NESTING = {"BEGIN": 1, "CASE": 1, "END": -1, "END CASE": -1}
+
+Parameters = Mapping[str, Any] | Sequence[Any]
+
+# Views belong to the whole session, so one script at a time may borrow their names.
+_lending = threading.Lock()
+
+
+def _tokens(script: str) -> Iterator[tuple[str, int]]:
+    """The upper-cased tokens outside comments, each with the position after it."""
+    position = 0
+    while token := _TOKEN.search(script, position):
+        position, open_comments = token.end(), int(token[0] == "/*")
+        while open_comments:
+            if not (edge := _COMMENT_EDGE.search(script, position)):
+                raise ValueError("the script ends inside a comment")
+            position, open_comments = edge.end(), open_comments + (1 if edge[0] == "/*" else -1)
+        if not token[0].startswith(("--", "/*")):
+            yield " ".join(token[0].upper().split()), position
+
+
+def _cut(script: str) -> Iterator[str]:
+    start, depth, previous = 0, 0, ";"
+    for token, position in _tokens(script):
+        if depth or (token == "BEGIN" and previous in ";:"):
+            depth += _NESTING.get(token, 0)
+        elif token == ";":
+            yield script[start : position - 1]
+            start = position
+        previous = token
+    yield script[start:]
 
 
 def split_statements(script: str | Sequence[str]) -> list[str]:
-    """The non-blank statements of a script. Semicolons in quotes and comments end nothing."""
-    statements = _STATEMENT.findall(script) if isinstance(script, str) else script
-    return [text.strip() for text in statements if re.sub(f"(?s){_COMMENT}", "", text).strip()]
+    """The non-blank statements. Semicolons in quotes, comments and BEGIN blocks end nothing."""
+    statements = _cut(script) if isinstance(script, str) else script
+    return [text.strip() for text in statements if any(_tokens(text))]
 
 
 def sql_query(
-    spark: SparkSession,
-    script: str | Sequence[str],
-    parameters: Mapping[str, Any] | Sequence[Any] = (),
+    spark: SparkSession, script: str | Sequence[str], parameters: Parameters = ()
 ) -> DataFrame:
     """Run statements in order in this session and return the rows of the last.
 
-    `script` is one text with semicolons or a list of statements. Only the last statement gets the
-    parameters, as values for its `:name` or `?` markers. Without a statement, or if the last one
-    has no result, there are no rows.
+    `script` is one text with semicolons or a list of statements. Earlier queries run to their end,
+    so one that fails stops the script. Only the last statement gets the parameters, as values for
+    its `:name` or `?` markers. Without a statement, or if the last has no result, there are no rows.
     """
     statements = split_statements(script)
     if not statements:
         return spark.range(0).drop("id")
     for statement in statements[:-1]:
-        spark.sql(statement)
+        if (rows := spark.sql(statement)).columns:
+            unnamed = rows.toDF(*map(str, range(len(rows.columns))))
+            unnamed.write.format("noop").mode("append").save()
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
     return spark.sql(statements[-1], values or None)
 
 
+@contextmanager
+def _as_views(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Iterator[None]:
+    """Lend the tables' names to temporary views of them, and put back any that had those names."""
+    with _lending:
+        temporary = spark.sql("SHOW VIEWS").collect()
+        taken = {row.viewName.lower() for row in temporary if row.isTemporary}
+        hidden = {name: spark.table(name) for name in tables if name.lower() in taken}
+        try:
+            for name in tables:
+                read = read_table if name in SCHEMAS else read_as_stored
+                read(spark, data_dir, name).createOrReplaceTempView(name)
+            yield
+        finally:
+            for name in tables:
+                spark.catalog.dropTempView(name)
+            for name, rows in hidden.items():
+                rows.createTempView(name)
+
+
+def _write_result(
+    spark: SparkSession,
+    data_dir: str,
+    script: str,
+    tables: Collection[str],
+    parameters: Parameters,
+    output_dir: str,
+) -> DataFrame:
+    with _as_views(spark, data_dir, tables):
+        rows = sql_query(spark, script, parameters)
+    if not rows.columns:
+        return rows
+    result = Table(spark, f"{output_dir}/result", rows.schema.toNullable().toDDL())
+    result.replace(rows)
+    return result.read()
+
+
+def _bundled(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.spark.sql").read_text("utf-8")
+
+
+def run_sql_script(
+    spark: SparkSession,
+    data_dir: str,
+    script_file: str,
+    output_dir: str,
+    tables: Collection[str] = VIEWING_TABLES,
+    parameters: str = "{}",
+) -> DataFrame:
+    """Run a file of SQL over named tables, and write its last statement's rows as `result`.
+
+    `parameters` is a JSON object or array of values.
+    """
+    script = Path(script_file).read_text("utf-8")
+    return _write_result(spark, data_dir, script, tables, json.loads(parameters), output_dir)
+
+
+def sql_script_job(
+    spark: SparkSession,
+    data_dir: str,
+    start: Moment = "2024-01-15 00:00:00",
+    end: Moment = "2024-02-11 23:59:59",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write, with an SQL script, how much of each show's content went unwatched in a period."""
+    bounds = {"start": to_datetime(start).isoformat(), "end": to_datetime(end).isoformat()}
+    output_dir = output_dir or new_folder(spark, "script")
+    return _write_result(spark, data_dir, _bundled("idle_content"), VIEWING_TABLES, bounds, output_dir)
+
+
 def sql_script_ranking(
     spark: SparkSession,
     data_dir: str,
@@ -51,13 +161,11 @@ def sql_script_ranking(
     limit: int = 20,
 ) -> DataFrame:
     """Rank one market with an SQL script, over temporary views named after the input tables."""
-    for table in VIEWING_TABLES:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table)
-    script = resources.files(__package__).joinpath("market_ranking.spark.sql").read_text("utf-8")
     parameters = {
         "period_start": to_datetime(start).isoformat(),
         "period_end": to_datetime(end).isoformat(),
         "dma_id": dma_id or 0,
         "length": limit,
     }
-    return sql_query(spark, script, parameters)
+    with _as_views(spark, data_dir, VIEWING_TABLES):
+        return sql_query(spark, _bundled("market_ranking"), parameters)

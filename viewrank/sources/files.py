@@ -6,9 +6,13 @@ one job's `output_dir` in front of the data folder makes the next job read its r
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,21 +67,57 @@ def locate_files(spark: SparkSession, data_dir: str, table: str) -> str:
     return path
 
 
+def group_by_layout(spark: SparkSession, files: Sequence[str]) -> list[list[str]]:
+    """The files in groups with the same stored columns and types. Tasks read their footers.
+
+    Spark takes one file's schema for all that it reads together, and fills a column that another
+    lacks with nulls. A file whose footer Arrow cannot read is a group of its own.
+    """
+    if len(files) <= 1:
+        return [[file] for file in files]
+
+    @F.arrow_udf("string")
+    def layouts(urls: pa.Array) -> pa.Array:
+        def layout(url: str) -> str:
+            try:
+                system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", url))
+                return repr(list(pq.read_schema(path, filesystem=system)))
+            except (OSError, pa.ArrowException):
+                return url
+
+        return pa.array(map(layout, urls.to_pylist()), pa.string())
+
+    listed = spark.createDataFrame(pa.table({"file": list(files)}))
+    groups = listed.groupBy(layouts("file").alias("layout")).agg(F.collect_list("file"))
+    return sorted(sorted(group) for _, group in groups.collect())
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table against its declared schema.
+    """Read an input table against its declared schema, which every one of its files must meet.
 
     A table that a job has split by day keeps that column, so that filters can skip whole folders.
     """
     found = locate(spark, data_dir, table)
     if isinstance(found, Table):
         return conform(found.read(), table, *filter(None, [found.day_column]))
-    return conform(spark.read.parquet(found), table)
+    rows = spark.read.parquet(found)
+    groups = group_by_layout(spark, rows.inputFiles())
+    if len(groups) <= 1:
+        return conform(rows, table)
+    parts = [conform(read_files(spark, group, basePath=found), table) for group in groups]
+    return reduce(DataFrame.union, parts)
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read any table of a data folder, with the columns and types that it has."""
+    found = locate(spark, data_dir, table)
+    return found.read() if isinstance(found, Table) else spark.read.parquet(found, mergeSchema=True)
 
 
-def read_files(spark: SparkSession, files: Iterable[str], table: str) -> DataFrame:
-    """Read some of a table's files, named by the URLs that `DataFrame.inputFiles` gives."""
+def read_files(spark: SparkSession, files: Iterable[str], **options: str) -> DataFrame:
+    """Read files of one layout, named by the URLs that `DataFrame.inputFiles` gives."""
     literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
-    return conform(spark.read.parquet(*literal_paths), table)
+    return spark.read.options(**options).parquet(*literal_paths)
 
 
 def read_latest(output: Table, data_dir: str, table: str) -> DataFrame:
@@ -92,7 +132,7 @@ def stream_table(
     path = locate_files(spark, data_dir, table)
     if spark.read.schema(ddl(table)).parquet(path).inputFiles():
         # A declared schema would fill a missing column with nulls, so look at what is there.
-        conform(spark.read.parquet(path), table)
+        read_table(spark, data_dir, table)
     # A file stream refuses the plain path of a single file, but takes a glob that names it.
     glob = re.sub(r"\.parquet$", "[.]parquet", path)
     reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", bytes_per_batch)
