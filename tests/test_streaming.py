@@ -1,11 +1,13 @@
 """Streams equal their batch statement, whatever the batches, the arrival order and the crashes."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.builders import KEY_PREFIX, arrow_table, at, job, play, shows, write_tables
@@ -13,13 +15,18 @@ from tests.comparison import assert_job_equals_sql, assert_same_rows
 from tests.sessions import run_together, selected_names, session_settings
 from viewrank import streaming
 from viewrank.jobs import JOBS
-from viewrank.plans.publishing import refresh_ranking
+from viewrank.operators import joins
+from viewrank.operators.plays import to_plays
+from viewrank.plain_sql import has_plain_sql
+from viewrank.plans.publishing import dispatch_task_calls, refresh_ranking
 from viewrank.plans.publishing.jobs import run_table
 from viewrank.plans.publishing.store import decode_weekly_lists, ranking_store, read_result
-from viewrank.sources.files import stream_table
+from viewrank.sources.files import read_table, stream_table
 from viewrank.sources.folders import Folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.runner import INTERVAL_SETTING, Batch, run_stream
+from viewrank.streaming.inputs import follow_viewing
+from viewrank.streaming.runner import INTERVAL_SETTING, Batch, Feed, run_stream
+from viewrank.streaming.service import answer_requests
 
 STREAMED = ("playback_log", "curated_requests", "context_requests")
 
@@ -56,7 +63,7 @@ def crashes_survived(spark, request, tmp_path_factory):
         return run_together(check, folders)
 
 
-@pytest.mark.parametrize("name", streaming.__all__)
+@pytest.mark.parametrize("name", [name for name in streaming.__all__ if has_plain_sql(JOBS[name])])
 def test_a_stream_is_right_after_every_delivery(name, crashes_survived):
     assert crashes_survived[name].result() >= 1
 
@@ -148,3 +155,82 @@ def test_an_older_job_is_recorded_but_overwrites_nothing(spark, tmp_path, output
     assert_same_rows(lists.drop("result_key"), [(5, "run-5", [1])])
     runs = run_table(spark, output_dir).read().select("job_seq", "status", "rows_count")
     assert_same_rows(runs, [(4, "success", 2), (5, "success", 1), (6, "failed", None)])
+
+
+def test_a_dominant_content_is_shared_by_tasks_however_large_the_catalogue(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "COPIED_BYTES_PER_TASK", 0)
+    for part in range(6):
+        log = [play(f"{part}-{n}", 1, "2024-01-02", device_ip=f"{part}.{n}") for n in range(2000)]
+        data_dir = write_tables(tmp_path, playback_log=log, show_catalog=shows(part))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    }
+    loads = []
+    with session_settings(spark, settings):
+        plays = follow_viewing(spark, data_dir, to_plays)
+        counted = plays.then(lambda rows: rows.groupBy(F.spark_partition_id().alias("task")).count())
+        run_stream(counted, "loads", output_dir, lambda batch: loads.extend(batch.rows.collect()))
+    assert sum(count for _, count in loads) == 12_000 and max(count for _, count in loads) < 6000
+
+
+def test_a_list_published_between_two_batches_is_served_by_the_second(spark, tmp_path, output_dir):
+    for number in (1, 2):
+        asked = {"request_id": number, "requested_at": at("2024-01-03"), "content_type": "curated"}
+        data_dir = write_tables(tmp_path, curated_requests=[asked])
+    late = [(f"{KEY_PREFIX}2024-01-01:2024-01-07:global", '[{"id":"1","title":"A","type":"show"}]')]
+
+    def read_then_publish():
+        payloads = read_table(spark, data_dir, "stored_payloads")
+        write_tables(data_dir, stored_payloads=late)
+        return payloads
+
+    requests = Feed(stream_table(spark, data_dir, "curated_requests", bytes_per_batch=1))
+    responses = answer_requests(requests, read_then_publish, output_dir).read()
+    assert_same_rows(responses.select("items.id"), [([],), (["1"],)])
+
+
+def _task_call(call_id, received, start="2024-01-01", **arguments):
+    body = json.dumps({"start_date": start, "end_date": "2024-01-07", **arguments})
+    return call_id, at(received), "/api/scheduler/run/workers.curated_content_popularity", body
+
+
+def test_streams_follow_the_tables_of_other_jobs(spark, tmp_path, output_dir):
+    both = f"{output_dir},{write_tables(tmp_path, show_catalog=shows(1, 2))}"
+    for call_id, devices in ((1, "aa"), (2, "ab")):
+        log = [play(device, call_id, "2024-01-02") for device in devices]
+        write_tables(tmp_path, playback_log=log, api_calls=[_task_call(call_id, "2024-01-09")])
+        streaming.stream_ingest_log(spark, str(tmp_path), output_dir)
+        dispatch_task_calls(spark, str(tmp_path), output_dir)
+        lists = streaming.stream_job_queue(spark, both, output_dir=output_dir)
+    assert_same_rows(lists.drop("result_key"), [(2, "call-2", [2, 1])])
+    charts = streaming.stream_weekly_popularity(spark, both)
+    assert_same_rows(charts.select("show_id", "duration_minutes"), [(2, 2.0), (1, 1.0)])
+
+
+def test_calls_rank_the_log_as_it_stood_and_the_last_full_list_wins(spark, tmp_path, output_dir):
+    late = [play(device, 2, "2024-01-02", loaded_at=at("2024-01-05")) for device in "ab"]
+    calls = [
+        _task_call(3, "2024-01-04"),
+        _task_call(4, "2024-01-01"),
+        _task_call(5, "2024-01-09", item_count=0),
+        _task_call(6, "2024-01-09", start="soon"),
+        _task_call(7, "2024-01-09", dma_id="501"),
+    ]
+    write_tables(tmp_path, playback_log=[play("a", 1, "2024-01-02"), *late], show_catalog=shows(1, 2))
+    key = f"{KEY_PREFIX}2024-01-01:2024-01-07:global"
+    for delivery, expected in [
+        (calls, (key, 3, [1])),
+        ([_task_call(2, "2024-01-09"), calls[0]], (key, 3, [1])),
+        ([_task_call(8, "2024-01-05")], (key, 8, [2, 1])),
+    ]:
+        data_dir = write_tables(tmp_path, api_calls=delivery)
+        lists = streaming.stream_calls_to_store(spark, data_dir, output_dir=output_dir)
+        assert_same_rows(lists, [expected])
+    for table, number in (("failed_jobs", 6), ("refused_calls", 7)):
+        rows = Table.find(spark, f"{output_dir}/{table}").read().collect()
+        assert [row[0] for row in rows] == [number]

@@ -35,6 +35,14 @@ def publish_results(store: Table, rankings: DataFrame, **progress: Any) -> None:
     store.upsert(encode_lists(rankings, *origin), **progress)
 
 
+def newer_than_stored(store: Table, jobs: DataFrame) -> DataFrame:
+    """The jobs whose `result_key` holds no list of the same or a later job."""
+    stored = store.read(among=jobs.select("result_key"))
+    writers = stored.select("result_key", F.col("job_seq").alias("stored_seq"))
+    is_newer = F.col("stored_seq").isNull() | (F.col("job_seq") > F.col("stored_seq"))
+    return jobs.join(writers, "result_key", "left").where(is_newer).drop("stored_seq")
+
+
 def read_result(store: Table, keys: Sequence[str]) -> DataFrame:
     """The stored text of some keys. An absent key gives no row."""
     return store.read().where(F.col("result_key").isin(list(keys))).select("result_key", "payload")

@@ -21,10 +21,15 @@ def lookup_results(requests: DataFrame, payloads: DataFrame, namespace: str) ->
     Only lists that someone asked for are decoded, each once however often it was asked for.
     """
     asked = accepted_requests(requests, namespace).select("result_key").distinct()
-    decoded = decode_payloads(payloads.join(asked, "result_key", "left_semi"))
+    wanted = payloads.join(asked, "result_key", "left_semi")
+    # The optimizer knows only the compressed size, which is a fraction of the decoded one.
+    (size,) = payloads.agg(F.zeroifnull(F.sum(F.octet_length("payload")))).first()
+    decoded = decode_payloads(wanted)
     lists = decoded.select("result_key", F.lit(True).alias("stored"), "elements", "first_bad")
     resolved = resolve_requests(requests, namespace)
-    return join_lookup(resolved, lists, ["result_key"], "left", spread_by=["request_id"])
+    return join_lookup(
+        resolved, lists, ["result_key"], "left", spread_by=["request_id"], lookup_bytes=size
+    )
 
 
 def _served_items() -> Column:

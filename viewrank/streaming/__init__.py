@@ -2,6 +2,7 @@
 `output_dir`, and rows count however late they are.
 """
 
+from viewrank.streaming.calls import stream_calls_to_store
 from viewrank.streaming.charts import stream_popular_now, stream_weekly_popularity
 from viewrank.streaming.conversions import stream_request_to_play
 from viewrank.streaming.ingest import stream_ingest_log
@@ -10,6 +11,7 @@ from viewrank.streaming.service import stream_job_queue, stream_serve_requests
 from viewrank.streaming.visits import stream_viewing_visits
 
 __all__ = [
+    "stream_calls_to_store",
     "stream_ingest_log",
     "stream_job_queue",
     "stream_popular_now",

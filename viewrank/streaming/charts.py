@@ -1,22 +1,20 @@
 """Charts that stay current as plays arrive, however late they are.
 
-Spark's state holds one small row for every id that a chart has counted and one running total per
-show, so a popular show is never one large row of state. Audiences only grow, and so a new chart
-is the top of the old chart and the totals that changed: no other show can have moved up.
+Audiences only grow, and so a new chart is the top of the old chart and the totals that changed: no
+other show can have moved up.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.columns import in_order
 from viewrank.functions.keys import NAMESPACE
 from viewrank.functions.payloads import DEFAULT_LENGTH
-from viewrank.functions.times import MINUTE, cell_of, cell_start
-from viewrank.operators.audience import AUDIENCE_IDS, id_counts, in_minutes, stack_ids
+from viewrank.functions.times import MINUTE, cell_of, cell_start, day_of
+from viewrank.operators.audience import AUDIENCE_IDS, in_minutes
 from viewrank.operators.plays import SHOW, by_market, by_week, to_plays, to_views
 from viewrank.operators.ranks import top_n
 from viewrank.plans.publishing.store import (
@@ -28,92 +26,79 @@ from viewrank.plans.publishing.store import (
 from viewrank.plans.ranking.weekly import CHART, rank_weeks
 from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.inputs import stream_viewing_tables
-from viewrank.streaming.runner import Batch, run_stream
+from viewrank.streaming.counts import RunningCounts
+from viewrank.streaming.inputs import follow_viewing
+from viewrank.streaming.runner import Batch, Feed, run_stream
 
 # "Popular now" looks at windows of four quarter hours, one starting at every quarter hour.
 SLIDE_SECONDS = 15 * MINUTE
 SLIDES_PER_WINDOW = 4
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch where it first comes.
-
-    Spark shuffles a stream before it drops any repeat, which would bring all copies of a hot row
-    to one task. So every task first drops the repeats within each run of rows that it reads.
-    """
-
-    def drop_close_repeats(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs:
-            grouped = pa.table(run).group_by(run.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return stream.mapInArrow(drop_close_repeats, stream.schema).distinct()
-
-
 def _newer_over_older(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `newer`, and those of `older` whose key is not among them. Nulls are equal."""
     both = older.withColumn("age", F.lit(1)).unionByName(newer.withColumn("age", F.lit(0)))
     return top_n(both, key, ["age"], 1, "version").drop("age", "version")
 
 
-def running_weekly_metrics(plays: DataFrame) -> DataFrame:
-    """A stream of each show's totals so far per week and market, for update mode."""
-    keys = [*CHART, *SHOW]
-    charted = by_market(by_week(plays))
-    new_ids = _first_sightings(stack_ids(charted, keys, AUDIENCE_IDS))
-    rows = new_ids.unionByName(charted.select(*keys, "seconds"), allowMissingColumns=True)
-    return in_minutes(rows.groupBy(*keys).agg(*id_counts(AUDIENCE_IDS, ["seconds"])))
-
-
 def follow_weekly_charts(
-    plays: DataFrame, output_dir: str, limit: int = DEFAULT_LENGTH, namespace: str = NAMESPACE
+    plays: Feed, output_dir: str, limit: int = DEFAULT_LENGTH, namespace: str = NAMESPACE
 ) -> Table:
-    """Publish the weekly lists that a stream of plays changes, and return the table of them.
+    """Publish the weekly lists that a feed of plays changes, and return the table of them.
 
     Other jobs may overwrite a key in the store, so the stream builds on a copy of its own.
     """
-    store = ranking_store(plays.sparkSession, output_dir)
+    store = ranking_store(plays.spark, output_dir)
     own = replace(store, path=f"{output_dir}/weekly_charts")
+    group = "week_start date, market string, show_id bigint, show_title string"
+    counts = RunningCounts(plays.spark, own.path, group, AUDIENCE_IDS, ["seconds"])
+
+    def advance(batch: Batch) -> None:
+        def publish(changed: DataFrame) -> None:
+            keys = with_week_key(changed.select(*CHART).distinct(), namespace).select("result_key")
+            stored = decode_weekly_lists(own.read(among=keys), namespace)
+            totals = _newer_over_older(stored.drop("rank"), in_minutes(changed), [*CHART, *SHOW])
+            lists = materialize(encode_lists(with_week_key(rank_weeks(totals, limit), namespace)))
+            for table in filter(batch.is_due, (store, own)):
+                table.upsert(lists, **batch.progress)
 
-    def publish(batch: Batch) -> None:
-        keys = with_week_key(batch.rows.select(*CHART).distinct(), namespace)
-        stored = decode_weekly_lists(own.read().join(keys, "result_key", "left_semi"), namespace)
-        totals = _newer_over_older(stored.drop("rank"), batch.rows, [*CHART, *SHOW])
-        lists = materialize(encode_lists(with_week_key(rank_weeks(totals, limit), namespace)))
-        for table in filter(batch.is_due, (store, own)):
-            table.upsert(lists, **batch.progress)
+        counts.advance(batch, by_market(by_week(batch.rows)), publish)
 
-    run_stream(running_weekly_metrics(plays), "weekly_charts", output_dir, publish, "update")
+    run_stream(plays, "weekly_charts", output_dir, advance)
     return own
 
 
-def running_window_viewers(views: DataFrame) -> DataFrame:
-    """A stream of each show's viewers so far per sliding window, for update mode."""
+def _by_window(views: DataFrame) -> DataFrame:
     last = cell_of("playback_start", SLIDE_SECONDS)
-    slides = views.withColumn("slide", F.explode(F.sequence(last - (SLIDES_PER_WINDOW - 1), last)))
-    window_start = cell_start("slide", SLIDE_SECONDS).alias("window_start")
-    new_viewers = _first_sightings(slides.select(window_start, "show_id", "device_id"))
-    return new_viewers.groupBy("window_start", "show_id").agg(F.count("*").alias("viewers"))
+    return (
+        views.withColumn("slide", F.explode(F.sequence(last - (SLIDES_PER_WINDOW - 1), last)))
+        .withColumn("window_start", cell_start("slide", SLIDE_SECONDS))
+        .withColumn("day", day_of("window_start"))
+    )
 
 
-def follow_popular_now(views: DataFrame, output_dir: str, limit: int = 5) -> Table:
-    """Keep one list of `shows` per window from a stream of views, and return their table."""
+def follow_popular_now(views: Feed, output_dir: str, limit: int = 5) -> Table:
+    """Keep one list of `shows` per window from a feed of views, and return their table."""
     schema = "window_start timestamp_ntz, shows array<struct<show_id:bigint,viewers:bigint>>"
-    lists = Table(views.sparkSession, f"{output_dir}/popular_now", schema, key=("window_start",))
-
-    def publish(batch: Batch) -> None:
-        if not batch.is_due(lists):
-            return
-        windows = batch.rows.select("window_start").distinct()
-        stored = lists.read().join(windows, "window_start", "left_semi")
-        older = stored.select("window_start", F.inline("shows"))
-        totals = _newer_over_older(older, batch.rows, ["window_start", "show_id"])
-        ranked = top_n(totals, ["window_start"], [F.desc("viewers"), "show_id"], limit)
-        shows = in_order(F.struct("show_id", "viewers"), "rank").alias("shows")
-        lists.upsert(ranked.groupBy("window_start").agg(shows), **batch.progress)
-
-    run_stream(running_window_viewers(views), "popular_now", output_dir, publish, "update")
+    lists = Table(views.spark, f"{output_dir}/popular_now", schema, key=("window_start",))
+    group = "day date, window_start timestamp_ntz, show_id bigint"
+    counts = RunningCounts(views.spark, lists.path, group, {"viewers": "device_id"})
+
+    def advance(batch: Batch) -> None:
+        def publish(changed: DataFrame) -> None:
+            if not batch.is_due(lists):
+                return
+            stored = lists.read(among=changed.select("window_start"))
+            older = stored.select("window_start", F.inline("shows"))
+            totals = _newer_over_older(older, changed.drop("day"), ["window_start", "show_id"])
+            ranked = top_n(totals, ["window_start"], [F.desc("viewers"), "show_id"], limit)
+            shows = in_order(F.struct("show_id", "viewers"), "rank").alias("shows")
+            lists.upsert(ranked.groupBy("window_start").agg(shows), **batch.progress)
+
+        counts.advance(batch, _by_window(batch.rows), publish)
+
+    watched = views.then(lambda rows: rows.select("device_id", "show_id", "playback_start"))
+    run_stream(watched, "popular_now", output_dir, advance)
     return lists
 
 
@@ -121,7 +106,7 @@ def stream_weekly_popularity(
     spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the weekly top ten of every market, and the global one, current as plays arrive."""
-    plays = to_plays(*stream_viewing_tables(spark, data_dir))
+    plays = follow_viewing(spark, data_dir, to_plays)
     output_dir = output_dir or new_folder(spark, "weekly-stream")
     lists = follow_weekly_charts(plays, output_dir, namespace=namespace)
     return decode_weekly_lists(lists.read(), namespace)
@@ -131,7 +116,7 @@ def stream_popular_now(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the five shows with the most viewers of the last hour, for every quarter hour."""
-    views = to_views(*stream_viewing_tables(spark, data_dir))
+    views = follow_viewing(spark, data_dir, to_views)
     lists = follow_popular_now(views, output_dir or new_folder(spark, "popular-now"))
     listed = lists.read().select("window_start", F.posexplode("shows").alias("at", "show"))
     return listed.select("window_start", (F.col("at") + 1).alias("rank"), "show.*")

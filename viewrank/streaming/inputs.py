@@ -1,19 +1,39 @@
-"""The playback log as a stream, beside the lookups as they stand when a run starts."""
+"""Tables as feeds of their new rows, whether they are plain files or another job's output."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.operators.plays import counted_rows
 from viewrank.plans.inputs import read_tables
-from viewrank.sources.files import read_table, stream_table
+from viewrank.sources.files import conform, locate, read_table, stream_table
+from viewrank.sources.tables import Table
+from viewrank.streaming.runner import Feed
+
+
+def follow_table(spark: SparkSession, data_dir: str, table: str) -> Feed:
+    """The rows of each new file of a table, or those that each commit of a job adds to it."""
+    found = locate(spark, data_dir, table)
+    if isinstance(found, Table):
+        return Feed(found.stream_commits()).then(lambda new: conform(found.added_by(new), table))
+    return Feed(stream_table(spark, data_dir, table))
+
+
+def follow_viewing(spark: SparkSession, data_dir: str, join: Callable[..., DataFrame]) -> Feed:
+    """New log rows through `to_plays` or `to_views`, with the lookups as each batch finds them."""
+    return follow_table(spark, data_dir, "playback_log").then(
+        lambda log: join(log, *read_tables(spark, data_dir, "show_catalog", "excluded_ips"))
+    )
 
 
-def stream_viewing_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The streamed log, the catalogue and the in-house addresses."""
-    lookups = read_tables(spark, data_dir, "show_catalog", "excluded_ips")
-    return [stream_table(spark, data_dir, "playback_log"), *lookups]
+def follow_counted_rows(spark: SparkSession, data_dir: str) -> Feed:
+    """New play events from outside the house."""
+    return follow_table(spark, data_dir, "playback_log").then(
+        lambda log: counted_rows(log, read_table(spark, data_dir, "excluded_ips"))
+    )
 
 
 def stream_counted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stream of the play events from outside the house."""
+    """The same rows as a plain stream, which can be united with other streams."""
     log = stream_table(spark, data_dir, "playback_log")
     return counted_rows(log, read_table(spark, data_dir, "excluded_ips"))

@@ -8,24 +8,23 @@ from viewrank.operators.plays import to_views
 from viewrank.operators.ranks import top_n
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.inputs import stream_viewing_tables
-from viewrank.streaming.runner import Batch, run_stream
+from viewrank.streaming.inputs import follow_viewing
+from viewrank.streaming.runner import Batch, Feed, run_stream
 
 
-def follow_recent_shows(views: DataFrame, output_dir: str, length: int = 5) -> Table:
+def follow_recent_shows(views: Feed, output_dir: str, length: int = 5) -> Table:
     """Keep one row of `shows` per device from a stream of views, and return their table.
 
     The row is all the state that a device needs: a show that has dropped off the list can only
     come back through a newer view.
     """
     schema = "device_id string, shows array<struct<show_id:bigint,playback_start:timestamp_ntz>>"
-    recent = Table(views.sparkSession, f"{output_dir}/recent_shows", schema, key=("device_id",))
+    recent = Table(views.spark, f"{output_dir}/recent_shows", schema, key=("device_id",))
 
     def merge(batch: Batch) -> None:
         if not batch.is_due(recent):
             return
-        devices = batch.rows.select("device_id").distinct()
-        stored = recent.read().join(devices, "device_id", "left_semi")
+        stored = recent.read(among=batch.rows.select("device_id"))
         latest = (
             batch.rows.unionByName(stored.select("device_id", F.inline("shows")))
             .groupBy("device_id", "show_id")
@@ -35,7 +34,7 @@ def follow_recent_shows(views: DataFrame, output_dir: str, length: int = 5) -> T
         shows = in_order(F.struct("show_id", "playback_start"), "rank").alias("shows")
         recent.upsert(ranked.groupBy("device_id").agg(shows), **batch.progress)
 
-    watched = views.select("device_id", "show_id", "playback_start")
+    watched = views.then(lambda rows: rows.select("device_id", "show_id", "playback_start"))
     run_stream(watched, "recent_shows", output_dir, merge)
     return recent
 
@@ -44,7 +43,7 @@ def stream_recently_watched(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each device's five most recently watched shows current as plays arrive."""
-    views = to_views(*stream_viewing_tables(spark, data_dir))
+    views = follow_viewing(spark, data_dir, to_views)
     recent = follow_recent_shows(views, output_dir or new_folder(spark, "recent"))
     return recent.read().select(
         "device_id",

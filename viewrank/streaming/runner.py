@@ -4,10 +4,9 @@ Spark's checkpoint replays a batch that was cut short with the same number and t
 table commits a batch's number together with its rows, and a replay skips the tables that have it.
 """
 
-import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,19 +16,35 @@ from viewrank.sources.folders import Folder
 from viewrank.sources.scratch import materialize, scratch_scope
 from viewrank.sources.tables import Table
 
-# State that grows with the audience belongs on disk, with only its changes uploaded per batch.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # With this session setting, such as "60 minutes", a stream keeps running until it is stopped.
 INTERVAL_SETTING = "spark.viewrank.stream.interval"
 
-_starting = threading.Lock()
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream, and `steps` that each of its batches passes through as a plain table.
+
+    There a join sees its lookup as it stands, and adaptive execution splits its hot keys.
+    """
+
+    stream: DataFrame
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the stream."""
+        return self.stream.sparkSession
+
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> "Feed":
+        """This feed with one more step."""
+        return Feed(self.stream, (*self.steps, step))
+
+    def store(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows of one batch."""
+        rows = materialize(arrived, self.spark)
+        for step in self.steps:
+            rows = step(rows)
+        return materialize(rows) if self.steps else rows
 
 
 @dataclass(frozen=True)
@@ -57,21 +72,6 @@ class Batch:
         return number < self.number
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply `STATE_SETTINGS` where the session has no choice of its own, while a stream starts."""
-    with _starting:
-        chosen = spark.conf.getAll
-        added = [name for name in STATE_SETTINGS if name not in chosen]
-        for name in added:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in added:
-                spark.conf.unset(name)
-
-
 def _identity(checkpoint: Folder) -> str:
     if not checkpoint.holds("identity"):
         checkpoint.create_text("identity", uuid.uuid4().hex)
@@ -79,41 +79,53 @@ def _identity(checkpoint: Folder) -> str:
 
 
 def run_stream(
-    stream: DataFrame,
-    name: str,
-    output_dir: str,
-    apply_batch: Callable[[Batch], None],
-    output_mode: str = "append",
+    source: Feed | DataFrame, name: str, output_dir: str, apply_batch: Callable[[Batch], None]
 ) -> None:
     """Pass new input to `apply_batch` until none is left, or for good under `INTERVAL_SETTING`.
 
     Each batch is stored first, so that `apply_batch` may read it many times. The checkpoint lies
     in `output_dir` beside the tables, because their batch numbers mean nothing without it.
     """
-    spark = stream.sparkSession
+    feed = source if isinstance(source, Feed) else Feed(source)
+    spark = feed.spark
     checkpoint = Folder(spark, f"{output_dir}/checkpoints/{name}")
     identity = _identity(checkpoint)
 
     def apply_stored(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply_batch(Batch(materialize(rows, spark), name, identity, number))
+            apply_batch(Batch(feed.store(rows), name, identity, number))
 
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint.path)
-        .trigger(**trigger)
-        .foreachBatch(apply_stored)
-    )
-    with _state_settings(spark):
-        query = writer.start()
+    writer = feed.stream.writeStream.option("checkpointLocation", checkpoint.path)
+    query = writer.trigger(**trigger).foreachBatch(apply_stored).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def run_chain(spark: SparkSession, *streams: Callable[[], None]) -> None:
+    """Run streams that follow each other: in turn, or side by side under `INTERVAL_SETTING`.
+
+    When one of those ends, the streams that the session has started since are stopped too.
+    """
+    if not spark.conf.get(INTERVAL_SETTING, None):
+        for stream in streams:
+            stream()
+        return
+    older = {query.id for query in spark.streams.active}
+    with ThreadPoolExecutor(len(streams)) as pool:
+        running = [pool.submit(stream) for stream in streams]
+        wait(running, return_when=FIRST_COMPLETED)
+        while wait(running, timeout=1).not_done:
+            for query in spark.streams.active:
+                if query.id not in older:
+                    query.stop()
+    for outcome in running:
+        outcome.result()
+
+
 def distinct_days(rows: DataFrame, day: Column) -> list[date | None]:
     """The days that a batch touches, to open only their folders. The calendar bounds the list."""
     return [row[0] for row in rows.select(day).distinct().collect()]

@@ -1,5 +1,8 @@
 """The worker and the reader as streams: run jobs and answer requests as they are delivered."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,51 +17,51 @@ from viewrank.plans.publishing.backfill import (
     winning_jobs,
 )
 from viewrank.plans.publishing.jobs import check_jobs, run_table
-from viewrank.plans.publishing.store import publish_results, ranking_store
+from viewrank.plans.publishing.store import newer_than_stored, publish_results, ranking_store
 from viewrank.plans.serving.responses import recommend
-from viewrank.sources.files import read_table, stream_table
-from viewrank.sources.scratch import new_folder
+from viewrank.sources.files import read_table
+from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.runner import Batch, run_stream
+from viewrank.streaming.inputs import follow_table
+from viewrank.streaming.runner import Batch, Feed, run_stream
 
 
 def answer_requests(
-    requests: DataFrame, payloads: DataFrame, output_dir: str, namespace: str = NAMESPACE
+    requests: Feed, payloads: Callable[[], DataFrame], output_dir: str, namespace: str = NAMESPACE
 ) -> Table:
-    """Append one response for every streamed request, and return their table."""
+    """Answer every request from the `payloads` as its batch finds them, and return the responses."""
     item = ",".join(f"{name}:string" for name in ITEM_FIELDS)
     schema = f"request_id bigint, status string, result_key string, items array<struct<{item}>>"
-    responses = Table(requests.sparkSession, f"{output_dir}/responses", schema)
+    responses = Table(requests.spark, f"{output_dir}/responses", schema)
 
     def answer(batch: Batch) -> None:
         if batch.is_due(responses):
-            responses.append(recommend(batch.rows, payloads, namespace), **batch.progress)
+            responses.append(recommend(batch.rows, payloads(), namespace), **batch.progress)
 
     run_stream(requests, "responses", output_dir, answer)
     return responses
 
 
 def work_off_jobs(
-    jobs: DataFrame, plays: DataFrame, output_dir: str, namespace: str = NAMESPACE
+    jobs: Feed, plays: Callable[[], DataFrame], output_dir: str, namespace: str = NAMESPACE
 ) -> Table:
     """Run each streamed job once, record it in the run table, and return the store of lists.
 
-    The store knows which job wrote each list, so a job that is delivered after a later one for
-    the same key is recorded but publishes nothing.
+    Every batch ranks the `plays` as they stand. The store knows which job wrote each list, so a job
+    that is delivered after a later one for the same key is recorded but publishes nothing.
     """
-    spark = jobs.sparkSession
+    spark = jobs.spark
     store, runs = ranking_store(spark, output_dir), run_table(spark, output_dir)
 
     def work(batch: Batch) -> None:
         # The run table is committed last, so a replay finds the same jobs still to do.
         if not batch.is_due(runs):
             return
-        to_do = check_jobs(batch.rows, namespace).join(runs.read(), "job_seq", "left_anti")
-        lists = rank_slices(plays, to_do)
+        done = runs.read(among=batch.rows.select("job_seq"))
+        to_do = materialize(check_jobs(batch.rows, namespace).join(done, "job_seq", "left_anti"))
+        lists = rank_slices(plays(), to_do)
         if batch.is_due(store):
-            stored = store.read().select("result_key", F.col("job_seq").alias("stored_seq"))
-            is_newer = F.col("stored_seq").isNull() | (F.col("job_seq") > F.col("stored_seq"))
-            winners = winning_jobs(to_do, lists).join(stored, "result_key", "left").where(is_newer)
+            winners = newer_than_stored(store, materialize(winning_jobs(to_do, lists)))
             publish_results(store, job_rankings(winners, lists), **batch.progress)
         lengths = lists.groupBy(*SLICE).agg(F.count("*").alias("shows"))
         runs.upsert(summarize_jobs(to_do, lengths), **batch.progress)
@@ -71,8 +74,8 @@ def stream_serve_requests(
     spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, output_dir: str | None = None
 ) -> DataFrame:
     """Answer a stream of recommendation requests from the stored lists, each exactly once."""
-    requests = stream_table(spark, data_dir, "curated_requests")
-    payloads = read_table(spark, data_dir, "stored_payloads")
+    requests = follow_table(spark, data_dir, "curated_requests")
+    payloads = partial(read_table, spark, data_dir, "stored_payloads")
     output_dir = output_dir or new_folder(spark, "responses")
     responses = answer_requests(requests, payloads, output_dir, namespace).read()
     item_ids = F.col("items.id").alias("item_ids")
@@ -83,9 +86,9 @@ def stream_job_queue(
     spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, output_dir: str | None = None
 ) -> DataFrame:
     """Run ranking jobs as they are delivered, and return the list that each key ends up with."""
-    jobs = stream_table(spark, data_dir, "ranking_jobs")
+    jobs = follow_table(spark, data_dir, "ranking_jobs")
     output_dir = output_dir or new_folder(spark, "job-queue")
-    store = work_off_jobs(jobs, read_plays(spark, data_dir), output_dir, namespace)
+    store = work_off_jobs(jobs, partial(read_plays, spark, data_dir), output_dir, namespace)
     show_ids = published_show_ids("payload").alias("show_ids")
     from_jobs = store.read().where(F.col("job_seq").isNotNull())
     return from_jobs.select("result_key", "job_seq", "run_id", show_ids)

@@ -14,8 +14,8 @@ from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import identified
 from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.inputs import stream_counted_rows
-from viewrank.streaming.runner import Batch, distinct_days, run_stream
+from viewrank.streaming.inputs import follow_counted_rows
+from viewrank.streaming.runner import Batch, Feed, distinct_days, run_stream
 
 GAP_SECONDS = 30 * MINUTE
 VISIT_KEY = ("device_id", "first_start", "filed_day")
@@ -47,9 +47,7 @@ def _pieces(plays: DataFrame, state: Table) -> DataFrame:
         F.lit(True).alias("is_new"),
     )
     near = F.explode(F.sequence(day_of(start - gap - seconds(DAY)), day_of(start + gap)))
-    filed = state.read([None, *distinct_days(plays, near)])
-    devices = plays.select("device_id").distinct()
-    stored = join_lookup(filed, devices, ["device_id"], "left_semi", spread_by=["content_id"])
+    stored = state.read([None, *distinct_days(plays, near)], among=plays.select("device_id"))
     named = {"cell": cell_of("first_start", GAP_SECONDS), "is_new": F.lit(False)}
     return new.unionByName(stored.withColumns(named), allowMissingColumns=True)
 
@@ -72,9 +70,9 @@ def _with_merged_visit(pieces: DataFrame) -> DataFrame:
     return join_lookup(pieces, merged, PIECE, spread_by=["content_id"])
 
 
-def follow_visits(rows: DataFrame, output_dir: str) -> Table:
+def follow_visits(rows: Feed, output_dir: str) -> Table:
     """Keep the visits of a stream of counted rows, and return their table."""
-    spark = rows.sparkSession
+    spark = rows.spark
     visits = _visit_table(spark, f"{output_dir}/visits", "contents")
     state = _visit_table(spark, f"{output_dir}/visit_contents", "content_id", "content_id")
     plays = F.sum("plays").alias("plays")
@@ -95,7 +93,8 @@ def follow_visits(rows: DataFrame, output_dir: str) -> Table:
             visits.upsert(totals, absorbed.select(*VISIT_KEY).distinct(), **batch.progress)
         state.upsert(contents, absorbed, **batch.progress)
 
-    starts = identified(rows).select("device_id", "playback_start", "content_id")
+    columns = ("device_id", "playback_start", "content_id")
+    starts = rows.then(lambda counted: identified(counted).select(*columns))
     run_stream(starts, "visits", output_dir, merge)
     return visits
 
@@ -104,5 +103,5 @@ def stream_viewing_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group each device's streamed plays into visits that end after 30 minutes without a play."""
-    rows = stream_counted_rows(spark, data_dir)
+    rows = follow_counted_rows(spark, data_dir)
     return follow_visits(rows, output_dir or new_folder(spark, "visits")).read().drop("filed_day")
