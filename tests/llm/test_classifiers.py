@@ -62,7 +62,9 @@ def test_abuse_is_learned_and_found_anywhere_in_a_text(spark):
     assert_same_rows(drop_toxic(docs, model).select("doc_id", "text"), clean)
 
 
-@pytest.mark.parametrize(("rows", "labels"), [([], [(1, 1)]), (ODD_DOCS, []), (ODD_DOCS, [(9004, 0)])])
+@pytest.mark.parametrize(
+    ("rows", "labels"), [([], [(1, 1)]), (ODD_DOCS, []), (ODD_DOCS, [(9004, 0)])]
+)
 def test_without_a_toxic_example_every_score_is_zero(spark, rows, labels):
     docs = cluttered(spark, rows)
     model = fit_toxicity_model(docs, cluttered(spark, labels, LABELS))

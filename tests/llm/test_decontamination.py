@@ -40,7 +40,8 @@ def test_hits_equal_trying_every_window(spark, large):
     questions = [prose(random, size) for size in (1, 2, 3, 9, 10, 11, 30, 30, 40, 12, 25)]
     questions += [["la"] * 12, random.choices(["yes", "no"], k=30)]
     items = [(number, " ".join(words)) for number, words in enumerate(questions)]
-    items += [items[6], (100, items[6][1]), (None, "no id"), (101, None), (102, "?!"), (103, "École")]
+    items += [items[6], (100, items[6][1]), (None, "no id")]
+    items += [(101, None), (102, "?!"), (103, "École")]
     docs = []
     for doc_id in range(80):
         words = prose(random, random.choice([0, 3, 30]))
@@ -48,7 +49,8 @@ def test_hits_equal_trying_every_window(spark, large):
             words += question[random.choice([0, 0, 1]) :] + prose(random, random.randint(0, 1))
         text = random.choice([" ", ", ", "_\n"]).join(words)
         docs.append((doc_id, text.upper() if doc_id % 3 else text))
-    docs += [(80, " ".join(prose(random, 50_000) + questions[8])), (81, "école"), docs[4], *ODD_DOCS]
+    docs += [(80, " ".join(prose(random, 50_000) + questions[8]))]
+    docs += [(81, "école"), docs[4], *ODD_DOCS]
     with as_if_large(spark) if large else nullcontext():
         found = find_contamination(cluttered(spark, docs), cluttered(spark, items, ITEMS))
         assert_same_rows(found, _brute_force(docs, items))

@@ -13,6 +13,7 @@ from viewrank.llm.licenses import UNKNOWN, scan_licenses
 
 FILES = "doc_id long, path string, text string"
 WRAPPED_MIT = "Copyright 2020 A. Nobody\n\n" + WORDINGS["MIT"][-1].replace(", ", ",\n")
+BSD_TERMS = WORDINGS["BSD-3-Clause"][-1]
 GPL_HEADER = "# " + WORDINGS["GPL-2.0"][-1].replace(" the ", "\n# the ") + "\n\nimport os\n"
 TWO_NOTICES = "All rights reserved.\n" + "filler " * 100_000 + "\nLicensed under CC BY-NC 4.0."
 
@@ -26,7 +27,7 @@ TREE = [
     ("a/y.py", GPL_HEADER, "GPL-2.0", "notice", "a/y.py"),
     ("a/z.c", "// SPDX-License-Identifier: LGPL-2.1", "LGPL-2.1", "notice", "a/z.c"),
     ("a/long.txt", TWO_NOTICES, "CC-BY-NC-4.0", "notice", "a/long.txt"),
-    ("a/v/copying.md", WORDINGS["BSD-3-Clause"][-1], "BSD-3-Clause", "license_file", "a/v/copying.md"),
+    ("a/v/copying.md", BSD_TERMS, "BSD-3-Clause", "license_file", "a/v/copying.md"),
     ("a/v/w/x.c", "int x;", "BSD-3-Clause", "inherited", "a/v/copying.md"),
     ("a/vw/x.c", "int x;", "MIT", "inherited", "a/LICENSE"),
     ("a/own/LICENSE", "Ask us first.", UNKNOWN, "license_file", "a/own/LICENSE"),

@@ -34,7 +34,8 @@ def test_the_exponent_meets_the_entropy_unless_that_repeats_too_much():
     assert Recipe(entropy, 10, 1).exponent(sizes) == pytest.approx(0.5)
     assert Recipe(1, 2.5, 1).exponent(sizes) == pytest.approx(0.5)
     assert source_weights(sizes, 0.5) == pytest.approx({100: 0.25, 900: 0.75})
-    assert Recipe(0.1).exponent(sizes) == Recipe().exponent({7: 3}) == Recipe().exponent({7: 1}) == 1
+    assert Recipe(0.1).exponent(sizes) == 1
+    assert Recipe().exponent({7: 3}) == Recipe().exponent({7: 1}) == 1
 
 
 def test_a_budget_beyond_the_repetition_limit_is_refused():

@@ -48,8 +48,8 @@ def test_the_ratio_is_a_mean_and_a_tie_with_the_threshold_is_kept(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    docs = cluttered(spark, [])
-    assert judge_quality(docs, fit_quality_model(docs, cluttered(spark, [(1, 1)], LABELS))).isEmpty()
+    docs, labels = cluttered(spark, []), cluttered(spark, [(1, 1)], LABELS)
+    assert judge_quality(docs, fit_quality_model(docs, labels)).isEmpty()
 
 
 def test_junk_that_passes_the_base_rules_is_told_on_held_out_labels(spark, small_dir):

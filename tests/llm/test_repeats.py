@@ -89,7 +89,7 @@ def test_nothing_is_cut_from_nothing(spark, remove, docs):
 def test_the_loser_tree_gives_the_sorted_strings_and_their_common_prefixes(count):
     random = Random(count)
     lists = [
-        sorted(bytes(random.choices(b"\x00\x00\x00a", k=random.randint(0, 30))) for _ in range(size))
+        sorted(bytes(random.choices(b"\0\0\0a", k=random.randint(0, 30))) for _ in range(size))
         for size in random.choices([0, 1, 40], k=count)
     ]
     coded = [

@@ -29,9 +29,8 @@ def test_a_report_equals_its_plain_sql(spark, tiny_dir, query):
 def test_each_stage_catches_its_planted_case_and_leaves_the_rest(spark, tiny_dir):
     # Made-up documents, one for each filtering stage, around a clean one.
     def words(stem, count):
-        return " ".join(f"{stem}{letter}{other}" for letter in "bcdfghklmn" for other in "aeiou" * 4)[
-            : count * (len(stem) + 3) - 1
-        ]
+        made = [f"{stem}{letter}{vowel}" for letter in "bcdfghklmn" for vowel in "aeiou" * 4]
+        return " ".join(made[:count])
 
     item = read_corpus_table(spark, tiny_dir, "benchmark").first().text
     clean = words("the", 200)
@@ -50,7 +49,8 @@ def test_each_stage_catches_its_planted_case_and_leaves_the_rest(spark, tiny_dir
     for _, stage in corpus_pipeline.STAGES[:-1]:
         schema, docs = docs.dtypes, materialize(stage(spark, docs, tiny_dir))
         assert docs.dtypes == schema
-        left.append(dict(docs.where(F.col("doc_id").isin(*planted)).select("doc_id", "text").collect()))
+        watched = docs.where(F.col("doc_id").isin(*planted))
+        left.append(dict(watched.select("doc_id", "text").collect()))
     assert [sorted(planted.keys() - kept) for kept in left] == [
         [10_001],
         [10_001, 10_002],

@@ -29,7 +29,7 @@ def _fingerprint(text):
 def _groups(values, distance):
     groups = []
     for value in set(values):
-        near = [group for group in groups if any((value ^ v).bit_count() <= distance for v in group)]
+        near = [one for one in groups if any((value ^ v).bit_count() <= distance for v in one)]
         groups = [group for group in groups if group not in near] + [{value}.union(*near)]
     return groups
 
@@ -74,7 +74,7 @@ def test_every_spread_of_four_errors_leaves_a_shared_key():
     random, segments = Random(2), [range(22), range(22, 43), range(43, 64)]
     spreads = [spread for spread in product(range(5), repeat=3) if sum(spread) <= 4]
     for spread in spreads * 30:
-        bits = [bit for part, n in zip(segments, spread, strict=True) for bit in random.sample(part, n)]
+        bits = [bit for chosen in map(random.sample, segments, spread) for bit in chosen]
         value = random.getrandbits(64)
         ours, theirs = (np.array([_signed(v)]) for v in (value, value ^ sum(1 << b for b in bits)))
         (key,) = golay.meeting_keys(ours, theirs)

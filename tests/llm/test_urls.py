@@ -20,7 +20,7 @@ def no_templates(spark):
 
 def test_the_longest_fitting_rule_decides(spark, no_templates):
     cases = {
-        "https://WWW.Example.ORG/es/a?x=/": ("www.example.org", "/es/a", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/a?x=/": ("m.example.org", "/es/a", "example.org/es/", "block"),
         "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/2": ("example.org", "/ES/2", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),

@@ -1,9 +1,9 @@
 """Fuzzy hashing of 64-bit fingerprints with the binary Golay code.
 
-The code is perfect: every 23-bit word lies within 3 bits of exactly one of 4,096 codewords. Decoding
-a word and its one-bit neighbours gives one or six codeword indices, and two words that differ in at
-most 2 bits share one, that of a word between them (Berkovich and El-Qawasmeh, "Reversing the
-error-correction scheme for a fault-tolerant indexing", 2000).
+The code is perfect: every 23-bit word lies within 3 bits of exactly one of 4,096 codewords.
+Decoding a word and its one-bit neighbours gives one or six codeword indices, and two words that
+differ in at most 2 bits share one, that of a word between them (Berkovich and El-Qawasmeh,
+"Reversing the error-correction scheme for a fault-tolerant indexing", 2000).
 
 A fingerprint is cut into three segments. By the pigeonhole principle, up to 4 differing bits either
 leave one segment equal and another within 2 bits, or fall as 1, 1 and 2. There is a family of keys
@@ -73,7 +73,7 @@ def _crossed(per_segment: list[np.ndarray]) -> tuple[np.ndarray, ...]:
 
 
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """About 130 keys per fingerprint, as the keys and the fingerprint of each.
+    """About 120 keys per fingerprint, as the keys and the fingerprint of each.
 
     Words that differ in one bit share the smaller of their own two indices. A triple therefore
     needs an index above the segment's own in one place at most, where 2 bits differ.

@@ -174,7 +174,8 @@ def fit_language_model(
 
     def learn(language: pa.Table) -> pa.Table:
         texts = language.sort_by("rank")["text"].combine_chunks()
-        centroids, cosines = _cluster([part.weighted(idf) for part in _gram_counts(texts)], clusters)
+        parts = [part.weighted(idf) for part in _gram_counts(texts)]
+        centroids, cosines = _cluster(parts, clusters)
         floor, count = REJECTION_MARGIN * np.quantile(cosines, 0.02), centroids.shape[1]
         names, columns = [language["lang"][0]] * count, [column.tobytes() for column in centroids.T]
         return pa.table({"lang": names, "floor": [floor] * count, "centroid": columns})

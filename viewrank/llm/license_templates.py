@@ -7,9 +7,9 @@ def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
     return (
         f"Licensed under the {name}, version {version}.",
         f"{name} Version {version}, {date}",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        f"the {name} as published by the Free Software Foundation, either version {version} of the "
-        "License, or (at your option) any later version.",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        f"of the {name} as published by the Free Software Foundation, either version {version} of "
+        "the License, or (at your option) any later version.",
     )
 
 
@@ -21,12 +21,12 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
 
 
 _BSD_TERMS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the "
-    "distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code must "
+    "retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
 )
 _BSD_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
@@ -70,8 +70,8 @@ WORDINGS: dict[str, tuple[str, ...]] = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:",
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",

@@ -27,6 +27,9 @@ _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 # Words that introduce any licence alike.
 _FILLERS = ("a", "distributed", "is", "licensed", "of", "released", "the", "this", "under", "work")
 
+# The known wordings of each licence, by its name.
+Wordings = Mapping[str, Sequence[str]]
+
 
 def _passages(is_license_file: Column) -> Column:
     """The lines, sentences and paragraphs of `text` that hold a cue, and a licence file whole."""
@@ -40,7 +43,7 @@ def _passages(is_license_file: Column) -> Column:
     return F.when(text.rlike(_CUE), F.array_distinct(F.concat(*pieces, whole)))
 
 
-def _postings(spark: SparkSession, wordings: Mapping[str, Sequence[str]]) -> tuple[DataFrame, float]:
+def _postings(spark: SparkSession, wordings: Wordings) -> tuple[DataFrame, float]:
     """Per `term` its `idf` and its weight in each unit template, and the idf of any other term."""
     templates = [
         (name, Counter(re.findall(_TERM.replace(r"\p{L}", r"[^\W\d_]"), wording.lower())))
@@ -68,7 +71,7 @@ def _best_match(license_name: Column, cosine: Column) -> Column:
     return F.struct(grants, cosine.alias("cosine"), license_name.alias("license"))
 
 
-def _match_texts(texts: DataFrame, wordings: Mapping[str, Sequence[str]], least: float) -> DataFrame:
+def _match_texts(texts: DataFrame, wordings: Wordings, least: float) -> DataFrame:
     """Per `text_id`, the best `match` among its `passages` with a cosine of `least` or more."""
     postings, unseen_idf = _postings(texts.sparkSession, wordings)
     terms = (
@@ -118,7 +121,7 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    files: DataFrame, wordings: Mapping[str, Sequence[str]] = WORDINGS, min_cosine: float = 0.75
+    files: DataFrame, wordings: Wordings = WORDINGS, min_cosine: float = 0.75
 ) -> DataFrame:
     """Each file's `doc_id`, `path`, `license`, `cosine`, `origin` and the path `declared_in`.
 

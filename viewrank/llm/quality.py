@@ -138,8 +138,9 @@ def fit_quality_model(
         .agg(F.count("*"), F.count_if("in_target"))
     )
     model = QualityModel(_log_ratios(counts.collect(), buckets))
-    others = _with_words(labelled.where(F.col("label").isNotNull() & ~in_target), "label")
-    scored = others.where(F.size("words") >= MIN_WORDS).select(model.score(), "label").collect()
+    others = _with_words(labelled.where(~in_target).dropna(subset="label"), "doc_id", "label")
+    per_label = others.where(F.size("words") >= MIN_WORDS).groupBy("doc_id", "label")
+    scored = per_label.agg(F.min(model.score()).alias("score")).select("score", "label").collect()
     return QualityModel(model.log_ratios, min(_best_threshold(scored), 0.0))
 
 

@@ -18,8 +18,10 @@ from viewrank.llm.substrings import remove_repeated_windows
 from viewrank.llm.toxicity import drop_toxic
 
 
-def _on_columns(docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run a step that sees only the `used` columns, so that no other name can clash with its own."""
+def _on_columns(
+    docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a step that sees only the `used` columns, so that no other name clashes with its own."""
     others = F.struct(*[f"`{name}`" for name in docs.columns if name not in used], "doc_id")
     done = step(docs.select(*used, others.alias("others")))
     restored = [done[name] if name in used else done["others"][name] for name in docs.columns]

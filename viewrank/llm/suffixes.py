@@ -1,8 +1,8 @@
 """Remove byte strings that occur twice, by a distributed merge sort of a sparse suffix array.
 
-Tasks sort suffixes into runs, cut the runs at splitters and send them front-coded. Each range merges
-its runs with a loser tree, which yields its part of the suffix array with the common prefixes
-(Bingmann, Sanders and Schimek, "Communication-efficient string sorting", 2020).
+Tasks sort suffixes into runs, cut the runs at splitters and send them front-coded. Each range
+merges its runs with a loser tree, which yields its part of the suffix array with the common
+prefixes (Bingmann, Sanders and Schimek, "Communication-efficient string sorting", 2020).
 
 Only suffixes that start at a window's minimiser are sorted. No repeat is lost by that, as equal
 windows have their minimisers at the same offset. A suffix is cut where its last window ends, and

@@ -105,7 +105,7 @@ def _sure_share(toxic: Column, total: Column) -> Column:
 
 
 def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
-    """A lexicon without each fold, so that no example is described by its own label, then of all."""
+    """A lexicon without each fold, so that no example is told its own label, then one of all."""
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     counted = examples.select("text", _cell()).mapInArrow(
         _count_terms, "term string, cell long, docs long"

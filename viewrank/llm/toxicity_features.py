@@ -46,7 +46,8 @@ class Tokens:
 
     def __init__(self, texts: pa.Array):
         plain = [text.translate(_PLAIN, _INNER_MARKS).strip() for text in as_bytes(texts)]
-        lists = pc.ascii_split_whitespace(pa.array(plain, pa.large_binary()).view(pa.large_string()))
+        strings = pa.array(plain, pa.large_binary()).view(pa.large_string())
+        lists = pc.ascii_split_whitespace(strings)
         encoded = lists.flatten().dictionary_encode()
         self.codes = encoded.indices.to_numpy()
         self.owners = lists.value_parent_indices().to_numpy()
@@ -73,7 +74,8 @@ class Lexicon:
 
 def _near(positions: np.ndarray, marked: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """The positions that have a marked word of the same text within a few words."""
-    around = (positions[:, None] + np.arange(-_NEAR_WORDS, _NEAR_WORDS + 1)).clip(0, len(marked) - 1)
+    steps = np.arange(-_NEAR_WORDS, _NEAR_WORDS + 1)
+    around = (positions[:, None] + steps).clip(0, len(marked) - 1)
     return positions[(marked[around] & (owners[around] == owners[positions, None])).any(axis=1)]
 
 

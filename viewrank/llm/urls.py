@@ -91,7 +91,7 @@ def _similar_branches(tree: DataFrame, max_z: float) -> DataFrame:
 def learn_templates(
     labelled_urls: DataFrame, min_support: int = 3, max_z: float = 2.5, prior_labels: float = 4.0
 ) -> DataFrame:
-    """Per `host` and `shape_id` of a path, its `template` and that template's smoothed `junk_share`.
+    """Per `host` and `shape_id` of a path, its `template` with the smoothed `junk_share`.
 
     `labelled_urls` has a row for every crawled `url`, with `junk` true, false or null for unknown.
     Numbers and hexadecimal tokens are variable, and so is a segment that fewer than `min_support`
