@@ -51,7 +51,8 @@ def test_a_users_script_and_commands_run_on_any_table(spark, tmp_path, output_di
         main(["edit_table", output_dir, "--output-dir", output_dir, *chosen])
 
     update = {"verb": "update", "where": "id < 3 AND note = '{}'", "parameters": {"note": hostile}}
-    edit({**update, "values": {"id": "id * 10", "note": ":note"}}, {"verb": "delete", "where": "id = 10"})
+    deletes = [{"verb": "delete", "where": w} for w in ("id = 10", "id = 20", "1 / (id - 3) > 0")]
+    edit({**update, "values": {"id": "id * 10", "note": ":note"}}, deletes[0])
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        edit({"verb": "delete", "where": "id = 20"}, {"verb": "delete", "where": "1 / (id - 3) > 0"})
+        edit(*deletes[1:])
     assert_same_rows(read_as_stored(spark, output_dir, "result"), [(20, hostile), (3, "{}")])

@@ -247,7 +247,9 @@ def test_the_context_ranker_beats_the_market_chart(spark, small_dir, output_dir)
 def test_every_show_that_a_device_watched_is_labelled_watched(spark, tmp_path):
     log = [play("a", show, day) for show in range(12) for day in ("2024-01-02", "2024-01-09")]
     data_dir = write_tables(tmp_path, playback_log=log, show_catalog=shows(*range(12)))
-    context = spark.sql("SELECT DATE '2024-01-08' week_start, 'a' device_id, 1L dma_id, 1L platform_id")
+    context = spark.sql(
+        "SELECT DATE '2024-01-08' AS week_start, 'a' AS device_id, 1L AS dma_id, 1L AS platform_id"
+    )
     examples = Support(read_plays(spark, data_dir, TYPED_SHOW)).examples(context, per_source=1)
     assert_same_rows(examples.select("device", "everyone", "watched"), [(1, 1, True)] * 12)
 

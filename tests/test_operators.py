@@ -127,7 +127,8 @@ def test_nearest_neighbours_equal_comparing_every_pair(table, measure):
 
 def test_the_pairs_of_a_device_that_watched_everything_spread_over_tasks(spark):
     cells = spark.range(2000).selectExpr("id AS item", "'busy' AS feature", "1 AS weight")
-    loads = dict(cooccurrences(cells).groupBy(F.spark_partition_id()).count().collect()).values()
+    pairs = cooccurrences(materialize(cells))
+    loads = dict(pairs.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(loads) == 2000 * 1999 // 2 and max(loads) < sum(loads) / 3
 
 

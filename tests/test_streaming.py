@@ -173,7 +173,7 @@ def test_a_dominant_content_is_shared_by_tasks_however_large_the_catalogue(
     loads = []
     with session_settings(spark, settings):
         plays = follow_viewing(spark, data_dir, to_plays)
-        counted = plays.then(lambda rows: rows.groupBy(F.spark_partition_id().alias("task")).count())
+        counted = plays.then(lambda rows: rows.groupBy(F.spark_partition_id()).count())
         run_stream(counted, "loads", output_dir, lambda batch: loads.extend(batch.rows.collect()))
     assert sum(count for _, count in loads) == 12_000 and max(count for _, count in loads) < 6000
 
@@ -221,7 +221,8 @@ def test_calls_rank_the_log_as_it_stood_and_the_last_full_list_wins(spark, tmp_p
         _task_call(6, "2024-01-09", start="soon"),
         _task_call(7, "2024-01-09", dma_id="501"),
     ]
-    write_tables(tmp_path, playback_log=[play("a", 1, "2024-01-02"), *late], show_catalog=shows(1, 2))
+    log = [play("a", 1, "2024-01-02"), *late]
+    write_tables(tmp_path, playback_log=log, show_catalog=shows(1, 2))
     key = f"{KEY_PREFIX}2024-01-01:2024-01-07:global"
     for delivery, expected in [
         (calls, (key, 3, [1])),

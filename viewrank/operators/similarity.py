@@ -28,7 +28,7 @@ def cosine(dot: Column, norm: Column, other_norm: Column) -> Column:
 
 
 def cooccurrences(cells: DataFrame) -> DataFrame:
-    """For every feature, each pair of its items once: `item`, `other` and their weights' `product`."""
+    """Per feature, each pair of its items once: `item`, `other` and their weights' `product`."""
     tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     large = cells.groupBy("feature").count().where(F.col("count") > ITEMS_PER_BLOCK)
     blocks = F.coalesce(F.ceil(F.col("count") / ITEMS_PER_BLOCK), F.lit(1))
@@ -84,7 +84,8 @@ def nearest_neighbours(
         .select("shared", "dot", F.inline(F.array(F.struct("item", "other"), mirrored)))
     )
     for end in ("item", "other"):
-        pairs = join_lookup(pairs, norms.toDF(end, f"{end}_norm"), [end], spread_by=["item", "other"])
+        named = norms.toDF(end, f"{end}_norm")
+        pairs = join_lookup(pairs, named, [end], spread_by=["item", "other"])
     scored = pairs.withColumn("score", measure(*map(F.col, ("dot", "item_norm", "other_norm"))))
     closeness = F.col("score") if decimals is None else F.round("score", decimals)
     ranked = top_n(scored, ["item"], [closeness.desc(), "other"], limit)

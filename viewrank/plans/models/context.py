@@ -114,7 +114,8 @@ class Ranker:
     @classmethod
     def fit(cls, examples: DataFrame) -> "Ranker":
         """Learn the weights, which are equal if the examples lack one of the outcomes."""
-        counted = materialize(examples.groupBy(*EVIDENCE, "watched").agg(F.count("*").alias("copies")))
+        copies = F.count("*").alias("copies")
+        counted = materialize(examples.groupBy(*EVIDENCE, "watched").agg(copies))
         features = {name: F.log1p(name) for name in EVIDENCE}
         learned = logistic_weights(counted, features, F.col("watched"), non_negative=True)
         return cls(learned or {INTERCEPT: 0.0, **dict.fromkeys(EVIDENCE, 1.0)})

@@ -49,7 +49,8 @@ class TasteModel:
 
         pull = F.col("shared_viewers") / (F.col("viewers") + SHOW_PRIOR_VIEWERS)
         closest = overlapping_shows(self.seen, neighbours).join(self.global_chart, "show_id")
-        self.neighbours = materialize(closest.select("show_id", "other_show_id", pull.alias("pull")))
+        pulls = closest.select("show_id", "other_show_id", pull.alias("pull"))
+        self.neighbours = materialize(pulls)
 
     def popular(self, limit: int) -> DataFrame:
         """The list to beat: each device's first unseen shows of the global chart."""
@@ -110,7 +111,7 @@ def personal_recommendations(
 ) -> DataFrame:
     """Recommend unseen shows to every device, and report the hit rate against plain popularity.
 
-    `neighbours` is the k of the nearest-neighbour model: the closest shows that each show points to.
+    `neighbours` is the k of the nearest-neighbour model: how many shows each show points to.
     """
     views, is_earlier = read_views(spark, data_dir), F.col("playback_start") < moment(cutoff)
     model = TasteModel(views.where(is_earlier), neighbours)

@@ -43,7 +43,7 @@ class Command:
             for name, kind in rows.dtypes
         ]
         kept = "TRUE" if self.values else f"NOT ({reached})"
-        statement = "SELECT " + _literal(", ".join(columns)) + " FROM {rows} WHERE " + _literal(kept)
+        statement = f"SELECT {_literal(', '.join(columns))} FROM {{rows}} WHERE {_literal(kept)}"
         return rows.sparkSession.sql(statement, dict(self.parameters) or None, rows=rows)
 
 
@@ -76,7 +76,10 @@ def edit_table(
 
 
 def edit_rows_by_condition(
-    spark: SparkSession, data_dir: str, keep_from: Moment = "2023-12-25", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    keep_from: Moment = "2023-12-25",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Correct fast clocks and market 0 in the log, trim it, and count it by day and market."""
     commands = [

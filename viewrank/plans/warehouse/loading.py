@@ -46,7 +46,7 @@ class LogLoader:
     """Loads each Parquet file once, into a log table and a quarantine in `output_dir`.
 
     New files that can be read are first entered in a ledger under a load number. Each of the two
-    tables commits its rows with that number, so a load that stopped halfway is finished by the next.
+    tables commits its rows with that number, so the next load finishes one that stopped halfway.
     """
 
     spark: SparkSession

@@ -70,7 +70,7 @@ def sql_query(
 
     `script` is one text with semicolons or a list of statements. Earlier queries run to their end,
     so one that fails stops the script. Only the last statement gets the parameters, as values for
-    its `:name` or `?` markers. Without a statement, or if the last has no result, there are no rows.
+    its `:name` or `?` markers. If there is none, or it has no result, there are no rows.
     """
     statements = split_statements(script)
     if not statements:
@@ -149,7 +149,8 @@ def sql_script_job(
     """Write, with an SQL script, how much of each show's content went unwatched in a period."""
     bounds = {"start": to_datetime(start).isoformat(), "end": to_datetime(end).isoformat()}
     output_dir = output_dir or new_folder(spark, "script")
-    return _write_result(spark, data_dir, _bundled("idle_content"), VIEWING_TABLES, bounds, output_dir)
+    script = _bundled("idle_content")
+    return _write_result(spark, data_dir, script, VIEWING_TABLES, bounds, output_dir)
 
 
 def sql_script_ranking(

@@ -90,7 +90,8 @@ def _worth_merging(folders: Iterable[str]) -> list[str]:
         by_day[_day_of_folder(folder)].append(folder)
     for own in by_day.values():
         if len(own) > MAX_UNMERGED_WRITES:
-            ends, first = [0, *(int(name.split("=")[1].split("-")[0]) for name in own)], len(own) - 2
+            ends = [0, *(int(name.removeprefix("write=").split("-")[0]) for name in own)]
+            first = len(own) - 2
             while first and ends[first] - ends[first - 1] <= 2 * (ends[-1] - ends[first]):
                 first -= 1
             chosen += own[first:]

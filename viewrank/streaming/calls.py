@@ -35,8 +35,8 @@ def dispatch_calls(calls: Feed, output_dir: str) -> None:
 
 
 def _in_periods(plays: DataFrame, periods: DataFrame) -> DataFrame:
-    spread_by = ["device_id", "playback_start"]
-    return join_periods(by_market(plays), periods, "playback_start", ["market"], spread_by=spread_by)
+    rows, spread_by = by_market(plays), ["device_id", "playback_start"]
+    return join_periods(rows, periods, "playback_start", ["market"], spread_by=spread_by)
 
 
 def _last_with_plays(jobs: DataFrame, plays: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from viewrank.streaming.runner import Batch, Feed, run_stream
 def answer_requests(
     requests: Feed, payloads: Callable[[], DataFrame], output_dir: str, namespace: str = NAMESPACE
 ) -> Table:
-    """Answer every request from the `payloads` as its batch finds them, and return the responses."""
+    """Answer every request from the `payloads` as its batch finds them; return the responses."""
     item = ",".join(f"{name}:string" for name in ITEM_FIELDS)
     schema = f"request_id bigint, status string, result_key string, items array<struct<{item}>>"
     responses = Table(requests.spark, f"{output_dir}/responses", schema)
