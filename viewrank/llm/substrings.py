@@ -114,7 +114,9 @@ class SuperKmers:
         # Later copies are settled here, so a passage of countless documents leaves a chunk once.
         settled = lines.seen_earlier(starts, stops, spans[0])
         if settled.any():
-            yield Parcel(int(keys[1, 0] % self.buckets), spans[:, settled])
+            opening, closing = run_edges(owners, settled)
+            stretches = np.vstack([spans[:-1, opening], spans[-1, closing]])
+            yield Parcel(int(keys[1, 0] % self.buckets), stretches[:, settled[opening]])
         sent = np.flatnonzero(~settled)
         for bucket, members in group_indices(minimisers[first[sent]] % self.buckets):
             chosen = sent[members]
