@@ -158,7 +158,9 @@ def scan_licenses(
         .when(has_own, "notice")
         .when(source.isNotNull(), "inherited")
     )
-    return join_lookup(matched, inherited, ["folder"], "left", spread_by=row).select(
+    # Folders are nearly as many as files, too many to copy for salting. Both sides are plain
+    # shuffles, so adaptive execution splits a folder that holds much of the tree.
+    return matched.join(inherited, "folder", "left").select(
         *row,
         F.coalesce(source["match"]["license"], F.lit(UNKNOWN)).alias("license"),
         source["match"]["cosine"].alias("cosine"),
