@@ -118,6 +118,21 @@ def _task_record(random: Random) -> str | None:
     return random.choice([json.dumps(record)] * 6 + [None, "{", "[]"])
 
 
+def _task_calls() -> list[tuple]:
+    """Calls that the worker can run, many of them for the same key."""
+    random, calls = Random(0), []
+    for number in range(600, 660):
+        body = {
+            "start_date": random.choice(["1969-01-01", "2024-01-01", "2024-01-01T00:30:00"]),
+            "end_date": random.choice(["2024-01-07", "2024-01-07 23:59:59", "2024-02-30"]),
+            "dma_id": random.choice([None, 0, 501]),
+            "item_count": random.choice([0, 2, 10]),
+        }
+        path = "/api/scheduler/run/workers.curated_content_popularity"
+        calls.append((number, _moment(random), path, json.dumps(body)))
+    return calls
+
+
 def _store(random: Random) -> dict[str, list[tuple]]:
     periods = ["2024-01-01:2024-01-07", "2024-01-08:2024-01-14", "2024-01-15:2024-01-21"]
     periods += ["2024-02-30:2024-01-07", "2024-01-01T00:30:00:2024-01-07", "2024-01-01:2024-01-15"]
@@ -188,6 +203,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             + (pick(degrees), pick(degrees), pick(MARKETS), pick([None, 0, 1]))
             for n in range(250)
         ],
-        "api_calls": [(n, _moment(random), *_call(random)) for n in range(600)],
+        "api_calls": [(n, _moment(random), *_call(random)) for n in range(600)] + _task_calls(),
         **_store(random),
     }

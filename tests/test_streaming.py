@@ -17,7 +17,6 @@ from viewrank import streaming
 from viewrank.jobs import JOBS
 from viewrank.operators import joins
 from viewrank.operators.plays import to_plays
-from viewrank.plain_sql import has_plain_sql
 from viewrank.plans.publishing import dispatch_task_calls, refresh_ranking
 from viewrank.plans.publishing.jobs import run_table
 from viewrank.plans.publishing.store import decode_weekly_lists, ranking_store, read_result
@@ -29,6 +28,7 @@ from viewrank.streaming.runner import INTERVAL_SETTING, Batch, Feed, run_stream
 from viewrank.streaming.service import answer_requests
 
 STREAMED = ("playback_log", "curated_requests", "context_requests")
+QUEUES = {"stream_job_queue": ["ranking_jobs"], "stream_calls_to_store": ["api_calls"]}
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def crashes_survived(spark, request, tmp_path_factory):
 
     def check(name):
         data_dir, output_dir = folders[name] / "data", str(folders[name] / "output")
-        streamed = ["ranking_jobs"] if name == "stream_job_queue" else STREAMED
+        streamed = QUEUES.get(name, STREAMED)
         write_tables(data_dir, **{t: rows for t, rows in tables.items() if t not in streamed})
         for delivery in range(3):
             write_tables(data_dir, **{table: tables[table][delivery::3] for table in streamed})
@@ -63,7 +63,7 @@ def crashes_survived(spark, request, tmp_path_factory):
         return run_together(check, folders)
 
 
-@pytest.mark.parametrize("name", [name for name in streaming.__all__ if has_plain_sql(JOBS[name])])
+@pytest.mark.parametrize("name", streaming.__all__)
 def test_a_stream_is_right_after_every_delivery(name, crashes_survived):
     assert crashes_survived[name].result() >= 1
 

@@ -1,34 +1 @@
-WITH calls AS (
-    SELECT
-        *,
-        regexp_extract(url_path, '^/api/scheduler/run/([^/]+)$', 1) AS worker_name,
-        TRY_CAST(members ->> '$.dma_id' AS BIGINT) AS market,
-        TRY_CAST(members ->> '$.item_count' AS INT) AS length
-    FROM call_bodies
-    WHERE worker_name <> ''
-)
-SELECT
-    call_id,
-    worker_name,
-    CASE
-        WHEN members IS NULL THEN 'invalid_body'
-        WHEN worker_name <> 'workers.curated_content_popularity' THEN 'unknown_worker'
-        WHEN json_type(members, '$.start_date') = 'VARCHAR'
-            AND json_type(members, '$.end_date') = 'VARCHAR'
-            AND (
-                coalesce(json_type(members, '$.dma_id'), 'NULL') = 'NULL'
-                OR json_type(members, '$.dma_id') LIKE '%BIGINT' AND market IS NOT NULL
-            )
-            AND (
-                json_type(members, '$.item_count') IS NULL
-                OR json_type(members, '$.item_count') LIKE '%BIGINT' AND length >= 0
-            )
-            AND list_has_all(['start_date', 'end_date', 'dma_id', 'item_count'], json_keys(members))
-            THEN 'pending'
-        ELSE 'bad_arguments'
-    END AS status,
-    if(status = 'pending', members ->> '$.start_date', NULL) AS start_date,
-    if(status = 'pending', members ->> '$.end_date', NULL) AS end_date,
-    if(status = 'pending', market, NULL) AS dma_id,
-    if(status = 'pending', coalesce(length, 10), NULL) AS item_count
-FROM calls
+SELECT * FROM task_calls
