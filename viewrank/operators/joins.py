@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import DAY, MICROS, cell_of, micros_between
+from viewrank.functions.times import DAY, MICROS, cell_of, micros_between, moment
 
 # A salted lookup is copied at most this often, and only until each task gets this many bytes.
 MAX_SALTS = 256
@@ -93,3 +93,37 @@ def join_periods(
     on = [*keys, "width", "cell"]
     paired = join_lookup(probes, listed, on, spread_by=spread_by, lookup_bytes=size)
     return paired.where(F.col(time).between(start, end)).drop("width", "cell")
+
+
+def _binary_cell(time: str, if_null: int | None = None) -> Column:
+    """The number of the stretch of 2 ** `scale` microseconds that holds a time."""
+    micros = F.coalesce(micros_between(moment("1970-01-01"), time), F.lit(if_null))
+    return F.call_function("shiftright", micros, F.col("scale"))
+
+
+def join_versions(
+    rows: DataFrame, versions: DataFrame, time: str, key: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Pair each row with the versions of its `key` that are in force at its `time`.
+
+    A version holds from `valid_from` until just before `valid_to`. A null bound is open, and a null
+    time or reversed bounds match nothing. Each version is listed under at most two cells of a grid
+    suited to its length, and a row looks only at the grids that its key uses. So the rows of a busy
+    key never meet all of its versions, however quickly those follow each other.
+    """
+    start, end, at = F.col("valid_from"), F.col("valid_to"), F.col(time)
+    # On the coarsest grid, which takes the open versions, only the sign of a time is left.
+    scale = F.least(4 * F.length(F.hex(micros_between(start, end))), F.lit(63))
+    cells = F.sequence(_binary_cell("valid_from", -1), _binary_cell("valid_to", 0))
+    scaled = versions.where(F.coalesce(start < end, F.lit(True))).withColumn("scale", scale)
+    grids = scaled.select(key, "scale").distinct()
+    probes = join_lookup(rows.where(at.isNotNull()), grids, [key], spread_by=spread_by)
+    paired = join_lookup(
+        probes.withColumn("cell", _binary_cell(time)),
+        scaled.withColumn("cell", F.explode(cells)),
+        [key, "scale", "cell"],
+        spread_by=spread_by,
+        lookup_bytes=2 * _estimated_bytes(scaled),
+    )
+    in_force = (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
+    return paired.where(in_force).drop("scale", "cell")

@@ -1,6 +1,6 @@
 """Positions within groups, without ever sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,26 +32,37 @@ def early_cut_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str
+def _in_stretches(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Add `name`, each row's position from 1 in its group, however large the group is.
-
-    The rows are sorted into ranges and stored, which fixes the ranges. A row's position is its
-    place in its own range plus the sizes of its group's earlier ranges.
-    """
-    ranged = materialize(
+    """The rows sorted into ranges and stored. A `stretch` is a group's part of one range."""
+    return materialize(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumn("stretch", F.struct(F.spark_partition_id().alias("range"), *group))
         .withColumn("serial", F.monotonically_increasing_id())
     )
+
+
+def _in_earlier_stretches(amount: str) -> Column:
     earlier = (
         Window.partitionBy(F.col("stretch").withField("range", F.lit(0)))
         .orderBy("stretch.range")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    shift = F.zeroifnull(F.sum("size").over(earlier)) + 1 - F.col("first_serial")
+    return F.zeroifnull(F.sum(amount).over(earlier))
+
+
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Add `name`, each row's position from 1 in its group, however large the group is.
+
+    The rows are sorted into ranges and stored, which fixes the ranges. A row's position is its
+    place in its own range plus the sizes of its group's earlier ranges.
+    """
+    ranged = _in_stretches(rows, group, order)
+    shift = _in_earlier_stretches("size") + 1 - F.col("first_serial")
     shifts = (
         ranged.groupBy("stretch")
         .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
@@ -61,6 +72,26 @@ def number_rows(
     return numbered.drop("stretch", "serial", "shift")
 
 
+def count_so_far(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    conditions: Mapping[str, Column],
+) -> DataFrame:
+    """Add for each named condition how many rows of the group meet it, up to and with this one.
+
+    As in `number_rows`, a task counts only one range of a large group.
+    """
+    marks = {name: holds.eqNullSafe(True).cast("long") for name, holds in conditions.items()}
+    ranged = _in_stretches(rows.withColumns(marks), group, order)
+    carried = F.struct(*[_in_earlier_stretches(name).alias(name) for name in marks])
+    totals = ranged.groupBy("stretch").agg(*[F.sum(name).alias(name) for name in marks])
+    joined = ranged.join(totals.select("stretch", carried.alias("carried")), "stretch")
+    inside = Window.partitionBy("stretch").orderBy("serial")
+    counts = {name: F.col("carried")[name] + F.sum(name).over(inside) for name in marks}
+    return joined.withColumns(counts).drop("stretch", "serial", "carried")
+
+
 def top_n(
     rows: DataFrame,
     group: Sequence[str],

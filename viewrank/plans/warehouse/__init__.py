@@ -6,12 +6,14 @@ from viewrank.plans.warehouse.edits import (
     catalog_edit_impact,
     purge_internal_traffic,
 )
+from viewrank.plans.warehouse.history import catalog_history
 from viewrank.plans.warehouse.loading import daily_plays_table, load_playback_log
 from viewrank.plans.warehouse.scripts import sql_script_job, sql_script_ranking
 
 __all__ = [
     "apply_catalog_commands",
     "catalog_edit_impact",
+    "catalog_history",
     "daily_plays_table",
     "edit_rows_by_condition",
     "load_playback_log",
