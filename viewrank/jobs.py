@@ -17,6 +17,7 @@ from viewrank.plans import (
     warehouse,
 )
 from viewrank.plans.models.context import rank_context_requests
+from viewrank.plans.models.search import search_similar_shows
 from viewrank.plans.warehouse.commands import edit_table
 from viewrank.plans.warehouse.extract import extract_warehouse_table
 from viewrank.plans.warehouse.scripts import run_sql_script
@@ -41,5 +42,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # Jobs that need more than a data folder: a user's script or commands, a database or a saved model.
 TOOLS: dict[str, Callable[..., DataFrame]] = {
     tool.__name__: tool
-    for tool in (edit_table, extract_warehouse_table, rank_context_requests, run_sql_script)
+    for tool in (
+        edit_table,
+        extract_warehouse_table,
+        rank_context_requests,
+        run_sql_script,
+        search_similar_shows,
+    )
 }
