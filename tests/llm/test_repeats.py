@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pyarrow as pa
@@ -11,7 +11,8 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, cluttered, prose, runs
 from tests.sessions import as_if_large
-from viewrank.llm.exchange import GramOrder
+from viewrank.llm import exchange
+from viewrank.llm.exchange import GramOrder, open_bucket
 from viewrank.llm.string_merge import front_code, merge_runs
 from viewrank.llm.substrings import Lines, SuperKmers, remove_repeated_windows
 from viewrank.llm.suffixes import SuffixSort, remove_repeated_strings
@@ -79,6 +80,16 @@ def test_strings_that_occur_twice_are_cut(spark, rows, size):
         assert_same_rows(found, _without_repeated_strings(rows, size))
 
 
+def test_flooded_buckets_give_the_same_cuts(spark, rows, monkeypatch):
+    monkeypatch.setattr(exchange, "BYTES_PER_BUCKET", 4000)
+    monkeypatch.setattr(exchange, "MAX_LOAD_BYTES", 8000)
+    docs = cluttered(spark, rows)
+    by_words = remove_repeated_windows(docs).select("doc_id", "text", "spans", "n_removed")
+    assert_same_rows(by_words, _without_earlier_windows(rows, 13))
+    by_bytes = remove_repeated_strings(docs).select("doc_id", "kept", "spans", "n_removed")
+    assert_same_rows(by_bytes, _without_repeated_strings(rows, 400))
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repeated_strings])
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]], ids=["no rows", "no text"])
 def test_nothing_is_cut_from_nothing(spark, remove, docs):
@@ -129,3 +140,23 @@ def test_a_phrase_in_every_document_overloads_no_bucket():
     texts = [" ".join(prose(random, 20) + phrase + prose(random, 20)) for _ in range(1500)]
     for method in _methods(texts):
         assert max(_bucket_loads(method, texts).values()) < len(texts) / 2
+
+
+def test_a_phrase_that_the_sample_missed_is_spread_by_its_bucket():
+    def fullest_bucket(parcels):
+        buckets = defaultdict(list)
+        for parcel in parcels:
+            if parcel.text is not None:
+                buckets[parcel.bucket].append(parcel)
+        sized = ((sum(one.numbers.shape[1] for one in own), own) for own in buckets.values())
+        return max(sized, key=lambda bucket: bucket[0])
+
+    random = Random(4)
+    phrase, ids = prose(random, 60), list(range(1500))
+    texts = [" ".join(prose(random, 20) + phrase + prose(random, 20)) for _ in ids]
+    docs = pa.record_batch({"row_id": ids, "row_hash": ids, "text": texts})
+    for method in _methods([" ".join(prose(random, 5000))]):
+        sent = (one for start in ids[::100] for one in method.pack(iter([docs.slice(start, 100)])))
+        before, flooded = fullest_bucket(sent)
+        after, _ = fullest_bucket(open_bucket(method, flooded, 50_000))
+        assert before > len(texts) / 2 and after < before / 2

@@ -50,11 +50,11 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents with the columns of `findings`, which has at most one row per `ROW_KEY`.
 
     Those columns are null where nothing was found, and replace any of the same name. The findings
-    are stored first: Spark may then free the shuffles behind them, and it leaves a join whose
+    should be stored: Spark may then free the shuffles behind them, and it leaves a join whose
     oversized partitions adaptive execution can split.
     """
     keyed = docs.drop(*findings.columns).select("*", *row_key())
-    return keyed.join(materialize(findings), list(ROW_KEY), "left").drop(*ROW_KEY)
+    return keyed.join(findings, list(ROW_KEY), "left").drop(*ROW_KEY)
 
 
 def sample_labels(labels: DataFrame, name: str, most: int) -> DataFrame:

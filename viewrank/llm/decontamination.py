@@ -146,5 +146,5 @@ def drop_contaminated(
 
     Other columns pass through, unless they are named `spans` or like a part of `ROW_KEY`.
     """
-    leaks = _leaks(docs, items, window_words, shingle_words).drop("item_ids")
+    leaks = materialize(_leaks(docs, items, window_words, shingle_words).drop("item_ids"))
     return attach(docs, leaks).where(F.col("spans").isNull()).drop("spans")

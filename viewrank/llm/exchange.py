@@ -3,11 +3,15 @@
 A window of text is sent to the bucket of its minimiser, the least of the shorter grams inside it.
 Equal windows therefore meet, and neighbouring windows mostly travel together. A task packs what it
 has for one bucket into one compressed parcel.
+
+A large corpus has phrases that are too rare to show in a sample and still flood a bucket. Such a
+bucket is not held whole. It is read load by load, and dealt out once more by other minimisers.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import ClassVar, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +21,22 @@ from pyspark.sql import functions as F
 
 from viewrank.llm.corpus import ROW_KEY, row_key
 from viewrank.llm.spans import merge_spans
+from viewrank.sources.scratch import materialize, supersede
 
 # The text that one bucket stands for. A task holds one bucket at a time.
 BYTES_PER_BUCKET = 4 * 2**20
+# A bucket is flooded if its parcels hold more text than this. Overlaps make about 12 MiB usual.
+MAX_LOAD_BYTES = 32 * 2**20
 # The sample by which the load is balanced. It decides where windows meet, never what is found.
 EXCERPTS, EXCERPT_BYTES = 1024, 2048
 # A gram is common if the sample holds it this often.
 COMMON_SIGHTINGS = 4
 
 _CELL_BITS = 20
+_BATCH_BYTES = 2**20
 _SPAN_COLUMNS = (*ROW_KEY, "start", "stop")
 _PARCEL = pa.schema({"bucket": pa.int64(), "numbers": pa.binary(), "text": pa.binary()})
+_PARCEL_DDL = "bucket long, numbers binary, text binary"
 
 
 @dataclass(frozen=True)
@@ -42,6 +51,24 @@ class Parcel:
     text: bytes | None = None
 
 
+class Method(Protocol):
+    """Both sides of a search for repeats, whose parcels have `fields` rows of numbers."""
+
+    fields: ClassVar[int]
+
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
+        """Turn a task's batches of `ROW_KEY` and text into parcels."""
+
+    def search(self, parcels: list[Parcel]) -> np.ndarray:
+        """Turn one bucket's parcels into spans."""
+
+    def refined(self, load: list[Parcel]) -> Self:
+        """This method with minimisers that spread a flooded bucket, given a load of it."""
+
+    def repack(self, load: list[Parcel]) -> Iterator[Parcel]:
+        """Address the windows of some parcels anew."""
+
+
 class GramOrder:
     """The order in which grams become minimisers: by hash, but common grams last.
 
@@ -79,40 +106,66 @@ def size_up(docs: DataFrame) -> tuple[int, list[bytes]]:
     return buckets, [bytes(excerpt) for (excerpt,) in excerpts.collect()]
 
 
-def find_spans(
-    docs: DataFrame,
-    pack: Callable[[Iterator[pa.RecordBatch]], Iterator[Parcel]],
-    search: Callable[[list[Parcel]], np.ndarray],
-    fields: int,
-) -> DataFrame:
-    """Per `ROW_KEY`, the merged `spans` that the senders and the buckets find.
-
-    `pack` turns a task's batches of `ROW_KEY` and text into parcels with `fields` rows of numbers,
-    and `search` turns one bucket's parcels into spans.
-    """
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor().compress
-        for parcel in pack(batches):
-            numbers = compress(parcel.numbers.astype("<i8").tobytes())
-            text = None if parcel.text is None else compress(parcel.text)
-            yield pa.record_batch([[parcel.bucket], [numbers], [text]], schema=_PARCEL)
-
-    def receive(arrived: pa.Table) -> pa.Table:
-        decompress = zstandard.ZstdDecompressor().decompress
-        parcels, spans = [], []
-        for row in arrived.to_pylist():
+def _encode(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
+    compress, rows, size = zstandard.ZstdCompressor().compress, [], 0
+    for parcel in parcels:
+        numbers = compress(parcel.numbers.astype("<i8").tobytes())
+        text = None if parcel.text is None else compress(parcel.text)
+        rows.append({"bucket": parcel.bucket, "numbers": numbers, "text": text})
+        size += len(numbers) + len(text or b"")
+        if size > _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _PARCEL)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, _PARCEL)
+
+
+def _decode(batches: Iterable[pa.RecordBatch], fields: int) -> Iterator[Parcel]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for row in batch.to_pylist():
             numbers = np.frombuffer(decompress(row["numbers"]), "<i8")
             if row["text"] is None:
-                spans.append(numbers.reshape(len(_SPAN_COLUMNS), -1))
+                yield Parcel(row["bucket"], numbers.reshape(len(_SPAN_COLUMNS), -1))
             else:
-                text = decompress(row["text"])
-                parcels.append(Parcel(row["bucket"], numbers.reshape(fields, -1), text))
-        if parcels:
-            spans.append(search(parcels))
-        return pa.table(list(np.hstack(spans)), names=_SPAN_COLUMNS)
-
-    rows = docs.select(*row_key(), "text")
-    sent = rows.mapInArrow(send, "bucket long, numbers binary, text binary")
+                yield Parcel(row["bucket"], numbers.reshape(fields, -1), decompress(row["text"]))
+
+
+def open_bucket(method: Method, parcels: Iterable[Parcel], load_bytes: float) -> Iterator[Parcel]:
+    """A bucket's spans or, if it holds over `load_bytes` of text, its windows addressed anew."""
+    load, size, finer = [], 0, None
+    for parcel in parcels:
+        if parcel.text is None:
+            yield parcel
+            continue
+        load.append(parcel)
+        size += len(parcel.text)
+        if size > load_bytes:
+            finer = finer or method.refined(load)
+            yield from finer.repack(load)
+            load, size = [], 0
+    if load and finer:
+        yield from finer.repack(load)
+    elif load:
+        yield Parcel(load[0].bucket, method.search(load))
+
+
+def find_spans(docs: DataFrame, method: Method) -> DataFrame:
+    """Per `ROW_KEY`, the merged `spans` that the senders and the buckets find, stored."""
+    load_bytes = MAX_LOAD_BYTES
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _encode(method.pack(batches))
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _encode(open_bucket(method, _decode(batches, method.fields), load_bytes))
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spans in open_bucket(method, _decode(batches, method.fields), math.inf):
+            yield pa.record_batch(list(spans.numbers), names=_SPAN_COLUMNS)
+
+    sent = docs.select(*row_key(), "text").mapInArrow(send, _PARCEL_DDL)
+    # A retried task may choose other minimisers. Storing its output makes one choice final.
+    relayed = materialize(sent.groupBy("bucket").applyInArrow(relay, _PARCEL_DDL))
     schema = ", ".join(f"{name} long" for name in _SPAN_COLUMNS)
-    return merge_spans(sent.groupBy("bucket").applyInArrow(receive, schema))
+    return supersede(relayed, merge_spans(relayed.groupBy("bucket").applyInArrow(receive, schema)))

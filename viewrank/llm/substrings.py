@@ -6,7 +6,8 @@ and resource-frugal k-mer counting", 2015).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
@@ -82,10 +83,16 @@ class Lines:
         return seen
 
 
+def _unpack(parcels: list[Parcel]) -> tuple[np.ndarray, Lines]:
+    numbers = np.hstack([parcel.numbers for parcel in parcels])
+    return numbers, Lines(b"".join(parcel.text for parcel in parcels))
+
+
 @dataclass(frozen=True)
 class SuperKmers:
     """Both sides of the exchange. A parcel has a line, a row key and a start per super-k-mer."""
 
+    fields: ClassVar[int] = 3
     window_words: int
     minimiser_words: int
     buckets: int
@@ -102,13 +109,25 @@ class SuperKmers:
         keys, distinct = np.unique(keys, axis=1, return_index=True)
         texts = [Lines.line_of(text) for text in as_bytes(docs["text"].take(distinct))]
         keys, lines = keys[:, list(map(bool, texts))], Lines(b"".join(texts))
+        return self._address(keys, np.zeros(keys.shape[1], np.int64), lines)
+
+    def refined(self, load: list[Parcel]) -> Self:
+        """Every window is its own minimiser, so that only equal windows are bound to meet."""
+        return replace(self, minimiser_words=self.window_words)
+
+    def repack(self, load: list[Parcel]) -> Iterator[Parcel]:
+        """Cut the super-k-mers of some parcels by this method's minimisers."""
+        numbers, lines = _unpack(load)
+        return self._address(numbers[:-1], numbers[-1], lines)
 
+    def _address(self, keys: np.ndarray, offsets: np.ndarray, lines: Lines) -> Iterator[Parcel]:
+        """The parcels for lines that begin at word `offsets` of the rows with these `keys`."""
         ranks = self.order.ranks(lines.gram_hashes(self.minimiser_words))
         owners, windows = lines.windows(self.window_words)
         minimisers = sliding_min(ranks, self.window_words - self.minimiser_words + 1)[windows]
         first, last = run_edges(owners, minimisers)
         owners, starts, stops = owners[first], windows[first], windows[last] + self.window_words
-        origins = lines.first_words[owners]
+        origins = lines.first_words[owners] - offsets[owners]
         spans = np.vstack([keys[:, owners], starts - origins, stops - origins])
 
         # Later copies are settled here, so a passage of countless documents leaves a chunk once.
@@ -125,8 +144,7 @@ class SuperKmers:
 
     def search(self, parcels: list[Parcel]) -> np.ndarray:
         """The spans of a bucket's windows that also start in a document with a smaller id."""
-        ids, hashes, origins = np.hstack([parcel.numbers for parcel in parcels])
-        lines = Lines(b"".join(parcel.text for parcel in parcels))
+        (ids, hashes, origins), lines = _unpack(parcels)
         owners, windows = lines.windows(self.window_words)
         repeated = lines.seen_earlier(windows, windows + self.window_words, ids[owners])
         owners, windows = owners[repeated], windows[repeated]
@@ -160,7 +178,7 @@ def remove_repeated_windows(
     sample = Lines(b"".join(map(Lines.line_of, excerpts)))
     order = GramOrder([sample.gram_hashes(minimiser_words)])
     method = SuperKmers(window_words, minimiser_words, buckets, order)
-    marked = attach(docs, find_spans(numbered, method.pack, method.search, fields=3))
+    marked = attach(docs, find_spans(numbered, method))
 
     touched, words = F.col("spans").isNotNull(), F.col("words")
     kept = F.transform(

@@ -14,10 +14,10 @@ import math
 from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, chain
 from operator import attrgetter
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 from viewrank.functions.columns import once
 from viewrank.llm.arrays import as_bytes, run_edges, sliding_min
 from viewrank.llm.corpus import ROW_KEY, attach, or_empty
-from viewrank.llm.exchange import GramOrder, Parcel, find_spans, size_up
+from viewrank.llm.exchange import EXCERPTS, GramOrder, Parcel, find_spans, size_up
 from viewrank.llm.spans import covered, gaps, or_no_spans
 from viewrank.llm.string_merge import Entry, common_prefix, front_code, merge_runs
 
@@ -49,6 +49,11 @@ class Suffix(NamedTuple):
     position: int
     after: bytes
 
+    @property
+    def text(self) -> bytes:
+        """All its bytes, as they stand in the row."""
+        return self.before[::-1] + self.after
+
 
 # Two suffixes, and the numbers of bytes that they share before and after their starts.
 Match = tuple[Suffix, Suffix, int, int]
@@ -124,6 +129,10 @@ def _read_run(parcel: Parcel) -> Iterator[Entry]:
         yield shared, after, Suffix(text[start:middle][::-1], *origin, after)
 
 
+def _unpack(parcels: list[Parcel]) -> Iterator[Suffix]:
+    return (suffix for parcel in parcels for _, _, suffix in _read_run(parcel))
+
+
 @dataclass(frozen=True)
 class SuffixSort:
     """Both sides of the exchange.
@@ -132,6 +141,7 @@ class SuffixSort:
     that needs more buckets than the sample gives splitters deals each range into `lanes` by hash.
     """
 
+    fields: ClassVar[int] = 6
     min_bytes: int
     gram_bytes: int
     order: GramOrder
@@ -196,6 +206,22 @@ class SuffixSort:
         for run in batched(suffixes(), _SUFFIXES_PER_RUN):
             yield from self._pack_run(run)
 
+    def refined(self, load: list[Parcel]) -> Self:
+        """The grams that are common in a flooded bucket come last, so their surroundings decide."""
+        texts = [suffix.text for suffix in _unpack(load)]
+        sample = texts[:: len(texts) // EXCERPTS + 1]
+        return replace(self, order=GramOrder(gram_hashes(text, self.gram_bytes) for text in sample))
+
+    def repack(self, load: list[Parcel]) -> Iterator[Parcel]:
+        """Choose suffixes for the windows of some parcels by this method's minimisers."""
+        suffixes = (
+            new._replace(position=old.position - len(old.before) + new.position)
+            for old in _unpack(load)
+            for new in self._sample_suffixes(old.row_id, old.row_hash, old.text)
+        )
+        for run in batched(suffixes, _SUFFIXES_PER_RUN):
+            yield from self._pack_run(run)
+
     def search(self, parcels: list[Parcel]) -> np.ndarray:
         """Merge the runs of one range, and give the spans that its matches cover."""
         ordered = merge_runs([_read_run(parcel) for parcel in parcels])
@@ -217,7 +243,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     if not 1 <= min_bytes <= longest:
         raise ValueError(f"min_bytes must be from 1 to {longest}")
     method = SuffixSort.plan(min_bytes, *size_up(docs))
-    marked = attach(docs, find_spans(docs, method.pack, method.search, fields=6))
+    marked = attach(docs, find_spans(docs, method))
 
     # Only strings can be joined from an array. Casts between them and binary change no byte.
     whole = F.col("kept")
