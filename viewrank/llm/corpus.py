@@ -11,6 +11,8 @@ from viewrank.sources.scratch import materialize
 WORD = r"\S+"
 # Ids may be null or repeated, so findings name their document by its id and a hash of the row.
 ROW_KEY = ("row_id", "row_hash")
+# A sieve is a bitmap of 2**_SIEVE_BITS rows of 64 bits at most, however many hashes are wanted.
+_SIEVE_BITS = 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -46,15 +48,30 @@ def row_key() -> list[Column]:
     ]
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, hashed: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose 64-bit column `hashed` is wanted, and some more, found without moving any.
+
+    With `left_anti`, all the other rows.
+    """
+    cell = F.shiftrightunsigned(hashed, 64 - _SIEVE_BITS)
+    place = F.col(hashed).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    passes = (bitmap["cell"] == cell) & (F.getbit(bitmap["bits"], place) == 1)
+    return rows.join(F.broadcast(bitmap), passes, how)
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents with the columns of `findings`, which has at most one row per `ROW_KEY`.
+    """The documents with the columns of stored `findings`, which have at most a row per `ROW_KEY`.
 
-    Those columns are null where nothing was found, and replace any of the same name. The findings
-    should be stored: Spark may then free the shuffles behind them, and it leaves a join whose
-    oversized partitions adaptive execution can split.
+    Those columns are null where nothing was found, and replace any of the same name. Texts that a
+    sieve shows to have no finding are not shuffled. The others go through a join whose oversized
+    partitions adaptive execution can split.
     """
     keyed = docs.drop(*findings.columns).select("*", *row_key())
-    return keyed.join(findings, list(ROW_KEY), "left").drop(*ROW_KEY)
+    joined = sieve(keyed, findings, "row_hash").join(findings, list(ROW_KEY), "left")
+    spared = sieve(keyed, findings, "row_hash", "left_anti")
+    return joined.unionByName(spared, allowMissingColumns=True).drop(*ROW_KEY)
 
 
 def sample_labels(labels: DataFrame, name: str, most: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.functions.columns import once
-from viewrank.llm.corpus import ROW_KEY, attach, lower_ascii, row_key, split_words
+from viewrank.llm.corpus import ROW_KEY, attach, lower_ascii, row_key, sieve, split_words
 from viewrank.llm.spans import covered, merge_spans, or_no_spans
 from viewrank.operators.joins import join_lookup
 from viewrank.sources.scratch import materialize
@@ -17,8 +17,6 @@ from viewrank.sources.scratch import materialize
 # Everything but ASCII controls, spaces and punctuation. They are listed one by one, which Java
 # matches several times faster than a negated union of ranges.
 _WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
-# A sieve is a bitmap of 2**_SIEVE_BITS rows of 64 bits at most, whatever the benchmark's size.
-_SIEVE_BITS = 20
 
 
 def _folded() -> Column:
@@ -37,16 +35,6 @@ def _positions(width: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0))))
 
 
-def _sieve(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose `shingle` is wanted, and a few more, found without moving any."""
-    cell = F.shiftrightunsigned("shingle", 64 - _SIEVE_BITS).alias("cell")
-    place = F.col("shingle").bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    bitmap = wanted.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
-    passing = shingles.select("*", cell).join(F.broadcast(bitmap), "cell")
-    return passing.where(F.getbit("bits", place) == 1).drop("cell", "bits")
-
-
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
     words = once(split_words(lower_ascii("text"), _WORD)).alias("words")
     worded = items.select("item_id", words).where(F.size("words") > 0)
@@ -76,7 +64,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame, size: int, shingle_words:
         .withColumn("shingle", F.explode(_shingle(F.col("position"), widths)))
     )
 
-    sightings = _sieve(shingles, sets).select("shingle").unionByName(sets.select("shingle"))
+    in_docs = sieve(shingles, sets, "shingle").select("shingle")
+    sightings = in_docs.unionByName(sets.select("shingle"))
     rarity = materialize(sightings.groupBy("shingle").count())
     prefixes = materialize(
         join_lookup(sets, rarity, ["shingle"], spread_by=["words"])
@@ -87,7 +76,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, size: int, shingle_words:
 
     # A candidate keeps only the words around it, in case the prefixes are too many to broadcast.
     origin = F.greatest(F.col("position") - size, F.lit(0))
-    candidates = _sieve(shingles, prefixes).select(
+    candidates = sieve(shingles, prefixes, "shingle").select(
         "key.*",
         "shingle",
         "position",
