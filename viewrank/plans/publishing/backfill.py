@@ -18,7 +18,13 @@ from viewrank.operators.audience import (
 )
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import SHOW, filter_period, join_log, markets_of
-from viewrank.operators.ranks import most_watched_first, page_of, pages_up_to, top_n
+from viewrank.operators.ranks import (
+    early_cut_limit,
+    most_watched_first,
+    page_of,
+    pages_up_to,
+    top_n,
+)
 from viewrank.plans.inputs import read_plays
 from viewrank.plans.publishing.jobs import check_jobs, run_summary, run_table
 from viewrank.plans.publishing.store import encode_lists, ranking_store
@@ -57,11 +63,25 @@ def _wanted_plays(plays: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFra
     return wanted, slices, depth
 
 
+def _rank_to_depth(metrics: DataFrame, slices: DataFrame, longest: int) -> DataFrame:
+    """Rank each slice at least to its `depth`. One very long list sorts no slice but its own."""
+    short = early_cut_limit(metrics)
+    if longest <= short:
+        return top_n(metrics, SLICE, most_watched_first(), longest)
+    stored, deep = materialize(metrics), slices.where(F.col("depth") > short)
+
+    def ranked(how: str, limit: int) -> DataFrame:
+        chosen = join_lookup(stored, deep, SLICE, how, spread_by=SHOW)
+        return top_n(chosen, SLICE, most_watched_first(), limit)
+
+    return ranked("left_anti", short).unionByName(ranked("left_semi", longest))
+
+
 def rank_slices(plays: DataFrame, jobs: DataFrame) -> DataFrame:
     """The ranking rows of every slice that a job asks for."""
     wanted, slices, depth = _wanted_plays(plays, jobs)
     metrics = audience_metrics_by_period(wanted, slices, ["market", *SHOW])
-    ranked = top_n(metrics, SLICE, most_watched_first(), depth)
+    ranked = _rank_to_depth(metrics, slices, depth)
     asked = join_lookup(ranked, slices, SLICE, spread_by=["rank"])
     return materialize(asked.where(F.col("rank") <= F.col("depth")).drop("depth"))
 
