@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from viewrank.functions.columns import ColumnOrName
 from viewrank.functions.durations import seconds_to_minutes
+from viewrank.functions.keys import GLOBAL
 from viewrank.functions.times import day_of, microseconds, start_of
 from viewrank.operators.joins import join_lookup, join_periods
 
@@ -68,6 +69,25 @@ def audience_metrics(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     return in_minutes(count_ids(plays, keys, AUDIENCE_IDS, ["seconds"]))
 
 
+def audience_metrics_by_market(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`audience_metrics` per group in each `market`: the plays' own, and 'global' for all.
+
+    An id crosses the shuffle once per group, with the set of its markets, and is unfolded after
+    it. The seconds add up per market, so they travel as a third kind of id, the market itself.
+    """
+    ids = {**AUDIENCE_IDS, "markets": F.col("dma_id").cast("string")}
+    markets = F.collect_set(F.nullifzero("dma_id")).cast("array<string>").alias("markets")
+    seconds = F.sum(F.when(F.col("kind") == len(AUDIENCE_IDS), F.col("seconds"))).alias("seconds")
+    return in_minutes(
+        stack_ids(plays, [*keys, "dma_id", "seconds"], ids)
+        .groupBy("id", "kind", *keys)
+        .agg(markets, seconds)
+        .withColumn("market", F.explode(F.array_prepend("markets", GLOBAL)))
+        .groupBy(*keys, "market")
+        .agg(*id_counts(AUDIENCE_IDS, ["seconds"]))
+    )
+
+
 def _with_step(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Add `step`, the last midnight or period edge at or before the row's start.
 

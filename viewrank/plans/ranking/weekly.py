@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.payloads import DEFAULT_LENGTH
-from viewrank.operators.audience import METRICS, audience_metrics, count_viewers
+from viewrank.operators.audience import METRICS, audience_metrics_by_market, count_viewers
 from viewrank.operators.plays import SHOW, by_market, by_week
 from viewrank.operators.ranks import most_watched_first, top_n
 from viewrank.plans.inputs import read_plays
@@ -15,7 +15,8 @@ CHART = ("week_start", "market")
 
 def weekly_metrics(plays: DataFrame) -> DataFrame:
     """Viewers, sessions and minutes of every show, per week and market."""
-    return audience_metrics(by_market(by_week(plays)), [*CHART, *SHOW])
+    metrics = audience_metrics_by_market(by_week(plays), ["week_start", *SHOW])
+    return metrics.select(*CHART, *SHOW, *METRICS)
 
 
 def rank_weeks(metrics: DataFrame, limit: int = DEFAULT_LENGTH) -> DataFrame:
@@ -25,7 +26,7 @@ def rank_weeks(metrics: DataFrame, limit: int = DEFAULT_LENGTH) -> DataFrame:
 
 
 def weekly_charts(plays: DataFrame, limit: int = DEFAULT_LENGTH) -> DataFrame:
-    """The same lists as `rank_weeks`, at half the shuffle, for callers that need only viewers."""
+    """The same lists as `rank_weeks`, more cheaply, for callers that need only viewers."""
     viewers = count_viewers(by_market(by_week(plays)), *CHART, *SHOW)
     return top_n(viewers, CHART, most_watched_first(), limit)
 
