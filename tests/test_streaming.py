@@ -212,6 +212,21 @@ def test_streams_follow_the_tables_of_other_jobs(spark, tmp_path, output_dir):
     assert_same_rows(charts.select("show_id", "duration_minutes"), [(2, 2.0), (1, 1.0)])
 
 
+def test_requests_meet_ingested_plays_under_the_current_address_list(spark, tmp_path, output_dir):
+    asked = {"request_id": 1, "requested_at": at("2024-01-01 23:50"), "device_id": "a"}
+    data_dir = write_tables(tmp_path, context_requests=[{**asked, "is_localized": False}])
+    for content, start, addresses, expected in [
+        (1, "2024-01-02 00:20", [], (1, 1, at("2024-01-02 00:20"), 1)),
+        (2, "2024-01-01 23:55", [], (1, 2, at("2024-01-01 23:55"), 2)),
+        (3, "2024-01-01 23:51", [("desk",)], (1, 2, at("2024-01-01 23:55"), 2)),
+    ]:
+        delivered_twice = [play("a", content, start, device_ip="desk")] * 2
+        write_tables(data_dir, playback_log=delivered_twice, excluded_ips=addresses)
+        streaming.stream_ingest_log(spark, data_dir, output_dir)
+        outcomes = streaming.stream_request_to_play(spark, f"{output_dir},{data_dir}", output_dir)
+        assert_same_rows(outcomes, [expected])
+
+
 def test_calls_rank_the_log_as_it_stood_and_the_last_full_list_wins(spark, tmp_path, output_dir):
     late = [play(device, 2, "2024-01-02", loaded_at=at("2024-01-05")) for device in "ab"]
     calls = [

@@ -1,17 +1,21 @@
 """Output tables and scratch space: what survives a crash, and what is never removed."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, shows, write_tables
 from tests.comparison import assert_same_rows
 from tests.sessions import crash_before_commit, session_settings
+from viewrank.functions.times import MINUTE, cell_start, day_of
 from viewrank.plans.warehouse.edits import catalog_table
-from viewrank.sources import tables
+from viewrank.sources import slots, tables
 from viewrank.sources.files import read_table, stream_table
 from viewrank.sources.folders import Folder
 from viewrank.sources.scratch import materialize, scratch_scope, shared_folder
@@ -166,3 +170,38 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.fixture
+def timed(spark, output_dir):
+    schema = "minute bigint, time timestamp_ntz, day date"
+    return Table(spark, output_dir, schema, day_column="day", time_column="time")
+
+
+def at_minutes(spark, minutes):
+    rows = spark.range(1).select(F.explode(F.lit(list(minutes))).alias("minute"))
+    times = rows.withColumn("time", cell_start(F.col("minute").cast("bigint"), MINUTE))
+    return times.withColumn("day", day_of("time"))
+
+
+def minutes_near(table, *minutes):
+    found = table.read_near(at_minutes(table.spark, minutes), "time", "time")
+    assert found.columns == ["minute", "time", "day"]
+    return {row.minute for row in found.collect()}
+
+
+def test_a_late_row_reads_only_its_part_of_a_day_from_sorted_files(spark, timed, monkeypatch):
+    timed.append(at_minutes(spark, [*range(200, -50, -5), None]))
+    (first_day,) = Path(timed.path).glob("data/*/day=1970-01-01/*.parquet")
+    stored = pq.ParquetFile(first_day).read()[slots.SLOT].to_pylist()
+    assert stored == sorted(stored)
+    assert minutes_near(timed, -1, 10, 39, 200) == {-10, -5, 10, 15, 30, 35, 200}
+    assert minutes_near(timed, None, 5000) == {None}
+    monkeypatch.setattr(slots, "MAX_SKIPPED_GAPS", 1)
+    assert minutes_near(timed, 10, 39, 200) == {10, 15, 20, 25, 30, 35, 200}
+
+
+def test_rows_written_without_slots_are_still_found_by_time(spark, timed):
+    replace(timed, time_column=None).append(at_minutes(spark, [0, 100]))
+    timed.append(at_minutes(spark, [1, 101]))
+    assert minutes_near(timed, 5) == {0, 100, 1}

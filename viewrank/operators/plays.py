@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.durations import cast_duration
 from viewrank.functions.keys import GLOBAL
-from viewrank.functions.times import Moment, day_of, end_of, moment, start_of, week_of
+from viewrank.functions.times import Moment, day_of, end_of, moment, week_of
 from viewrank.operators.joins import join_lookup
 
 # The event code that rankings count.
 PLAY_EVENT = 1000
 # A ranking row is one id and title. A show catalogued under two titles makes two rows.
 SHOW = ("show_id", "show_title")
-# Up to this many time ranges are also pushed into the scan, to skip row groups by their statistics.
-MAX_PUSHED_RANGES = 64
 
 
 def is_play(event_type: int = PLAY_EVENT) -> Column:
@@ -50,15 +48,10 @@ def filter_period(rows: DataFrame, start: Moment, end: Moment) -> DataFrame:
 
 def filter_days(rows: DataFrame, days: Collection[date | None], length: int = 1) -> DataFrame:
     """Keep rows that start within `length` days from one of `days`; None keeps those without."""
-    start, day = F.col("playback_start"), _play_day(rows)
+    day = _play_day(rows)
     firsts, undated = [first for first in days if first is not None], F.lit(None in days)
     by_day = [F.date_sub(day, back).isin(firsts) for back in range(length)]
-    chosen = rows.where(reduce(or_, by_day, day.isNull() & undated))
-    if len(firsts) > MAX_PUSHED_RANGES:
-        return chosen
-    bounds = [(moment(first), start_of(F.date_add(F.lit(first), length))) for first in firsts]
-    by_range = [(start >= lower) & (start < upper) for lower, upper in bounds]
-    return chosen.where(reduce(or_, by_range, start.isNull() & undated))
+    return rows.where(reduce(or_, by_day, day.isNull() & undated))
 
 
 def filter_market(rows: DataFrame, dma_id: int | None) -> DataFrame:

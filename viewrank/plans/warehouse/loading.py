@@ -25,8 +25,9 @@ DATED_LOG_SCHEMA = f"{ddl('playback_log')}, play_day date"
 
 
 def log_table(spark: SparkSession, output_dir: str) -> Table:
-    """The playback log in an output folder, by day of playback."""
-    return Table(spark, f"{output_dir}/playback_log", DATED_LOG_SCHEMA, day_column="play_day")
+    """The playback log in an output folder, by day and time of playback."""
+    layout = {"day_column": "play_day", "time_column": "playback_start"}
+    return Table(spark, f"{output_dir}/playback_log", DATED_LOG_SCHEMA, **layout)
 
 
 def row_status() -> Column:

@@ -20,12 +20,14 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewrank.functions.columns import ColumnOrName
 from viewrank.operators.joins import join_lookup
 from viewrank.sources.folders import Folder
+from viewrank.sources.slots import SLOT, day_of_slot, in_slots, slot_of, touched_slots
 
 logger = logging.getLogger(__name__)
 
@@ -105,6 +107,8 @@ class Table:
     With both, a key must always fall on the same day. The writing methods take columns by name,
     and a column that the rows lack is null. Their keyword arguments are JSON values that are added
     to `progress` in the same commit as the rows.
+
+    A table without a key may name the `time_column` whose date its day is, for `read_near`.
     """
 
     spark: SparkSession
@@ -112,6 +116,7 @@ class Table:
     schema: str
     key: Sequence[str] = ()
     day_column: str | None = None
+    time_column: str | None = None
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> "Table | None":
@@ -136,6 +141,15 @@ class Table:
         folders = self._latest().folders
         return self._read(folders if days is None else [*filter(_holds_any(days), folders)], among)
 
+    def read_near(self, rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> DataFrame:
+        """At least the stored rows from time `first` to time `last` of any of `rows`.
+
+        Null times ask for the rows without one. Other days and most other times are not read.
+        """
+        slots = touched_slots(rows, first, last)
+        on_their_days = _holds_any([day_of_slot(slot) for slot in slots])
+        return self._read([*filter(on_their_days, self._latest().folders)], near=in_slots(slots))
+
     def stream_commits(self) -> DataFrame:
         """A stream with one row per commit, for `added_by`."""
         return self.spark.readStream.text(f"{self.path}/commits")
@@ -183,16 +197,21 @@ class Table:
         stored = [folder for write in data.names() for folder in self._folders_of(write)]
         return [f"{data.path}/{folder}" for folder in stored if folder not in live]
 
-    def _read(self, folders: list[str], among: DataFrame | None = None) -> DataFrame:
+    def _read(
+        self, folders: list[str], among: DataFrame | None = None, near: Column | None = None
+    ) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(
                 [F.lit(None).cast(item.dataType).alias(item.name) for item in self._fields()]
             )
+        slot = "" if near is None else f", {SLOT} bigint"
         rows = (
-            self.spark.read.schema(f"{self.schema}, removed boolean, write string")
+            self.spark.read.schema(f"{self.schema}, removed boolean, write string{slot}")
             .option("basePath", f"{self.path}/data")
             .parquet(*[f"{self.path}/data/{folder}" for folder in folders])
         )
+        if near is not None:
+            rows = rows.where(near)
         if among is not None:
             wanted = F.struct(*among.columns).alias("wanted")
             keys, spread_by = among.select(wanted).distinct(), [*self.key, "wanted"]
@@ -238,7 +257,11 @@ class Table:
         writer = rows.write
         if self.day_column:
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
+            rows = rows.hint("rebalance", self.day_column)
+            if self.time_column:
+                slotted = rows.withColumn(SLOT, slot_of(self.time_column))
+                rows = slotted.sortWithinPartitions(self.day_column, SLOT)
+            writer = rows.write.partitionBy(self.day_column)
         writer.parquet(f"{self.path}/data/{write}")
 
         written = self._folders_of(write)

@@ -12,11 +12,10 @@ from viewrank.functions.columns import nulls_last
 from viewrank.functions.times import MINUTE, cell_of, cell_start, day_of, seconds
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import identified
-from viewrank.sources.files import stream_table
 from viewrank.sources.scratch import materialize, new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.inputs import stream_counted_rows
-from viewrank.streaming.runner import Batch, distinct_days, run_stream
+from viewrank.streaming.inputs import follow_counted_rows, follow_table
+from viewrank.streaming.runner import Batch, Feed, run_stream
 
 WAIT_SECONDS = 30 * MINUTE
 DEVICE_CELL = ("device_id", "cell")
@@ -59,24 +58,33 @@ def _read_cells(timeline: Table, around: DataFrame, offset: int) -> DataFrame:
     """The timeline in the cells of the rows `around`, and in those `offset` cells away."""
     nearby = F.explode(F.array("cell", F.col("cell") + offset)).alias("cell")
     cells = _with_cell(around).select("device_id", nearby)
-    days = distinct_days(cells, day_of(cell_start("cell", WAIT_SECONDS)))
-    stored = _with_cell(timeline.read(days))
+    start = cell_start("cell", WAIT_SECONDS)
+    stored = _with_cell(timeline.read_near(cells, start, start + seconds(WAIT_SECONDS - 1)))
     spread_by = ["time", "request_id"]
     return join_lookup(stored, cells.distinct(), DEVICE_CELL, "left_semi", spread_by=spread_by)
 
 
-def follow_conversions(requests: DataFrame, rows: DataFrame, output_dir: str) -> Table:
+def _asked(requests: DataFrame) -> DataFrame:
+    return requests.select("device_id", F.col("requested_at").alias("time"), "request_id")
+
+
+def _played(rows: DataFrame) -> DataFrame:
+    return identified(rows).select("device_id", F.col("playback_start").alias("time"), "content_id")
+
+
+def follow_conversions(requests: Feed, rows: Feed, output_dir: str) -> Table:
     """Keep each streamed request's outcome against streamed counted rows; return their table.
 
     A request is answered at once, and again whenever a late play lands near it.
     """
-    spark = requests.sparkSession
+    spark = requests.spark
     timeline = Table(
         spark,
         f"{output_dir}/timeline",
         "device_id string, time timestamp_ntz, request_id bigint, content_id bigint, "
         "plays bigint, day date",
         day_column="day",
+        time_column="time",
     )
     outcomes = Table(
         spark,
@@ -98,11 +106,7 @@ def follow_conversions(requests: DataFrame, rows: DataFrame, output_dir: str) ->
             plays = _read_cells(timeline, affected, 1).where(~is_request)
             outcomes.upsert(match_requests(affected, plays), **batch.progress)
 
-    asked = requests.select("device_id", F.col("requested_at").alias("time"), "request_id")
-    start = F.col("playback_start").alias("time")
-    played = identified(rows).select("device_id", start, "content_id")
-    both = asked.unionByName(played, allowMissingColumns=True)
-    run_stream(both, "conversions", output_dir, match)
+    run_stream(requests.then(_asked).union(rows.then(_played)), "conversions", output_dir, match)
     return outcomes
 
 
@@ -110,7 +114,7 @@ def stream_request_to_play(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match streamed context requests with the plays that follow within 30 minutes."""
-    requests = stream_table(spark, data_dir, "context_requests")
-    rows = stream_counted_rows(spark, data_dir)
+    requests = follow_table(spark, data_dir, "context_requests")
+    rows = follow_counted_rows(spark, data_dir)
     outcomes = follow_conversions(requests, rows, output_dir or new_folder(spark, "conversions"))
     return outcomes.read().drop("day")

@@ -10,7 +10,7 @@ from viewrank.sources.files import stream_table
 from viewrank.sources.schemas import EVENT_COLUMNS
 from viewrank.sources.scratch import new_folder
 from viewrank.sources.tables import Table
-from viewrank.streaming.runner import Batch, distinct_days, run_stream
+from viewrank.streaming.runner import Batch, run_stream
 
 
 def _match_events(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
@@ -21,8 +21,8 @@ def _match_events(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
 def land_events(log: DataFrame, output_dir: str) -> Table:
     """Append the events of a streamed log that are not there yet, and return their table.
 
-    The table is its own memory. A copy has the day of its original, so a batch looks only at the
-    days that it touches, however late it is, and no second copy of the log is kept as state.
+    The table is its own memory. A copy starts when its original does, so a batch looks only at the
+    times that it touches, however late it is, and no second copy of the log is kept as state.
     """
     events = log_table(log.sparkSession, output_dir)
     play_day = day_of("playback_start")
@@ -31,8 +31,8 @@ def land_events(log: DataFrame, output_dir: str) -> Table:
         if not batch.is_due(events):
             return
         delivered = batch.rows.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
-        # Narrowing the stored days to the batch first lets a small batch avoid shuffling them.
-        stored = events.read(distinct_days(batch.rows, play_day))
+        # Narrowing the stored rows to the batch first lets a small batch avoid shuffling them.
+        stored = events.read_near(batch.rows, "playback_start", "playback_start")
         known = _match_events(stored, delivered, "left_semi")
         new = _match_events(delivered, known, "left_anti")
         events.append(new.withColumn("play_day", play_day), **batch.progress)

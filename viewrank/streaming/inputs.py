@@ -31,9 +31,3 @@ def follow_counted_rows(spark: SparkSession, data_dir: str) -> Feed:
     return follow_table(spark, data_dir, "playback_log").then(
         lambda log: counted_rows(log, read_table(spark, data_dir, "excluded_ips"))
     )
-
-
-def stream_counted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows as a plain stream, which can be united with other streams."""
-    log = stream_table(spark, data_dir, "playback_log")
-    return counted_rows(log, read_table(spark, data_dir, "excluded_ips"))

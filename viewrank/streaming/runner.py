@@ -39,12 +39,27 @@ class Feed:
         """This feed with one more step."""
         return Feed(self.stream, (*self.steps, step))
 
+    def union(self, other: "Feed") -> "Feed":
+        """Both feeds as one, each through its own steps. A column that one lacks is null."""
+        ours = self.stream.selectExpr("struct(*) AS ours")
+        theirs = other.stream.selectExpr("struct(*) AS theirs")
+
+        def through_own_steps(arrived: DataFrame) -> DataFrame:
+            first = self._through_steps(arrived.where("ours IS NOT NULL").select("ours.*"))
+            second = other._through_steps(arrived.where("theirs IS NOT NULL").select("theirs.*"))
+            return first.unionByName(second, allowMissingColumns=True)
+
+        return Feed(ours.unionByName(theirs, allowMissingColumns=True)).then(through_own_steps)
+
     def store(self, arrived: DataFrame) -> DataFrame:
         """The stored rows of one batch."""
         rows = materialize(arrived, self.spark)
+        return materialize(self._through_steps(rows)) if self.steps else rows
+
+    def _through_steps(self, rows: DataFrame) -> DataFrame:
         for step in self.steps:
             rows = step(rows)
-        return materialize(rows) if self.steps else rows
+        return rows
 
 
 @dataclass(frozen=True)
