@@ -2,13 +2,14 @@
 
 import math
 from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import cluttered
 from tests.sessions import as_if_large
-from viewrank.llm.license_templates import PROPRIETARY, WORDINGS
+from viewrank.llm.license_templates import FULL_TEXTS, PROPRIETARY, WORDINGS
 from viewrank.llm.licenses import UNKNOWN, scan_licenses
 
 FILES = "doc_id long, path string, text string"
@@ -50,6 +51,29 @@ def test_files_have_their_own_licence_or_the_nearest_above(spark, large):
         assert_same_rows(found, [(path, *verdict) for path, _, *verdict in TREE])
 
 
+def published(package):
+    return (Path(__file__).parent / "license_files" / f"{package}.txt").read_text()
+
+
+def as_header(text):
+    return "".join(f"# {line}\n" for line in text.splitlines()) + "\nimport os\n"
+
+
+def test_full_texts_are_told_apart_as_licence_files_and_as_headers(spark):
+    texts = [(name, f"Copyright 2020 A. Nobody\n\n{text}") for name, text in FULL_TEXTS.items()]
+    third_clause_apart = published("py4j").replace("\n\n- Redistributions", "\n- Redistributions")
+    for text in (published("zstandard"), published("py4j"), third_clause_apart):
+        texts.append(("BSD-3-Clause", text))
+    tree = [
+        (f"{number}/{file}", content, name)
+        for number, (name, text) in enumerate(texts)
+        for file, content in [("LICENSE", text), ("src/x.c", "int x;"), ("y.py", as_header(text))]
+    ]
+    found = scan_licenses(cluttered(spark, [(None, *row[:2]) for row in tree], FILES)).collect()
+    assert {row.path: row.license for row in found} == {path: name for path, _, name in tree}
+    assert min(row.cosine for row in found) > 0.9
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors_and_the_root_hands_it_down(spark):
     files = cluttered(spark, [(1, "LICENSE", "license free free now"), (2, "a/b", "")], FILES)
     # With the SPDX tag there are two templates: both have "license", one "free", none "now".

@@ -1,4 +1,6 @@
-"""The usual notices, titles and key clauses of common licences, under their SPDX identifiers."""
+"""The full texts, usual notices and titles of common licences, under their SPDX identifiers."""
+
+from importlib.resources import files
 
 PROPRIETARY = "LicenseRef-All-Rights-Reserved"
 
@@ -17,6 +19,7 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     return (
         f"Licensed under CC {code} 4.0.",
         f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"Creative Commons {name} 4.0 International Public License",
     )
 
 
@@ -34,8 +37,7 @@ _BSD_ENDORSEMENT = (
     "permission."
 )
 
-# Public wordings of each licence. Its SPDX tag is a wording too, and is added when they are used.
-WORDINGS: dict[str, tuple[str, ...]] = {
+_NOTICES: dict[str, tuple[str, ...]] = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
@@ -80,3 +82,35 @@ WORDINGS: dict[str, tuple[str, ...]] = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     PROPRIETARY: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }
+
+# Each licence's text in its usual layout, without a line for the holder of the copyright.
+FULL_TEXTS: dict[str, str] = {
+    name: file.read_text(encoding="utf-8")
+    for name in _NOTICES
+    if (file := files(__package__) / "license_texts" / f"{name}.txt").is_file()
+}
+
+# Public wordings of each licence. Its SPDX tag is a wording too, and is added when they are used.
+WORDINGS: dict[str, tuple[str, ...]] = _NOTICES | {
+    name: (text, *_NOTICES[name]) for name, text in FULL_TEXTS.items()
+}
+
+_END_OF_TERMS = "end of terms and conditions"
+
+# The words that open a full text inside a longer file, and those that may close it, best first.
+BOUNDS: dict[str, tuple[str, ...]] = {
+    "apache license version 2 0 january 2004": (_END_OF_TERMS,),
+    "redistribution and use in source and binary forms": ("possibility of such damage",),
+    "creative commons attribution sharealike 4 0 international public license by exercising": (
+        "processes of any jurisdiction or authority",
+    ),
+    "the laws of most jurisdictions throughout the world": ("this cc0 or use of the work",),
+    "gnu general public license version 2 june 1991": ("instead of this license", _END_OF_TERMS),
+    "gnu general public license version 3 29 june 2007": ("why not lgpl html", _END_OF_TERMS),
+    "permission to use copy modify and": ("performance of this software",),
+    "gnu lesser general public license version 2 1 february": ("all there is to it", _END_OF_TERMS),
+    "gnu lesser general public license version 3 29 june": ("choose that version for the library",),
+    "permission is hereby granted free of charge": ("dealings in the software",),
+    "mozilla public license version 2 0 1 definitions": ("as defined by the mozilla public",),
+    "this is free and unencumbered software": ("unlicense org", "dealings in the software"),
+}

@@ -10,12 +10,12 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from json import dumps
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions.columns import once
 from viewrank.llm.corpus import or_empty, split_words
-from viewrank.llm.license_templates import PROPRIETARY, WORDINGS
+from viewrank.llm.license_templates import BOUNDS, PROPRIETARY, WORDINGS
 from viewrank.operators.joins import join_lookup
 from viewrank.sources.scratch import materialize
 
@@ -23,6 +23,7 @@ UNKNOWN = "NOASSERTION"
 
 _CUE = r"licen[cs]|copyright|rights reserved|permission|redistribut|public domain"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser))?\z"
+_BORDERS = (r"\n", r"\n|\.\s", r"\n[ \t\r#*/]*\n")
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 # Words that introduce any licence alike.
 _FILLERS = ("a", "distributed", "is", "licensed", "of", "released", "the", "this", "under", "work")
@@ -31,16 +32,35 @@ _FILLERS = ("a", "distributed", "is", "licensed", "of", "released", "the", "this
 Wordings = Mapping[str, Sequence[str]]
 
 
+def _full_text_pattern() -> str:
+    """From a full text's opening to its close, across any layout but across no other opening."""
+
+    def loose(words: str) -> str:
+        return r"[\W_]+".join(words.split())
+
+    body = f"(?:(?!{'|'.join(map(loose, BOUNDS))}).)*?"
+    spans = [loose(first) + body + loose(last) for first, ends in BOUNDS.items() for last in ends]
+    return f"(?s){'|'.join(spans)}"
+
+
 def _passages(is_license_file: Column) -> Column:
-    """The lines, sentences and paragraphs of `text` that hold a cue, and a licence file whole."""
+    """Per section of `text`: its whole, then its lines, sentences and paragraphs that hold a cue.
+
+    Each full licence text is a section. Section 0 is the rest, and its whole is a licence file.
+    """
+    text, full_text = F.col("text"), F.lit(_full_text_pattern())
 
     def cued(pieces: Column) -> Column:
         return F.filter(pieces, lambda piece: piece.rlike(_CUE))
 
-    text = F.col("text")
-    pieces = [cued(F.split(text, border)) for border in (r"\n", r"\n|\.\s", r"\n[ \t\r#*/]*\n")]
-    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
-    return F.when(text.rlike(_CUE), F.array_distinct(F.concat(*pieces, whole)))
+    def of_section(section: Column, number: Column) -> Column:
+        pieces = [cued(F.split(section, border)) for border in _BORDERS]
+        whole = F.when(number > 0, section).when(is_license_file, text)
+        return F.concat(F.array(whole), F.array_distinct(F.concat(*pieces)))
+
+    rest = F.regexp_replace(text, full_text, F.lit("\n\n"))
+    sections = F.concat(F.array(rest), F.regexp_extract_all(text, full_text, 0))
+    return F.when(text.rlike(_CUE), F.transform(sections, of_section))
 
 
 def _postings(spark: SparkSession, wordings: Wordings) -> tuple[DataFrame, float]:
@@ -71,15 +91,30 @@ def _best_match(license_name: Column, cosine: Column) -> Column:
     return F.struct(grants, cosine.alias("cosine"), license_name.alias("license"))
 
 
+def _without_fragments(passages: DataFrame) -> DataFrame:
+    """Let a full text that matches speak for its pieces, which quote and name other licences.
+
+    A piece still counts if it matches more closely, a licence that the full text does not resemble.
+    """
+    is_full_text = (F.col("section") > 0) & (F.col("passage") == 0)
+    full = F.max(F.when(is_full_text, F.struct("match.cosine", "resembled")))
+    is_closer = F.col("match.cosine") > F.col("full.cosine")
+    is_foreign = ~F.array_contains("full.resembled", F.col("match.license"))
+    placed = passages.withColumn("full", full.over(Window.partitionBy("text_id", "section")))
+    return placed.where(is_full_text | F.col("full").isNull() | (is_closer & is_foreign))
+
+
 def _match_texts(texts: DataFrame, wordings: Wordings, least: float) -> DataFrame:
     """Per `text_id`, the best `match` among its `passages` with a cosine of `least` or more."""
     postings, unseen_idf = _postings(texts.sparkSession, wordings)
+    passage = ["text_id", "section", "passage"]
     terms = (
-        texts.select("text_id", F.posexplode("passages").alias("passage", "wording"))
+        texts.select("text_id", F.posexplode("passages").alias("section", "passages"))
+        .select("text_id", "section", F.posexplode("passages").alias("passage", "wording"))
         .distinct()
-        .select("text_id", "passage", F.explode(split_words("wording", _TERM)).alias("term"))
+        .select(*passage, F.explode(split_words("wording", _TERM)).alias("term"))
         .where(~F.col("term").isin(*_FILLERS))
-        .groupBy("text_id", "passage", "term")
+        .groupBy(*passage, "term")
         .count()
     )
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unseen_idf))
@@ -87,19 +122,21 @@ def _match_texts(texts: DataFrame, wordings: Wordings, least: float) -> DataFram
     # The postings hold only the given wordings, which also bound a passage's known terms.
     vectors = (
         terms.join(F.broadcast(postings), "term", "left")
-        .groupBy("text_id", "passage")
+        .groupBy(*passage)
         .agg(F.sqrt(F.sum(weight**2)).alias("norm"), F.collect_list(known).alias("known"))
     )
     cosine = F.round(F.sum(F.col("weight") * F.col("unit_weight") / F.col("norm")), 9)
-    return (
+    match = _best_match(F.col("license"), F.col("cosine"))
+    by_passage = (
         vectors.select("*", F.inline("known"))
         .select("*", F.inline("postings"))
-        .groupBy("text_id", "passage", "template", "license")
+        .groupBy(*passage, "template", "license")
         .agg(cosine.alias("cosine"))
         .where(F.col("cosine") >= least)
-        .groupBy("text_id")
-        .agg(F.max(_best_match(F.col("license"), F.col("cosine"))).alias("match"))
+        .groupBy(*passage)
+        .agg(F.max(match).alias("match"), F.collect_set("license").alias("resembled"))
     )
+    return _without_fragments(by_passage).groupBy("text_id").agg(F.max("match").alias("match"))
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
