@@ -74,6 +74,33 @@ def test_full_texts_are_told_apart_as_licence_files_and_as_headers(spark):
     assert min(row.cosine for row in found) > 0.9
 
 
+@pytest.mark.parametrize("large", [False, True], ids=["broadcast", "shuffled"])
+def test_every_licence_of_a_text_or_a_folder_is_listed(spark, large):
+    mit, by_nc = "Released under the MIT License.", "Licensed under CC BY-NC 4.0."
+    amended = FULL_TEXTS["MIT"].replace("\n\n", f"\n\n{by_nc}\n\n", 1)
+    # Made up for the test: a sibling of a known full text, which only its title tells apart.
+    sibling = FULL_TEXTS["CC-BY-SA-4.0"].replace("-ShareAlike", "-NonCommercial-ShareAlike")
+    tree = [
+        ("both.txt", f"{mit}\n{by_nc}", ["CC-BY-NC-4.0", "MIT"]),
+        ("amended.txt", amended, ["CC-BY-NC-4.0", "MIT"]),
+        ("plain.txt", "no terms", []),
+        ("dual/LICENSE-MIT", FULL_TEXTS["MIT"], ["MIT"]),
+        ("dual/LICENSE-APACHE", FULL_TEXTS["Apache-2.0"], ["Apache-2.0"]),
+        ("dual/src/x.c", "int x;", ["Apache-2.0", "MIT"]),
+        ("dual/own/LICENSE", by_nc, ["CC-BY-NC-4.0"]),
+        ("dual/own/COPYING", "Ask us first.", ["CC-BY-NC-4.0", UNKNOWN]),
+        ("dual/own/x.c", "int x;", ["CC-BY-NC-4.0", UNKNOWN]),
+        ("bsd/LICENSE", published("zstandard"), ["BSD-3-Clause", PROPRIETARY]),
+        ("bundle/LICENSE", "\n\n".join(FULL_TEXTS.values()), sorted(FULL_TEXTS)),
+        ("sibling/LICENSE", sibling, ["CC-BY-NC-SA-4.0"]),
+        *[(f"{name}/LICENSE", text, [name]) for name, text in FULL_TEXTS.items()],
+    ]
+    files = cluttered(spark, [(None, *row[:2]) for row in tree], FILES)
+    with as_if_large(spark) if large else nullcontext():
+        found = scan_licenses(files).collect()
+    assert {row.path: row.licenses for row in found} == {path: names for path, _, names in tree}
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors_and_the_root_hands_it_down(spark):
     files = cluttered(spark, [(1, "LICENSE", "license free free now"), (2, "a/b", "")], FILES)
     # With the SPDX tag there are two templates: both have "license", one "free", none "now".

@@ -105,7 +105,10 @@ def _without_fragments(passages: DataFrame) -> DataFrame:
 
 
 def _match_texts(texts: DataFrame, wordings: Wordings, least: float) -> DataFrame:
-    """Per `text_id`, the best `match` among its `passages` with a cosine of `least` or more."""
+    """Per `text_id`, the `licenses` that lead in one of its `passages`, and the best `match`.
+
+    A match has a cosine of `least` or more.
+    """
     postings, unseen_idf = _postings(texts.sparkSession, wordings)
     passage = ["text_id", "section", "passage"]
     terms = (
@@ -136,16 +139,29 @@ def _match_texts(texts: DataFrame, wordings: Wordings, least: float) -> DataFram
         .groupBy(*passage)
         .agg(F.max(match).alias("match"), F.collect_set("license").alias("resembled"))
     )
-    return _without_fragments(by_passage).groupBy("text_id").agg(F.max("match").alias("match"))
+    # A whole file may blend several licences into the likeness of another, and must lead to count.
+    is_part = (F.col("section") > 0) | (F.col("passage") > 0)
+    of_parts = F.collect_set(F.when(is_part, F.col("match.license")))
+    licenses = F.array_union(of_parts, F.array(F.max("match")["license"]))
+    return (
+        _without_fragments(by_passage)
+        .groupBy("text_id")
+        .agg(F.max("match").alias("match"), licenses.alias("licenses"))
+    )
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
-    """Per `folder`, the `match` and `path` of the nearest licence file, as `inherited`."""
+    """Per `folder`, as `inherited`: its nearest licence files' best `match` and `path`, and all
+    their `licenses`.
+    """
     match = F.coalesce("match", _best_match(F.lit(UNKNOWN), F.lit(0.0))).alias("match")
+    best = F.max(F.struct(match, "path"))
+    inherited = best.withField("licenses", F.collect_set("license"))
     declared = materialize(
         files.where("is_license_file")
+        .withColumn("license", F.explode(F.coalesce("licenses", F.array(F.lit(UNKNOWN)))))
         .groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.max(F.struct(match, "path")).alias("inherited"))
+        .agg(inherited.alias("inherited"))
     )
     ancestors = (
         files.select("folder")
@@ -160,7 +176,7 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
 def scan_licenses(
     files: DataFrame, wordings: Wordings = WORDINGS, min_cosine: float = 0.75
 ) -> DataFrame:
-    """Each file's `doc_id`, `path`, `license`, `cosine`, `origin` and the path `declared_in`.
+    """Each file's `doc_id`, `path`, `license`, `cosine`, `origin`, `declared_in` and `licenses`.
 
     `files` has `doc_id`, `text` and a `path` with slashes. The origin is `notice` for a passage
     anywhere in the file's own text, `license_file` for a file named like LICENSE or COPYING,
@@ -168,6 +184,10 @@ def scan_licenses(
     matches no wording hands down `UNKNOWN`, which is also the licence without any origin. Ties go
     to the last licence name and then the last path in the alphabet.
 
+    `license` is the closest match, found at the path `declared_in`. `licenses` is the sorted set
+    of all that the file's own passages match, or else that all the licence files of that nearest
+    folder do. It is empty without an origin.
+
     Null and empty texts hold no notice but inherit, and a null path inherits nothing. Every row
     gets a result, whatever its id. Long texts are searched whole, other columns are ignored, and
     an empty table gives no rows.
@@ -189,7 +209,7 @@ def scan_licenses(
     inherited = materialize(_nearest_license_files(matched))
 
     has_own = F.col("match").isNotNull()
-    source = F.when(has_own, F.struct("match", "path")).otherwise(F.col("inherited"))
+    source = F.when(has_own, F.struct("match", "path", "licenses")).otherwise(F.col("inherited"))
     origin = (
         F.when(is_license_file & (source["path"] == F.col("path")), "license_file")
         .when(has_own, "notice")
@@ -203,4 +223,5 @@ def scan_licenses(
         source["match"]["cosine"].alias("cosine"),
         origin.otherwise("none").alias("origin"),
         source["path"].alias("declared_in"),
+        F.sort_array(F.coalesce(source["licenses"], F.array())).alias("licenses"),
     )
