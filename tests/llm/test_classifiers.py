@@ -1,5 +1,6 @@
 """Toxicity and language models, on held-out documents and on texts made up for the tests."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -62,6 +63,21 @@ def test_abuse_is_learned_and_found_anywhere_in_a_text(spark):
     assert_same_rows(drop_toxic(docs, model).select("doc_id", "text"), clean)
 
 
+def test_a_large_lexicon_is_kept_whole_or_refused(spark):
+    # Made up for the test: 11,000 words of abuse, each with a stem of its own.
+    abuse = ["".join(letters) for letters in product("bcdfghjklmn", repeat=4)][:11_000]
+    random, marks = Random(3), [(n, int(n < 8)) for n in range(40)]
+    texts = [random.sample(abuse, len(abuse)) if toxic else ["fine", f"n{n}"] for n, toxic in marks]
+    docs = cluttered(spark, list(enumerate(map(" ".join, texts))))
+    labels = cluttered(spark, marks, LABELS)
+    lexicon = fit_toxicity_model(docs, labels).lexicon
+    assert len(lexicon.terms) == 22_000
+    assert lexicon.tiers_of(pa.array(abuse)).all()
+    assert fit_toxicity_model(docs, labels, max_lexicon_terms=22_000).lexicon == lexicon
+    with pytest.raises(ValueError, match="max_lexicon_terms=21999"):
+        fit_toxicity_model(docs, labels, max_lexicon_terms=21_999)
+
+
 @pytest.mark.parametrize(
     ("rows", "labels"), [([], [(1, 1)]), (ODD_DOCS, []), (ODD_DOCS, [(9004, 0)])]
 )

@@ -21,7 +21,6 @@ from viewrank.operators.ranks import top_n
 from viewrank.sources.scratch import materialize, release
 
 FOLDS = 5
-MAX_LEXICON_TERMS = 20_000
 # How far a term's toxic share must surely lie from the base rate towards 1, for each tier.
 TIER_LIFTS = (0.2, 0.4, 0.65)
 
@@ -104,7 +103,7 @@ def _sure_share(toxic: Column, total: Column) -> Column:
     return (toxic + _Z**2 / 2 - spread) / (total + _Z**2)
 
 
-def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, max_terms: int | None) -> list[Lexicon]:
     """A lexicon without each fold, so that no example is told its own label, then one of all."""
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     counted = examples.select("text", _cell()).mapInArrow(
@@ -119,28 +118,32 @@ def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
         return _sure_share(toxic, clean + toxic)
 
     bars = [base_rate + lift * (1 - base_rate) for lift in TIER_LIFTS]
-    rows = (
-        terms.select("term", once(F.array(*map(share_without, range(FOLDS + 1)))).alias("shares"))
-        .where(F.array_max("shares") > bars[0])
-        .orderBy(F.col("shares")[FOLDS].desc(), "term")
-        .limit(MAX_LEXICON_TERMS)
-        .collect()
-    )
+    shares = once(F.array(*map(share_without, range(FOLDS + 1)))).alias("shares")
+    telling = terms.select("term", shares).where(F.array_max("shares") > bars[0])
+    rows = sorted((telling if max_terms is None else telling.limit(max_terms + 1)).collect())
+    if max_terms is not None and len(rows) > max_terms:
+        raise ValueError(f"the labels yield more than max_lexicon_terms={max_terms} terms")
     tiers = np.searchsorted(bars, np.reshape([row.shares for row in rows], (-1, FOLDS + 1)))
     names = [row.term for row in rows]
     return [Lexicon(names, column.tolist()) for column in tiers.T]
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labels: int = 20_000,
+    max_lexicon_terms: int | None = None,
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_labels` documents that `labels.toxic` marks 0 or 1.
 
     Other labels are ignored, and so are ids with both. Of rows with one id the least text counts.
     Without any toxic example every score is 0. The model does not depend on row order.
+
+    The lexicon keeps every word and stem that qualifies, so it grows at most to the vocabulary of
+    the toxic examples. More than `max_lexicon_terms` of them, if given, raise a `ValueError`.
     """
     examples = materialize(_examples(docs, labels, max_labels))
-    *fold_lexicons, lexicon = _learn_lexicons(examples)
+    *fold_lexicons, lexicon = _learn_lexicons(examples, max_lexicon_terms)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell, texts in _by_cell(batches):
