@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.keys import NAMESPACE
 from viewrank.functions.payloads import published_show_ids
-from viewrank.operators.audience import audience_metrics
+from viewrank.operators.audience import AUDIENCE_IDS, id_counts, in_minutes, stack_ids
 from viewrank.operators.joins import join_lookup, join_periods
-from viewrank.operators.plays import SHOW, by_market
+from viewrank.operators.plays import SHOW, by_market, join_log
 from viewrank.operators.ranks import most_watched_first, top_n
+from viewrank.operators.tasks import spread
 from viewrank.plans.inputs import read_plays
 from viewrank.plans.publishing.backfill import SLICE
 from viewrank.plans.publishing.dispatch import judge_task_calls, pending_jobs, refusal_table
@@ -19,6 +20,9 @@ from viewrank.sources.tables import Table
 from viewrank.streaming.inputs import follow_table
 from viewrank.streaming.runner import Batch, Feed, run_chain, run_stream
 
+# A show's ids are dealt into one lane for every so many of its plays.
+PLAYS_PER_LANE = 10_000
+
 
 def dispatch_calls(calls: Feed, output_dir: str) -> None:
     """Queue each streamed task call as a job, or set it aside with the reason for its refusal."""
@@ -35,7 +39,7 @@ def dispatch_calls(calls: Feed, output_dir: str) -> None:
 
 
 def _in_periods(plays: DataFrame, periods: DataFrame) -> DataFrame:
-    rows, spread_by = by_market(plays), ["device_id", "playback_start"]
+    rows, spread_by = by_market(plays), ["playback_start", "loaded_at"]
     return join_periods(rows, periods, "playback_start", ["market"], spread_by=spread_by)
 
 
@@ -49,14 +53,41 @@ def _last_with_plays(jobs: DataFrame, plays: DataFrame) -> DataFrame:
     return top_n(non_empty, ["result_key"], [F.desc("job_seq")], 1).drop("rank")
 
 
+def _ids_in_lanes(plays: DataFrame) -> DataFrame:
+    """Each play's ids, dealt to tasks by `lane`. Equal ids of one show share a lane."""
+    hashed = plays.withColumn("show_hash", F.xxhash64(*SHOW))
+    lanes = F.ceil(F.count("*") / PLAYS_PER_LANE).alias("lanes")
+    busy = materialize(hashed.groupBy("show_hash").agg(lanes).where(F.col("lanes") > 1))
+    kept = [*SHOW, "show_hash", "lanes", "dma_id", "playback_start", "loaded_at", "seconds"]
+    # Rows without an id count for no audience, so any lane will do for them.
+    draw = F.xxhash64("id", F.when(F.col("id").isNull(), F.col("playback_start")))
+    ids = (
+        stack_ids(join_log(hashed, busy, "show_hash", "left"), kept, AUDIENCE_IDS)
+        .withColumn("lane", F.hash("show_hash", F.pmod(draw, "lanes")))
+        .withColumn("seconds", F.when(F.col("kind") == 0, F.col("seconds")))
+    )
+    return spread(ids.drop("show_hash", "lanes"), "lane", growth=16)
+
+
 def rank_as_submitted(jobs: DataFrame, plays: DataFrame) -> DataFrame:
-    """Each checked job's ranking of the plays that had been loaded when it was submitted."""
-    job = ["result_key", "job_seq", "run_id", "item_count"]
-    known = _in_periods(plays, jobs.select(*job, *SLICE, "submitted_at"))
-    known = known.where(F.col("loaded_at") <= F.col("submitted_at"))
+    """Each checked job's ranking of the plays that had been loaded when it was submitted.
+
+    Plays meet their jobs after the shuffle, so the copies are counted where they are made.
+    """
+    jobs = materialize(jobs.withColumn("job", F.monotonically_increasing_id()))
+    totals = (
+        _in_periods(_ids_in_lanes(plays), jobs.select("job", *SLICE, "submitted_at"))
+        .where(F.col("loaded_at") <= F.col("submitted_at"))
+        .groupBy("lane", "job", *SHOW, "kind", "id")
+        .agg(F.sum("seconds").alias("seconds"))
+        .groupBy("job", *SHOW)
+        .agg(*id_counts(AUDIENCE_IDS, ["seconds"]))
+    )
     (longest,) = jobs.agg(F.zeroifnull(F.max("item_count"))).first()
-    ranked = top_n(audience_metrics(known, [*job, *SHOW]), job, most_watched_first(), longest)
-    return ranked.where(F.col("rank") <= F.col("item_count"))
+    ranked = top_n(totals, ["job"], most_watched_first(), longest)
+    named = jobs.select("job", "result_key", "job_seq", "run_id", "item_count")
+    listed = join_lookup(ranked, named, ["job"], spread_by=["rank"]).drop("job")
+    return in_minutes(listed.where(F.col("rank") <= F.col("item_count")))
 
 
 def work_off_calls(spark: SparkSession, data_dir: str, output_dir: str, namespace: str) -> None:
@@ -72,7 +103,7 @@ def work_off_calls(spark: SparkSession, data_dir: str, output_dir: str, namespac
         if batch.is_due(store):
             plays = read_plays(spark, data_dir)
             winners = newer_than_stored(store, materialize(_last_with_plays(jobs, plays)))
-            publish_results(store, rank_as_submitted(materialize(winners), plays), **batch.progress)
+            publish_results(store, rank_as_submitted(winners, plays), **batch.progress)
 
     run_stream(follow_table(spark, output_dir, "ranking_jobs"), "call_worker", output_dir, work)
 
