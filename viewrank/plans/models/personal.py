@@ -1,6 +1,6 @@
 """Personal lists, from what a device's market watches and what viewers of its shows also watch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions.keys import GLOBAL
@@ -10,6 +10,7 @@ from viewrank.operators.audience import count_viewers
 from viewrank.operators.joins import join_lookup
 from viewrank.operators.plays import by_market
 from viewrank.operators.ranks import number_rows, top_n
+from viewrank.operators.tasks import spread
 from viewrank.plans.inputs import read_views
 from viewrank.plans.models.training import DEFAULT_CUTOFF, write_report
 from viewrank.plans.recommend.related import overlapping_shows
@@ -21,6 +22,8 @@ MARKET_PRIOR_VIEWERS = 100
 SHOW_PRIOR_VIEWERS = 20
 # The weight of a device's own history against its market.
 TASTE_WEIGHT = 0.5
+# The shows of each market whose support is looked up early. The number changes no list.
+CHART_HEAD = 200
 
 
 def _smoothed_charts(views: DataFrame) -> DataFrame:
@@ -34,6 +37,26 @@ def _smoothed_charts(views: DataFrame) -> DataFrame:
     return materialize(number_rows(supported, ["market"], order, "position"))
 
 
+def _chart_heads(charts: DataFrame) -> DataFrame:
+    """Each market's `CHART_HEAD` shows with most `support`, which may be their prior alone."""
+    own = charts.where(F.col("position") <= CHART_HEAD)
+    positions = F.explode(F.sequence(F.lit(1), F.lit(CHART_HEAD))).alias("position")
+    places = own.where(F.col("position") == 1).select("market", positions)
+    leaders = own.where(F.col("market") == GLOBAL).select("position", "show_id", "prior")
+    shows = (
+        own.select("market", "show_id", "support")
+        .union(places.join(leaders, "position").select("market", "show_id", "prior"))
+        .groupBy("market", "show_id")
+        .agg(F.max("support").alias("support"))
+    )
+    return top_n(shows, ["market"], [F.desc("support"), "show_id"], CHART_HEAD).drop("rank")
+
+
+def _score(support: Column) -> Column:
+    share = support / (F.col("total") + MARKET_PRIOR_VIEWERS)
+    return share + TASTE_WEIGHT * F.col("pull") / F.col("history")
+
+
 class TasteModel:
     """An item-neighbourhood recommender on top of each market's smoothed popularity.
 
@@ -45,12 +68,13 @@ class TasteModel:
         self.seen = seen_shows(views)
         self.devices = device_profiles(views, self.seen)
         self.charts = _smoothed_charts(views)
-        self.global_chart = self.charts.where(F.col("market") == GLOBAL)
+        self.global_chart = materialize(self.charts.where(F.col("market") == GLOBAL))
 
         pull = F.col("shared_viewers") / (F.col("viewers") + SHOW_PRIOR_VIEWERS)
         closest = overlapping_shows(self.seen, neighbours).join(self.global_chart, "show_id")
-        pulls = closest.select("show_id", "other_show_id", pull.alias("pull"))
-        self.neighbours = materialize(pulls)
+        link = F.struct("other_show_id", pull.alias("pull"))
+        links = closest.groupBy("show_id").agg(F.collect_list(link).alias("links"))
+        self.neighbours = materialize(links.select("show_id", "links.other_show_id", "links.pull"))
 
     def popular(self, limit: int) -> DataFrame:
         """The list to beat: each device's first unseen shows of the global chart."""
@@ -63,30 +87,65 @@ class TasteModel:
         A show without any pull can only be among them if it heads the device's unseen shows in
         its market's chart, or in the global chart, which is what `popular` holds.
         """
-        alike = join_lookup(self.seen, self.neighbours, ["show_id"], spread_by=["device_id"])
         local = first_unseen(self.devices, self.seen, self.charts, limit)
-        candidates = (
-            alike.select("device_id", F.col("other_show_id").alias("show_id"), "pull")
-            .union(local.select("device_id", "show_id", F.lit(0.0)))
-            .union(popular.select("device_id", "show_id", F.lit(0.0)))
+        charted = local.select("device_id", "show_id").union(popular.select("device_id", "show_id"))
+        scored = self._scored(self.contenders(self._candidates(materialize(charted)), limit))
+        ranked = top_n(scored, ["device_id"], [F.desc("score"), "show_id"], limit)
+        return ranked.select("device_id", "rank", "show_id", "score")
+
+    def _candidates(self, charted: DataFrame) -> DataFrame:
+        """Each device's `charted` shows and the unseen neighbours of its own, with their `pull`.
+
+        Neighbours cross the shuffle as one list per seen show. A null pull marks that show itself.
+        """
+        alike = join_lookup(
+            self.seen, self.neighbours, ["show_id"], "left", spread_by=["device_id"]
+        )
+        offers = alike.unionByName(charted.withColumn("own", F.lit(0.0)), allowMissingColumns=True)
+        itself = F.array(
+            F.struct(F.col("show_id").alias("other_show_id"), F.col("own").alias("pull"))
+        )
+        links = F.coalesce(F.concat(itself, F.arrays_zip("other_show_id", "pull")), itself)
+        return (
+            spread(offers, "device_id", growth=16)
+            .select("device_id", F.inline(links).alias("show_id", "pull"))
             .groupBy("device_id", "show_id")
-            .agg(F.sum("pull").alias("pull"))
-            .join(self.seen, ["device_id", "show_id"], "left_anti")
+            .agg(F.sum("pull").alias("pull"), F.every(F.col("pull").isNotNull()).alias("unseen"))
+            .where("unseen")
+            .drop("unseen")
+        )
+
+    def contenders(self, candidates: DataFrame, limit: int) -> DataFrame:
+        """The candidates that may be among their device's best `limit`, with its profile.
+
+        A show outside the head of its market's chart has at most the head's least support. If
+        `limit` others are sure to beat it even then, its real support does not matter.
+        """
+        heads = materialize(_chart_heads(self.charts))
+        totals = self.charts.groupBy("market").agg(F.sum("viewers").alias("total"))
+        ceilings = heads.groupBy("market").agg(F.min("support").alias("ceiling"))
+        markets = materialize(totals.join(ceilings, "market"))
+        rows = candidates.join(self.devices.hint("shuffle_hash"), "device_id")
+        for lookup, keys in ((markets, ["market"]), (heads, ["market", "show_id"])):
+            rows = join_lookup(rows, lookup, keys, "left", spread_by=["device_id"])
+        surest_first = Window.partitionBy("device_id").orderBy(F.desc("at_least"))
+        so_far = surest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        at_most = _score(F.coalesce("support", "ceiling"))
+        return (
+            rows.withColumn("at_least", _score(F.zeroifnull("support")))
+            .withColumn("bar", F.nth_value("at_least", max(limit, 1)).over(so_far))
+            .where(F.col("bar").isNull() | (at_most >= F.col("bar")))
+            .drop("support", "ceiling", "at_least", "bar")
         )
-        ranked = top_n(self._scored(candidates), ["device_id"], [F.desc("score"), "show_id"], limit)
-        return ranked.select("device_id", "rank", "show_id", "score")
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         lookups = {
-            ("device_id",): self.devices,
-            ("market",): self.charts.groupBy("market").agg(F.sum("viewers").alias("total")),
             ("market", "show_id"): self.charts.select("market", "show_id", "support"),
             ("show_id",): self.global_chart.select("show_id", "prior"),
         }
         for keys, lookup in lookups.items():
             rows = join_lookup(rows, lookup, keys, "left", spread_by=["device_id", "show_id"])
-        share = F.coalesce("support", "prior") / (F.col("total") + MARKET_PRIOR_VIEWERS)
-        return rows.withColumn("score", share + TASTE_WEIGHT * F.col("pull") / F.col("history"))
+        return rows.withColumn("score", _score(F.coalesce("support", "prior")))
 
     def hit_rates(self, later_views: DataFrame, **lists: DataFrame) -> DataFrame:
         """Among known devices that went on to an unseen show, the share that each list foresaw."""

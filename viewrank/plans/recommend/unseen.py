@@ -43,12 +43,22 @@ def first_unseen(devices: DataFrame, seen: DataFrame, charts: DataFrame, limit:
     """Per device, the first `limit` shows of its market's chart that are not among its `seen`.
 
     A device that has seen n shows finds them within the first n + `limit` positions, so the work
-    grows with the viewing history and not with devices times shows.
+    grows with the viewing history and not with devices times shows. The positions that it has seen
+    are struck from that range before any row is made of it.
     """
-    positions = F.explode(F.sequence(F.lit(1), F.col("history") + limit)).alias("position")
-    probes = devices.select("device_id", "market", positions)
-    candidates = join_lookup(probes, charts, ["market", "position"], spread_by=["device_id"])
-    unseen = candidates.join(seen, ["device_id", "show_id"], "left_anti")
+    reach = F.col("history") + limit
+    reachable = materialize(charts.where(F.col("position") <= devices.agg(F.max(reach)).scalar()))
+    watched = devices.join(seen, "device_id", "left")
+    placed = join_lookup(watched, reachable, ["market", "show_id"], "left", spread_by=["device_id"])
+    free = F.slice(F.array_except(F.sequence(F.lit(1), reach), "taken"), 1, limit)
+    probes = (
+        placed.groupBy("device_id", "market", "history")
+        .agg(F.collect_list("position").alias("taken"))
+        .select("device_id", "market", F.explode(free).alias("position"))
+        # The optimizer takes the probes for one row per device, and must not broadcast them.
+        .hint("merge")
+    )
+    unseen = join_lookup(probes, reachable, ["market", "position"], spread_by=["device_id"])
     return top_n(unseen, ["device_id"], ["position"], limit)
 
 
