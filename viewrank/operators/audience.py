@@ -11,6 +11,7 @@ from viewrank.functions.durations import seconds_to_minutes
 from viewrank.functions.keys import GLOBAL
 from viewrank.functions.times import day_of, microseconds, start_of
 from viewrank.operators.joins import join_lookup, join_periods
+from viewrank.operators.tasks import spread
 
 AUDIENCE_IDS = {"viewers": "device_id", "sessions": "session_id"}
 METRICS = ("viewers", "sessions", "duration_minutes")
@@ -120,9 +121,10 @@ def count_ids_by_period(
     """
     stepped = _with_step(rows.where(F.col("playback_start").isNotNull()), periods)
     seen = distinct_ids(stepped, [*keys, "step"], ids, sums)
-    for key in keys:
-        if isinstance(rows.schema[key].dataType, ArrayType):
-            seen = seen.withColumn(key, F.explode(key))
+    arrays = [key for key in keys if isinstance(rows.schema[key].dataType, ArrayType)]
+    seen = spread(seen, "id", "kind", *[key for key in keys if key not in arrays], growth=2)
+    for key in arrays:
+        seen = seen.withColumn(key, F.explode(key))
     history = Window.partitionBy("id", "kind", *keys).orderBy("step")
     # A group has at most one count per pair of steps. With those side by side, its copies for the
     # periods are summed where they are made.
@@ -130,7 +132,7 @@ def count_ids_by_period(
         seen.withColumn("last_seen", F.lag("step").over(history))
         .groupBy(*keys, "step", "last_seen")
         .agg(*id_counts(ids, sums))
-        .repartition(*keys)
+        .transform(spread, *keys, growth=4)
     )
     shared = [name for name in keys if name in periods.columns]
     paired = join_periods(
