@@ -12,6 +12,7 @@ from viewrank.operators import tasks
 MULTIPLYING_STEPS = [
     ("backfill_publish", "market"),
     ("backfill_rankings", "market"),
+    ("stream_job_queue", "market"),
 ]
 
 
