@@ -15,7 +15,7 @@ from viewrank.functions.keys import NAMESPACE
 from viewrank.functions.payloads import DEFAULT_LENGTH
 from viewrank.functions.times import MINUTE, cell_of, cell_start, day_of
 from viewrank.operators.audience import AUDIENCE_IDS, in_minutes
-from viewrank.operators.plays import SHOW, by_market, by_week, to_plays, to_views
+from viewrank.operators.plays import SHOW, by_week, markets_of, to_plays, to_views
 from viewrank.operators.ranks import top_n
 from viewrank.plans.publishing.store import (
     decode_weekly_lists,
@@ -62,9 +62,11 @@ def follow_weekly_charts(
             for table in filter(batch.is_due, (store, own)):
                 table.upsert(lists, **batch.progress)
 
-        counts.advance(batch, by_market(by_week(batch.rows)), publish)
+        counts.advance(batch, batch.rows.withColumn("market", markets_of()), publish)
 
-    run_stream(plays, "weekly_charts", output_dir, advance)
+    counted = ["week_start", "dma_id", *SHOW, *AUDIENCE_IDS.values(), "seconds"]
+    weekly = plays.then(lambda rows: by_week(rows).select(counted))
+    run_stream(weekly, "weekly_charts", output_dir, advance)
     return own
 
 
@@ -74,6 +76,7 @@ def _by_window(views: DataFrame) -> DataFrame:
         views.withColumn("slide", F.explode(F.sequence(last - (SLIDES_PER_WINDOW - 1), last)))
         .withColumn("window_start", cell_start("slide", SLIDE_SECONDS))
         .withColumn("day", day_of("window_start"))
+        .withColumn("window_start", F.array("window_start"))
     )
 
 
@@ -106,7 +109,7 @@ def stream_weekly_popularity(
     spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the weekly top ten of every market, and the global one, current as plays arrive."""
-    plays = follow_viewing(spark, data_dir, to_plays)
+    plays = follow_viewing(spark, data_dir, to_plays, unused=["platform_id", "loaded_at"])
     output_dir = output_dir or new_folder(spark, "weekly-stream")
     lists = follow_weekly_charts(plays, output_dir, namespace=namespace)
     return decode_weekly_lists(lists.read(), namespace)

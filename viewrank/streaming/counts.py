@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewrank.operators.audience import Ids, distinct_ids, id_counts
+from viewrank.operators.audience import Ids, id_counts, stack_ids
+from viewrank.operators.tasks import task_count
 from viewrank.sources.scratch import materialize
-from viewrank.sources.tables import Table
+from viewrank.sources.tables import Days, Table
 from viewrank.streaming.runner import Batch, distinct_days
 
 
@@ -18,15 +19,24 @@ class RunningCounts:
     One table has a row for every id counted so far, and another the totals. `group_schema` is the
     DDL of a group's columns. Its first is a date that splits both tables, so a batch opens only the
     days or weeks that it touches, and executors keep nothing between batches.
+
+    A row counts in several groups: in place of a group's second column it has an array of distinct
+    values. An id is shuffled and stored once with all of those, and unfolded only to be counted.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, group_schema: str, ids: Ids, sums: Sequence[str] = ()
     ):
-        self.group, self.ids, self.sums = StructType.fromDDL(group_schema).names, ids, sums
+        fields = StructType.fromDDL(group_schema)
+        self.group, self.ids, self.sums = fields.names, ids, sums
+        day, self.folded, *others = self.group
+        self.sighting = [day, *others, "kind", "id"]
+        types = {field.name: field.dataType.simpleString() for field in fields}
+        types |= {self.folded: f"array<{types[self.folded]}>", "kind": "int", "id": "string"}
+        seen_schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
         figures = [f"{name} bigint" for name in ids] + [f"{name} decimal(38,6)" for name in sums]
-        day, totals_schema = self.group[0], ", ".join([group_schema, *figures])
-        self.seen = Table(spark, f"{path}_seen", f"{group_schema}, kind int, id string", (), day)
+        totals_schema = ", ".join([group_schema, *figures])
+        self.seen = Table(spark, f"{path}_seen", seen_schema, (), day, rebalance=False)
         self.totals = Table(spark, f"{path}_totals", totals_schema, self.group, day)
 
     def advance(self, batch: Batch, rows: DataFrame, publish: Callable[[DataFrame], None]) -> None:
@@ -36,13 +46,15 @@ class RunningCounts:
         """
         if not batch.is_due(self.seen):
             return
-        sighted = materialize(distinct_ids(rows, self.group, self.ids, self.sums))
+        sighted = materialize(self._sightings(rows))
         days = distinct_days(sighted, F.col(self.seen.day_column))
-        ids = sighted.where(F.col("id").isNotNull()).select(*self.group, "kind", "id")
-        new_ids = materialize(ids.subtract(self.seen.read(days, among=ids)))
+        new_ids = self._not_counted(sighted, days)
         if batch.is_due(self.totals):
-            amounts = sighted.select(*self.group, *self.sums)
-            steps = new_ids.unionByName(amounts, allowMissingColumns=True) if self.sums else new_ids
+            steps = new_ids
+            if self.sums:
+                amounts = sighted.where("kind = 0").select(*self.sighting, F.inline("parts"))
+                steps = steps.unionByName(amounts.drop("kind", "id"), allowMissingColumns=True)
+            steps = steps.withColumn(self.folded, F.explode(self.folded))
             gains = materialize(steps.groupBy(self.group).agg(*id_counts(self.ids, self.sums)))
             both = gains.unionByName(self.totals.read(days, among=gains.select(self.group)))
             figures = [F.sum(name).alias(name) for name in (*self.ids, *self.sums)]
@@ -50,3 +62,31 @@ class RunningCounts:
             publish(changed)
             self.totals.upsert(changed, **batch.progress)
         self.seen.append(new_ids, **batch.progress)
+
+    def _sightings(self, rows: DataFrame) -> DataFrame:
+        """Each id's `parts`: its distinct arrays, with their sums if it is of the first kind.
+
+        Ranges keep a day's and a small group's ids together, and split a large group by id.
+        """
+        is_first = F.col("kind") == 0
+        ranged = (
+            stack_ids(rows, [*self.group, *self.sums], self.ids)
+            .where(is_first | F.col("id").isNotNull())
+            .select(*self.sighting, self.folded, *[F.when(is_first, F.col(n)) for n in self.sums])
+            .toDF(*self.sighting, self.folded, *self.sums)
+            .repartitionByRange(task_count(rows, growth=8), *self.sighting)
+        )
+        sums = [F.sum(name).alias(name) for name in self.sums]
+        parts = ranged.groupBy(*self.group, "kind", "id").agg(*sums) if sums else ranged.distinct()
+        part = F.struct(self.folded, *self.sums)
+        return parts.groupBy(self.sighting).agg(F.collect_list(part).alias("parts"))
+
+    def _not_counted(self, sighted: DataFrame, days: Days) -> DataFrame:
+        """The sighted ids, each with the array of the groups that have yet to count it."""
+        ids, key = sighted.where(F.col("id").isNotNull()), F.struct(*self.sighting).alias("key")
+        stored = self.seen.read(days, among=ids.select(self.sighting))
+        known = stored.groupBy(key).agg(F.flatten(F.collect_list(self.folded)).alias("known"))
+        groups = F.flatten(F.col("parts")[self.folded])
+        new = F.array_except(groups, F.coalesce("known", F.array())).alias(self.folded)
+        marked = ids.select("*", key).join(materialize(known), "key", "left")
+        return marked.select(*self.sighting, new).where(F.size(self.folded) > 0)

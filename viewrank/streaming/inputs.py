@@ -1,10 +1,10 @@
 """Tables as feeds of their new rows, whether they are plain files or another job's output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewrank.operators.plays import counted_rows
+from viewrank.operators.plays import counted_rows, filter_event_type
 from viewrank.plans.inputs import read_tables
 from viewrank.sources.files import conform, locate, read_table, stream_table
 from viewrank.sources.tables import Table
@@ -19,9 +19,15 @@ def follow_table(spark: SparkSession, data_dir: str, table: str) -> Feed:
     return Feed(stream_table(spark, data_dir, table))
 
 
-def follow_viewing(spark: SparkSession, data_dir: str, join: Callable[..., DataFrame]) -> Feed:
-    """New log rows through `to_plays` or `to_views`, with the lookups as each batch finds them."""
-    return follow_table(spark, data_dir, "playback_log").then(
+def follow_viewing(
+    spark: SparkSession, data_dir: str, join: Callable[..., DataFrame], unused: Sequence[str] = ()
+) -> Feed:
+    """New log rows through `to_plays` or `to_views`, with the lookups as each batch finds them.
+
+    Other events than plays, and the log's `unused` columns, are left out before a batch is stored.
+    """
+    feed = follow_table(spark, data_dir, "playback_log")
+    return feed.narrow(lambda log: filter_event_type(log).drop(*unused)).then(
         lambda log: join(log, *read_tables(spark, data_dir, "show_catalog", "excluded_ips"))
     )
 
