@@ -13,6 +13,7 @@ MULTIPLYING_STEPS = [
     ("backfill_publish", "market"),
     ("backfill_rankings", "market"),
     ("stream_job_queue", "market"),
+    ("audience_cube", "kind"),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.columns import floor_divide
 from viewrank.functions.times import week_of
 from viewrank.operators.audience import AUDIENCE_IDS, count_viewers, distinct_ids, id_counts
+from viewrank.operators.tasks import spread
 from viewrank.plans.inputs import read_counted_rows, read_views
 from viewrank.sources.files import read_table
 
@@ -27,7 +28,7 @@ def cube_audience(rows: DataFrame) -> DataFrame:
         for name, bit in DIMENSION_BITS.items()
     }
     return (
-        cells.repartition("kind", "id")
+        spread(cells, "kind", "id", growth=2 ** len(DIMENSION_BITS))
         .withColumn("rolled_up", subsets)
         .withColumns(kept)
         .groupBy("kind", "id", "rolled_up", *DIMENSION_BITS)
