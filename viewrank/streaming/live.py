@@ -16,6 +16,7 @@ from viewrank.operators.documents import decode_payloads
 from viewrank.operators.joins import join_lookup, join_versions
 from viewrank.operators.plays import SHOW, by_market, by_week, to_plays
 from viewrank.operators.ranks import most_watched_first, top_n
+from viewrank.operators.tasks import spread
 from viewrank.plans.inputs import read_tables
 from viewrank.plans.publishing.store import with_week_key
 from viewrank.plans.ranking.weekly import CHART
@@ -59,7 +60,8 @@ def list_versions(gains: DataFrame, namespace: str) -> DataFrame:
     """
     so_far = Window.partitionBy(*CHART, *SHOW).orderBy("hour")
     figures = (
-        gains.groupBy(*CHART, *SHOW, "hour")
+        spread(gains, *CHART, *SHOW, growth=16)
+        .groupBy(*CHART, *SHOW, "hour")
         .agg(F.sum("gained").alias("gained"))
         .withColumn("viewers", F.sum("gained").over(so_far))
     )
@@ -95,17 +97,20 @@ class LiveService:
         self.spark, self.data_dir, self.output_dir = spark, data_dir, output_dir
         self.namespace = namespace
 
-        def weekly(name: str, schema: str, *key: str) -> Table:
+        def weekly(name: str, schema: str, *key: str, rebalance: bool = True) -> Table:
             path = f"{output_dir}/live_{name}"
-            return Table(spark, path, f"week_start date, {schema}", key, "week_start")
+            columns = f"week_start date, {schema}"
+            return Table(spark, path, columns, key, "week_start", rebalance=rebalance)
 
         show = "market string, show_id bigint, show_title string"
         item = ",".join(f"{name}:string" for name in ITEM_FIELDS)
         span = "valid_from timestamp_ntz, valid_to timestamp_ntz"
         request = "request_id bigint, result_key string, refreshed_at timestamp_ntz, item_limit int"
         self.log = Table(spark, f"{output_dir}/live_log", ddl("playback_log"))
-        self.viewers = weekly("viewers", f"{show}, device_id string, hour bigint", *_VIEWER)
-        self.gains = weekly("gains", f"{show}, hour bigint, gained bigint")
+        self.viewers = weekly(
+            "viewers", f"{show}, device_id string, hour bigint", *_VIEWER, rebalance=False
+        )
+        self.gains = weekly("gains", f"{show}, hour bigint, gained bigint", rebalance=False)
         self.lists = weekly(
             "lists", f"result_key string, {span}, payload string", "result_key", "valid_from"
         )
@@ -124,7 +129,7 @@ class LiveService:
         landed = self.log.stream_commits()
         run_chain(
             self.spark,
-            lambda: run_stream(log, "live_log", self.output_dir, self._land),
+            lambda: run_stream(log, "live_log", self.output_dir, self._land, reads_once=True),
             lambda: run_stream(landed, "live_lists", self.output_dir, self._rank),
             lambda: run_stream(news, "live_responses", self.output_dir, self._answer),
         )
@@ -143,11 +148,12 @@ class LiveService:
         sighted = materialize(plays.groupBy(*_VIEWER).agg(first_hour.alias("hour")))
         weeks = distinct_days(sighted, F.col("week_start"))
         known = self.viewers.read(weeks, among=sighted.select(*_VIEWER))
+        viewer = F.struct(*_VIEWER).alias("viewer")
         earlier = materialize(
-            sighted.unionByName(known.withColumnRenamed("hour", "was"), allowMissingColumns=True)
-            .groupBy(*_VIEWER)
-            .agg(F.min("hour").alias("hour"), F.min("was").alias("was"))
+            sighted.select("*", viewer)
+            .join(known.select(viewer, F.col("hour").alias("was")), "viewer", "left")
             .where(F.col("was").isNull() | (F.col("hour") < F.col("was")))
+            .drop("viewer")
         )
         if batch.is_due(self.gains):
             self.gains.append(_gains(earlier), **batch.progress)
