@@ -21,3 +21,13 @@ def test_an_id_is_stored_once_with_its_markets(spark, tmp_path, output_dir):
     write_tables(tmp_path, show_catalog=shows(1))
     # One row for the device and one for the session, whenever they reach a new market.
     assert [deliver(501, 502, None), deliver(502, 503), deliver(501, 503)] == [2, 2, 0]
+
+
+def test_a_viewer_is_stored_once_a_day_with_its_windows(spark, tmp_path, output_dir):
+    def deliver(*clocks):
+        log = [play("a", 1, f"2024-01-02 {clock}") for clock in clocks]
+        return ids_stored(spark, streaming.stream_popular_now, tmp_path, output_dir, log)
+
+    write_tables(tmp_path, show_catalog=shows(1))
+    # Two windows of the first view start on the day before.
+    assert [deliver("00:20", "12:00"), deliver("12:20"), deliver("12:10")] == [2, 1, 0]

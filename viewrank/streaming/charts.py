@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.columns import in_order
 from viewrank.functions.keys import NAMESPACE
 from viewrank.functions.payloads import DEFAULT_LENGTH
-from viewrank.functions.times import MINUTE, cell_of, cell_start, day_of
+from viewrank.functions.times import MINUTE, cell_of, cell_start, day_of, seconds
 from viewrank.operators.audience import AUDIENCE_IDS, in_minutes
 from viewrank.operators.plays import SHOW, by_week, markets_of, to_plays, to_views
 from viewrank.operators.ranks import top_n
@@ -71,12 +71,14 @@ def follow_weekly_charts(
 
 
 def _by_window(views: DataFrame) -> DataFrame:
-    last = cell_of("playback_start", SLIDE_SECONDS)
+    """Each view once per `day` on which its windows start, with those as array `window_start`."""
+    last = cell_start(cell_of("playback_start", SLIDE_SECONDS), SLIDE_SECONDS)
+    starts = [F.col("last") - seconds(back * SLIDE_SECONDS) for back in range(SLIDES_PER_WINDOW)]
+    on_day = F.filter(F.array(*starts), lambda start: day_of(start) == F.col("day"))
     return (
-        views.withColumn("slide", F.explode(F.sequence(last - (SLIDES_PER_WINDOW - 1), last)))
-        .withColumn("window_start", cell_start("slide", SLIDE_SECONDS))
-        .withColumn("day", day_of("window_start"))
-        .withColumn("window_start", F.array("window_start"))
+        views.withColumn("last", last)
+        .withColumn("day", F.explode(F.array_distinct(F.array(*map(day_of, starts)))))
+        .withColumn("window_start", on_day)
     )
 
 
@@ -119,7 +121,8 @@ def stream_popular_now(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the five shows with the most viewers of the last hour, for every quarter hour."""
-    views = follow_viewing(spark, data_dir, to_views)
+    unused = ["session_id", "playback_seconds", "dma_id", "platform_id", "loaded_at"]
+    views = follow_viewing(spark, data_dir, to_views, unused)
     lists = follow_popular_now(views, output_dir or new_folder(spark, "popular-now"))
     listed = lists.read().select("window_start", F.posexplode("shows").alias("at", "show"))
     return listed.select("window_start", (F.col("at") + 1).alias("rank"), "show.*")
