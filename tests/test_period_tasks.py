@@ -9,6 +9,7 @@ from tests.recording import recorded_writes
 from tests.sessions import session_settings
 from viewrank.operators import tasks
 from viewrank.plans.publishing import backfill_rankings
+from viewrank.streaming import stream_job_queue
 
 
 @pytest.fixture
@@ -55,3 +56,9 @@ def test_a_backfill_sums_in_tasks_that_follow_the_input(spark, data_dir, writes)
         (2, 1, 1, "Show 1", 0, 0, 1.0),
     ]
     assert_tasks_follow_the_input(spark, writes)
+
+
+def test_the_job_stream_sums_in_tasks_that_follow_the_input(spark, data_dir, writes):
+    lists = stream_job_queue(spark, data_dir).select("job_seq", "show_ids")
+    assert sorted(lists.collect()) == [(1, [2, 1]), (2, [1])]
+    assert_tasks_follow_the_input(spark, writes)
