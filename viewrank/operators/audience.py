@@ -11,7 +11,9 @@ from viewrank.functions.durations import seconds_to_minutes
 from viewrank.functions.keys import GLOBAL
 from viewrank.functions.times import day_of, microseconds, start_of
 from viewrank.operators.joins import join_lookup, join_periods
+from viewrank.operators.ranks import early_cut_limit, top_n
 from viewrank.operators.tasks import spread
+from viewrank.sources.scratch import materialize
 
 AUDIENCE_IDS = {"viewers": "device_id", "sessions": "session_id"}
 METRICS = ("viewers", "sessions", "duration_minutes")
@@ -109,8 +111,43 @@ def _with_step(rows: DataFrame, periods: DataFrame) -> DataFrame:
     return joined.withColumn("step", F.coalesce(last_edge, start_of("day")))
 
 
+def _first_seen_since(start: str, count: str) -> Column:
+    """A sighting's `count`, or 0 if its ids were already seen at or after `start`."""
+    is_first = F.col("last_seen").isNull() | (F.col("last_seen") < F.col(start))
+    return F.when(is_first, F.col(count)).otherwise(0)
+
+
+def _with_ceiling(sightings: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Add `ceiling`, the group's `count` over all time, which it exceeds in no period."""
+    first_ever = F.when(F.col("last_seen").isNull(), F.col(count)).otherwise(0)
+    return sightings.withColumn("ceiling", F.sum(first_ever).over(Window.partitionBy(*keys)))
+
+
+def _floors(
+    sightings: DataFrame, periods: DataFrame, keys: Sequence[str], shared: Sequence[str], count: str
+) -> DataFrame:
+    """Each period with a `floor`: a `count` that `depth` groups reach in one of its steps, or 0."""
+    by_step = sightings.groupBy(*keys, "step").agg(
+        F.sum(_first_seen_since("step", count)).alias("floor")
+    )
+    leaders = top_n(
+        by_step, [*shared, "step"], [F.desc("floor")], early_cut_limit(by_step), "depth"
+    )
+    reached = join_periods(leaders, periods, "step", [*shared, "depth"], spread_by=["step"])
+    return (
+        reached.unionByName(periods, allowMissingColumns=True)
+        .groupBy(*PERIOD, *shared)
+        .agg(F.zeroifnull(F.max("floor")).alias("floor"))
+    )
+
+
 def count_ids_by_period(
-    rows: DataFrame, periods: DataFrame, keys: Sequence[str], ids: Ids, sums: Sequence[str] = ()
+    rows: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    ids: Ids,
+    sums: Sequence[str] = (),
+    ranked_by: str | None = None,
 ) -> DataFrame:
     """`count_ids` over the rows that start in each of the distinct `periods`, ends included.
 
@@ -121,6 +158,10 @@ def count_ids_by_period(
     An id counts in a period exactly once: where it is seen after having last been seen before
     the period began. Counts by (step, step when last seen) therefore add up, and the periods are
     joined to those counts. The rows are shuffled the same amount however many periods hold them.
+
+    For lists `ranked_by` one of `ids`, `periods` also has the `depth` of each list. A group is then
+    left out of a period in which that many others are certain to count more. The first `depth`
+    groups, and all that tie with them, stay with their whole counts.
     """
     stepped = _with_step(rows.where(F.col("playback_start").isNotNull()), periods)
     # Ids seldom repeat within a step, so a task that combined them while it scans or joins would
@@ -140,17 +181,23 @@ def count_ids_by_period(
     )
     shared = [name for name in keys if name in periods.columns]
     bounds = periods.select(*PERIOD, *shared)
+    if ranked_by:
+        sightings = materialize(_with_ceiling(sightings, keys, ranked_by))
+        lists = periods.select(*PERIOD, *shared, "depth")
+        bounds = materialize(_floors(sightings, lists, keys, shared, ranked_by))
     # A group has at most one count per pair of steps, so one task can sum it for all its periods.
     paired = join_periods(
-        sightings, bounds, "step", shared, spread_by=[*keys, "step"], gather_by=keys
+        sightings, bounds, "step", shared, spread_by=[*keys, "step"], gather_by=keys, sized_by=rows
     )
-    is_first = F.col("last_seen").isNull() | (F.col("last_seen") < F.col("period_start"))
-    counts = [F.sum(F.when(is_first, F.col(name)).otherwise(0)).alias(name) for name in ids]
+    if ranked_by:
+        paired = paired.where(F.col("ceiling") >= F.col("floor"))
+    counts = [F.sum(_first_seen_since("period_start", name)).alias(name) for name in ids]
     return paired.groupBy(*PERIOD, *keys).agg(*counts, *[F.sum(name).alias(name) for name in sums])
 
 
 def audience_metrics_by_period(
-    plays: DataFrame, periods: DataFrame, keys: Sequence[str]
+    plays: DataFrame, periods: DataFrame, keys: Sequence[str], ranked_by: str | None = None
 ) -> DataFrame:
     """`audience_metrics` for each of many overlapping periods; see `count_ids_by_period`."""
-    return in_minutes(count_ids_by_period(plays, periods, keys, AUDIENCE_IDS, ["seconds"]))
+    totals = count_ids_by_period(plays, periods, keys, AUDIENCE_IDS, ["seconds"], ranked_by)
+    return in_minutes(totals)

@@ -80,7 +80,7 @@ def _rank_to_depth(metrics: DataFrame, slices: DataFrame, longest: int) -> DataF
 def rank_slices(plays: DataFrame, jobs: DataFrame) -> DataFrame:
     """The ranking rows of every slice that a job asks for."""
     wanted, slices, depth = _wanted_plays(plays, jobs)
-    metrics = audience_metrics_by_period(wanted, slices, ["market", *SHOW])
+    metrics = audience_metrics_by_period(wanted, slices, ["market", *SHOW], ranked_by="viewers")
     ranked = _rank_to_depth(metrics, slices, depth)
     asked = join_lookup(ranked, slices, SLICE, spread_by=["rank"])
     return materialize(asked.where(F.col("rank") <= F.col("depth")).drop("depth"))
